@@ -29,6 +29,14 @@ def mappings(tables: Tables, kinds: Sequence[Kind] = KINDS) -> DataFrame:
     return union_all(*map(rows, kinds))
 
 
+def as_mappings(logins: DataFrame, kinds: Sequence[Kind] = KINDS) -> dict[str, DataFrame]:
+    """The reverse of ``mappings``: rows of ``kind``, ``id`` and ``san`` divided into mapping tables, by name."""
+    return {
+        kind.mapping_table: logins.where(F.col("kind") == kind.name).select("san", F.col("id").alias(kind.mapping_id))
+        for kind in kinds
+    }
+
+
 def postings(employees: DataFrame, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
     """Each employment once per unit that it names, as ``kind`` and ``id`` beside its own columns."""
     units = (F.struct(F.lit(k.name).alias("kind"), F.col(k.employment_column).alias("id")) for k in kinds)

@@ -49,6 +49,12 @@ def active_staff(employees: DataFrame, settings: SyncSettings, kinds: Sequence[U
     return hr.postings(active, kinds).select("kind", "id", "person_id").distinct()
 
 
+def staff_accounts(tables: Tables, settings: SyncSettings, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
+    """The accounts of each unit's active staff: ``kind``, ``id`` and ``member_dn``; shared accounts repeat."""
+    staff = active_staff(tables.employees, settings, kinds)
+    return skew_join(staff, member_accounts(tables), "person_id").drop("person_id")
+
+
 def as_members(staff: DataFrame, accounts: DataFrame, units: DataFrame) -> DataFrame:
     """Exchange ``person_id`` for ``member_dn`` and ``id`` for ``group_dn``; pairs may repeat.
 

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.operators import changes as ops
-from rostersync.operators import conflicts, directory, membership
+from rostersync.operators import conflicts, directory, hr, membership
 from rostersync.operators.accounts import USER_CLASSES
 from rostersync.operators.groups import GROUP_CLASSES
 from rostersync.operators.joins import drop_matching, skew_join, union_all
-from rostersync.settings import KINDS
 from rostersync.sources.tables import Tables
 
 _NO_ATTRIBUTES = "cast(map() as map<string, array<string>>)"
@@ -121,14 +120,7 @@ def with_created(
     even if the export lists some under its DN.
     """
     users, groups = conflicts.created(account_outcomes), conflicts.created(group_outcomes)
-    logins = union_all(users, groups)
-    mappings = {
-        kind.mapping_table: union_all(
-            tables[kind.mapping_table],
-            logins.where(F.col("kind") == kind.name).select("san", F.col("id").alias(kind.mapping_id)),
-        )
-        for kind in KINDS
-    }
+    mappings = {name: union_all(tables[name], rows) for name, rows in hr.as_mappings(union_all(users, groups)).items()}
     new_entries = groups.select(F.lower("dn").alias("dn_key"), F.lit(True).alias("is_group"))
     listed = tables.group_members.withColumn("dn_key", F.lower("group_dn"))
     extended = tables.replacing(

@@ -15,6 +15,8 @@ from rostersync.operators.numbering import number_within
 from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
 
+HUB_DEGREE = 32
+
 
 def distinct_pairs(group_members: DataFrame) -> DataFrame:
     """The distinct lower-case pairs, stored for the several passes that follow."""
@@ -109,31 +111,52 @@ def _similarity_candidates(pairs: DataFrame, sizes: DataFrame, threshold: Fracti
     )
 
 
+def flag_hubs(staff: DataFrame, grants: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """Add ``is_hub`` to rows of ``unit`` and ``member_dn``, given the members' hand-kept groups.
+
+    Counting who has what in a unit takes one row per combination of a member's units and groups.
+    A hub has more than ``hub_degree`` of both, so its combinations are too many to list.
+    """
+    sides = union_all(staff.select("member_dn", F.lit(True).alias("is_unit")), grants.select("member_dn", F.lit(False).alias("is_unit")))
+    is_hub = F.least(F.count_if("is_unit"), F.count_if(~F.col("is_unit"))) > hub_degree
+    return materialize(skew_join(staff, sides.groupBy("member_dn").agg(is_hub.alias("is_hub")), "member_dn"))
+
+
+def hubs_beside(ordinary: DataFrame, hubs: DataFrame, grants: DataFrame) -> DataFrame:
+    """Those combinations of the hubs' units and groups that an ordinary member has too, found by look-up."""
+    cells = ordinary.select("unit", "group_dn").distinct()
+    return skew_join(skew_join(cells, hubs, "unit"), grants, ["group_dn", "member_dn"])
+
+
+def _among_hubs(hubs: DataFrame, grants: DataFrame) -> DataFrame:
+    """The combinations in which hubs can give each other a best share.
+
+    Of the units with the same hubs, the smallest gives the greatest share, so only it is listed.
+    """
+    alike = skew_join(hubs, equal_sets(hubs, "unit", "member_dn", min_size=2), "unit")
+    smallest = first_per_key(alike.select("first_owner", "peers", "unit"), "first_owner", "peers")
+    return skew_join(keep_matching(hubs, smallest, "unit"), grants, "member_dn")
+
+
 def peer_outliers(
-    group_members: DataFrame, settings: SyncSettings, min_peers: int = 5, max_share: float = 0.05, hub_degree: int = 32
+    group_members: DataFrame, settings: SyncSettings, min_peers: int = 5, max_share: float = 0.05, hub_degree: int = HUB_DEGREE
 ) -> DataFrame:
     """Hand-granted memberships that less than ``max_share`` of the member's peers have, in every unit group.
 
-    Shares come from counting, per unit group and hand-kept group, the members of both. A member
-    adds one row to that count per combination of its groups. For a hub, a member of more than
-    ``hub_degree`` groups of each sort, that would be quadratic, so hubs take another, equally exact route.
+    ``hub_degree`` only chooses between two exact ways of counting and never changes the result.
     """
     pairs = membership.member_pairs(group_members).distinct()
     pairs = materialize(pairs.withColumn("is_unit", kind_of_group("group_dn", settings).isNotNull()))
     grants = pairs.where(~F.col("is_unit")).select("group_dn", "member_dn")
-    staff = pairs.where("is_unit").select(F.col("group_dn").alias("unit_dn"), "member_dn")
-    sizes = staff.groupBy("unit_dn").agg((F.count("*") - 1).alias("peers")).where(F.col("peers") > 0)
-    is_hub = F.least(F.count_if("is_unit"), F.count_if(~F.col("is_unit"))) > hub_degree
-    members = pairs.groupBy("member_dn").agg(is_hub.alias("is_hub"))
-    staff = materialize(skew_join(skew_join(staff, sizes, "unit_dn"), members, "member_dn"))
+    staff = pairs.where("is_unit").select(F.col("group_dn").alias("unit"), "member_dn")
+    sizes = staff.groupBy("unit").agg((F.count("*") - 1).alias("peers")).where(F.col("peers") > 0)
+    staff = flag_hubs(skew_join(staff, sizes, "unit"), grants, hub_degree)
 
-    holders = skew_join(staff.where(~F.col("is_hub")), grants, "member_dn")
-    hubs = staff.where("is_hub")
+    holders, hubs = skew_join(staff.where(~F.col("is_hub")), grants, "member_dn"), staff.where("is_hub")
     if not hubs.isEmpty():
-        holders = union_all(holders, _hub_holders(hubs, grants, holders))
-    cell = ["unit_dn", "group_dn"]
-    shared = holders.groupBy(*cell).count().where(F.col("count") > 1)
-    shares = skew_join(holders, shared, cell).withColumn("share", (F.col("count") - 1) / F.col("peers"))
+        holders = union_all(holders, union_all(hubs_beside(holders, hubs, grants), _among_hubs(hubs, grants)).distinct())
+    shared = holders.groupBy("unit", "group_dn").count().where(F.col("count") > 1)
+    shares = skew_join(holders, shared, ["unit", "group_dn"]).withColumn("share", (F.col("count") - 1) / F.col("peers"))
 
     rare = (
         union_all(shares, grants.withColumn("share", F.lit(0.0)))
@@ -143,18 +166,3 @@ def peer_outliers(
     )
     comparable = staff.groupBy("member_dn").agg(F.max("peers").alias("most_peers")).where(F.col("most_peers") >= min_peers)
     return skew_join(rare, comparable, "member_dn").select("group_dn", "member_dn", "most_peers", "best_share")
-
-
-def _hub_holders(hubs: DataFrame, grants: DataFrame, other_holders: DataFrame) -> DataFrame:
-    """The combinations of a hub's unit groups and hand-kept groups that can affect a best share.
-
-    These are the combinations that an ordinary member has too, which are looked up, and those that
-    only hubs share. Of unit groups with the same hubs, the smallest gives the latter their greatest share.
-    """
-    cells = other_holders.select("unit_dn", "group_dn").distinct()
-    with_others = skew_join(skew_join(cells, hubs, "unit_dn"), grants, ["group_dn", "member_dn"])
-
-    alike = skew_join(hubs, equal_sets(hubs, "unit_dn", "member_dn", min_size=2), "unit_dn")
-    smallest = first_per_key(alike.select("first_owner", "peers", "unit_dn"), "first_owner", "peers")
-    among_hubs = skew_join(keep_matching(hubs, smallest, "unit_dn"), grants, "member_dn")
-    return union_all(with_others, among_hubs).distinct()

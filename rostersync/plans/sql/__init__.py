@@ -15,3 +15,8 @@ def statement(name: str) -> str:
     """The statement in ``<name>.sql``, with those that it builds on filled in."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+
+
+def names() -> set[str]:
+    """The names of all statements."""
+    return {file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")}

@@ -1,8 +1,3 @@
 -- The changes that rename and create groups.
 SELECT 2 AS phase, 'replace_attr' AS op, dn, attr, new_val AS val FROM {{rename_groups}}
-UNION ALL
-SELECT if(kind = 'post', 5, 3), 'add_entry', dn,
-       unnest(['samaccountname', 'cn', 'name', 'displayname', 'description', 'objectclass', 'objectclass']),
-       unnest([san, san, san, display_name, display_name, 'top', 'group'])
-FROM {{provision_groups}}
-WHERE outcome = 'created'
+UNION ALL SELECT if(kind = 'post', 5, 3), 'add_entry', dn, attr, val FROM {{group_entries}}

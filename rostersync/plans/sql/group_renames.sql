@@ -1,4 +1,2 @@
--- The groups whose name differs from HR in more than case and spaces.
-SELECT dn, description
-FROM {{units}} JOIN {{unit_logins}} USING (kind, id) JOIN ad_groups USING (san)
-WHERE replace(lower(description), ' ', '') <> replace(lower(gname), ' ', '')
+-- The outdated group names.
+SELECT dn, description FROM {{outdated_names}}

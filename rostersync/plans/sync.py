@@ -39,10 +39,11 @@ class FullSync:
 
         ``closing_steps`` run beside the recording; by default that is ``close_snapshots``.
         """
-        with self.run:
-            self.decide()
-            recording = (self.record_accounts, self.record_groups, self.log_accounts)
-            side_by_side(self.spark, *(closing_steps or [self.close_snapshots]), *recording)
+        if not self.run.is_finished():
+            with self.run:
+                self.decide()
+                recording = (self.record_accounts, self.record_groups, self.log_accounts)
+                side_by_side(self.spark, *(closing_steps or [self.close_snapshots]), *recording)
         return self.run.read("changes")
 
     def decide(self) -> None:
@@ -85,6 +86,10 @@ class FullSync:
         snapshots.publish(label, lambda: directory.snapshots(entries, self.settings))
         return tables.replacing(**{name: snapshots.read(name, label) for name in ("ad_users", "ad_groups")}), entries
 
+    def created(self) -> DataFrame:
+        """The outcomes of the accounts and groups that the run creates."""
+        return conflicts.created(union_all(self.run.read("accounts"), self.run.read("groups")))
+
     def record_accounts(self) -> None:
         """Append the created accounts to ``person_san``."""
         self.run.record(conflicts.created(self.run.read("accounts")), [PERSON])

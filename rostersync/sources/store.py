@@ -95,6 +95,10 @@ class Run:
         if error_type is None:
             files.touch(self.spark, f"{self.folder}/{_FINISHED}")
 
+    def is_finished(self) -> bool:
+        """Whether an earlier start has completed this run."""
+        return files.exists(self.spark, f"{self.folder}/{_FINISHED}")
+
     def has(self, *names: str) -> bool:
         """Whether the run has stored all of these tables."""
         return set(names) <= set(files.children(self.spark, self.folder))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostersync.session import side_by_side
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -39,3 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(rows.sparkSession, "intermediate")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables side by side."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
