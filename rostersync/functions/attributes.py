@@ -34,3 +34,10 @@ def has_category(category: str) -> Column:
         return (F.lower(value) == word) | F.lower(value).startswith(f"cn={word},")
 
     return F.exists(values("objectCategory"), names_it).eqNullSafe(True)
+
+
+def from_pairs(pairs: Column) -> Column:
+    """An ``attrs`` map from one entry's array of ``attr`` and ``val``, keeping the order of the values."""
+    names = F.array_distinct(pairs["attr"])
+    lists = F.transform(names, lambda name: F.filter(pairs, lambda pair: pair["attr"] == name)["val"])
+    return F.map_from_arrays(names, lists)

@@ -97,7 +97,8 @@ class OwnerMatcher:
         """
         set_aside = F.pmod(F.xxhash64("person_id"), F.lit(4)) == 0
         accounts = keep_matching(self._accounts, person_san.where(set_aside), "san")
-        examples = flag_matching(self._candidates(accounts, person_san.where(~set_aside)), person_san, ["san", "person_id"], "owns")
+        candidates = self._candidates(accounts, person_san.where(~set_aside))
+        examples = flag_matching(candidates, person_san, ["san", "person_id"], "owns")
         return TokenClassifier.train(examples, "owns", penalty=1.0, buckets=2**14)
 
     def propose(self, model: TokenClassifier, person_san: DataFrame, min_score: float = 0.1) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.units import kind_of_group
-from rostersync.operators import membership, overlap
+from rostersync.operators import membership, overlap, peers
 from rostersync.operators.joins import drop_matching, skew_join, union_all
 from rostersync.operators.numbering import number_rows
 from rostersync.settings import SyncSettings
@@ -34,8 +34,10 @@ def mine(
     rules = materialize(union_all(rules.where(for_all), drop_matching(rules, rules.where(for_all), "group_dn")))
 
     bundled = skew_join(rules, overlap.equal_sets(rules, "unit", "group_dn"), "unit")
-    roles = bundled.groupBy("first_owner").agg(F.sum("holders").alias("role_grants")).where(F.col("role_grants") >= min_grants)
-    return skew_join(bundled, number_rows(roles, [F.desc("role_grants"), "first_owner"], "role_id"), "first_owner").select(
+    bundles = bundled.groupBy("first_owner").agg(F.sum("holders").alias("role_grants"))
+    worthwhile = bundles.where(F.col("role_grants") >= min_grants)
+    roles = number_rows(worthwhile, [F.desc("role_grants"), "first_owner"], "role_id")
+    return skew_join(bundled, roles, "first_owner").select(
         "role_id",
         "role_grants",
         "unit.kind",
@@ -57,9 +59,13 @@ def _rules(tables: Tables, settings: SyncSettings, min_confidence: float, min_ho
     )
 
     # A group that only hubs, such as service accounts, have in a unit is no pattern of that unit.
-    flagged = overlap.flag_hubs(staff, grants)
+    flagged = peers.flag_hubs(staff, grants)
     ordinary = skew_join(flagged.where(~F.col("is_hub")), grants, "member_dn")
-    holders = union_all(ordinary, overlap.hubs_beside(ordinary, flagged.where("is_hub"), grants))
-    counted = holders.groupBy("unit", "group_dn").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_holders)
-    rules = skew_join(counted, staff.groupBy("unit").agg(F.count("*").alias("staff")), "unit")
-    return materialize(rules.withColumn("confidence", F.col("holders") / F.col("staff")).where(F.col("confidence") >= min_confidence))
+    holders = union_all(ordinary, peers.hubs_beside(ordinary, flagged.where("is_hub"), grants))
+    counted = holders.groupBy("unit", "group_dn").agg(F.count("*").alias("holders"))
+    sizes = staff.groupBy("unit").agg(F.count("*").alias("staff"))
+    return materialize(
+        skew_join(counted.where(F.col("holders") >= min_holders), sizes, "unit")
+        .withColumn("confidence", F.col("holders") / F.col("staff"))
+        .where(F.col("confidence") >= min_confidence)
+    )

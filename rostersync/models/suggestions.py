@@ -22,6 +22,7 @@ _EVERYONE = 0
 
 
 def _magnitude(number: Column | str) -> Column:
+    """The number of binary digits."""
     return F.length(F.bin(number))
 
 
@@ -31,19 +32,15 @@ def suggest(pairs: DataFrame, settings: SyncSettings, count: int = 5) -> DataFra
     Returns ``member_dn``, ``pick`` from 1, ``group_dn`` and ``score``. Ties go to the larger group.
     """
     # DNs are exchanged for numbers, which makes the rows of the two large shuffles a tenth as wide.
-    sizes = pairs.groupBy("group_dn").agg(F.count("*").alias("size")).withColumn("kind", kind_of_group("group_dn", settings))
+    sizes = pairs.groupBy("group_dn").agg(F.count("*").alias("size"), kind_of_group("group_dn", settings).alias("kind"))
     groups = number_rows(sizes, [F.desc("size"), "group_dn"], "group")
     degrees = pairs.groupBy("member_dn").agg(F.count("*").alias("degree"))
     members = materialize(degrees.withColumn("member", F.monotonically_increasing_id()))
-    edges = materialize(skew_join(skew_join(pairs, groups, "group_dn"), members, "member_dn").drop("group_dn", "member_dn"))
+    numbered = skew_join(skew_join(pairs, groups, "group_dn"), members, "member_dn")
+    edges = materialize(numbered.drop("group_dn", "member_dn"))
 
     held = edges.where(F.isnull("kind")).select("member", "group")
-    circles = union_all(
-        edges.where(F.col("size") > 1).groupBy("member", "degree", "kind", F.floor(_magnitude("size") / 2)).agg(F.max("group").alias("circle")),
-        members.withColumn("circle", F.lit(_EVERYONE)),
-    )
-    circles = materialize(circles.select("member", "degree", "circle"))
-
+    circles = _circles(edges, members)
     scored = (
         union_all(_candidates(circles, _shares(circles, held), count), held)
         .groupBy("member", "group")
@@ -52,7 +49,19 @@ def suggest(pairs: DataFrame, settings: SyncSettings, count: int = 5) -> DataFra
     )
     best_first = Window.partitionBy("member").orderBy(F.desc("score"), "group")
     picks = scored.withColumn("pick", F.row_number().over(best_first)).where(F.col("pick") <= count)
-    return skew_join(skew_join(picks, groups, "group"), members, "member").select("member_dn", "pick", "group_dn", "score")
+    named = skew_join(skew_join(picks, groups, "group"), members, "member")
+    return named.select("member_dn", "pick", "group_dn", "score")
+
+
+def _circles(edges: DataFrame, members: DataFrame) -> DataFrame:
+    """Each ``member`` with its ``degree`` and each ``circle`` that it is in. Smaller groups have greater numbers."""
+    smallest = (
+        edges.where(F.col("size") > 1)
+        .groupBy("member", "degree", "kind", F.floor(_magnitude("size") / 2))
+        .agg(F.max("group").alias("circle"))
+    )
+    everyone = members.withColumn("circle", F.lit(_EVERYONE))
+    return materialize(union_all(smallest, everyone).select("member", "degree", "circle"))
 
 
 def _shares(circles: DataFrame, held: DataFrame) -> DataFrame:

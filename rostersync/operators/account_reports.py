@@ -81,13 +81,16 @@ def leaver_accounts(tables: Tables, entries: DataFrame, settings: SyncSettings)
     flags = parse_flags(F.col("account_control"))
     enabled = entries.where(F.col("is_user") & ~has_flag(flags, AccountFlag.DISABLED))
     new_flags = flags.bitwiseOR(AccountFlag.DISABLED.value).cast("string")
-    leavers = skew_join(enabled, abandoned, "login_key").select("dn", "san", "last_leave_date", new_flags.alias("new_flags"))
+    leavers = skew_join(enabled, abandoned, "login_key").select(
+        "dn", "san", "last_leave_date", new_flags.alias("new_flags")
+    )
     return _with_group_count(leavers.distinct(), tables.group_members)
 
 
 def orphan_accounts(tables: Tables, entries: DataFrame, settings: SyncSettings) -> DataFrame:
     """The user accounts, computers aside, that no mapping ties to a person whom HR knows."""
-    mapped = flag_matching(_logins(tables.person_san), tables.persons.withColumnRenamed("id", "person_id"), "person_id", "known")
+    persons = tables.persons.withColumnRenamed("id", "person_id")
+    mapped = flag_matching(_logins(tables.person_san), persons, "person_id", "known")
     logins = mapped.groupBy("login_key").agg(F.bool_or("known").alias("known"))
     reason = F.when(F.col("known").isNull(), "unmapped").when(~F.col("known"), "unknown_person")
     orphans = (
@@ -113,17 +116,19 @@ def activation_backlog(tables: Tables, entries: DataFrame, settings: SyncSetting
 
 def account_coverage(tables: Tables, settings: SyncSettings) -> DataFrame:
     """The share of active staff with an account, per department, per post, per both and overall."""
-    staff = (
-        tables.employees.where(is_active(settings.run_date))
-        .select("person_id", F.col("current_department_id").alias("department_id"), F.col("current_post_id").alias("post_id"))
-        .dropna()
-    )
-    staff = flag_matching(staff, hr.account_holders(tables), "person_id", "has_account")
     units, person = ["department_id", "post_id"], ["person_id", "has_account"]
+    active = tables.employees.where(is_active(settings.run_date))
+    staff = active.select("person_id", "current_department_id", "current_post_id").toDF("person_id", *units).dropna()
+    staff = flag_matching(staff, hr.account_holders(tables), "person_id", "has_account")
     # One row per person and cell first, so that a person counts once in each cell and the totals spread by person.
-    cells = staff.groupingSets([person + units, person + units[:1], person + units[1:], person], *person, *units).count()
-    no_department, no_post = F.isnull("department_id"), F.isnull("post_id")
-    grain = F.when(no_department & no_post, "all").when(no_post, "department").when(no_department, "post").otherwise("both")
+    grains = [[*person, *units], [*person, "department_id"], [*person, "post_id"], person]
+    cells = staff.groupingSets(grains, *person, *units).count()
+    grain = (
+        F.when(F.isnotnull("department_id") & F.isnotnull("post_id"), "both")
+        .when(F.isnotnull("department_id"), "department")
+        .when(F.isnotnull("post_id"), "post")
+        .otherwise("all")
+    )
     return (
         cells.groupBy(*units)
         .agg(F.count("*").alias("staff"), F.count_if("has_account").alias("with_account"))
@@ -140,7 +145,8 @@ def provisioning_delay(tables: Tables, entries: DataFrame) -> DataFrame:
     hired = hires.groupBy("person_id").agg(F.min("recept_date").alias("hired_on"))
     accounts = entries.select("login_key", _creation_date(F.col("when_created")).alias("created_on"))
     logins = accounts.groupBy("login_key").agg(F.min("created_on").alias("created_on"))
-    created = skew_join(_logins(tables.person_san), logins, "login_key").groupBy("person_id").agg(F.min("created_on").alias("created_on"))
+    held = skew_join(_logins(tables.person_san), logins, "login_key")
+    created = held.groupBy("person_id").agg(F.min("created_on").alias("created_on"))
     histogram = (
         hired.join(created.dropna(), "person_id")
         .groupBy(F.year("hired_on").alias("hire_year"), F.datediff("created_on", "hired_on").alias("delay"))
@@ -153,7 +159,8 @@ def provisioning_delay(tables: Tables, entries: DataFrame) -> DataFrame:
         return F.min(F.when(100 * F.col("so_far") >= percent * F.col("total"), delay))
 
     return (
-        histogram.withColumns({"so_far": F.sum("persons").over(year.orderBy(delay)), "total": F.sum("persons").over(year)})
+        histogram.withColumn("so_far", F.sum("persons").over(year.orderBy(delay)))
+        .withColumn("total", F.sum("persons").over(year))
         .groupBy("hire_year")
         .agg(
             F.sum("persons").alias("person_count"),

@@ -9,7 +9,7 @@ from rostersync.functions import dn
 from rostersync.functions.flags import NEW_ACCOUNT_FLAGS
 from rostersync.functions.text import is_blank
 from rostersync.operators import conflicts, hr, naming
-from rostersync.operators.joins import drop_matching, skew_join, union_all
+from rostersync.operators.joins import union_all
 from rostersync.settings import PERSON, SyncSettings
 from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize
@@ -20,16 +20,15 @@ USER_CLASSES = ("top", "person", "organizationalPerson", "user")
 ACCOUNT_COLUMNS = ("id", "display_name", "sn", "given_name", "cn", "san")
 
 
-def unmapped_persons(person_ids: DataFrame, tables: Tables) -> DataFrame:
-    """The rows of ``persons`` for those of the distinct ``person_id`` values that were never given a login."""
-    unmapped = drop_matching(person_ids, tables.person_san, "person_id")
-    return skew_join(tables.persons, unmapped.select(F.col("person_id").alias("id")), "id")
+def candidate_ids(tables: Tables, settings: SyncSettings) -> DataFrame:
+    """The ``id`` of everyone who holds an active employment in an eligible post and was never given a login."""
+    mapped = tables.person_san.select(F.col("person_id").alias("id")).distinct()
+    return hr.entitled_ids(tables.employees, tables.eligible_posts, settings.run_date).join(mapped, "id", "left_anti")
 
 
 def persons_to_provision(tables: Tables, settings: SyncSettings) -> DataFrame:
-    """The persons without a login who hold an active employment in an eligible post."""
-    qualifying = hr.qualifying_employments(tables.employees, tables.eligible_posts, settings.run_date)
-    return unmapped_persons(qualifying.select("person_id").distinct(), tables)
+    """The rows of ``persons`` for the candidates. Every side has one row per id, so one partitioning serves all."""
+    return tables.persons.join(candidate_ids(tables, settings), "id")
 
 
 def new_accounts(tables: Tables, settings: SyncSettings) -> DataFrame:

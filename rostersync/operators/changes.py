@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import IntEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,20 +73,51 @@ def member_updates(member_changes: DataFrame) -> DataFrame:
     return _as_changes(values.withColumn("attr", F.lit(MEMBER)), by_kind(_MEMBER_PHASES.get), F.col("op"))
 
 
-def flag_updates(proposals: DataFrame) -> DataFrame:
-    """The changes that set the control flags of each ``dn`` to its ``new_flags``."""
-    values = proposals.withColumns({"attr": F.lit("useraccountcontrol"), "val": F.col("new_flags")})
+def account_updates(proposals: DataFrame, attr: str, column: str) -> DataFrame:
+    """The changes that set an attribute of each account ``dn`` to the value in a column."""
+    values = proposals.withColumns({"attr": F.lit(attr), "val": F.col(column)})
     return _as_changes(values, Phase.USERS.value, REPLACE_ATTR)
 
 
-def undo(group_outcomes: DataFrame, replacements: DataFrame, member_changes: DataFrame) -> DataFrame:
-    """The change set that reverses a group run; its ``undo_phase`` counts the phases backwards."""
-    nothing = F.lit(None).cast("string")
-    new_groups = conflicts.created(group_outcomes).withColumns({"attr": nothing, "val": nothing})
-    opposite = F.when(F.col("op") == ADD_VALUE, DELETE_VALUE).otherwise(ADD_VALUE)
-    reversal = union_all(
-        _as_changes(new_groups, by_kind(_CREATION_PHASES.get), DELETE_ENTRY),
-        name_updates(replacements.withColumn("new_val", F.col("old_val"))),
-        member_updates(member_changes.withColumn("op", opposite)),
+def combined(change_sets: Sequence[DataFrame]) -> DataFrame:
+    """One change set with the effect of several runs in turn: the last word on each value stands."""
+    turns = union_all(*(change_set.withColumn("turn", F.lit(turn)) for turn, change_set in enumerate(change_sets)))
+    value_concerned = F.when(F.col("op") != REPLACE_ATTR, F.col("val"))
+    last = F.max(F.struct("turn", "val", "phase", "op", "dn"))
+    return (
+        turns.groupBy(F.lower("dn"), "attr", value_concerned)
+        .agg(last.alias("last"))
+        .select("last.phase", "last.op", "last.dn", "attr", "last.val")
     )
-    return reversal.select((len(Phase) + 1 - F.col("phase")).alias("undo_phase"), "op", "dn", "attr", "val")
+
+
+class GroupDecisions(NamedTuple):
+    """What a run will do to groups: ``group_outcomes``, ``planned_renames`` and ``member_changes``."""
+
+    outcomes: DataFrame
+    renames: DataFrame
+    members: DataFrame
+
+    def change_set(self) -> DataFrame:
+        """The changes that rename, create and fill the groups."""
+        return union_all(
+            name_updates(groups.replacements(self.renames)),
+            group_creations(self.outcomes),
+            member_updates(self.members),
+        )
+
+    def rejects(self) -> DataFrame:
+        """The groups that cannot be created or renamed, and why."""
+        return union_all(conflicts.refusals(self.outcomes), groups.rename_rejects(self.renames))
+
+    def reversal(self) -> DataFrame:
+        """The changes that undo ``change_set``; their ``undo_phase`` counts the phases backwards."""
+        nothing = F.lit(None).cast("string")
+        new_groups = conflicts.created(self.outcomes).withColumns({"attr": nothing, "val": nothing})
+        opposite = F.when(F.col("op") == ADD_VALUE, DELETE_VALUE).otherwise(ADD_VALUE)
+        reversing = union_all(
+            _as_changes(new_groups, by_kind(_CREATION_PHASES.get), DELETE_ENTRY),
+            name_updates(groups.replacements(self.renames).withColumn("new_val", F.col("old_val"))),
+            member_updates(self.members.withColumn("op", opposite)),
+        )
+        return reversing.select((len(Phase) + 1 - F.col("phase")).alias("undo_phase"), "op", "dn", "attr", "val")

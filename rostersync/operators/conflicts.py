@@ -36,9 +36,10 @@ def screen(candidates: DataFrame, entries: DataFrame) -> DataFrame:
 
     order = ["san", "id"]
     contenders = checked.where(F.col("refusal").isNull()).select(*order, "dn_key", "login_key")
-    winners = first_per_key(first_per_key(contenders, "login_key", order).drop("login_key"), "dn_key", order)
+    first_per_login = first_per_key(contenders, "login_key", order).drop("login_key")
+    winners = first_per_key(first_per_login, "dn_key", order).select(*order, F.lit(True).alias("won"))
     outcome = F.coalesce("refusal", F.when(F.col("won"), CREATED).otherwise(DUPLICATE_IN_BATCH))
-    return flag_matching(checked, winners, order, "won").select(*candidates.columns, outcome.alias("outcome"))
+    return checked.join(winners, order, "left").select(*candidates.columns, outcome.alias("outcome"))
 
 
 def created(outcomes: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from rostersync.functions import attributes, dn
 from rostersync.operators import conflicts
 from rostersync.operators.joins import skew_join
 from rostersync.settings import SyncSettings
-from rostersync.sources.workspace import materialize
 
 # The columns of the user snapshot, each with the attribute whose first value it holds.
 USER_ATTRIBUTES = {
@@ -75,10 +74,11 @@ def users_under(entries: DataFrame, top_ous: DataFrame, settings: SyncSettings)
     return skew_join(users, top_ous, "top_dn").drop("top_dn")
 
 
-def user_snapshot(entries: DataFrame, settings: SyncSettings) -> DataFrame:
-    """One row per user or computer below a top-level OU, with ``''`` for an absent attribute."""
-    # Stored first, so that Spark sees how few they are and need not shuffle the users to meet them.
-    top_ous = materialize(top_level_ous(entries, settings))
+def user_snapshot(entries: DataFrame, top_ous: DataFrame, settings: SyncSettings) -> DataFrame:
+    """One row per user or computer below one of the ``top_level_ous``, with ``''`` for an absent attribute.
+
+    Pass the OUs as a stored table: Spark then sees how few they are and need not shuffle the users to meet them.
+    """
     return users_under(entries, top_ous, settings).distinct().drop("dn")
 
 
@@ -99,15 +99,6 @@ def incomplete_groups(entries: DataFrame, settings: SyncSettings) -> DataFrame:
     return conflicts.as_rejects(incomplete, "group", conflicts.MISSING_ATTRIBUTE)
 
 
-def snapshots(entries: DataFrame, settings: SyncSettings) -> dict[str, DataFrame]:
-    """Both snapshots and the rejected groups, by table name. ``entries`` is read several times."""
-    return {
-        "ad_users": user_snapshot(entries, settings),
-        "ad_groups": group_snapshot(entries, settings),
-        "rejects": incomplete_groups(entries, settings),
-    }
-
-
 def attribute_rows(dir_entries: DataFrame) -> DataFrame:
     """One row per non-null value: ``dn``, lower-case ``attr``, ``pos`` from 1, and ``val``."""
     return (

@@ -39,13 +39,15 @@ def ou_subtree_counts(entries: DataFrame) -> DataFrame:
 def attribute_profile(dir_entries: DataFrame) -> DataFrame:
     """Per class of entry and attribute: how many entries have it, how often it has several values, and more."""
     most_specific = F.try_element_at(F.array_compact(attributes.values("objectClass")), F.lit(-1))
-    entries = dir_entries.where(F.col("dn").isNotNull()).withColumn("entry_class", F.coalesce(F.lower(most_specific), F.lit("none")))
+    entry_class = F.coalesce(F.lower(most_specific), F.lit("none"))
+    entries = dir_entries.where(F.col("dn").isNotNull()).withColumn("entry_class", entry_class)
     sizes = entries.groupBy("entry_class").agg(F.count_distinct("dn").alias("class_entries"))
     values = (
         entries.select("dn", "entry_class", F.map_entries("attrs").alias("attrs"))
         .distinct()
         .select("entry_class", F.inline("attrs"))
-        .select("entry_class", F.lower("key").alias("attr"), F.posexplode(F.array_compact("value")).alias("place", "val"))
+        .withColumn("attr", F.lower("key"))
+        .select("entry_class", "attr", F.posexplode(F.array_compact("value")).alias("place", "val"))
     )
     profile = values.groupBy("entry_class", "attr").agg(
         F.count_if(F.col("place") == 0).alias("with_value"),

@@ -85,7 +85,7 @@ def rings(edges: DataFrame) -> DataFrame:
         sides = skew_join(edges, labels.withColumnRenamed("node", "src"), "src")
         inner = materialize(skew_join(sides, labels.withColumnRenamed("node", "dst"), ["dst", "ahead", "behind"]))
         settled = F.col("ahead") == F.col("behind")
-        found = union_all(found, inner.where(settled).select(F.col("src").alias("node"), F.col("ahead").alias("ring")))
+        found = union_all(found, inner.where(settled).select("src", "ahead").toDF("node", "ring"))
         edges = inner.where(~settled).select("src", "dst")
     return found.distinct()
 
@@ -112,10 +112,16 @@ def _least_both_ways(edges: DataFrame) -> DataFrame:
     labels = materialize(ends.groupBy("forward", "node").agg(F.least(F.min("via"), "node").alias("label")))
     while True:
         # A node also asks the node that it is labelled with, which is what makes paths shrink.
-        asked = union_all(steps, labels.select("forward", "node", F.col("label").alias("via"), F.col("label").alias("old")))
-        answers = skew_join(asked, labels.select("forward", F.col("node").alias("via"), "label"), ["forward", "via"])
-        labels = materialize(answers.groupBy("forward", "node").agg(F.min("label").alias("label"), F.min("old").alias("old")))
+        shortcuts = labels.select("forward", "node", F.col("label").alias("via"), F.col("label").alias("old"))
+        known = labels.select("forward", F.col("node").alias("via"), "label")
+        labels = materialize(
+            skew_join(union_all(steps, shortcuts), known, ["forward", "via"])
+            .groupBy("forward", "node")
+            .agg(F.min("label").alias("label"), F.min("old").alias("old"))
+        )
         if labels.where(F.col("label") != F.col("old")).isEmpty():
             break
     forward, label = F.col("forward"), F.col("label")
-    return labels.groupBy("node").agg(F.max(F.when(forward, label)).alias("ahead"), F.max(F.when(~forward, label)).alias("behind"))
+    return labels.groupBy("node").agg(
+        F.max(F.when(forward, label)).alias("ahead"), F.max(F.when(~forward, label)).alias("behind")
+    )

@@ -70,7 +70,7 @@ def review_sample(group_members: DataFrame, seed: str, size: int) -> DataFrame:
     picked = tickets.withColumn("pick", F.row_number().over(by_ticket)).where(F.col("pick") <= size)
     counts = pairs.groupBy("group_dn").agg(F.count("*").alias("member_count"))
     weight = F.col("member_count") / F.least("member_count", F.lit(size))
-    return picked.join(counts, "group_dn").select("group_dn", "member_dn", "pick", "member_count", weight.alias("weight"))
+    return picked.drop("ticket").join(counts, "group_dn").withColumn("weight", weight)
 
 
 def member_sketches(group_members: DataFrame) -> DataFrame:
@@ -89,4 +89,5 @@ def estimated_reach(sketches: DataFrame) -> DataFrame:
         per_ou.withColumn("grain", F.lit("ou")),
         per_ou.agg(*merged).withColumns({"grain": F.lit("all"), "scope_dn": F.lit("")}),
     )
-    return scopes.select("grain", "scope_dn", "pair_rows", F.hll_sketch_estimate("sketch").alias("approx_members")).fillna(0)
+    estimate = F.hll_sketch_estimate("sketch").alias("approx_members")
+    return scopes.select("grain", "scope_dn", "pair_rows", estimate).fillna(0)

@@ -54,9 +54,10 @@ def flag_eligible(employees: DataFrame, eligible_posts: DataFrame) -> DataFrame:
     return flag_matching(employees, posts, "current_post_id", "eligible")
 
 
-def qualifying_employments(employees: DataFrame, eligible_posts: DataFrame, day: date) -> DataFrame:
-    """The employments that call for an account: active on the day and in an eligible post."""
-    return in_eligible_posts(employees.where(is_active(day) & F.col("person_id").isNotNull()), eligible_posts)
+def entitled_ids(employees: DataFrame, eligible_posts: DataFrame, day: date) -> DataFrame:
+    """The distinct ``id`` of everyone with an employment that is both active on the day and in an eligible post."""
+    active = employees.where(is_active(day) & F.col("person_id").isNotNull())
+    return in_eligible_posts(active, eligible_posts).select(F.col("person_id").alias("id")).distinct()
 
 
 def person_accounts(tables: Tables) -> DataFrame:

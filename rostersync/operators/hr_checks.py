@@ -8,29 +8,32 @@ from pyspark.sql import functions as F
 from rostersync.functions.checks import labels_of
 from rostersync.functions.text import is_blank
 from rostersync.operators.joins import flag_matching, union_all
-from rostersync.settings import KINDS, PERSON, UNIT_KINDS
+from rostersync.settings import PERSON, UNIT_KINDS
+from rostersync.sources.schemas import HR_TABLES
 from rostersync.sources.tables import Tables
 
 # The column of ``employees`` that names each kind of record.
 _LINKS = {PERSON: "person_id", **{kind: kind.employment_column for kind in UNIT_KINDS}}
 
-HR_TABLES = ("employees", *(kind.hr_table for kind in KINDS))
-
 
 def _checks(table: str) -> dict[str, Column]:
+    """The condition of each check by name, over a row of ``_prepared``."""
     if table != "employees":
         blank = is_blank("description")
         return {"no_name": blank, "padded_name": ~blank & (F.trim("description") != F.col("description"))}
-    return {
-        **{f"no_{kind.name}": F.isnull(column) for kind, column in _LINKS.items()},
-        **{f"unknown_{kind.name}": F.isnotnull(column) & ~F.col(f"known_{kind.name}") for kind, column in _LINKS.items()},
+    checks = {
         "no_hire_date": F.isnull("recept_date"),
         "leave_before_hire": F.col("leave_date") < F.col("recept_date"),
         "repeated_row": F.col("copies") > 1,
     }
+    for kind, column in _LINKS.items():
+        checks[f"no_{kind.name}"] = F.isnull(column)
+        checks[f"unknown_{kind.name}"] = F.isnotnull(column) & ~F.col(f"known_{kind.name}")
+    return checks
 
 
 def _prepared(tables: Tables, table: str) -> DataFrame:
+    """The distinct rows with their number of ``copies``, and for employments whether HR knows each id."""
     if table != "employees":
         return tables[table].withColumn("copies", F.lit(1).cast("bigint"))
     rows = tables.employees.groupBy(*tables.employees.columns).agg(F.count("*").alias("copies"))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from rostersync.functions.employment import is_active
 from rostersync.functions.units import kind_of_group
-from rostersync.operators import hr
+from rostersync.operators import conflicts, hr
 from rostersync.operators.changes import ADD_VALUE, DELETE_VALUE
-from rostersync.operators.joins import drop_matching, keep_matching, skew_join, union_all
+from rostersync.operators.joins import drop_matching, skew_join, union_all
 from rostersync.settings import UNIT_KINDS, SyncSettings, UnitKind
 from rostersync.sources.tables import Tables
 
@@ -27,8 +27,11 @@ def member_pairs(group_members: DataFrame) -> DataFrame:
 
 def target_groups(ad_groups: DataFrame, settings: SyncSettings, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
     """The groups whose members the sync owns: ``kind``, ``group_dn``, ``san`` and ``gname``."""
-    groups = ad_groups.select(kind_of_group("dn", settings).alias("kind"), F.col("dn").alias("group_dn"), "san", "gname")
-    return groups.where(F.col("kind").isin([kind.name for kind in kinds]))
+    return (
+        ad_groups.withColumn("kind", kind_of_group("dn", settings))
+        .where(F.col("kind").isin([kind.name for kind in kinds]))
+        .select("kind", F.col("dn").alias("group_dn"), "san", "gname")
+    )
 
 
 def group_units(tables: Tables, settings: SyncSettings, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
@@ -73,11 +76,15 @@ def wanted_members(tables: Tables, settings: SyncSettings, kinds: Sequence[UnitK
     return _wanted_pairs(tables, settings, kinds).select("kind", "group_dn", "member_dn").distinct()
 
 
+def with_empty_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``pairs``, plus one row with a null member for each of the distinct ``groups`` that has none."""
+    return union_all(pairs, groups.join(pairs.select("group_dn").distinct(), "group_dn", "left_anti"))
+
+
 def wanted_membership(tables: Tables, settings: SyncSettings, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
     """``wanted_members``, plus one row with a null member for each target that should be empty."""
-    wanted = wanted_members(tables, settings, kinds)
     targets = target_groups(tables.ad_groups, settings, kinds).select("kind", "group_dn")
-    return union_all(wanted, drop_matching(targets, wanted, "group_dn"))
+    return with_empty_groups(wanted_members(tables, settings, kinds), targets)
 
 
 def member_lists(tables: Tables, settings: SyncSettings) -> DataFrame:
@@ -99,7 +106,7 @@ def live_targets(tables: Tables, entries: DataFrame, settings: SyncSettings) ->
     """The targets that still have a group entry: distinct ``kind`` and lower-case ``group_dn``."""
     targets = target_groups(tables.ad_groups, settings).select("kind", F.lower("group_dn").alias("group_dn"))
     existing = entries.where("is_group").select(F.col("dn_key").alias("group_dn"))
-    return keep_matching(targets.distinct(), existing, "group_dn")
+    return targets.distinct().join(existing.distinct(), "group_dn").select("kind", "group_dn")
 
 
 def present_members(group_members: DataFrame, settings: SyncSettings) -> DataFrame:
@@ -127,3 +134,23 @@ def member_changes(tables: Tables, entries: DataFrame, settings: SyncSettings) -
     ``employees`` table empties every target; ``removals.preview`` exists to catch that.
     """
     return compare_members(tables, live_targets(tables, entries, settings), settings).where(F.col("op").isNotNull())
+
+
+def with_created(
+    tables: Tables, entries: DataFrame, account_outcomes: DataFrame, group_outcomes: DataFrame
+) -> tuple[Tables, DataFrame]:
+    """The tables and entries with which ``member_changes`` also covers what a run has just created.
+
+    A new group has no members, even if the export lists some under its DN.
+    """
+    users, groups = conflicts.created(account_outcomes), conflicts.created(group_outcomes)
+    new_mappings = hr.as_mappings(union_all(users, groups))
+    new_entries = groups.select(F.lower("dn").alias("dn_key"), F.lit(True).alias("is_group"))
+    listed = tables.group_members.withColumn("dn_key", F.lower("group_dn"))
+    extended = tables.replacing(
+        ad_users=union_all(tables.ad_users, users.select("san", F.col("dn").alias("distinguished_name"))),
+        ad_groups=union_all(tables.ad_groups, groups.select("san", "dn")),
+        group_members=drop_matching(listed, new_entries, "dn_key").drop("dn_key"),
+        **{name: union_all(tables[name], rows) for name, rows in new_mappings.items()},
+    )
+    return extended, union_all(entries, new_entries)

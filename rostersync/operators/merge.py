@@ -1,6 +1,8 @@
 """Applying a change set to the export, which gives the directory as it stands after delivery.
 
 DNs and attribute names match ignoring case. Merging the same changes twice changes nothing more.
+The export is only joined with the changes and never regrouped, so a small change set is merged
+into a large directory without a shuffle of it.
 """
 
 from __future__ import annotations
@@ -8,93 +10,102 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostersync.functions import attributes
 from rostersync.operators import changes as ops
-from rostersync.operators import conflicts, directory, hr, membership
+from rostersync.operators import directory, membership
 from rostersync.operators.accounts import USER_CLASSES
 from rostersync.operators.groups import GROUP_CLASSES
 from rostersync.operators.joins import drop_matching, skew_join, union_all
-from rostersync.sources.tables import Tables
 
 _NO_ATTRIBUTES = "cast(map() as map<string, array<string>>)"
 
 
 def _with_op(changes: DataFrame, *wanted: str) -> DataFrame:
-    return changes.where(F.col("op").isin(*wanted)).withColumn("dn_key", F.lower("dn"))
+    return changes.where(F.col("op").isin(*wanted)).withColumns({"dn_key": F.lower("dn"), "attr": F.lower("attr")})
 
 
 def _overwritten(attrs: Column, patch: Column) -> Column:
-    """``attrs`` with the attributes of ``patch``, whose names are in lower case, put in their place."""
+    """``attrs`` with the attributes of ``patch`` set, or removed where null. Its names are in lower case."""
     untouched = F.map_filter(attrs, lambda name, _: ~F.map_contains_key(patch, F.lower(name)))
     kept = F.map_filter(patch, lambda _, values: values.isNotNull())
     return F.map_concat(F.coalesce(untouched, F.expr(_NO_ATTRIBUTES)), kept)
 
 
-def _new_entries(changes: DataFrame) -> DataFrame:
-    """The created entries, with the three attributes that a directory server fills in itself."""
-    generality = F.array_position(F.lit([*USER_CLASSES, *GROUP_CLASSES]), F.col("val"))
-    value = F.struct(F.lower("attr").alias("attr"), generality.alias("place"), "val")
-    entries = _with_op(changes, ops.ADD_ENTRY).groupBy("dn").agg(F.sort_array(F.collect_set(value)).alias("given"))
-
-    given = F.col("given")
-    names = F.array_distinct(given["attr"])
-    lists = F.transform(names, lambda name: F.filter(given, lambda item: item["attr"] == name)["val"])
-    entries = entries.select("dn", F.map_from_arrays(names, lists).alias("attrs"))
-
+def new_entries(changes: DataFrame) -> DataFrame:
+    """The created entries as export rows, with the three attributes that a directory server fills in itself."""
+    class_order = F.array_position(F.lit([*USER_CLASSES, *GROUP_CLASSES]), F.col("val"))
+    values = F.sort_array(F.collect_set(F.struct("attr", class_order.alias("place"), "val")))
+    entries = (
+        _with_op(changes, ops.ADD_ENTRY)
+        .groupBy("dn")
+        .agg(values.alias("values"))
+        .select("dn", attributes.from_pairs(F.col("values")).alias("attrs"))
+    )
     attrs = F.col("attrs")
     category = F.when(F.array_contains(attrs["objectclass"], "group"), "group").otherwise("person")
     derived = {"distinguishedname": F.array("dn"), "name": attrs["cn"], "objectcategory": F.array(category)}
     patch = F.map_from_arrays(F.lit(list(derived)), F.array(*derived.values()))
-    return entries.select("dn", _overwritten(attrs, patch).alias("attrs"), F.lower("dn").alias("dn_key"))
+    return entries.select("dn", _overwritten(attrs, patch).alias("attrs"))
 
 
 def merge_entries(dir_entries: DataFrame, changes: DataFrame) -> DataFrame:
-    """``dir_entries`` with entries created or deleted and attributes replaced or deleted.
-
-    Untouched rows pass through as they are, so the large side is not regrouped.
-    """
+    """``dir_entries`` with entries created or deleted and attributes replaced or deleted."""
+    existing = dir_entries.where(F.col("dn").isNotNull()).withColumn("dn_key", F.lower("dn"))
+    entries = union_all(
+        drop_matching(existing, _with_op(changes, ops.ADD_ENTRY, ops.DELETE_ENTRY), "dn_key"),
+        new_entries(changes).withColumn("dn_key", F.lower("dn")),
+    )
+    new_values = F.struct("attr", F.when(F.col("val").isNotNull(), F.array("val")))
     patches = (
-        _with_op(changes, ops.REPLACE_ATTR, ops.DELETE_ATTR, ops.DELETE_ENTRY)
-        .groupBy("dn_key", F.lower("attr").alias("attr"))
-        .agg(F.max("val").alias("val"), F.bool_or(F.col("op") == ops.DELETE_ENTRY).alias("deleted"))
-        .withColumn("item", F.struct("attr", F.when(F.col("val").isNotNull(), F.array("val"))))
+        _with_op(changes, ops.REPLACE_ATTR, ops.DELETE_ATTR)
+        .groupBy("dn_key", "attr")
+        .agg(F.max("val").alias("val"))
         .groupBy("dn_key")
-        .agg(
-            F.map_from_entries(F.collect_list(F.when(~F.col("deleted"), F.col("item")))).alias("patch"),
-            F.bool_or("deleted").alias("deleted"),
-        )
+        .agg(F.map_from_entries(F.collect_list(new_values)).alias("patch"))
     )
-    existing = dir_entries.where(F.col("dn").isNotNull()).withColumn("dn_key", F.lower("dn"))
     attrs, patch = F.col("attrs"), F.col("patch")
-    patched = (
-        skew_join(existing, patches, "dn_key", "left")
-        .where(~F.col("deleted").eqNullSafe(True))
-        .select("dn", F.when(patch.isNull(), attrs).otherwise(_overwritten(attrs, patch)).alias("attrs"))
-    )
-    return union_all(patched, drop_matching(_new_entries(changes), existing, "dn_key").drop("dn_key"))
+    patched = F.when(patch.isNull(), attrs).otherwise(_overwritten(attrs, patch))
+    return skew_join(entries, patches, "dn_key", "left").select("dn", patched.alias("attrs"))
 
 
-def apply_member_changes(pairs: DataFrame, member_changes: DataFrame) -> DataFrame:
-    """Lower-case pairs with the additions and removals in ``group_dn``, ``member_dn``, ``op`` applied."""
-    key = ["group_dn", "member_dn"]
-    added = member_changes.where(F.col("op") == ops.ADD_VALUE).select(*key)
-    return union_all(drop_matching(pairs, member_changes, key), added)
+def merge_pairs(group_members: DataFrame, changes: DataFrame) -> DataFrame:
+    """The lower-case pairs of group and member after the additions and removals; empty groups have none."""
+    pair = ["group_dn", "member_dn"]
+    updates = _with_op(changes, ops.ADD_VALUE, ops.DELETE_VALUE).select(
+        F.col("dn_key").alias("group_dn"), F.lower("val").alias("member_dn"), "op"
+    )
+    untouched = drop_matching(membership.member_pairs(group_members), updates, pair)
+    return union_all(untouched, updates.where(F.col("op") == ops.ADD_VALUE).select(*pair))
 
 
 def merge_members(group_members: DataFrame, changes: DataFrame) -> DataFrame:
     """``group_members`` after the changes, in lower case. An empty group has one row with a null member."""
-    updates = _with_op(changes, ops.ADD_VALUE, ops.DELETE_VALUE).select(
-        F.col("dn_key").alias("group_dn"), F.lower("val").alias("member_dn"), "op"
-    )
-    pairs = apply_member_changes(membership.member_pairs(group_members), updates)
 
-    is_group = (F.lower("attr") == "objectclass") & (F.lower("val") == "group")
+    def groups_of(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("dn_key").alias("group_dn"))
+
+    is_group = (F.col("attr") == "objectclass") & (F.lower("val") == "group")
     all_groups = union_all(
         group_members.select(F.lower("group_dn").alias("group_dn")),
-        _with_op(changes, ops.ADD_ENTRY).where(is_group).select(F.col("dn_key").alias("group_dn")),
+        groups_of(_with_op(changes, ops.ADD_ENTRY).where(is_group)),
+    )
+    merged = membership.with_empty_groups(merge_pairs(group_members, changes), all_groups.distinct())
+    return drop_matching(merged, groups_of(_with_op(changes, ops.DELETE_ENTRY)), "group_dn")
+
+
+def merge_names(entries: DataFrame, changes: DataFrame) -> DataFrame:
+    """Flattened entries with the display names and descriptions that the changes replace."""
+    columns = {"display_name": "displayname", "description": "description"}
+    new_names = (
+        _with_op(changes, ops.REPLACE_ATTR)
+        .groupBy("dn_key")
+        .agg(*(F.max(F.when(F.col("attr") == attr, F.col("val"))).alias(f"new_{attr}") for attr in columns.values()))
+    )
+    return (
+        skew_join(entries, new_names, "dn_key", "left")
+        .withColumns({column: F.coalesce(f"new_{attr}", column) for column, attr in columns.items()})
+        .select(*entries.columns)
     )
-    merged = union_all(pairs, drop_matching(all_groups.distinct(), pairs, "group_dn"))
-    deleted = _with_op(changes, ops.DELETE_ENTRY).select(F.col("dn_key").alias("group_dn"))
-    return drop_matching(merged, deleted, "group_dn")
 
 
 def directory_values(dir_entries: DataFrame, group_members: DataFrame) -> DataFrame:
@@ -109,24 +120,3 @@ def directory_values(dir_entries: DataFrame, group_members: DataFrame) -> DataFr
         F.col("member_dn").alias("val"),
     )
     return union_all(directory.attribute_rows(dir_entries.withColumn("dn", F.lower("dn"))), members).distinct()
-
-
-def with_created(
-    tables: Tables, entries: DataFrame, account_outcomes: DataFrame, group_outcomes: DataFrame
-) -> tuple[Tables, DataFrame]:
-    """The tables and entries as the membership step must see them once the run's creations exist.
-
-    Much cheaper than a full merge, as only logins and DNs are added. A new group has no members,
-    even if the export lists some under its DN.
-    """
-    users, groups = conflicts.created(account_outcomes), conflicts.created(group_outcomes)
-    mappings = {name: union_all(tables[name], rows) for name, rows in hr.as_mappings(union_all(users, groups)).items()}
-    new_entries = groups.select(F.lower("dn").alias("dn_key"), F.lit(True).alias("is_group"))
-    listed = tables.group_members.withColumn("dn_key", F.lower("group_dn"))
-    extended = tables.replacing(
-        ad_users=union_all(tables.ad_users, users.select("san", F.col("dn").alias("distinguished_name"))),
-        ad_groups=union_all(tables.ad_groups, groups.select("san", "dn")),
-        group_members=drop_matching(listed, new_entries, "dn_key").drop("dn_key"),
-        **mappings,
-    )
-    return extended, union_all(entries, new_entries)

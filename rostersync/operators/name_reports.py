@@ -41,7 +41,10 @@ def contested_logins(tables: Tables) -> DataFrame:
         naming.existing_namesakes(tables.ad_users, "san")
         .withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text.trailing_digits("name_key")))))
         .groupBy(F.left("name_key", F.length("name_key") - cut).alias("base"))
-        .agg(F.sum(F.when(cut == 0, accounts)).alias("exact_accounts"), F.sum(F.when(cut > 0, accounts)).alias("numbered_accounts"))
+        .agg(
+            F.sum(F.when(cut == 0, accounts)).alias("exact_accounts"),
+            F.sum(F.when(cut > 0, accounts)).alias("numbered_accounts"),
+        )
     )
     return contested.join(in_use, "base", "left").fillna(0)
 
@@ -68,10 +71,10 @@ def frequent_surnames(persons: DataFrame, min_share: float = 0.002) -> DataFrame
     Counts are off by less than a quarter of ``min_share`` of the total, so reporting from three
     quarters of it includes every surname at ``min_share`` and none below half of it.
     """
-    surnames = persons.where(~text.is_blank("description")).select(F.lower(names.surname("description")).alias("surname"))
+    surname = F.lower(names.surname("description"))
     at_most, tracked = math.ceil(2 / min_share), math.ceil(16 / min_share)
-    sketch = surnames.agg(
-        F.call_function("approx_top_k", F.col("surname"), F.lit(at_most), F.lit(tracked)).alias("top"),
+    sketch = persons.where(~text.is_blank("description")).agg(
+        F.call_function("approx_top_k", surname, F.lit(at_most), F.lit(tracked)).alias("top"),
         F.count("*").alias("total_persons"),
     )
     estimates = sketch.select(F.inline("top").alias("surname", "approx_count"), "total_persons")
@@ -117,7 +120,8 @@ def _deletion_variants(distinct_names: DataFrame) -> DataFrame:
     """
     name, start, deleted = F.col("name"), F.col("start"), F.col("deleted")
     before = F.left(name, start - 1)
-    chunks = distinct_names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(name) + 1, F.lit(_CHUNK)))).select(
+    starts = F.sequence(F.lit(1), F.length(name) + 1, F.lit(_CHUNK))
+    chunks = distinct_names.withColumn("start", F.explode(starts)).select(
         "id",
         F.substr(name, start, F.lit(_CHUNK)).alias("chunk"),
         F.xxhash64(before, F.substr(name, start + _CHUNK)).alias("around"),

@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostersync.functions.units import kind_of_group
 from rostersync.operators import graph, membership
 from rostersync.operators.changes import ADD_VALUE, DELETE_VALUE
 from rostersync.operators.joins import flag_matching, keep_matching, skew_join, union_all
+from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
 
 
@@ -17,6 +19,12 @@ def _groups_as_members(group_members: DataFrame) -> DataFrame:
     return group_members.select("group_dn").distinct().select(F.lower("group_dn").alias("member_dn"))
 
 
+def _flagged_pairs(group_members: DataFrame) -> DataFrame:
+    """The lower-case pairs, stored, with ``nested`` telling whether the member is itself a group."""
+    pairs = membership.member_pairs(group_members)
+    return materialize(flag_matching(pairs, _groups_as_members(group_members), "member_dn", "nested"))
+
+
 def _containment(pairs: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
     """The shortest paths between groups. They are few beside the pairs, and only they are iterated over."""
     edges = pairs.where("nested").withColumnsRenamed({"group_dn": "src", "member_dn": "dst"})
@@ -34,11 +42,28 @@ def _routes(pairs: DataFrame, containment: DataFrame, graph_keys: Sequence[str]
 
 def effective_members(group_members: DataFrame) -> DataFrame:
     """Everyone in each group at any depth: lower-case ``group_dn``, ``member_dn`` and the least ``depth``."""
-    pairs = membership.member_pairs(group_members)
-    pairs = materialize(flag_matching(pairs, _groups_as_members(group_members), "member_dn", "nested"))
+    pairs = _flagged_pairs(group_members)
     return _routes(pairs, _containment(pairs)).groupBy("group_dn", "member_dn").agg(F.min("depth").alias("depth"))
 
 
+def redundant_members(group_members: DataFrame, settings: SyncSettings) -> DataFrame:
+    """The members of hand-kept groups that a group inside lists too, the least of which is ``through_group``.
+
+    Groups of one ring do not count for each other: each would make the other's grant look needless.
+    """
+    pairs = _flagged_pairs(group_members)
+    paths = _containment(pairs).select("src", "dst")
+    one_way = paths.subtract(paths.select("dst", "src")).toDF("group_dn", "through_group")
+    direct = pairs.where(~F.col("nested")).select("group_dn", "member_dn")
+    inherited = skew_join(
+        direct.withColumnRenamed("group_dn", "through_group"),
+        one_way.where(kind_of_group("group_dn", settings).isNull()),
+        "through_group",
+    )
+    first_route = inherited.groupBy("group_dn", "member_dn").agg(F.min("through_group").alias("through_group"))
+    return first_route.join(direct.distinct(), ["group_dn", "member_dn"])
+
+
 def access_changes(group_members: DataFrame, member_changes: DataFrame) -> DataFrame:
     """The effective memberships that the changes grant or take away, with their ``depth``.
 
@@ -51,7 +76,9 @@ def access_changes(group_members: DataFrame, member_changes: DataFrame) -> DataF
     def lacks(op: str) -> Column:
         return F.count_if(F.col("op") == op) == 0
 
-    states = listed.groupBy("group_dn", "member_dn").agg(lacks(ADD_VALUE).alias("before"), lacks(DELETE_VALUE).alias("after"))
+    states = listed.groupBy("group_dn", "member_dn").agg(
+        lacks(ADD_VALUE).alias("before"), lacks(DELETE_VALUE).alias("after")
+    )
     states = materialize(flag_matching(states, groups, "member_dn", "nested"))
 
     def per_side(pairs: DataFrame) -> DataFrame:

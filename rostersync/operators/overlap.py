@@ -5,20 +5,19 @@ from __future__ import annotations
 import itertools
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.functions.units import kind_of_group
 from rostersync.operators import membership
-from rostersync.operators.joins import first_per_key, keep_matching, skew_join, union_all
+from rostersync.operators.joins import skew_join
 from rostersync.operators.numbering import number_within
-from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
 
-HUB_DEGREE = 32
+# From this many groups on, a member is too common to be worth joining on unless the result depends on it.
+_COMMON = 100
 
 
-def distinct_pairs(group_members: DataFrame) -> DataFrame:
+def _distinct_pairs(group_members: DataFrame) -> DataFrame:
     """The distinct lower-case pairs, stored for the several passes that follow."""
     return materialize(membership.member_pairs(group_members).distinct())
 
@@ -46,7 +45,7 @@ def equal_sets(pairs: DataFrame, owner: str, element: str, min_size: int = 1) ->
 
 def identical_groups(group_members: DataFrame, min_size: int = 2) -> DataFrame:
     """The groups whose members equal another group's, with the least such group and their number."""
-    classed = equal_sets(distinct_pairs(group_members), "group_dn", "member_dn", min_size)
+    classed = equal_sets(_distinct_pairs(group_members), "group_dn", "member_dn", min_size)
     return classed.where(F.col("owners") > 1).toDF("group_dn", "first_group", "group_count", "member_count")
 
 
@@ -55,7 +54,7 @@ def similar_groups(group_members: DataFrame, threshold: Fraction = Fraction(4, 5
 
     Identical groups are searched for as one, and put back in the result.
     """
-    pairs = distinct_pairs(group_members)
+    pairs = _distinct_pairs(group_members)
     classed = equal_sets(pairs, "group_dn", "member_dn", min_size)
     firsts = classed.where(F.col("group_dn") == F.col("first_owner"))
 
@@ -73,96 +72,47 @@ def similar_groups(group_members: DataFrame, threshold: Fraction = Fraction(4, 5
 
     found = similar.union(identical)
     for side in "ab":
-        found = skew_join(found, classed.select("first_owner", "group_dn").toDF(f"set_{side}", f"dn_{side}"), f"set_{side}")
+        groups = classed.select(F.col("first_owner").alias(f"set_{side}"), F.col("group_dn").alias(f"dn_{side}"))
+        found = skew_join(found, groups, f"set_{side}")
     return found.where((F.col("set_a") != F.col("set_b")) | (F.col("dn_a") < F.col("dn_b"))).select(
-        F.least("dn_a", "dn_b").alias("group_a"), F.greatest("dn_a", "dn_b").alias("group_b"), "shared_members", "similarity"
+        F.least("dn_a", "dn_b").alias("group_a"),
+        F.greatest("dn_a", "dn_b").alias("group_b"),
+        "shared_members",
+        "similarity",
     )
 
 
 def _similarity_candidates(pairs: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
     """A superset of the similar pairs, smaller set first: ``set_a``, ``size_a``, ``set_b``, ``size_b``.
 
-    With members ordered from rare to common, a set of n can miss only n - ceil(threshold * n) of
-    them in a similar set, so the two have their k rarest shared members among that many plus k of
-    their own rarest (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Only those
-    are joined: an account that is in very many groups comes last and pairs none of them. Asking for
-    a larger k of larger sets weeds out those that share a member or two by chance.
+    A set can miss only so many of its members in a similar set. With members ordered from rare to
+    common, the two therefore have their k rarest shared members among that many plus k of their
+    own rarest (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Only those are
+    joined: an account that is in very many groups comes last and pairs none of them. No pair is
+    lost for any k. A larger one weeds out sets that share a member or two by chance, so k grows
+    with the set for as long as it takes in no common member.
     """
     frequencies = pairs.groupBy("member_dn").agg(F.count("*").alias("frequency"))
     members = skew_join(skew_join(pairs, sizes, "group_dn"), frequencies, "member_dn")
-    ranked = number_within(members, ["group_dn"], ["frequency", "member_dn"], "place")
+    ranked = number_within(members, ["group_dn"], ["frequency", "member_dn"], "place").where(F.col("frequency") > 1)
+    size = F.col("set_size")
 
-    def required(size: Column) -> Column:
-        return 1 + F.floor(size * float(threshold) / 8)
+    def rarest(missing_share: Fraction) -> DataFrame:
+        may_miss = F.floor(size * missing_share.numerator / missing_share.denominator)
+        greatest_k = 1 + F.floor(size * float(threshold) / 8)
+        return ranked.withColumn("k", F.col("place") - may_miss).where(F.col("k") <= greatest_k)
 
-    size = F.col("set_size")
-    may_miss = F.floor(size * (1 - threshold).numerator / (1 - threshold).denominator)
-    rarest = ranked.where((F.col("place") <= may_miss + required(size)) & (F.col("frequency") > 1))
-    smaller, larger = (rarest.select("member_dn", "group_dn", size).toDF("member_dn", f"set_{s}", f"size_{s}") for s in "ab")
+    # The smaller set of a pair can miss a lesser share of its members than the larger one.
+    smaller = rarest((1 - threshold) / (1 + threshold)).where((F.col("k") <= 1) | (F.col("frequency") < _COMMON))
+    smaller = smaller.select("member_dn", F.col("group_dn").alias("set_a"), size.alias("size_a"), "k")
+    larger = rarest(1 - threshold).select("member_dn", F.col("group_dn").alias("set_b"), size.alias("size_b"))
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    return (
+    met = (
         skew_join(smaller, larger, "member_dn")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("set_a") < F.col("set_b"))))
         .where(size_a * threshold.denominator >= size_b * threshold.numerator)
         .groupBy("set_a", "size_a", "set_b", "size_b")
         .count()
-        .where(F.col("count") >= required(size_a))
-        .drop("count")
-    )
-
-
-def flag_hubs(staff: DataFrame, grants: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
-    """Add ``is_hub`` to rows of ``unit`` and ``member_dn``, given the members' hand-kept groups.
-
-    Counting who has what in a unit takes one row per combination of a member's units and groups.
-    A hub has more than ``hub_degree`` of both, so its combinations are too many to list.
-    """
-    sides = union_all(staff.select("member_dn", F.lit(True).alias("is_unit")), grants.select("member_dn", F.lit(False).alias("is_unit")))
-    is_hub = F.least(F.count_if("is_unit"), F.count_if(~F.col("is_unit"))) > hub_degree
-    return materialize(skew_join(staff, sides.groupBy("member_dn").agg(is_hub.alias("is_hub")), "member_dn"))
-
-
-def hubs_beside(ordinary: DataFrame, hubs: DataFrame, grants: DataFrame) -> DataFrame:
-    """Those combinations of the hubs' units and groups that an ordinary member has too, found by look-up."""
-    cells = ordinary.select("unit", "group_dn").distinct()
-    return skew_join(skew_join(cells, hubs, "unit"), grants, ["group_dn", "member_dn"])
-
-
-def _among_hubs(hubs: DataFrame, grants: DataFrame) -> DataFrame:
-    """The combinations in which hubs can give each other a best share.
-
-    Of the units with the same hubs, the smallest gives the greatest share, so only it is listed.
-    """
-    alike = skew_join(hubs, equal_sets(hubs, "unit", "member_dn", min_size=2), "unit")
-    smallest = first_per_key(alike.select("first_owner", "peers", "unit"), "first_owner", "peers")
-    return skew_join(keep_matching(hubs, smallest, "unit"), grants, "member_dn")
-
-
-def peer_outliers(
-    group_members: DataFrame, settings: SyncSettings, min_peers: int = 5, max_share: float = 0.05, hub_degree: int = HUB_DEGREE
-) -> DataFrame:
-    """Hand-granted memberships that less than ``max_share`` of the member's peers have, in every unit group.
-
-    ``hub_degree`` only chooses between two exact ways of counting and never changes the result.
-    """
-    pairs = membership.member_pairs(group_members).distinct()
-    pairs = materialize(pairs.withColumn("is_unit", kind_of_group("group_dn", settings).isNotNull()))
-    grants = pairs.where(~F.col("is_unit")).select("group_dn", "member_dn")
-    staff = pairs.where("is_unit").select(F.col("group_dn").alias("unit"), "member_dn")
-    sizes = staff.groupBy("unit").agg((F.count("*") - 1).alias("peers")).where(F.col("peers") > 0)
-    staff = flag_hubs(skew_join(staff, sizes, "unit"), grants, hub_degree)
-
-    holders, hubs = skew_join(staff.where(~F.col("is_hub")), grants, "member_dn"), staff.where("is_hub")
-    if not hubs.isEmpty():
-        holders = union_all(holders, union_all(hubs_beside(holders, hubs, grants), _among_hubs(hubs, grants)).distinct())
-    shared = holders.groupBy("unit", "group_dn").count().where(F.col("count") > 1)
-    shares = skew_join(holders, shared, ["unit", "group_dn"]).withColumn("share", (F.col("count") - 1) / F.col("peers"))
-
-    rare = (
-        union_all(shares, grants.withColumn("share", F.lit(0.0)))
-        .groupBy("group_dn", "member_dn")
-        .agg(F.max("share").alias("best_share"))
-        .where(F.col("best_share") < max_share)
     )
-    comparable = staff.groupBy("member_dn").agg(F.max("peers").alias("most_peers")).where(F.col("most_peers") >= min_peers)
-    return skew_join(rare, comparable, "member_dn").select("group_dn", "member_dn", "most_peers", "best_share")
+    required = smaller.groupBy("set_a").agg(F.max("k").alias("k"))
+    return skew_join(met, required, "set_a").where(F.col("count") >= F.col("k")).drop("count", "k")

@@ -64,4 +64,5 @@ def reasons(member_changes: DataFrame, tables: Tables, settings: SyncSettings) -
         .when(~F.col("employed"), "left")
         .otherwise("works_elsewhere")
     )
-    return skew_join(removed, members, "member_dn", "left").select("kind", "group_dn", "member_dn", reason.alias("reason"))
+    explained = skew_join(removed, members, "member_dn", "left")
+    return explained.select("kind", "group_dn", "member_dn", reason.alias("reason"))

@@ -86,11 +86,12 @@ def transfers(employees: DataFrame, settings: SyncSettings, max_gap_days: int =
 
     Neighbours are found by row number and not by a window, so one id on very many rows does no harm.
     """
-    placed = F.col("current_department_id").isNotNull() & ~F.col("current_department_id").isin(*settings.archive_departments)
+    department = F.col("current_department_id")
+    placed = department.isNotNull() & ~department.isin(*settings.archive_departments)
     # Rows that differ only in post are neighbours within one department, so one of them is enough.
     jobs = (
         employees.where(F.col("person_id").isNotNull() & placed & has_sound_dates())
-        .select("person_id", "recept_date", "leave_date", F.col("current_department_id").alias("department"))
+        .select("person_id", "recept_date", "leave_date", department.alias("department"))
         .distinct()
     )
     jobs = number_rows(jobs, ["person_id", "recept_date", F.asc_nulls_last("leave_date"), "department"], "place")
@@ -124,7 +125,8 @@ def membership_forecast(tables: Tables, settings: SyncSettings, days: int) -> Da
         F.when(leaves.isNull(), 0).otherwise(F.greatest(F.datediff(hired, F.lit(today)), F.lit(0))).alias("first"),
         F.least(F.datediff(leaves, F.lit(today)), F.lit(days)).alias("last"),
     )
-    spans = membership.as_members(staff.distinct(), membership.member_accounts(tables), membership.group_units(tables, settings))
+    accounts, units = membership.member_accounts(tables), membership.group_units(tables, settings)
+    spans = membership.as_members(staff.distinct(), accounts, units)
     events = F.create_map(F.lit(ADD_VALUE), "first", F.lit(DELETE_VALUE), F.col("last") + 1)
     return (
         merge_spans(spans, ["member_dn", "group_dn"])
@@ -142,7 +144,10 @@ def tenure_quantiles(employees: DataFrame, before: date, accuracy: int = 1000) -
     ended = employees.where(F.col("current_post_id").isNotNull() & has_sound_dates() & (F.col("leave_date") < before))
     length = F.datediff("leave_date", "recept_date") + 1
     quantiles = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
-    measures = (F.count("*").alias("employments"), F.percentile_approx(length, list(quantiles.values()), accuracy).alias("days"))
+    measures = (
+        F.count("*").alias("employments"),
+        F.percentile_approx(length, list(quantiles.values()), accuracy).alias("days"),
+    )
     per_post = ended.groupBy(F.col("current_post_id").alias("post_id")).agg(*measures)
     return per_post.unionByName(ended.agg(*measures), allowMissingColumns=True).select(
         "post_id", "employments", *(F.get("days", place).alias(name) for place, name in enumerate(quantiles))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostersync.operators import account_reports, accounts, changes, directory, name_reports
+from rostersync.operators import account_reports, accounts, changes, directory, mailboxes, name_reports
 from rostersync.settings import EXAMPLE, SyncSettings
 from rostersync.sources.files import write_table
 from rostersync.sources.tables import Tables
@@ -38,6 +38,21 @@ def activation_backlog(spark: SparkSession, input_dir: str, settings: SyncSettin
     return account_reports.activation_backlog(tables, directory.flatten(tables.dir_entries), settings)
 
 
+def mailbox_addresses(
+    spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
+) -> DataFrame:
+    """A free mail address in Latin letters for every account of active staff that has no mailbox.
+
+    The sync sets no address itself, so the changes that would are written apart, as ``proposed_changes``.
+    """
+    tables, folder = Tables.at(spark, input_dir), output_folder(spark, output_dir)
+    backlog = activation_backlog(spark, input_dir, settings)
+    addresses = mailboxes.new_addresses(backlog, tables.persons, tables.dir_entries, settings)
+    addresses = write_table(addresses, f"{folder}/mailbox_addresses")
+    write_table(changes.account_updates(addresses, "mail", "mail"), f"{folder}/proposed_changes")
+    return addresses
+
+
 def leaver_accounts(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,7 +63,7 @@ def leaver_accounts(
     tables, folder = Tables.at(spark, input_dir), output_folder(spark, output_dir)
     leavers = account_reports.leaver_accounts(tables, directory.flatten(tables.dir_entries), settings)
     leavers = write_table(leavers, f"{folder}/leaver_accounts")
-    write_table(changes.flag_updates(leavers), f"{folder}/proposed_changes")
+    write_table(changes.account_updates(leavers, "useraccountcontrol", "new_flags"), f"{folder}/proposed_changes")
     return leavers
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rostersync.operators import accounts, changes, conflicts, directory, naming
 from rostersync.operators.numbering import number_rows
+from rostersync.plans import recording
 from rostersync.session import side_by_side
 from rostersync.settings import EXAMPLE, PERSON, SyncSettings
 from rostersync.sources.files import write_table
@@ -67,8 +68,8 @@ def provision_users(
             spark,
             lambda: run.keep("changes", changes.user_creations(outcomes, settings)),
             lambda: run.keep("rejects", conflicts.refusals(outcomes)),
-            lambda: run.record(conflicts.created(outcomes), [PERSON]),
-            lambda: store.audit_log.append(settings.month, run.id, accounts.audit_records(outcomes, settings)),
+            lambda: recording.record_accounts(run),
+            lambda: recording.log_accounts(run),
         )
     return outcomes.select("id", "cn", "san", "dn", "outcome")
 

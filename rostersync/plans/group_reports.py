@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rostersync.operators import directory, group_reports, membership, nesting, overlap
+from rostersync.operators import directory, group_reports, membership, nesting, overlap, peers
 from rostersync.settings import EXAMPLE, SyncSettings
 from rostersync.sources.files import write_table
 from rostersync.sources.tables import Tables
@@ -34,7 +34,7 @@ def similar_groups(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def peer_outliers(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
     """The hand-granted memberships that almost nobody else in the member's department or post has."""
-    return overlap.peer_outliers(Tables.at(spark, input_dir).group_members, settings)
+    return peers.peer_outliers(Tables.at(spark, input_dir).group_members, settings)
 
 
 def access_review_sample(
@@ -55,6 +55,11 @@ def effective_members(spark: SparkSession, input_dir: str) -> DataFrame:
     return nesting.effective_members(Tables.at(spark, input_dir).group_members)
 
 
+def redundant_memberships(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
+    """The hand-granted memberships that nesting gives anyway; removing them all changes nobody's access."""
+    return nesting.redundant_members(Tables.at(spark, input_dir).group_members, settings)
+
+
 def nesting_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The groups that contain themselves through nesting, and the rings that they form."""
     return nesting.cycles(Tables.at(spark, input_dir).group_members)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.operators import change_records, changes, conflicts, directory, groups, membership, removals
-from rostersync.operators.joins import union_all
+from rostersync.operators.changes import GroupDecisions
+from rostersync.plans import recording
 from rostersync.session import side_by_side
 from rostersync.settings import DEPARTMENT, EXAMPLE, POST, UNIT_KINDS, SyncSettings
 from rostersync.sources import ldif
@@ -22,28 +23,21 @@ _RENAME_INPUTS = (*_CREATION_INPUTS, "ad_groups")
 _MEMBER_INPUTS = (*_RENAME_INPUTS, "employees", "person_san", "ad_users", "group_members")
 
 
-class _Decisions(NamedTuple):
-    """What a group run will do."""
-
-    outcomes: DataFrame
-    renames: DataFrame
-    member_changes: DataFrame
-
-    def change_set(self) -> DataFrame:
-        return union_all(
-            changes.name_updates(groups.replacements(self.renames)),
-            changes.group_creations(self.outcomes),
-            changes.member_updates(self.member_changes),
-        )
-
-
-def _decide(tables: Tables, settings: SyncSettings) -> _Decisions:
+def _decide(tables: Tables, settings: SyncSettings, keep: Callable[[str, DataFrame], DataFrame]) -> GroupDecisions:
+    """Work out the three independent parts of a group run side by side; ``keep`` stores each by name."""
     entries = directory.flatten(tables.dir_entries)
-    return _Decisions(
-        outcomes=groups.group_outcomes(tables, entries, settings),
-        renames=groups.planned_renames(tables, entries),
-        member_changes=membership.member_changes(tables, entries, settings),
+    parts = side_by_side(
+        entries.sparkSession,
+        lambda: keep("groups", groups.group_outcomes(tables, entries, settings)),
+        lambda: keep("renames", groups.planned_renames(tables, entries)),
+        lambda: keep("members", membership.member_changes(tables, entries, settings)),
     )
+    return GroupDecisions(*parts)
+
+
+def _preview(spark: SparkSession, input_dir: str, settings: SyncSettings) -> GroupDecisions:
+    """What a group run on these inputs would decide, with nothing put on record."""
+    return _decide(Tables.at(spark, input_dir, verify=_MEMBER_INPUTS), settings, lambda _, rows: materialize(rows))
 
 
 def provision_groups(
@@ -61,7 +55,7 @@ def provision_groups(
             spark,
             lambda: run.keep("changes", changes.group_creations(outcomes)),
             lambda: run.keep("rejects", conflicts.refusals(outcomes)),
-            lambda: run.record(conflicts.created(outcomes), UNIT_KINDS),
+            lambda: recording.record_groups(run),
         )
     return outcomes
 
@@ -124,13 +118,12 @@ def sync_groups(
     store = SyncStore(spark, output_dir)
     with Run(store, "sync_groups", settings) as run:
         tables = store.with_mappings(Tables.at(spark, input_dir, verify=_MEMBER_INPUTS), UNIT_KINDS)
-        planned = _decide(tables, settings)
-        decided = _Decisions(*run.keep_all(groups=planned.outcomes, renames=planned.renames, members=planned.member_changes))
-        rejects = union_all(conflicts.refusals(decided.outcomes), groups.rename_rejects(decided.renames))
+        decided = _decide(tables, settings, run.keep)
         side_by_side(
             spark,
-            lambda: run.keep_all(changes=decided.change_set(), rejects=rejects),
-            lambda: run.record(conflicts.created(decided.outcomes), UNIT_KINDS),
+            lambda: run.keep("changes", decided.change_set()),
+            lambda: run.keep("rejects", decided.rejects()),
+            lambda: recording.record_groups(run),
         )
     return run.read("changes")
 
@@ -139,8 +132,7 @@ def ldif_export(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
     """Write the group change set as LDIF change records, one folder per phase, and return their lines."""
-    change_set = _decide(Tables.at(spark, input_dir, verify=_MEMBER_INPUTS), settings).change_set()
-    lines = change_records.change_lines(materialize(change_set))
+    lines = change_records.change_lines(_preview(spark, input_dir, settings).change_set())
     ldif.write_records(lines, f"{output_folder(spark, output_dir)}/ldif")
     return lines.where(F.col("line") != "")
 
@@ -149,13 +141,12 @@ def undo_group_changes(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
     """Write the change set that reverses a group run on these inputs, and the mappings to withdraw."""
-    decided = _decide(Tables.at(spark, input_dir, verify=_MEMBER_INPUTS), settings)
-    reversal = changes.undo(decided.outcomes, groups.replacements(decided.renames), decided.member_changes)
+    decided = _preview(spark, input_dir, settings)
     withdrawn = conflicts.created(decided.outcomes).select("kind", "id", "san")
     folder = output_folder(spark, output_dir)
     stored, _ = side_by_side(
         spark,
-        lambda: write_table(reversal, f"{folder}/undo_changes", partition_by=["undo_phase"]),
+        lambda: write_table(decided.reversal(), f"{folder}/undo_changes", partition_by=["undo_phase"]),
         lambda: write_table(withdrawn, f"{folder}/withdrawn_mappings"),
     )
     return stored

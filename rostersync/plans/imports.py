@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.functions import dn
+from rostersync.functions import attributes, dn
 from rostersync.operators import directory, directory_reports, hr_checks
 from rostersync.session import side_by_side
 from rostersync.settings import EXAMPLE, SyncSettings
 from rostersync.sources import json_lines, ldif
 from rostersync.sources.files import write_table
+from rostersync.sources.schemas import HR_TABLES
 from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize, output_folder
 
@@ -22,25 +23,37 @@ def hr_import(spark: SparkSession, input_dir: str, output_dir: str | None = None
 
     Fails before writing anything if a table lacks a column or has one of the wrong type.
     """
-    tables, folder = Tables.at(spark, input_dir, verify=hr_checks.HR_TABLES), output_folder(spark, output_dir)
+    tables, folder = Tables.at(spark, input_dir, verify=HR_TABLES), output_folder(spark, output_dir)
     faulty, *_ = side_by_side(
         spark,
         lambda: write_table(hr_checks.faulty_rows(tables), f"{folder}/faulty_rows"),
-        *(partial(write_table, tables[name], f"{folder}/{name}.parquet") for name in hr_checks.HR_TABLES),
+        *(partial(write_table, tables[name], f"{folder}/{name}.parquet") for name in HR_TABLES),
     )
     return hr_checks.summary(Tables.at(spark, folder), faulty)
 
 
 def _store_entries(records: DataFrame, settings: SyncSettings, folder: str) -> DataFrame:
-    """Write the sound records once each as ``dir_entries``, divided by ``top_dn``, and the rest to quarantine."""
+    """Write the sound records as the two tables of an export and the rest to quarantine; returns the entries.
+
+    ``dir_entries`` has each entry once and is divided by ``top_dn``. The ``member`` attribute goes to
+    ``group_members`` instead, so that no later job has to read a whole group as one row.
+    """
     records = materialize(records)
-    # Maps cannot be compared, but their entries can.
-    sound = records.where(F.isnull("problem")).select("dn", F.sort_array(F.map_entries("attrs")).alias("attrs")).distinct()
-    entries = sound.withColumns({"attrs": F.map_from_entries("attrs"), "top_dn": dn.top_container("dn", settings.root)})
+    sound, members = records.where(F.isnull("problem")), F.col("attrs")["member"]
+    # Maps cannot be compared, but their sorted entries can.
+    other_attributes = F.sort_array(F.map_entries(F.map_filter("attrs", lambda name, _: name != "member")))
+    entries = (
+        sound.select("dn", other_attributes.alias("attrs"))
+        .distinct()
+        .withColumns({"attrs": F.map_from_entries("attrs"), "top_dn": dn.top_container("dn", settings.root)})
+    )
+    groups = sound.where(members.isNotNull() | attributes.has_value("objectClass", "group"))
+    pairs = groups.select(F.col("dn").alias("group_dn"), F.explode_outer(members).alias("member_dn"))
     quarantined = records.where(F.isnotnull("problem")).select("problem", "raw")
-    stored, _ = side_by_side(
+    stored, *_ = side_by_side(
         records.sparkSession,
         lambda: write_table(entries, f"{folder}/dir_entries.parquet", partition_by=["top_dn"]),
+        lambda: write_table(pairs, f"{folder}/group_members.parquet"),
         lambda: write_table(quarantined, f"{folder}/quarantine"),
     )
     return stored
@@ -49,7 +62,7 @@ def _store_entries(records: DataFrame, settings: SyncSettings, folder: str) -> D
 def import_json_lines(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a folder of JSON lines as ``dir_entries`` and describe each stored entry.
+    """Store a folder of JSON lines as ``dir_entries`` and ``group_members``, and describe each stored entry.
 
     Unreadable lines and rows without a DN are written to ``quarantine``.
     """
@@ -60,7 +73,7 @@ def import_json_lines(
 def import_ldif(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a folder of LDIF dumps as ``dir_entries`` and return the stored entries value by value.
+    """Store a folder of LDIF dumps as ``dir_entries`` and ``group_members``, and return the entries value by value.
 
     Malformed records are written to ``quarantine``.
     """

@@ -29,9 +29,8 @@ def account_owner_matching(spark: SparkSession, input_dir: str, output_dir: str
     """
     tables = Tables.at(spark, input_dir)
     visible = tables.person_san.where(~_is_held_out("person_id"))
-    hidden = keep_matching(
-        tables.person_san.where(_is_held_out("person_id")), tables.persons.withColumnRenamed("id", "person_id"), "person_id"
-    )
+    known_persons = tables.persons.withColumnRenamed("id", "person_id")
+    hidden = keep_matching(tables.person_san.where(_is_held_out("person_id")), known_persons, "person_id")
     matcher = OwnerMatcher(tables.ad_users, tables.persons)
     owners = matcher.propose(matcher.train(visible), visible)
 
@@ -43,14 +42,19 @@ def account_owner_matching(spark: SparkSession, input_dir: str, output_dir: str
 def post_eligibility_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn from titles which posts get accounts, store the model as ``eligibility_model`` and score every post."""
     tables = Tables.at(spark, input_dir)
-    posts = flag_matching(tables.posts, tables.eligible_posts, "id", "listed").withColumn("held_out", _is_held_out("id"))
+    posts = flag_matching(tables.posts, tables.eligible_posts, "id", "listed")
+    posts = posts.withColumn("held_out", _is_held_out("id"))
     model = eligibility.train(posts.where(~F.col("held_out")))
     model.save(f"{output_folder(spark, output_dir)}/eligibility_model")
     return eligibility.score(model, posts).drop("description")
 
 
 def early_leaver_model(
-    spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None, recent_years: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    settings: SyncSettings = EXAMPLE,
+    output_dir: str | None = None,
+    recent_years: int = 3,
 ) -> DataFrame:
     """Score the hires of the last ``recent_years`` by their chance of ending within a year.
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.operators import directory, history
+from rostersync.operators.directory_state import DirectoryState
+from rostersync.session import side_by_side
 from rostersync.settings import EXAMPLE, EXAMPLE_SNAPSHOT_DATE, SyncSettings
 from rostersync.sources.files import write_table
 from rostersync.sources.store import Run, SyncStore
@@ -17,7 +19,8 @@ from rostersync.sources.workspace import materialize, output_folder
 
 def user_snapshot(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
     """The users and computers under all top-level OUs of the export, flattened into nine columns."""
-    return directory.user_snapshot(directory.flatten(Tables.at(spark, input_dir).dir_entries), settings)
+    entries = directory.flatten(Tables.at(spark, input_dir).dir_entries)
+    return directory.user_snapshot(entries, materialize(directory.top_level_ous(entries, settings)), settings)
 
 
 def group_snapshot(
@@ -35,8 +38,12 @@ def snapshot_refresh(
     """Replace both stored snapshots from the export, or neither, and return what is stored afterwards."""
     store, tables = SyncStore(spark, output_dir), Tables.at(spark, input_dir, verify=["dir_entries"])
     with Run(store, "snapshot_refresh", settings) as run:
-        store.adopt_snapshots(tables)
-        store.snapshots.publish(run.id, lambda: directory.snapshots(materialize(directory.flatten(tables.dir_entries)), settings))
+        state, _ = side_by_side(
+            spark,
+            lambda: DirectoryState.from_export(tables.dir_entries, settings),
+            lambda: store.adopt_snapshots(tables),
+        )
+        store.snapshots.publish(run.id, state.snapshots)
 
     users = store.snapshots.read("ad_users").withColumnsRenamed({"distinguished_name": "dn", "uname": "entry_name"})
     groups = store.snapshots.read("ad_groups").withColumnRenamed("gname", "entry_name")

@@ -14,12 +14,16 @@ def membership_periods(spark: SparkSession, input_dir: str) -> DataFrame:
     return staffing.membership_periods(Tables.at(spark, input_dir).employees)
 
 
-def membership_forecast(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, days: int = 90) -> DataFrame:
+def membership_forecast(
+    spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, days: int = 90
+) -> DataFrame:
     """Who will join or leave each group in the coming days by dates alone, with no new HR input."""
     return staffing.membership_forecast(Tables.at(spark, input_dir), settings, days)
 
 
-def monthly_unit_staff(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, months: int = 60) -> DataFrame:
+def monthly_unit_staff(
+    spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, months: int = 60
+) -> DataFrame:
     """Staff, joiners and leavers of every department and post at the end of each month before the run's."""
     return staffing.monthly_staff(Tables.at(spark, input_dir).employees, settings.run_date, months)
 

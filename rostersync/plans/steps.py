@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rostersync.functions.employment import is_active
 from rostersync.operators import accounts, changes, conflicts, directory, groups, hr, membership, naming
 from rostersync.operators.joins import drop_matching, skew_join, union_all
+from rostersync.session import side_by_side
 from rostersync.settings import DEPARTMENT, EXAMPLE, POST, SyncSettings
 from rostersync.sources.tables import Tables
 
@@ -37,6 +38,11 @@ def unmapped_employments(spark: SparkSession, input_dir: str) -> DataFrame:
     return drop_matching(tables.employees.where(F.isnotnull("person_id")), tables.person_san, "person_id")
 
 
+def candidate_ids(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
+    """The ids that call for an account, once each, including any that ``persons`` lacks."""
+    return accounts.candidate_ids(Tables.at(spark, input_dir), settings)
+
+
 def persons_to_provision(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
     """The persons with an employment that is active, eligible and unmapped at once."""
     return accounts.persons_to_provision(Tables.at(spark, input_dir), settings)
@@ -108,9 +114,14 @@ def memberships_in_order(spark: SparkSession, input_dir: str, settings: SyncSett
     return wanted.orderBy("group_dn", F.asc_nulls_last("member_dn"))
 
 
-def _outcomes(tables: Tables, settings: SyncSettings) -> tuple[DataFrame, DataFrame]:
+def _outcomes(tables: Tables, settings: SyncSettings) -> list[DataFrame]:
+    """The outcomes of the new accounts and of the new groups."""
     entries = directory.flatten(tables.dir_entries)
-    return accounts.account_outcomes(tables, entries, settings), groups.group_outcomes(tables, entries, settings)
+    return side_by_side(
+        entries.sparkSession,
+        lambda: accounts.account_outcomes(tables, entries, settings),
+        lambda: groups.group_outcomes(tables, entries, settings),
+    )
 
 
 def refused_entries(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
@@ -131,6 +142,11 @@ def planned_creations(spark: SparkSession, input_dir: str, settings: SyncSetting
     return union_all(changes.user_creations(new_users, settings), changes.group_creations(new_groups))
 
 
+def planned_mappings(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
+    """The rows that would be appended to the three mappings."""
+    return conflicts.created(union_all(*_outcomes(Tables.at(spark, input_dir), settings))).select("kind", "id", "san")
+
+
 def planned_modifications(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
     """The changes that would alter existing entries: names and members of groups."""
     tables = Tables.at(spark, input_dir)

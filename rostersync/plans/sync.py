@@ -4,27 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.operators import accounts, changes, conflicts, directory, groups, hr, membership, merge
+from rostersync.operators import accounts, change_records, changes, conflicts, groups, hr, membership, merge
+from rostersync.operators.changes import GroupDecisions
+from rostersync.operators.directory_state import DirectoryState
 from rostersync.operators.joins import skew_join, union_all
+from rostersync.plans import recording
 from rostersync.session import side_by_side
-from rostersync.settings import EXAMPLE, PERSON, UNIT_KINDS, SyncSettings
-from rostersync.sources import schemas
+from rostersync.settings import EXAMPLE, PERSON, SyncSettings
+from rostersync.sources import files, ldif, schemas
 from rostersync.sources.store import Run, SyncStore
 from rostersync.sources.tables import Tables
-from rostersync.sources.workspace import materialize
+from rostersync.sources.workspace import discarding_intermediates, materialize
 
 # A full run takes its own snapshots, so the stored ones are no input.
-SYNC_INPUTS = tuple(name for name in schemas.INPUTS if name not in ("ad_users", "ad_groups"))
+SYNC_INPUTS = tuple(name for name in schemas.INPUTS if name not in schemas.SNAPSHOTS)
 
 
 class FullSync:
-    """The steps of one full run.
+    """The steps of one full run: ``open``, ``decide``, then ``record`` and ``close``.
 
-    ``decide`` stores everything that the run will do before any state changes. All later steps
+    ``decide`` stores everything that the run will do before any mapping changes. The later steps
     work from those stored tables and write once, so the run may be stopped anywhere and started
     again. Were they computed afresh, the new mappings would make the candidates disappear.
     """
@@ -34,99 +38,76 @@ class FullSync:
         self.spark = store.spark
         self.run = Run(store, "full_sync", settings)
 
-    def execute(self, *closing_steps: Callable[[], object]) -> DataFrame:
+    @classmethod
+    def at(cls, spark: SparkSession, input_dir: str, settings: SyncSettings, output_dir: str | None) -> FullSync:
+        """A run on the tables in ``input_dir``, whose schemas are checked first, with its state in ``output_dir``."""
+        return cls(Tables.at(spark, input_dir, verify=SYNC_INPUTS), SyncStore(spark, output_dir), settings)
+
+    def execute(self, *further_steps: Callable[[], object]) -> DataFrame:
         """Do whatever the run has not done yet and return its change set.
 
-        ``closing_steps`` run beside the recording; by default that is ``close_snapshots``.
+        ``further_steps`` come last, and the run counts as finished only once they are done too.
         """
         if not self.run.is_finished():
-            with self.run:
-                self.decide()
-                recording = (self.record_accounts, self.record_groups, self.log_accounts)
-                side_by_side(self.spark, *(closing_steps or [self.close_snapshots]), *recording)
+            with self.run, discarding_intermediates(self.spark):
+                state = self.open()
+                self.decide(state)
+                side_by_side(self.spark, partial(self.close, state), self.record)
+                side_by_side(self.spark, *further_steps)
         return self.run.read("changes")
 
-    def decide(self) -> None:
-        """Replace the snapshots, then store the outcomes, the change set and the rejects."""
+    def open(self) -> DirectoryState:
+        """Read the export and put its snapshots in force."""
+        state, _ = side_by_side(
+            self.spark,
+            lambda: DirectoryState.from_export(self.inputs.dir_entries, self.settings),
+            lambda: self.store.adopt_mappings(self.inputs),
+        )
+        label = f"{self.run.id}-opening"
+        self.store.snapshots.publish(label, state.snapshots)
+        return replace(state, ad_users=self.store.snapshots.read("ad_users", label))
+
+    def decide(self, state: DirectoryState) -> None:
+        """Store the outcome of every new account and group, the change set and the rejects."""
         run, settings = self.run, self.settings
         if run.has("changes", "rejects"):
             return
-        tables, entries = self._open()
-        new_users, new_groups, renames = side_by_side(
-            self.spark,
-            lambda: run.keep("accounts", accounts.account_outcomes(tables, entries, settings)),
-            lambda: run.keep("groups", groups.group_outcomes(tables, entries, settings)),
-            lambda: materialize(groups.planned_renames(tables, entries)),
+        snapshots = state.snapshots()
+        incomplete_groups = snapshots.pop("rejects")
+        tables = self.store.with_mappings(self.inputs).replacing(**snapshots)
+
+        def plan_members(tables: Tables, entries: DataFrame) -> DataFrame:
+            return materialize(membership.member_changes(tables, entries, settings))
+
+        steps = (
+            lambda: run.keep("accounts", accounts.account_outcomes(tables, state.taken, settings)),
+            lambda: run.keep("groups", groups.group_outcomes(tables, state.taken, settings)),
+            lambda: materialize(groups.planned_renames(tables, state.groups)),
         )
         if settings.same_run_membership:
-            tables, entries = merge.with_created(tables, entries, new_users, new_groups)
-        run.keep_all(
-            changes=union_all(
-                changes.user_creations(new_users, settings),
-                changes.name_updates(groups.replacements(renames)),
-                changes.group_creations(new_groups),
-                changes.member_updates(membership.member_changes(tables, entries, settings)),
-            ),
-            rejects=union_all(
-                conflicts.refusals(new_users),
-                conflicts.refusals(new_groups),
-                groups.rename_rejects(renames),
-                self.store.snapshots.read("rejects", f"{run.id}-opening"),
-            ),
-        )
+            new_users, new_groups, renames = side_by_side(self.spark, *steps)
+            members = plan_members(*membership.with_created(tables, state.groups, new_users, new_groups))
+        else:
+            steps += (partial(plan_members, tables, state.groups),)
+            new_users, new_groups, renames, members = side_by_side(self.spark, *steps)
 
-    def _open(self) -> tuple[Tables, DataFrame]:
-        """The inputs with the stored mappings and fresh snapshots, and the flattened export."""
-        tables, entries = side_by_side(
-            self.spark,
-            lambda: self.store.with_mappings(self.inputs),
-            lambda: materialize(directory.flatten(self.inputs.dir_entries)),
+        decided = GroupDecisions(new_groups, renames, members)
+        run.keep_all(
+            changes=union_all(changes.user_creations(new_users, settings), decided.change_set()),
+            rejects=union_all(conflicts.refusals(new_users), decided.rejects(), incomplete_groups),
         )
-        snapshots, label = self.store.snapshots, f"{self.run.id}-opening"
-        snapshots.publish(label, lambda: directory.snapshots(entries, self.settings))
-        return tables.replacing(**{name: snapshots.read(name, label) for name in ("ad_users", "ad_groups")}), entries
-
-    def created(self) -> DataFrame:
-        """The outcomes of the accounts and groups that the run creates."""
-        return conflicts.created(union_all(self.run.read("accounts"), self.run.read("groups")))
-
-    def record_accounts(self) -> None:
-        """Append the created accounts to ``person_san``."""
-        self.run.record(conflicts.created(self.run.read("accounts")), [PERSON])
-
-    def record_groups(self) -> None:
-        """Append the created groups to ``department_san`` and ``post_san``."""
-        self.run.record(conflicts.created(self.run.read("groups")), UNIT_KINDS)
-
-    def log_accounts(self) -> None:
-        """Append the created accounts to the month's audit log."""
-        records = accounts.audit_records(self.run.read("accounts"), self.settings)
-        self.store.audit_log.append(self.settings.month, self.run.id, records)
-
-    def _merged_entries(self) -> DataFrame:
-        if self.run.has("dir_entries"):
-            return self.run.read("dir_entries")
-        return merge.merge_entries(self.inputs.dir_entries, self.run.read("changes"))
-
-    def close_snapshots(self) -> None:
-        """Replace both snapshots by those of the directory with the changes applied."""
-
-        def build() -> dict[str, DataFrame]:
-            return directory.snapshots(materialize(directory.flatten(self._merged_entries())), self.settings)
 
-        self.store.snapshots.publish(f"{self.run.id}-closing", build)
+    def record(self) -> None:
+        """Append the created entries to the three mappings, and the accounts to the audit log."""
+        steps = (recording.record_accounts, recording.record_groups, recording.log_accounts)
+        side_by_side(self.spark, *(partial(step, self.run) for step in steps))
 
-    def keep_entries(self) -> None:
-        """Store ``dir_entries`` as it stands after the changes."""
-        self.run.keep("dir_entries", self._merged_entries())
-
-    def keep_members(self) -> None:
-        """Store ``group_members`` as it stands after the changes."""
-        self.run.keep("group_members", merge.merge_members(self.inputs.group_members, self.run.read("changes")))
-
-
-def _full_sync(spark: SparkSession, input_dir: str, settings: SyncSettings, output_dir: str | None) -> FullSync:
-    return FullSync(Tables.at(spark, input_dir, verify=SYNC_INPUTS), SyncStore(spark, output_dir), settings)
+    def close(self, state: DirectoryState) -> None:
+        """Put the snapshots of the directory with the changes applied in force."""
+        change_set = self.run.read("changes")
+        self.store.snapshots.publish(
+            f"{self.run.id}-closing", lambda: state.with_creations(change_set).with_renames(change_set).snapshots()
+        )
 
 
 def full_sync(
@@ -138,7 +119,7 @@ def full_sync(
     appends to the mappings and the audit log, and refreshes the snapshots again. ``output_dir``
     holds the state from run to run. Starting a run again finishes it and repeats nothing.
     """
-    return _full_sync(spark, input_dir, settings, output_dir).execute()
+    return FullSync.at(spark, input_dir, settings, output_dir).execute()
 
 
 def full_sync_one_pass(
@@ -148,6 +129,19 @@ def full_sync_one_pass(
     return full_sync(spark, input_dir, replace(settings, unique_names=True, same_run_membership=True), output_dir)
 
 
+def full_sync_ldif(
+    spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
+) -> DataFrame:
+    """The full sync, with its change set stored as LDIF files ready for ``ldapmodify``; returns their lines.
+
+    The files lie with the run under ``ldif/phase=<n>`` and are to be applied in order of phase.
+    """
+    sync = FullSync.at(spark, input_dir, settings, output_dir)
+    lines = change_records.change_lines(sync.execute())
+    files.publish(spark, f"{sync.run.folder}/ldif", partial(ldif.write_records, lines))
+    return lines.where(F.col("line") != "")
+
+
 def full_sync_restart(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
@@ -156,17 +150,27 @@ def full_sync_restart(
     The first start ends after ``person_san`` is appended. The others share nothing with it but the
     folder. Returns each mapping with how often it is stored and how many audit lines have its login.
     """
-    stopped = _full_sync(spark, input_dir, settings, output_dir)
-    stopped.decide()
-    stopped.record_accounts()
+    stopped = FullSync.at(spark, input_dir, settings, output_dir)
+    stopped.run.begin()
+    with discarding_intermediates(spark):
+        stopped.decide(stopped.open())
+    recording.record_accounts(stopped.run)
     for _ in range(2):
         full_sync(spark, input_dir, settings, stopped.store.folder)
 
     stored = hr.mappings(stopped.store.with_mappings(stopped.inputs))
-    pairs = stored.groupBy("kind", "id", "san").agg(F.count("*").alias("mapping_rows"))
-    logged = stopped.store.audit_log.read().groupBy(F.lit(PERSON.name).alias("kind"), "san").count()
-    return skew_join(pairs, logged, ["kind", "san"], "left").select(
-        "kind", F.col("id").alias("source_id"), "san", "mapping_rows", F.coalesce("count", F.lit(0)).alias("audit_lines")
+    pairs = stored.groupBy("kind", F.col("id").alias("source_id"), "san").agg(F.count("*").alias("mapping_rows"))
+    lines = stopped.store.audit_log.read().withColumn("kind", F.lit(PERSON.name))
+    logged = lines.groupBy("kind", "san").agg(F.count("*").alias("audit_lines"))
+    return skew_join(pairs, logged, ["kind", "san"], "left").select(*pairs.columns, "audit_lines").fillna(0)
+
+
+def keep_merged_directory(run: Run, inputs: Tables, change_set: DataFrame) -> list[DataFrame]:
+    """Store ``dir_entries`` and ``group_members`` with the run, as they stand after the changes."""
+    return side_by_side(
+        run.spark,
+        lambda: run.keep("dir_entries", merge.merge_entries(inputs.dir_entries, change_set)),
+        lambda: run.keep("group_members", merge.merge_members(inputs.group_members, change_set)),
     )
 
 
@@ -177,58 +181,5 @@ def merge_changes(
 
     The merged ``dir_entries`` and ``group_members`` are stored with the run. Returns them value by value.
     """
-    sync = _full_sync(spark, input_dir, settings, output_dir)
-
-    def keep_entries_and_close() -> None:
-        sync.keep_entries()
-        sync.close_snapshots()
-
-    sync.execute(keep_entries_and_close, sync.keep_members)
-    return merge.directory_values(sync.run.read("dir_entries"), sync.run.read("group_members"))
-
-
-def sync_until_stable(
-    spark: SparkSession,
-    input_dir: str,
-    settings: SyncSettings = EXAMPLE,
-    output_dir: str | None = None,
-    max_runs: int = 10,
-) -> DataFrame:
-    """Repeat the full sync on its own results until a run changes nothing; one row of counts per run.
-
-    New accounts and groups get their members one run late, and a refused name may pass once its
-    namesake exists, so a single run does not settle the directory.
-    """
-    store, inputs = SyncStore(spark, output_dir), Tables.at(spark, input_dir, verify=SYNC_INPUTS)
-    summaries = []
-    for run_no in range(1, max_runs + 1):
-        sync = FullSync(inputs, store, replace(settings, run_number=settings.run_number + run_no - 1))
-        with sync.run as run:
-            sync.decide()
-            summaries.append(_summary(run).select(F.lit(run_no).alias("run_no"), "*"))
-            stable = run.read("changes").isEmpty()
-            if stable and run_no > 1:
-                break
-            # The next run's opening snapshots serve as this run's closing ones.
-            closing = [sync.close_snapshots] if run_no == max_runs else []
-            sync.execute(sync.keep_entries, sync.keep_members, *closing)
-        if stable:
-            break
-        inputs = inputs.replacing(dir_entries=run.read("dir_entries"), group_members=run.read("group_members"))
-    return union_all(*summaries)
-
-
-def _summary(run: Run) -> DataFrame:
-    def count(event: str, kind: Column | bool = True) -> Column:
-        return F.count_if((F.col("event") == event) & kind)
-
-    outcomes = union_all(run.read("accounts"), run.read("groups")).select("kind", F.col("outcome").alias("event"))
-    is_person = F.col("kind") == PERSON.name
-    return union_all(outcomes, run.read("changes").select(F.col("op").alias("event"))).agg(
-        count(conflicts.CREATED, is_person).alias("users_created"),
-        count(conflicts.CREATED, ~is_person).alias("groups_created"),
-        count(changes.REPLACE_ATTR).alias("attributes_replaced"),
-        count(changes.ADD_VALUE).alias("members_added"),
-        count(changes.DELETE_VALUE).alias("members_removed"),
-        F.count_if(is_person & (F.col("event") != conflicts.CREATED)).alias("users_refused"),
-    )
+    sync = FullSync.at(spark, input_dir, settings, output_dir)
+    return merge.directory_values(*keep_merged_directory(sync.run, sync.inputs, sync.execute()))

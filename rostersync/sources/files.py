@@ -6,25 +6,27 @@ import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden; empty if it is missing."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -33,7 +35,7 @@ def children(spark: SparkSession, folder: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it is there already."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
@@ -44,12 +46,12 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], object]) ->
     result, a failed attempt leaves nothing in force, and a repeated call does nothing. Like a
     streaming checkpoint, this needs a file system that renames folders atomically.
     """
-    file_system, location = _locate(spark, target)
+    file_system, location = locate(spark, target)
     if file_system.exists(location):
         return
     staging = posixpath.join(posixpath.dirname(target), f"_staging-{uuid.uuid4().hex}")
     write(staging)
-    if not file_system.rename(_locate(spark, staging)[1], location):
+    if not file_system.rename(locate(spark, staging)[1], location):
         raise OSError(f"could not rename {staging} to {target}")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersync.functions import attributes
 from rostersync.functions.ldif import parse_line
 
 
@@ -16,7 +17,8 @@ def read_entries(spark: SparkSession, path: str, newline: str = "\n") -> DataFra
     without it they are still read correctly, but each by one task.
     """
     chunks = spark.read.text(path, lineSep=newline * 2)
-    records = chunks.select(F.explode(F.split(F.replace("value", F.lit("\r\n"), F.lit("\n")), "\n\n")).alias("raw"))
+    with_plain_newlines = F.replace("value", F.lit("\r\n"), F.lit("\n"))
+    records = chunks.select(F.explode(F.split(with_plain_newlines, "\n\n")).alias("raw"))
 
     unfolded = F.split(F.replace("raw", F.lit("\n ")), "\n")
     content = F.filter(unfolded, lambda line: (line != "") & ~line.startswith("#"))
@@ -36,12 +38,10 @@ def read_entries(spark: SparkSession, path: str, newline: str = "\n") -> DataFra
         "raw", head["val"].alias("dn"), body.alias("body"), problem.alias("problem")
     )
 
-    body, sound = F.col("body"), F.col("problem").isNull()
-    names = F.array_distinct(body["attr"])
-    lists = F.transform(names, lambda name: F.filter(body, lambda line: line["attr"] == name)["val"])
+    sound = F.col("problem").isNull()
     return checked.select(
         F.when(sound, F.col("dn")).alias("dn"),
-        F.when(sound, F.map_from_arrays(names, lists)).alias("attrs"),
+        F.when(sound, attributes.from_pairs(F.col("body"))).alias("attrs"),
         "problem",
         F.when(~sound, F.col("raw")).alias("raw"),
     )

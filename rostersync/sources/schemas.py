@@ -43,6 +43,9 @@ INPUTS = {
     "dir_entries": DIR_ENTRIES,
     "group_members": GROUP_MEMBERS,
 }
+HR_TABLES = ("persons", "employees", "departments", "posts")
+MAPPINGS = ("person_san", "department_san", "post_san")
+SNAPSHOTS = ("ad_users", "ad_groups")
 
 ACCOUNT_OUTCOMES = columns("kind id display_name sn given_name cn san dn outcome")
 GROUP_OUTCOMES = columns("kind id san display_name dn outcome")

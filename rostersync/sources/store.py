@@ -58,10 +58,17 @@ class SyncStore:
         name = kind.mapping_table
         return BatchedTable(self.spark, f"{self.folder}/mappings/{name}", schemas.INPUTS[name])
 
+    def adopt_mappings(self, tables: Tables, kinds: Sequence[Kind] = KINDS) -> None:
+        """Start from a copy of the given mappings if the store has none yet."""
+
+        def adopt(kind: Kind) -> None:
+            self.mapping(kind).append("initial", tables[kind.mapping_table])
+
+        side_by_side(self.spark, *(partial(adopt, kind) for kind in kinds if not self.mapping(kind).batches()))
+
     def with_mappings(self, tables: Tables, kinds: Sequence[Kind] = KINDS) -> Tables:
-        """``tables`` with the stored mappings. A store that has none yet starts from a copy of the given ones."""
-        missing = [kind for kind in kinds if not self.mapping(kind).batches()]
-        side_by_side(self.spark, *(partial(self.mapping(k).append, "initial", tables[k.mapping_table]) for k in missing))
+        """``tables`` with the stored mappings, which are adopted from them on first use."""
+        self.adopt_mappings(tables, kinds)
         return tables.replacing(**{kind.mapping_table: self.mapping(kind).read() for kind in kinds})
 
     def adopt_snapshots(self, tables: Tables) -> None:
@@ -75,8 +82,7 @@ class SyncStore:
 class Run:
     """One run of a job, used as a context manager. Each of its writes happens once however often it starts.
 
-    Leaving the block without an error marks the run as finished. Entering it fails while another
-    run is unfinished, since this one would not see that run's accounts and would create them again.
+    Entering the block calls ``begin``, and leaving it without an error marks the run as finished.
     """
 
     def __init__(self, store: SyncStore, job: str, settings: SyncSettings) -> None:
@@ -86,15 +92,21 @@ class Run:
         self.folder = f"{self._runs_folder}/{self.id}"
 
     def __enter__(self) -> Run:
-        for other in files.children(self.spark, self._runs_folder):
-            if other != self.id and not files.exists(self.spark, f"{self._runs_folder}/{other}/{_FINISHED}"):
-                raise UnfinishedRunError(f"start run {other} again and let it finish before {self.id}")
+        self.begin()
         return self
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         if error_type is None:
             files.touch(self.spark, f"{self.folder}/{_FINISHED}")
 
+    def begin(self) -> None:
+        """Refuse new work while another run is unfinished: it would create that run's accounts again."""
+        if self.is_finished():
+            return
+        for other in files.children(self.spark, self._runs_folder):
+            if other != self.id and not files.exists(self.spark, f"{self._runs_folder}/{other}/{_FINISHED}"):
+                raise UnfinishedRunError(f"start run {other} again and let it finish before {self.id}")
+
     def is_finished(self) -> bool:
         """Whether an earlier start has completed this run."""
         return files.exists(self.spark, f"{self.folder}/{_FINISHED}")
@@ -109,8 +121,8 @@ class Run:
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table unless an earlier start has, and return the stored one. Changes are divided by phase."""
-        path = f"{self.folder}/{name}"
-        files.publish(self.spark, path, partial(rows.write.parquet, partitionBy="phase" if name == "changes" else None))
+        path, partition_by = f"{self.folder}/{name}", "phase" if name == "changes" else None
+        files.publish(self.spark, path, partial(rows.write.parquet, partitionBy=partition_by))
         return files.read_table(self.spark, path, rows.schema)
 
     def keep_all(self, **tables: DataFrame) -> list[DataFrame]:

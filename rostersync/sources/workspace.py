@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rostersync.session import side_by_side
+from rostersync.sources import files
+
+# The folders that ``materialize`` has created inside the innermost ``discarding_intermediates`` block.
+_created_folders: ContextVar[list[str]] = ContextVar("created_folders")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -39,11 +46,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     cache, the table survives the loss of any executor. Unlike an RDD checkpoint, it lets Spark
     prune columns and choose joins by its real size.
     """
-    path = new_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(folder)
+    _created_folders.get([]).append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables side by side."""
     return side_by_side(tables[0].sparkSession, *(partial(materialize, rows) for rows in tables))
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``materialize`` creates inside the block, and nothing else, when it ends.
+
+    Write or collect results inside the block: a DataFrame built on such a table cannot be read after it.
+    """
+    created: list[str] = []
+    token = _created_folders.set(created)
+    try:
+        yield
+    finally:
+        _created_folders.reset(token)
+        for folder in created:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)

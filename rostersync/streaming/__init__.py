@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current between full runs.
 
-Each takes one or two streams from ``arrivals`` and an output folder, and returns a ``StreamJob``.
+Each takes one or two streams from ``arrivals``, the static tables and an output folder, and returns a ``StreamJob``.
 The folder holds the results and the checkpoint, so a job built again on it resumes where it stopped.
 None uses a watermark: HR back-dates rows by years, and every one of them must count.
 """

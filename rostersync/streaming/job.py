@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostersync.sources import schemas
+from rostersync.sources.workspace import discarding_intermediates
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -22,8 +23,12 @@ def per_batch(stream: DataFrame, folder: str, handle: Callable[[str, DataFrame],
 
     A batch that is replayed after a failure has the same name, so a ``BatchedTable`` stores it once.
     """
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(lambda rows, number: handle(f"{number:012d}", rows))
+
+    def process(rows: DataFrame, number: int) -> None:
+        with discarding_intermediates(rows.sparkSession):
+            handle(f"{number:012d}", rows)
+
+    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
 
 
 @dataclass(frozen=True)

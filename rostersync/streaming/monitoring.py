@@ -13,6 +13,7 @@ from rostersync.functions.employment import is_active
 from rostersync.operators.joins import union_all
 from rostersync.settings import EXAMPLE, SyncSettings
 from rostersync.sources.stored import BatchedTable
+from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize
 from rostersync.streaming.job import StreamJob, per_batch
 
@@ -21,13 +22,20 @@ _SALTS = 32
 
 def _flag_eligible(employees: DataFrame, eligible_posts: DataFrame) -> DataFrame:
     """Add ``eligible``. Stateful queries run without adaptive execution, so a common post is spread by salt."""
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-    posts = eligible_posts.distinct().select(F.col("id").alias("current_post_id"), salts.alias("salt"), F.lit(True).alias("eligible"))
-    salted = employees.withColumn("salt", F.pmod(F.hash(*employees.columns), F.lit(_SALTS)))
-    return salted.join(materialize(posts), ["current_post_id", "salt"], "left").drop("salt").fillna({"eligible": False})
+    posts = eligible_posts.distinct().select(
+        F.col("id").alias("current_post_id"),
+        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"),
+        F.lit(True).alias("eligible"),
+    )
+    return (
+        employees.withColumn("salt", F.pmod(F.hash(*employees.columns), F.lit(_SALTS)))
+        .join(materialize(posts), ["current_post_id", "salt"], "left")
+        .drop("salt")
+        .fillna({"eligible": False})
+    )
 
 
-def monthly_hires(employees: DataFrame, eligible_posts: DataFrame, output_dir: str) -> StreamJob:
+def monthly_hires(employees: DataFrame, tables: Tables, output_dir: str) -> StreamJob:
     """Keep ``counts`` of distinct hires per department and month, however late a row arrives.
 
     Rows without a hire date go to ``quarantine``. The state holds every distinct employment, so
@@ -35,20 +43,29 @@ def monthly_hires(employees: DataFrame, eligible_posts: DataFrame, output_dir: s
     """
     dated = F.col("recept_date").isNotNull()
     hires = (
-        _flag_eligible(employees.where(dated).dropDuplicates(), eligible_posts)
-        .groupBy(F.col("current_department_id").alias("department_id"), F.trunc("recept_date", "month").alias("hire_month"))
-        .agg(F.count("*").alias("hires"), F.count_if("eligible").alias("eligible_hires"), F.count("leave_date").alias("fixed_term"))
+        _flag_eligible(employees.where(dated).dropDuplicates(), tables.eligible_posts)
+        .groupBy(
+            F.col("current_department_id").alias("department_id"),
+            F.trunc("recept_date", "month").alias("hire_month"),
+        )
+        .agg(
+            F.count("*").alias("hires"),
+            F.count_if("eligible").alias("eligible_hires"),
+            F.count("leave_date").alias("fixed_term"),
+        )
     )
     counts = BatchedTable(employees.sparkSession, f"{output_dir}/counts", hires.schema)
-    quarantine = employees.where(~dated).writeStream.format("parquet").options(
-        path=f"{output_dir}/quarantine", checkpointLocation=f"{output_dir}/quarantine_checkpoint"
+    quarantine = (
+        employees.where(~dated)
+        .writeStream.format("parquet")
+        .options(path=f"{output_dir}/quarantine", checkpointLocation=f"{output_dir}/quarantine_checkpoint")
     )
     writers = [per_batch(hires, output_dir, counts.append).outputMode("update"), quarantine]
     return StreamJob(writers, lambda: counts.read_latest(["department_id", "hire_month"]))
 
 
 def pending_accounts(
-    employees: DataFrame, person_san: DataFrame, eligible_posts: DataFrame, output_dir: str, settings: SyncSettings = EXAMPLE
+    employees: DataFrame, person_san: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE
 ) -> StreamJob:
     """Keep the ``status`` of everyone who needs an account, from a stream of employments and one of logins.
 
@@ -56,13 +73,18 @@ def pending_accounts(
     row of both, and this keeps one row per person.
     """
     active = employees.where(is_active(settings.run_date) & F.col("person_id").isNotNull())
-    qualifying = _flag_eligible(active, eligible_posts).where("eligible").select("person_id", "recept_date", "eligible")
+    qualifying = _flag_eligible(active, tables.eligible_posts).where("eligible")
     people = (
-        union_all(qualifying, person_san)
+        union_all(qualifying.select("person_id", "recept_date", "eligible"), person_san)
         .groupBy("person_id")
-        .agg(F.min("recept_date").alias("first_hired"), F.min("san").alias("san"), F.bool_or("eligible").alias("needs_account"))
+        .agg(
+            F.min("recept_date").alias("first_hired"),
+            F.min("san").alias("san"),
+            F.bool_or("eligible").alias("needs_account"),
+        )
         .where("needs_account")
-        .select("person_id", "first_hired", "san", F.when(F.isnull("san"), "pending").otherwise("provisioned").alias("status"))
+        .drop("needs_account")
+        .withColumn("status", F.when(F.isnull("san"), "pending").otherwise("provisioned"))
     )
     status = BatchedTable(employees.sparkSession, f"{output_dir}/status", people.schema)
     writer = per_batch(people, output_dir, status.append).outputMode("update")

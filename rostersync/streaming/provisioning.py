@@ -1,7 +1,8 @@
 """Accounts, logins and memberships for employments as they arrive.
 
-Each micro-batch goes through the operators of the batch jobs. What was emitted before is looked up
-in the job's own output table, so there is no second copy of it in a state store.
+Each micro-batch goes through the operators of the batch jobs, against look-up tables that are
+prepared once when the job is built. What was emitted before is looked up in the job's own output
+table, so there is no second copy of it in a state store.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql.types import LongType
 from rostersync.functions import names
 from rostersync.functions.text import is_blank
 from rostersync.operators import accounts, directory, hr, membership, naming
-from rostersync.operators.joins import drop_matching, keep_matching, skew_join, union_all
+from rostersync.operators.joins import drop_matching, skew_join, union_all
 from rostersync.settings import EXAMPLE, PERSON, SyncSettings
 from rostersync.sources import schemas
 from rostersync.sources.store import SyncStore
@@ -23,18 +24,20 @@ from rostersync.sources.workspace import materialize, materialize_all
 from rostersync.streaming.job import StreamJob, per_batch
 
 _PROPOSALS = schemas.columns(" ".join(accounts.ACCOUNT_COLUMNS))
-_LOGINS = schemas.columns("id stem highest_existing login_number san", highest_existing=LongType(), login_number=LongType())
+_LOGINS = schemas.columns(
+    "id stem highest_existing login_number san", highest_existing=LongType(), login_number=LongType()
+)
 _ADDITIONS = schemas.columns("kind group_dn member_dn")
 
 
 def _unmapped_people(tables: Tables) -> DataFrame:
-    return naming.name_parts(drop_matching(tables.persons, tables.person_san.withColumnRenamed("person_id", "id"), "id"))
+    mapped = tables.person_san.withColumnRenamed("person_id", "id")
+    return naming.name_parts(drop_matching(tables.persons, mapped, "id"))
 
 
-def _newly_qualified(waiting: DataFrame, arrived: DataFrame, done: DataFrame, tables: Tables, settings: SyncSettings) -> DataFrame:
-    """The rows of ``waiting`` whose person has a qualifying employment in ``arrived`` and is not in ``done``."""
-    qualifying = hr.qualifying_employments(arrived, tables.eligible_posts, settings.run_date)
-    return drop_matching(keep_matching(waiting, qualifying.withColumnRenamed("person_id", "id"), "id"), done, "id")
+def _newly_qualified(arrived: DataFrame, done: DataFrame, tables: Tables, settings: SyncSettings) -> DataFrame:
+    """The ``id`` of each person who has a qualifying employment in ``arrived`` and is not in ``done``."""
+    return hr.entitled_ids(arrived, tables.eligible_posts, settings.run_date).join(done, "id", "left_anti")
 
 
 def new_accounts(employees: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE) -> StreamJob:
@@ -43,11 +46,25 @@ def new_accounts(employees: DataFrame, tables: Tables, output_dir: str, settings
     waiting = materialize(naming.with_counted_names(_unmapped_people(tables), tables.ad_users))
 
     def propose(batch: str, arrived: DataFrame) -> None:
-        proposals.append(batch, _newly_qualified(waiting, arrived, proposals.read(), tables, settings))
+        proposals.append(batch, waiting.join(_newly_qualified(arrived, proposals.read(), tables, settings), "id"))
 
     return StreamJob([per_batch(employees, output_dir, propose)], proposals.read)
 
 
+def _next_logins(people: DataFrame, given: DataFrame, in_snapshot: DataFrame) -> DataFrame:
+    """Logins for ``people``, numbered after the ``highest`` of the snapshot and after those ``given`` so far."""
+    in_use = union_all(in_snapshot, naming.highest_numbers(given, "san"))
+    highest = in_use.groupBy("stem").agg(F.max("highest").alias("highest"))
+    numbered = naming.with_next_numbers(people, "login_base", highest)
+    return skew_join(numbered, in_snapshot, "stem", "left").select(
+        "id",
+        "stem",
+        F.coalesce("highest", F.lit(0)).try_cast("bigint").alias("highest_existing"),
+        F.col("number").try_cast("bigint").alias("login_number"),
+        names.numbered("login_base", F.col("number")).alias("san"),
+    )
+
+
 def unique_logins(employees: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE) -> StreamJob:
     """Give each person a collision-free login when their first qualifying employment arrives.
 
@@ -57,40 +74,41 @@ def unique_logins(employees: DataFrame, tables: Tables, output_dir: str, setting
     spark = employees.sparkSession
     logins, store = BatchedTable(spark, f"{output_dir}/logins", _LOGINS), SyncStore(spark, output_dir)
     named = _unmapped_people(store.with_mappings(tables, [PERSON])).where(~is_blank("display_name"))
-    waiting, in_snapshot = materialize_all(named.select("id", "login_base"), naming.highest_numbers(tables.ad_users, "san"))
+    waiting, in_snapshot = materialize_all(
+        named.select("id", "login_base"),
+        naming.highest_numbers(tables.ad_users, "san"),
+    )
 
     def hand_out(batch: str, arrived: DataFrame) -> None:
         given = logins.read()
-        people = materialize(_newly_qualified(waiting, arrived, given, tables, settings))
-        highest = union_all(in_snapshot, naming.highest_numbers(given, "san")).groupBy("stem").agg(F.max("highest").alias("highest"))
-        numbered = skew_join(naming.with_next_numbers(people, "login_base", highest), in_snapshot, "stem", "left")
-        columns = {
-            "highest_existing": F.coalesce("highest", F.lit(0)).try_cast("bigint"),
-            "login_number": F.col("number").try_cast("bigint"),
-            "san": names.numbered("login_base", F.col("number")),
-        }
-        logins.append(batch, numbered.withColumns(columns))
+        people = waiting.join(_newly_qualified(arrived, given, tables, settings), "id")
+        logins.append(batch, _next_logins(people, given, in_snapshot))
         store.mapping(PERSON).append(batch, logins.read_batch(batch).withColumnRenamed("id", "person_id"))
 
     return StreamJob([per_batch(employees, output_dir, hand_out)], logins.read)
 
 
-def member_additions(employees: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE) -> StreamJob:
+def member_additions(
+    employees: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE
+) -> StreamJob:
     """Append to ``additions`` each missing membership that an arriving employment calls for, once.
 
     Removals need all employments and are left to the full run.
     """
     additions = BatchedTable(employees.sparkSession, f"{output_dir}/additions", _ADDITIONS)
     targets = membership.live_targets(tables, directory.flatten(tables.dir_entries), settings)
+    linked = membership.group_units(tables, settings).withColumn("group_dn", F.lower("group_dn"))
     holders, units, present = materialize_all(
         membership.member_accounts(tables).withColumn("member_dn", F.lower("member_dn")),
-        keep_matching(membership.group_units(tables, settings).withColumn("group_dn", F.lower("group_dn")), targets, "group_dn"),
+        skew_join(linked, targets, ["kind", "group_dn"]),
         membership.present_members(tables.group_members, settings),
     )
 
     def add(batch: str, arrived: DataFrame) -> None:
-        wanted = membership.as_members(membership.active_staff(arrived, settings), holders, units)
-        missing = drop_matching(wanted, union_all(present, additions.read()), ["group_dn", "member_dn"])
-        additions.append(batch, missing.distinct())
+        staff, pair = membership.active_staff(arrived, settings), ["group_dn", "member_dn"]
+        wanted = materialize(membership.as_members(staff, holders, units).distinct())
+        # Narrowed to the batch first: a small batch then costs a scan of all memberships, but no shuffle of them.
+        known = skew_join(union_all(present, additions.read()), wanted, pair).select(*pair).distinct()
+        additions.append(batch, wanted.join(known, pair, "left_anti"))
 
     return StreamJob([per_batch(employees, output_dir, add)], additions.read)

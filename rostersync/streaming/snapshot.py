@@ -17,7 +17,9 @@ from rostersync.streaming.job import StreamJob, per_batch
 _STARTING_ROWS = "initial"
 
 
-def user_snapshot(dir_entries: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE) -> StreamJob:
+def user_snapshot(
+    dir_entries: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE
+) -> StreamJob:
     """Upsert arriving users into a stored copy of ``tables.ad_users``, by login ignoring case.
 
     An arriving user replaces the starting rows with its login but never another arrival, so the
@@ -33,8 +35,10 @@ def user_snapshot(dir_entries: DataFrame, tables: Tables, output_dir: str, setti
         snapshot.append(batch, users.where(F.col("san") != ""))
 
     def read() -> DataFrame:
-        rows, starting = snapshot.read_with_batch().withColumn("login", F.lower("san")), F.col("batch") == _STARTING_ROWS
-        arrived = rows.where(~starting).drop("batch")
-        return union_all(arrived.distinct(), drop_matching(rows.where(starting), arrived, "login")).select(*schemas.AD_USERS.names)
+        rows = snapshot.read_with_batch().withColumn("login", F.lower("san"))
+        is_starting_row = F.col("batch") == _STARTING_ROWS
+        arrived = rows.where(~is_starting_row).drop("batch")
+        unreplaced = drop_matching(rows.where(is_starting_row), arrived, "login")
+        return union_all(arrived.distinct(), unreplaced).select(*schemas.AD_USERS.names)
 
     return StreamJob([per_batch(directory.flatten(dir_entries), output_dir, upsert)], read)
