@@ -45,7 +45,7 @@ class TokenClassifier:
         one_of_each = examples.sparkSession.range(2, numPartitions=1).select(F.array(), "id", F.lit(1))
         weighted = materialize(counted.union(one_of_each))
         total = weighted.agg(F.sum("count")).first()[0]
-        regression = LogisticRegression(weightCol="count", regParam=penalty / total, standardization=False, maxIter=100)
+        regression = LogisticRegression(weightCol="count", regParam=penalty / total, standardization=False, maxIter=30)
         return cls(regression.fit(_hashed(weighted, buckets)))
 
     @classmethod

@@ -35,7 +35,8 @@ def _with_tokens(employments: DataFrame, tables: Tables, settings: SyncSettings)
 def train(employments: DataFrame, tables: Tables, settings: SyncSettings) -> TokenClassifier:
     """Learn from employments that began long enough ago for their outcome to be known."""
     short = (F.datediff("leave_date", "recept_date") < SHORT_DAYS).eqNullSafe(True)
-    return TokenClassifier.train(_with_tokens(employments.withColumn("short", short), tables, settings), "short", penalty=10.0)
+    examples = _with_tokens(employments.withColumn("short", short), tables, settings)
+    return TokenClassifier.train(examples, "short", penalty=10.0)
 
 
 def score(model: TokenClassifier, employments: DataFrame, tables: Tables, settings: SyncSettings) -> DataFrame:

@@ -18,20 +18,27 @@ ALL_STAFF = "all"
 
 
 def mine(
-    tables: Tables, settings: SyncSettings, min_confidence: float = 0.6, min_holders: int = 3, min_grants: int = 25
+    tables: Tables,
+    settings: SyncSettings,
+    min_confidence: float = 0.6,
+    base_confidence: float = 0.9,
+    min_holders: int = 3,
+    min_grants: int = 25,
 ) -> DataFrame:
     """Find the roles; one row per role, unit that would get it, and group in its bundle.
 
     A group follows a unit if at least ``min_holders`` and ``min_confidence`` of the unit's accounts
-    have it. What follows all staff forms one base role and is left out of the others. Units that
-    the same groups follow share a role, and a role is worth keeping if it replaces ``min_grants``
-    grants by hand. Roles are numbered from the one that replaces most.
+    have it. What ``base_confidence`` of all staff have forms one base role and is left out of the
+    others; that bar is higher because a few large units must not pass their access on to everyone.
+    Units that the same groups follow share a role, and a role is worth keeping if it replaces
+    ``min_grants`` grants by hand. Roles are numbered from the one that replaces most.
 
     ``holders`` of the unit's ``staff`` have the group today; the rest would gain it from the role.
     """
     rules = _rules(tables, settings, min_confidence, min_holders)
     for_all = F.col("unit.kind") == ALL_STAFF
-    rules = materialize(union_all(rules.where(for_all), drop_matching(rules, rules.where(for_all), "group_dn")))
+    base = rules.where(for_all & (F.col("confidence") >= base_confidence))
+    rules = materialize(union_all(base, drop_matching(rules.where(~for_all), base, "group_dn")))
 
     bundled = skew_join(rules, overlap.equal_sets(rules, "unit", "group_dn"), "unit")
     bundles = bundled.groupBy("first_owner").agg(F.sum("holders").alias("role_grants"))

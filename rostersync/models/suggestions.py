@@ -71,7 +71,8 @@ def _shares(circles: DataFrame, held: DataFrame) -> DataFrame:
     """
     sizes = circles.groupBy("circle").agg(F.count("*").alias("size"))
     holders = skew_join(circles, held, "member").groupBy("circle", "group").count()
-    shares = skew_join(holders, sizes, "circle").select("circle", "group", (F.col("count") / (F.col("size") + 1)).alias("score"))
+    score = F.col("count") / (F.col("size") + 1)
+    shares = skew_join(holders, sizes, "circle").select("circle", "group", score.alias("score"))
     return number_within(shares, ["circle"], [F.desc("score"), "group"], "place")
 
 

@@ -13,11 +13,12 @@ from rostersync.sources.tables import Tables
 
 
 def _standard_searches(settings: SyncSettings) -> list[Search]:
+    branches_ou = f"OU=Branches,{settings.root}"
     return [
         Search("top_ous", settings.root, Scope.ONE_LEVEL, "objectClass", "organizationalUnit", ("ou",)),
         Search("people_ou", settings.user_ou, Scope.BASE, "objectClass", "organizationalUnit", ("ou", "objectClass")),
         Search("groups", settings.group_ou, Scope.SUBTREE, "objectClass", "group", ("displayName", "description")),
-        Search("branches", f"OU=Branches,{settings.root}", Scope.SUBTREE, "objectClass", "top", ("sAMAccountName", "mail")),
+        Search("branches", branches_ou, Scope.SUBTREE, "objectClass", "top", ("sAMAccountName", "mail")),
     ]
 
 

@@ -9,7 +9,9 @@ made_users AS (SELECT id, val AS san, dn FROM user_values WHERE attr = 'samaccou
 made_groups AS MATERIALIZED (FROM {{provision_groups}} WHERE outcome = 'created'),
 next_persons AS (SELECT san, person_id FROM person_san UNION ALL SELECT san, id FROM made_users),
 next_units AS (FROM {{unit_logins}} UNION ALL SELECT kind, id, san FROM made_groups),
-next_entries AS (SELECT dn, attrs FROM dir_entries UNION ALL SELECT dn, MAP {'objectclass': ['group']} FROM made_groups),
+next_entries AS (
+    SELECT dn, attrs FROM dir_entries UNION ALL SELECT dn, MAP {'objectclass': ['group']} FROM made_groups
+),
 next_members AS (FROM group_members WHERE lower(group_dn) NOT IN (SELECT lower(dn) FROM made_groups))
 SELECT 1 AS phase, 'add_entry' AS op, dn, attr, val FROM user_values
 UNION (WITH ad_groups AS (FROM fresh_groups) FROM {{group_entry_changes}})

@@ -14,5 +14,6 @@ starts AS (
 )
 SELECT j.kind, j.id AS unit_id, j.person_id, first_day,
        if(count(leave_date) = count(*), max(leave_date), NULL) AS last_day, count(*) AS employments
-FROM jobs j ASOF JOIN starts s ON s.kind = j.kind AND s.id = j.id AND s.person_id = j.person_id AND recept_date >= first_day
+FROM jobs j
+ASOF JOIN starts s ON s.kind = j.kind AND s.id = j.id AND s.person_id = j.person_id AND recept_date >= first_day
 GROUP BY ALL

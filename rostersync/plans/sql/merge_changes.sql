@@ -5,7 +5,8 @@ SELECT lower(v.dn) AS dn, v.attr, pos, v.val
 FROM {{entry_values}} v ANTI JOIN changes c ON c.op = 'replace_attr' AND c.key = lower(v.dn) AND c.attr = v.attr
 UNION SELECT key, attr, 1, max(val) FROM changes WHERE op = 'replace_attr' GROUP BY ALL
 UNION SELECT key, attr,
-             if(attr = 'objectclass', MAP {'top': 1, 'person': 2, 'organizationalPerson': 3, 'user': 4, 'group': 2}[val], 1),
+             if(attr = 'objectclass',
+                MAP {'top': 1, 'person': 2, 'organizationalPerson': 3, 'user': 4, 'group': 2}[val], 1),
              val
       FROM added
 UNION SELECT key, 'distinguishedname', 1, dn FROM added

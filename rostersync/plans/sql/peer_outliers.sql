@@ -1,6 +1,8 @@
 -- The hand-granted memberships that are rare among the member's peers.
 WITH pairs AS (
-    SELECT *, regexp_full_match(group_dn, '(?s)([^\\]|\\.)*,ou=(departments|posts),ou=groups,dc=example,dc=org') AS is_unit,
+    SELECT *,
+           regexp_full_match(group_dn, '(?s)([^\\]|\\.)*,ou=(departments|posts),ou=groups,dc=example,dc=org')
+               AS is_unit,
            count(*) OVER (PARTITION BY group_dn) - 1 AS peers
     FROM {{member_pairs}}
 ),

@@ -7,7 +7,10 @@ created AS (
     SELECT person_id, min(try_strptime(regexp_extract(when_created, '^[0-9]{8}'), '%Y%m%d')::DATE) AS created_on
     FROM person_san m JOIN {{flat_entries}} e ON lower(e.san) = lower(m.san) GROUP BY ALL
 ),
-delays AS (SELECT year(hired_on)::INT AS hire_year, (created_on - hired_on)::INT AS delay FROM hired JOIN created USING (person_id))
+delays AS (
+    SELECT year(hired_on)::INT AS hire_year, (created_on - hired_on)::INT AS delay
+    FROM hired JOIN created USING (person_id)
+)
 SELECT hire_year, count(*) AS person_count, count(*) FILTER (delay <= 7) AS within_week,
        list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_days,
        list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_days,

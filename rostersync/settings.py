@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -77,10 +78,16 @@ class SyncSettings:
     group_ou: str = "OU=Groups,DC=example,DC=org"
     department_ou: str = "OU=Departments,OU=Groups,DC=example,DC=org"
     post_ou: str = "OU=Posts,OU=Groups,DC=example,DC=org"
-    archive_departments: tuple[str, ...] = ("000000188",)
+    archive_departments: Sequence[str] = ("000000188",)
     unique_names: bool = False
     same_run_membership: bool = False
 
+    def __post_init__(self) -> None:
+        containers = {"user_ou": "root", "group_ou": "root", "department_ou": "group_ou", "post_ou": "group_ou"}
+        for inner, outer in containers.items():
+            if not getattr(self, inner).lower().endswith("," + getattr(self, outer).lower()):
+                raise ValueError(f"{inner} must lie under {outer}, or the snapshots would miss what a run creates")
+
     @property
     def month(self) -> str:
         """The label of the run's month, such as ``2020_06``."""

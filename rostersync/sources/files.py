@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_log = logging.getLogger(__name__)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""
@@ -48,11 +51,13 @@ def publish(spark: SparkSession, target: str, write: Callable[[str], object]) ->
     """
     file_system, location = locate(spark, target)
     if file_system.exists(location):
+        _log.info("kept %s from an earlier start", target)
         return
     staging = posixpath.join(posixpath.dirname(target), f"_staging-{uuid.uuid4().hex}")
     write(staging)
     if not file_system.rename(locate(spark, staging)[1], location):
         raise OSError(f"could not rename {staging} to {target}")
+    _log.info("wrote %s", target)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -63,6 +68,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as stored. Fails if the path is taken."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    _log.info("wrote %s", path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 

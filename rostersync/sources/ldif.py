@@ -9,13 +9,14 @@ from rostersync.functions import attributes
 from rostersync.functions.ldif import parse_line
 
 
-def read_entries(spark: SparkSession, path: str, newline: str = "\n") -> DataFrame:
+def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """Read content records as ``dn``, ``attrs``, ``problem`` and ``raw``.
 
     ``problem`` and ``raw`` are null for a sound record. Files are split at blank lines, so one
-    large dump is read by many tasks. Pass ``newline="\\r\\n"`` for files written on Windows;
-    without it they are still read correctly, but each by one task.
+    large dump is read by many tasks. The first line tells whether lines end in LF or in CRLF.
     """
+    first_line = spark.read.text(path, lineSep="\n").first()
+    newline = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
     chunks = spark.read.text(path, lineSep=newline * 2)
     with_plain_newlines = F.replace("value", F.lit("\r\n"), F.lit("\n"))
     records = chunks.select(F.explode(F.split(with_plain_newlines, "\n\n")).alias("raw"))

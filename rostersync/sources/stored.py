@@ -30,6 +30,10 @@ class BatchedTable:
         """The names of the batches added so far."""
         return [name.removeprefix("batch=") for name in files.children(self.spark, self.folder)]
 
+    def has(self, batch: str) -> bool:
+        """Whether a batch of that name was added."""
+        return files.exists(self.spark, f"{self.folder}/batch={batch}")
+
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows, unless a batch of that name was added before."""
         files.publish(self.spark, f"{self.folder}/batch={batch}", rows.select(*self.schema.names).write.parquet)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostersync.sources import schemas
+from rostersync.sources.stored import BatchedTable
 from rostersync.sources.workspace import discarding_intermediates
 
 
@@ -31,6 +32,19 @@ def per_batch(stream: DataFrame, folder: str, handle: Callable[[str, DataFrame],
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
 
 
+def updates_to(table: BatchedTable, totals: DataFrame, folder: str) -> DataStreamWriter:
+    """A writer that appends the rows of a streaming aggregation that each micro-batch has changed."""
+
+    def store(batch: str, rows: DataFrame) -> None:
+        if table.has(batch):
+            # A replay must still be computed: that is when Spark saves the state for the next batch.
+            rows.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, rows)
+
+    return per_batch(totals, folder, store).outputMode("update")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and how to read what they have stored."""

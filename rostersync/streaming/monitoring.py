@@ -15,7 +15,7 @@ from rostersync.settings import EXAMPLE, SyncSettings
 from rostersync.sources.stored import BatchedTable
 from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize
-from rostersync.streaming.job import StreamJob, per_batch
+from rostersync.streaming.job import StreamJob, updates_to
 
 _SALTS = 32
 
@@ -60,7 +60,7 @@ def monthly_hires(employees: DataFrame, tables: Tables, output_dir: str) -> Stre
         .writeStream.format("parquet")
         .options(path=f"{output_dir}/quarantine", checkpointLocation=f"{output_dir}/quarantine_checkpoint")
     )
-    writers = [per_batch(hires, output_dir, counts.append).outputMode("update"), quarantine]
+    writers = [updates_to(counts, hires, output_dir), quarantine]
     return StreamJob(writers, lambda: counts.read_latest(["department_id", "hire_month"]))
 
 
@@ -87,5 +87,4 @@ def pending_accounts(
         .withColumn("status", F.when(F.isnull("san"), "pending").otherwise("provisioned"))
     )
     status = BatchedTable(employees.sparkSession, f"{output_dir}/status", people.schema)
-    writer = per_batch(people, output_dir, status.append).outputMode("update")
-    return StreamJob([writer], lambda: status.read_latest(["person_id"]))
+    return StreamJob([updates_to(status, people, output_dir)], lambda: status.read_latest(["person_id"]))

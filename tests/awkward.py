@@ -13,9 +13,18 @@ from datetime import date, timedelta
 from rostersync.settings import EXAMPLE
 
 ROOT = EXAMPLE.root
-_WORDS = ["Lee", "lee", "Ann", "A", "Mei", "Ёж", "ёж", "Ann2", "7", "𠀋𠂉", "ë", "O.", 'q"t;', "a,b", "x\\", "#h", "n b"]
-_RARE_NAMES = [None, "", "  ", "Line\nbreak Ann", "Cr\r\nlf Ann\r", 'Tab\tby "\r\n" Z', "Note " + "long " * 40, "Note " + "long " * 39 + "lung"]
-_UNIT_NAMES = [None, "", " ", "Library", " library ", "Lib rary", "Бюро", "БЮРО 2", "a\nb", ":colon", "<less", 'q";', "Very " * 30]
+_WORDS = [
+    *("Lee", "lee", "Ann", "A", "Mei", "Ёж", "ёж", "Ann2", "7"),
+    *("𠀋𠂉", "ë", "O.", 'q"t;', "a,b", "x\\", "#h", "n b"),
+]
+_RARE_NAMES = [
+    *(None, "", "  ", "Line\nbreak Ann", "Cr\r\nlf Ann\r", 'Tab\tby "\r\n" Z'),
+    *("Note " + "long " * 40, "Note " + "long " * 39 + "lung"),
+]
+_UNIT_NAMES = [
+    *(None, "", " ", "Library", " library ", "Lib rary", "Бюро", "БЮРО 2"),
+    *("a\nb", ":colon", "<less", 'q";', "Very " * 30),
+]
 _CONTAINERS = [
     EXAMPLE.user_ou,
     EXAMPLE.user_ou,
@@ -27,142 +36,163 @@ _CONTAINERS = [
     f"OU=Fake\\,OU=People,{ROOT}",
     "OU=People,DC=other,DC=org",
 ]
+_CATEGORIES = ["group", "Group", f"CN=Group,CN=Schema,{ROOT}", f"CN=Group,CN=Schema,{ROOT}"]
 _FLAGS = ["512", "512", "514", "66048", "0", "8913451", "", "abc", "-2", "512\n", "1" * 19]
 _CREATED = ["20190131094500.0Z", "20200615", "20200229x", "20190231000000.0Z", "2019", "2019-01-31"]
+_ODD_DAYS = [None, None, date(1900, 1, 1), date(2099, 12, 31), date(2015, 5, 31), date(2020, 5, 31)]
+_UNKNOWN_PERSON = "999999999"
+_PERSON_IDS = [*(f"{number:09d}" for number in range(1, 221)), _UNKNOWN_PERSON]
+_UNIT_IDS = [*(f"{number:09d}" for number in range(176, 196)), "ab", "AB", "c,d"]
+
+
+def awkward_site(seed: int) -> dict[str, list[tuple]]:
+    """The rows of all twelve input tables."""
+    site = _Site(seed)
+    persons = [(person, site.name()) for person in _PERSON_IDS[:-1]]
+    site.add_containers()
+    site.add_accounts(persons[:110] + [(_UNKNOWN_PERSON, "Lee")] * 12)
+    site.add_groups()
+    return {
+        "persons": persons,
+        "employees": site.with_repeats([site.employment() for _ in range(700)]),
+        "departments": [(unit, site.choice(_UNIT_NAMES)) for unit in _UNIT_IDS[1:]],
+        "posts": [(unit, site.choice(_UNIT_NAMES)) for unit in _UNIT_IDS[1:]],
+        "eligible_posts": site.with_repeats([(unit,) for unit in _UNIT_IDS if site.sometimes(0.7)]),
+        "person_san": site.with_repeats(site.mappings["person"]),
+        "department_san": site.with_repeats(site.mappings["dept"]),
+        "post_san": site.with_repeats(site.mappings["post"]),
+        "ad_users": list(site.ad_users.values()),
+        "ad_groups": list(site.ad_groups.values()),
+        "dir_entries": site.with_repeats([*site.entries.items(), (None, None)]),
+        "group_members": site.with_repeats(site.memberships()),
+    }
+
+
+def _escaped(cn: str) -> str:
+    return re.sub(r'[,+"\\<>;]|^#', lambda match: "\\" + match[0], cn)
+
+
+def _login(name: str) -> str:
+    words = [word for word in name.split(" ") if word]
+    return "".join(words[:1] + [word[0] for word in words[1:3]])
 
 
-class _Site:
+class _Site(random.Random):
     def __init__(self, seed: int) -> None:
-        self.random = random.Random(seed)
-        self.pick = self.random.choice
+        super().__init__(seed)
+        self.entries, self.ad_users, self.ad_groups = {}, {}, {}
+        self.mappings = {"person": [], "dept": [], "post": []}
+        self.group_dns = []
 
     def sometimes(self, chance: float) -> bool:
-        return self.random.random() < chance
+        return self.random() < chance
 
     def recased(self, text: str, chance: float = 0.2) -> str:
-        return self.pick([text.lower(), text.upper()]) if self.sometimes(chance) else text
+        return self.choice([text.lower(), text.upper()]) if self.sometimes(chance) else text
 
     def with_repeats(self, rows: list) -> list:
-        rows = rows + self.random.choices(rows, k=len(rows) // 6)
-        self.random.shuffle(rows)
+        rows = rows + self.choices(rows, k=len(rows) // 6)
+        self.shuffle(rows)
         return rows
 
     def name(self) -> str | None:
         if self.sometimes(0.1):
-            return self.pick(_RARE_NAMES)
-        words = self.random.choices(_WORDS[: self.pick([3, 5, len(_WORDS)])], k=self.pick([1, 1, 2, 2, 3, 3, 4]))
-        return self.pick(["", "", " "]) + self.pick([" ", " ", "  "]).join(words) + self.pick(["", "", "  "])
+            return self.choice(_RARE_NAMES)
+        words = self.choices(_WORDS[: self.choice([3, 5, len(_WORDS)])], k=self.choice([1, 1, 2, 2, 3, 3, 4]))
+        return self.choice(["", "", " "]) + self.choice([" ", " ", "  "]).join(words) + self.choice(["", "", "  "])
 
     def day(self) -> date | None:
         if self.sometimes(0.15):
-            return self.pick([None, None, date(1900, 1, 1), date(2099, 12, 31), date(2015, 5, 31), date(2020, 5, 31)])
-        spread = self.pick([2, 40, 100, 2500])
-        return EXAMPLE.run_date + timedelta(days=self.random.randint(-spread, min(spread, 100)))
-
-    def entry(self, dn: str, classes: list[str], **values: str | None) -> tuple:
+            return self.choice(_ODD_DAYS)
+        spread = self.choice([2, 40, 100, 2500])
+        return EXAMPLE.run_date + timedelta(days=self.randint(-spread, min(spread, 100)))
+
+    def employment(self) -> tuple:
+        persons = _PERSON_IDS[:4] if self.sometimes(0.25) else _PERSON_IDS
+        units = _UNIT_IDS[:3] if self.sometimes(0.5) else _UNIT_IDS
+        ids = [None if self.sometimes(0.04) else self.choice(pool) for pool in (persons, units, units)]
+        hired = self.day()
+        leaves = self.choice([None, self.day(), hired, hired and hired + timedelta(days=self.choice([1, 20, 400]))])
+        return *ids, hired, leaves
+
+    def add_entry(self, dn: str, classes: list[str], **values: str | None) -> None:
         attrs = {"objectClass": [self.recased(name) for name in classes], "distinguishedName": [dn]}
         for name, value in values.items():
             attrs[name] = [value, "second"] if self.sometimes(0.1) else [value]
         for name, given in list(attrs.items()):
             if self.sometimes(0.04):
-                attrs[name] = self.pick([None, [], [None, *given], [*given, None]])
-        return dn, None if self.sometimes(0.02) else [(self.recased(name), given) for name, given in attrs.items()]
-
-
-def _escaped(cn: str) -> str:
-    return re.sub(r'[,+"\\<>;]|^#', lambda match: "\\" + match[0], cn)
-
-
-def _login(name: str) -> str:
-    words = [word for word in name.split(" ") if word]
-    return "".join(words[:1] + [word[0] for word in words[1:3]])
-
-
-def awkward_site(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all twelve input tables."""
-    site = _Site(seed)
-    pick, sometimes, recased = site.pick, site.sometimes, site.recased
-
-    persons = [(f"{number:09d}", site.name()) for number in range(1, 221)]
-    unit_ids = [f"{number:09d}" for number in range(176, 196)] + ["ab", "AB", "c,d"]
-    units = {prefix: [(unit, pick(_UNIT_NAMES)) for unit in unit_ids[1:]] for prefix in ("dept", "post")}
-    person_ids = [person for person, _ in persons] + ["999999999"]
-
-    employees = []
-    for _ in range(700):
-        pool = pick([3, len(unit_ids)])
-        ids = [pick(person_ids[: pick([4, 221, 221, 221])]), pick(unit_ids[:pool]), pick(unit_ids[:pool])]
-        hired = site.day()
-        leaves = pick([None, site.day(), hired, hired and hired + timedelta(days=pick([1, 20, 400]))])
-        employees.append((*(None if sometimes(0.04) else value for value in ids), hired, leaves))
-
-    entries = {dn: site.entry(dn, ["top", "organizationalUnit"], ou=dn[3:7]) for dn in _CONTAINERS[:6]}
-    for dn in (EXAMPLE.user_ou, EXAMPLE.group_ou, EXAMPLE.department_ou, EXAMPLE.post_ou):
-        entries[dn] = (dn, [("objectClass", ["top", "organizationalUnit"])])
-
-    ad_users, person_san = {}, []
-    for person, name in persons[:110] + [("999999999", "Lee")] * 12:
-        shown = (name or "").strip(" ") if sometimes(0.8) else site.name() or ""
-        login = _login(shown) + pick(["", "", "2", "07", person[-3:], person[-3:]])
-        cn = shown + pick(["", "", "3"])
-        dn = recased(f"CN={_escaped(cn)},{pick(_CONTAINERS)}")
-        if sometimes(0.9):
-            ad_users[dn] = (cn, login, pick(["", "m@example.org"]), cn, shown, "", shown.split(" ")[0], login, dn)
-        if sometimes(0.9):
-            entries[dn] = site.entry(
-                dn,
-                ["top", "person", "user"] + ["computer"] * sometimes(0.1),
-                name=cn,
-                cn=cn,
-                sAMAccountName=recased(login, 0.05),
+                attrs[name] = self.choice([None, [], [None, *given], [*given, None]])
+        recased = {self.recased(name): given for name, given in attrs.items()}
+        self.entries[dn] = None if self.sometimes(0.02) else recased
+
+    def add_containers(self) -> None:
+        for dn in _CONTAINERS[:6]:
+            self.add_entry(dn, ["top", "organizationalUnit"], ou=dn[3:7])
+        for dn in (EXAMPLE.user_ou, EXAMPLE.group_ou, EXAMPLE.department_ou, EXAMPLE.post_ou):
+            self.entries[dn] = {"objectClass": ["top", "organizationalUnit"]}
+
+    def add_accounts(self, persons: list[tuple]) -> None:
+        for person, name in persons:
+            shown = (name or "").strip(" ") if self.sometimes(0.8) else self.name() or ""
+            login = _login(shown) + self.choice(["", "", "2", "07", person[-3:], person[-3:]])
+            cn, surname = shown + self.choice(["", "", "3"]), shown.split(" ")[0]
+            dn = self.recased(f"CN={_escaped(cn)},{self.choice(_CONTAINERS)}")
+            if self.sometimes(0.9):
+                self.ad_users[dn] = (cn, login, self.choice(["", "m@example.org"]), cn, shown, "", surname, login, dn)
+            if self.sometimes(0.9):
+                self.add_entry(
+                    dn,
+                    ["top", "person", "user"] + ["computer"] * self.sometimes(0.1),
+                    name=cn,
+                    cn=cn,
+                    sAMAccountName=self.recased(login, 0.05),
+                    displayName=shown,
+                    sn=surname,
+                    userPrincipalName=login,
+                    mail=self.choice(["", "m@example.org", None]),
+                    userAccountControl=self.choice(_FLAGS),
+                    whenCreated=self.choice(_CREATED),
+                )
+            for owner in [person] * self.sometimes(0.7) + [self.choice(_PERSON_IDS[:110])] * self.sometimes(0.15):
+                self.mappings["person"].append((self.recased(login, 0.05), owner))
+
+    def add_groups(self) -> None:
+        unit_groups = []
+        for prefix, ou in (("dept", EXAMPLE.department_ou), ("post", EXAMPLE.post_ou)):
+            places = [ou] * 6 + [f"OU=Closed,{ou}", EXAMPLE.post_ou, f"CN=x\\,{ou}"]
+            for unit in _UNIT_IDS[:12]:
+                unit_groups.append((prefix + unit, self.choice(places)))
+                for mapped in [unit] * self.sometimes(0.8) + [self.choice(_UNIT_IDS[:12])] * self.sometimes(0.2):
+                    self.mappings[prefix].append((prefix + unit, mapped))
+        places = [f"OU=Access,{EXAMPLE.group_ou}", f"OU=Lists,{ROOT}"]
+        hand_kept = [(f"hand{number}", self.choice(places)) for number in range(25)]
+        for login, ou in unit_groups + unit_groups[:4] + hand_kept:
+            self.add_group(login, f"CN={login},{ou}")
+
+    def add_group(self, login: str, dn: str) -> None:
+        shown, stored_dn = self.choice(_UNIT_NAMES[1:]), self.recased(dn)
+        self.group_dns.append(dn)
+        if self.sometimes(0.9):
+            self.ad_groups[stored_dn] = (shown, login, stored_dn, login)
+        if self.sometimes(0.9):
+            self.add_entry(
+                self.recased(dn),
+                ["top", "group"],
+                cn=login,
+                sAMAccountName=login,
                 displayName=shown,
-                sn=shown.split(" ")[0],
-                userPrincipalName=login,
-                mail=pick(["", "m@example.org", None]),
-                userAccountControl=pick(_FLAGS),
-                whenCreated=pick(_CREATED),
+                description=self.choice(_UNIT_NAMES),
+                objectCategory=self.choice(_CATEGORIES),
             )
-        for owner in [person] * sometimes(0.7) + [pick(person_ids[:110])] * sometimes(0.15):
-            person_san.append((recased(login, 0.05), owner))
-
-    ad_groups, unit_san, group_dns = {}, {"dept": [], "post": []}, []
-    hand_kept = [(f"hand{number}", pick([f"OU=Access,{EXAMPLE.group_ou}", f"OU=Lists,{ROOT}"])) for number in range(25)]
-    unit_groups = []
-    for prefix, ou in (("dept", EXAMPLE.department_ou), ("post", EXAMPLE.post_ou)):
-        for unit in unit_ids[:12]:
-            unit_groups.append((prefix + unit, pick([ou] * 6 + [f"OU=Closed,{ou}", EXAMPLE.post_ou, f"CN=x\\,{ou}"])))
-            unit_san[prefix] += [(prefix + unit, unit)] * sometimes(0.8) + [(prefix + unit, pick(unit_ids[:12]))] * sometimes(0.2)
-    for login, ou in unit_groups + unit_groups[:4] + hand_kept:
-        dn, shown = f"CN={login},{ou}", pick(_UNIT_NAMES[1:])
-        group_dns.append(dn)
-        if sometimes(0.9):
-            stored = recased(dn)
-            ad_groups[stored] = (shown, login, stored, login)
-        if sometimes(0.9):
-            dn, category = recased(dn), pick(["group", "Group", f"CN=Group,CN=Schema,{ROOT}", f"CN=Group,CN=Schema,{ROOT}"])
-            entries[dn] = site.entry(
-                dn, ["top", "group"], cn=login, sAMAccountName=login, displayName=shown, description=pick(_UNIT_NAMES), objectCategory=category
-            )
-
-    accounts, group_members, members = [*ad_users, "CN=Guest,DC=other,DC=org", f"CN=Gone\\,{ROOT}"], [], []
-    for dn in [*group_dns, f"cn=dept{unit_ids[15]},{EXAMPLE.department_ou}", "CN=alone"]:
-        if sometimes(0.7):
-            members = site.random.sample(accounts, pick([0, 1, 2, 5, 9, 30])) + site.random.sample(group_dns, pick([0, 1, 1, 2]))
-        elif sometimes(0.5):
-            members = members[1:] + [pick(accounts)] * sometimes(0.5)
-        group_members += [(recased(dn), recased(member)) for member in members] or [(dn, None)]
 
-    return {
-        "persons": persons,
-        "employees": site.with_repeats(employees),
-        "departments": units["dept"],
-        "posts": units["post"],
-        "eligible_posts": site.with_repeats([(unit,) for unit in unit_ids if sometimes(0.7)]),
-        "person_san": site.with_repeats(person_san),
-        "department_san": site.with_repeats(unit_san["dept"]),
-        "post_san": site.with_repeats(unit_san["post"]),
-        "ad_users": list(ad_users.values()),
-        "ad_groups": list(ad_groups.values()),
-        "dir_entries": site.with_repeats([*entries.values(), (None, None)]),
-        "group_members": site.with_repeats(group_members),
-    }
+    def memberships(self) -> list[tuple]:
+        """Some groups repeat the members of the one before, exactly or nearly."""
+        accounts, pairs, members = [*self.ad_users, "CN=Guest,DC=other,DC=org", f"CN=Gone\\,{ROOT}"], [], []
+        for dn in [*self.group_dns, f"cn=dept{_UNIT_IDS[15]},{EXAMPLE.department_ou}", "CN=alone"]:
+            if self.sometimes(0.7):
+                members = self.sample(accounts, self.choice([0, 1, 2, 5, 9, 30]))
+                members += self.sample(self.group_dns, self.choice([0, 1, 1, 2]))
+            elif self.sometimes(0.5):
+                members = members[1:] + [self.choice(accounts)] * self.sometimes(0.5)
+            pairs += [(self.recased(dn), self.recased(member)) for member in members] or [(dn, None)]
+        return pairs

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -24,7 +25,7 @@ def data_folder(name: str) -> str:
 
 
 def _arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -51,6 +52,29 @@ def write_inputs(folder: Path, rows: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Run a block with other Spark settings."""
+    before = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after the rows were collected, it is the one that adaptive execution ended with."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()
