@@ -18,31 +18,34 @@ from rostersync.operators.joins import drop_matching, first_per_key, flag_matchi
 from rostersync.sources.workspace import materialize_all
 
 
-def _key(rule: str, *parts: Column) -> Column:
-    """A hash of the rule and its parts, which is null if a part is missing or empty."""
-    complete = F.array_min(F.array(*(F.coalesce(F.length(part), F.lit(0)) for part in parts))) > 0
-    return F.struct(F.lit(rule).alias("rule"), F.when(complete, F.xxhash64(F.lit(rule), *parts)).alias("key"))
-
-
 def _with_keys(named: DataFrame, readings: Column) -> DataFrame:
-    """Each row once per ``rule`` and ``key``, for every reading of its name as words, surname first."""
+    """Each row once per ``rule`` and hashed ``key``, for every reading of its name as words, surname first.
+
+    A rule gives no key if the name lacks a part that it needs.
+    """
     words = F.col("reading")
     surname, given, patronymic = (F.get(words, place) for place in range(3))
-    one = F.lit(1)
-    keys = F.array(
-        _key("exact", F.col("name")),
-        _key("login", F.col("login")),
-        _key("letters", F.array_join(words, "")),
-        _key("any order", F.array_join(F.sort_array(words), " ")),
-        _key("surname, given name", surname, given),
-        _key("surname, initials", surname, F.left(given, one), F.left(patronymic, one)),
-        _key("surname, initial", surname, F.left(given, one)),
-        _key("surname, patronymic", surname, patronymic),
-        _key("surname", surname),
-        _key("surname misspelled", F.left(surname, F.lit(2)), given, patronymic),
-        _key("surname changed", given, patronymic),
+    space, one = F.lit(" "), F.lit(1)
+    rules = {
+        "exact": F.col("name"),
+        "login": F.col("login"),
+        "letters": F.array_join(words, ""),
+        "any order": F.array_join(F.sort_array(words), " "),
+        "surname, given name": F.concat(surname, space, given),
+        "surname, initials": F.concat(surname, F.left(given, one), F.left(patronymic, one)),
+        "surname, initial": F.concat(surname, F.left(given, one)),
+        "surname, patronymic": F.concat(surname, space, patronymic),
+        "surname": surname,
+        "surname misspelled": F.concat(F.left(surname, F.lit(2)), given, space, patronymic),
+        "surname changed": F.concat(given, space, patronymic),
+    }
+    spellings = F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
+    return (
+        named.withColumn("reading", F.explode(readings))
+        .select("*", F.explode(spellings).alias("rule", "spelling"))
+        .where(F.col("spelling") != "")
+        .withColumn("key", F.xxhash64("rule", "spelling"))
     )
-    return named.withColumn("reading", F.explode(readings)).select("*", F.inline(keys)).where(F.isnotnull("key"))
 
 
 class OwnerMatcher:
@@ -65,12 +68,11 @@ class OwnerMatcher:
                 name_words("description").alias("person_words"),
             ),
         )
-        self._person_keys = _with_keys(self._persons, F.array("person_words"))
 
     def _candidates(self, accounts: DataFrame, person_san: DataFrame) -> DataFrame:
         """``dn``, ``san``, ``person_id`` and the ``tokens`` that describe how the two agree."""
         holders = (
-            flag_matching(self._person_keys, person_san, "person_id", "mapped")
+            _with_keys(flag_matching(self._persons, person_san, "person_id", "mapped"), F.array("person_words"))
             .groupBy("key", "mapped")
             .agg(F.min("person_id").alias("person_id"), F.count("*").alias("rivals"))
         )

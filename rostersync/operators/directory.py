@@ -82,21 +82,13 @@ def user_snapshot(entries: DataFrame, top_ous: DataFrame, settings: SyncSettings
     return users_under(entries, top_ous, settings).distinct().drop("dn")
 
 
-def _managed_groups(entries: DataFrame, settings: SyncSettings) -> DataFrame:
-    groups = entries.where(dn.is_within("dn", settings.group_ou) & F.col("in_group_category"))
-    return groups.select("dn", *_GROUP_COLUMNS.values()).distinct()
-
-
-def group_snapshot(entries: DataFrame, settings: SyncSettings) -> DataFrame:
-    """One row per group at or below the group OU that has all four snapshot attributes."""
-    complete = _managed_groups(entries, settings).dropna()
-    return complete.select(*(F.col(source).alias(name) for name, source in _GROUP_COLUMNS.items()))
-
-
-def incomplete_groups(entries: DataFrame, settings: SyncSettings) -> DataFrame:
-    """The groups that the snapshot leaves out for lack of an attribute, as rejects."""
-    incomplete = _managed_groups(entries, settings).where(F.concat(*_GROUP_COLUMNS.values()).isNull())
-    return conflicts.as_rejects(incomplete, "group", conflicts.MISSING_ATTRIBUTE)
+def group_snapshot(entries: DataFrame, settings: SyncSettings) -> tuple[DataFrame, DataFrame]:
+    """The groups at or below the group OU: those with all four snapshot attributes, and the others as rejects."""
+    managed = entries.where(F.col("in_group_category") & dn.is_within("dn", settings.group_ou))
+    groups = managed.select("dn", *_GROUP_COLUMNS.values()).distinct()
+    complete = groups.dropna().select(*_GROUP_COLUMNS.values()).toDF(*_GROUP_COLUMNS)
+    incomplete = groups.where(F.concat(*_GROUP_COLUMNS.values()).isNull())
+    return complete, conflicts.as_rejects(incomplete, "group", conflicts.MISSING_ATTRIBUTE)
 
 
 def attribute_rows(dir_entries: DataFrame) -> DataFrame:

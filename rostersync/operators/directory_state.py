@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.operators import directory, merge
 from rostersync.operators.joins import union_all
+from rostersync.session import side_by_side
 from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
 
-_KEYS = ("dn_key", "login_key")
 
+def _keys_of(entries: DataFrame) -> DataFrame:
+    return entries.select("dn_key", "login_key")
 
-def _is_any_group() -> Column:
-    return F.col("is_group") | F.col("in_group_category")
+
+def _groups_of(entries: DataFrame) -> DataFrame:
+    return entries.where(F.col("is_group") | F.col("in_group_category"))
+
+
+def _snapshots(ad_users: DataFrame, groups: DataFrame, settings: SyncSettings) -> dict[str, DataFrame]:
+    ad_groups, rejects = directory.group_snapshot(groups, settings)
+    return {"ad_users": ad_users, "ad_groups": ad_groups, "rejects": rejects}
 
 
 @dataclass(frozen=True)
@@ -24,47 +33,42 @@ class DirectoryState:
     """The export, parsed once and divided by what reads it.
 
     A run only adds entries and renames groups. The state after it is therefore found without
-    reading the export again and without rewriting the accounts, which are most of the entries.
+    reading the export again and without regrouping the accounts, which are most of the entries.
 
     Attributes:
         taken: The ``dn_key`` and ``login_key`` of every entry, which no new entry may have.
         groups: The flattened entries that are groups by class or by category.
         top_ous: The OUs directly under the root.
-        ad_users: The user snapshot.
+        snapshots: ``ad_users``, ``ad_groups`` and the ``rejects`` of the latter, by name.
     """
 
     settings: SyncSettings
     taken: DataFrame
     groups: DataFrame
     top_ous: DataFrame
-    ad_users: DataFrame
+    snapshots: Mapping[str, DataFrame]
 
     @classmethod
     def from_export(cls, dir_entries: DataFrame, settings: SyncSettings) -> DirectoryState:
         """The state of the directory that an export shows."""
         entries = materialize(directory.flatten(dir_entries))
-        top_ous = materialize(directory.top_level_ous(entries, settings))
+        groups, top_ous = _groups_of(entries), materialize(directory.top_level_ous(entries, settings))
         ad_users = directory.user_snapshot(entries, top_ous, settings)
-        return cls(settings, entries.select(*_KEYS), entries.where(_is_any_group()), top_ous, ad_users)
-
-    def snapshots(self) -> dict[str, DataFrame]:
-        """Both snapshots and the groups that are rejected as incomplete, by table name."""
-        return {
-            "ad_users": self.ad_users,
-            "ad_groups": directory.group_snapshot(self.groups, self.settings),
-            "rejects": directory.incomplete_groups(self.groups, self.settings),
-        }
-
-    def with_creations(self, changes: DataFrame) -> DirectoryState:
-        """The state once the entries that a change set creates exist."""
-        created = materialize(directory.flatten(merge.new_entries(changes)))
-        return replace(
-            self,
-            taken=union_all(self.taken, created.select(*_KEYS)),
-            groups=union_all(self.groups, created.where(_is_any_group())),
-            ad_users=union_all(self.ad_users, directory.users_under(created, self.top_ous, self.settings).drop("dn")),
+        return cls(settings, _keys_of(entries), groups, top_ous, _snapshots(ad_users, groups, settings))
+
+    def after(self, changes: DataFrame) -> DirectoryState:
+        """The state once a run's change set is delivered."""
+        created, renamed = side_by_side(
+            changes.sparkSession,
+            lambda: materialize(directory.flatten(merge.new_entries(changes))),
+            lambda: materialize(merge.merge_names(self.groups, changes)),
         )
+        groups = union_all(renamed, _groups_of(created))
+        new_users = directory.users_under(created, self.top_ous, self.settings).drop("dn")
+        snapshots = _snapshots(union_all(self.snapshots["ad_users"], new_users), groups, self.settings)
+        return replace(self, taken=union_all(self.taken, _keys_of(created)), groups=groups, snapshots=snapshots)
 
     def with_renames(self, changes: DataFrame) -> DirectoryState:
-        """The state once the groups have the names that a change set gives them."""
-        return replace(self, groups=materialize(merge.merge_names(self.groups, changes)))
+        """The same as ``after`` at less cost, for a change set that creates nothing."""
+        groups = materialize(merge.merge_names(self.groups, changes))
+        return replace(self, groups=groups, snapshots=_snapshots(self.snapshots["ad_users"], groups, self.settings))

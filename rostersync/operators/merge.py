@@ -109,7 +109,7 @@ def merge_names(entries: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def directory_values(dir_entries: DataFrame, group_members: DataFrame) -> DataFrame:
-    """A whole directory as distinct lower-case ``dn`` and ``attr``, ``pos`` and ``val``.
+    """A whole directory as lower-case ``dn`` and ``attr``, ``pos`` and ``val``; repeats stay.
 
     Members have no order, so their ``pos`` is 0, and they are given in lower case.
     """
@@ -119,4 +119,4 @@ def directory_values(dir_entries: DataFrame, group_members: DataFrame) -> DataFr
         F.lit(0).alias("pos"),
         F.col("member_dn").alias("val"),
     )
-    return union_all(directory.attribute_rows(dir_entries.withColumn("dn", F.lower("dn"))), members).distinct()
+    return union_all(directory.attribute_rows(dir_entries.withColumn("dn", F.lower("dn"))), members)

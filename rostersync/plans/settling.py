@@ -1,8 +1,4 @@
-"""Repeating the full sync on its own results until the directory has settled.
-
-The export is read once and merged once. In between, each run sees it through the changes so far,
-and leaves out the steps that those changes cannot have given anything new to do.
-"""
+"""Repeating the full sync on its own results until the directory has settled."""
 
 from __future__ import annotations
 
@@ -11,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.operators import changes, conflicts, directory, groups, merge
-from rostersync.operators.directory_state import DirectoryState
+from rostersync.operators import changes, conflicts, groups, merge
 from rostersync.operators.joins import union_all
 from rostersync.plans.sync import FullSync, keep_merged_directory
 from rostersync.session import side_by_side
@@ -34,72 +29,95 @@ def sync_until_stable(
     units is renamed back and forth for ever, which is why there is ``max_runs``. Each run stores
     its change set and ``summary``; the last also the merged directory and the closing snapshots.
     """
-    sync = FullSync.at(spark, input_dir, settings, output_dir)
-    inputs, store = sync.inputs, sync.store
-    change_sets, summaries, only_names_left = [], [], False
-
     with discarding_intermediates(spark):
-        sync.run.begin()
-        state = sync.open()
-        for run_no in range(1, max_runs + 1):
-            with sync.run as run:
-                if only_names_left:
-                    _decide_renames(sync, state)
-                else:
-                    sync.decide(state)
-                    sync.record()
-                    outcomes = union_all(run.read("accounts"), run.read("groups"))
-                change_sets.append(run.read("changes"))
-                summaries.append(run.keep("summary", _summary(run_no, outcomes, change_sets[-1])))
-            if change_sets[-1].isEmpty():
-                break
-
-            state, only_names_left = _after(state, change_sets[-1])
-            members = merge.merge_pairs(inputs.group_members, changes.combined(change_sets))
-            next_settings = replace(settings, run_number=settings.run_number + run_no)
-            sync = FullSync(inputs.replacing(group_members=members), store, next_settings)
-
-        side_by_side(
-            spark,
-            lambda: keep_merged_directory(run, inputs, changes.combined(change_sets)),
-            lambda: store.snapshots.publish(f"{run.id}-closing", state.snapshots),
-        )
+        series = _RunSeries(FullSync.at(spark, input_dir, settings, output_dir))
+        summaries = [series.do_run()]
+        while series.apply_changes() and len(summaries) < max_runs:
+            summaries.append(series.do_run())
+        series.close()
     return union_all(*summaries)
 
 
-def _after(state: DirectoryState, change_set: DataFrame) -> tuple[DirectoryState, bool]:
-    """The state after a run, and whether the next run can have nothing to do but rename groups.
+class _RunSeries:
+    """Full runs in a row on the same HR tables.
 
-    That is so unless the snapshots gain an entry: by its creation, or because a rename supplies
-    the display name for lack of which a group was left out.
+    The export is read once and merged once. In between, each run sees it through the changes so far,
+    and leaves out the steps that those changes cannot have given anything new to do.
     """
-    creates = not change_set.where(F.col("op") == changes.ADD_ENTRY).isEmpty()
-    if creates:
-        return state.with_creations(change_set).with_renames(change_set), False
-    renamed, nameless = state.with_renames(change_set), F.col("display_name").isNull()
-    return renamed, renamed.groups.where(nameless).count() == state.groups.where(nameless).count()
-
-
-def _decide_renames(sync: FullSync, state: DirectoryState) -> None:
-    """Store the change set of a run whose candidates and memberships are those of the run before."""
-    ad_groups = directory.group_snapshot(state.groups, sync.settings)
-    tables = sync.store.with_mappings(sync.inputs, UNIT_KINDS).replacing(ad_groups=ad_groups)
-    sync.run.keep("changes", changes.name_updates(groups.replacements(groups.planned_renames(tables, state.groups))))
-
-
-def _summary(run_no: int, outcomes: DataFrame, change_set: DataFrame) -> DataFrame:
-    """One row that counts a run's creations, refusals and other changes."""
-
-    def rows_with(op: str) -> Column:
-        return F.count_if(F.col("op") == op)
-
-    is_person, is_created = F.col("kind") == PERSON.name, F.col("outcome") == conflicts.CREATED
-    return union_all(outcomes.select("kind", "outcome"), change_set.select("op")).agg(
-        F.lit(run_no).alias("run_no"),
-        F.count_if(is_created & is_person).alias("users_created"),
-        F.count_if(is_created & ~is_person).alias("groups_created"),
-        rows_with(changes.REPLACE_ATTR).alias("attributes_replaced"),
-        rows_with(changes.ADD_VALUE).alias("members_added"),
-        rows_with(changes.DELETE_VALUE).alias("members_removed"),
-        F.count_if(~is_created & is_person).alias("users_refused"),
-    )
+
+    def __init__(self, first: FullSync) -> None:
+        self.inputs, self.store, self.settings = first.inputs, first.store, first.settings
+        first.run.begin()
+        self.state = first.open()
+        self.last_run = self.last_full_run = first.run
+        self.change_sets: list[DataFrame] = []
+        self.only_names_left = False
+
+    def do_run(self) -> DataFrame:
+        """Decide and record the next run, and return its summary."""
+        sync = self._next_sync()
+        with sync.run as run:
+            if self.only_names_left:
+                run.keep("changes", self._renames())
+            else:
+                sync.decide(self.state)
+                sync.record()
+                self.last_full_run = run
+            self.last_run = run
+            self.change_sets.append(run.read("changes"))
+            return run.keep("summary", self._summary())
+
+    def apply_changes(self) -> bool:
+        """Move the state past the last run, and tell whether that run changed anything.
+
+        Candidates and memberships change only if the snapshots gain an entry: by its creation, or
+        because a rename supplies the display name for lack of which a group was left out.
+        """
+        change_set, before = self.change_sets[-1], self.state
+        if change_set.isEmpty():
+            return False
+        if change_set.where(F.col("op") == changes.ADD_ENTRY).isEmpty():
+            self.state = before.with_renames(change_set)
+            nameless = F.col("display_name").isNull()
+            self.only_names_left = self.state.groups.where(nameless).count() == before.groups.where(nameless).count()
+        else:
+            self.state = before.after(change_set)
+        return True
+
+    def close(self) -> None:
+        """Store the directory and the snapshots as all runs together leave them."""
+        side_by_side(
+            self.store.spark,
+            lambda: keep_merged_directory(self.last_run, self.inputs, changes.combined(self.change_sets)),
+            lambda: self.store.snapshots.publish(f"{self.last_run.id}-closing", lambda: self.state.snapshots),
+        )
+
+    def _next_sync(self) -> FullSync:
+        inputs = self.inputs
+        if self.change_sets and not self.only_names_left:
+            members = merge.merge_pairs(inputs.group_members, changes.combined(self.change_sets))
+            inputs = inputs.replacing(group_members=members)
+        run_number = self.settings.run_number + len(self.change_sets)
+        return FullSync(inputs, self.store, replace(self.settings, run_number=run_number))
+
+    def _renames(self) -> DataFrame:
+        tables = self.store.with_mappings(self.inputs, UNIT_KINDS).replacing(**self.state.snapshots)
+        return changes.name_updates(groups.replacements(groups.planned_renames(tables, self.state.groups)))
+
+    def _summary(self) -> DataFrame:
+        """One row that counts the last run's changes. If it only renamed, it has the refusals of the run before."""
+
+        def rows_with(op: str) -> Column:
+            return F.count_if(F.col("op") == op)
+
+        outcomes = union_all(self.last_full_run.read("accounts"), self.last_full_run.read("groups"))
+        is_person, is_created = F.col("kind") == PERSON.name, F.col("outcome") == conflicts.CREATED
+        return union_all(outcomes.select("kind", "outcome"), self.change_sets[-1].select("op")).agg(
+            F.lit(len(self.change_sets)).alias("run_no"),
+            F.count_if(is_created & is_person).alias("users_created"),
+            F.count_if(is_created & ~is_person).alias("groups_created"),
+            rows_with(changes.REPLACE_ATTR).alias("attributes_replaced"),
+            rows_with(changes.ADD_VALUE).alias("members_added"),
+            rows_with(changes.DELETE_VALUE).alias("members_removed"),
+            F.count_if(~is_created & is_person).alias("users_refused"),
+        )

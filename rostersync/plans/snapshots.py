@@ -27,9 +27,9 @@ def group_snapshot(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
     """The groups under the group OU, flattened into four columns. Incomplete ones are written to the rejects."""
-    entries = directory.flatten(Tables.at(spark, input_dir).dir_entries)
-    write_table(directory.incomplete_groups(entries, settings), f"{output_folder(spark, output_dir)}/rejects")
-    return directory.group_snapshot(entries, settings)
+    ad_groups, rejects = directory.group_snapshot(directory.flatten(Tables.at(spark, input_dir).dir_entries), settings)
+    write_table(rejects, f"{output_folder(spark, output_dir)}/rejects")
+    return ad_groups
 
 
 def snapshot_refresh(
@@ -43,7 +43,7 @@ def snapshot_refresh(
             lambda: DirectoryState.from_export(tables.dir_entries, settings),
             lambda: store.adopt_snapshots(tables),
         )
-        store.snapshots.publish(run.id, state.snapshots)
+        store.snapshots.publish(run.id, lambda: state.snapshots)
 
     users = store.snapshots.read("ad_users").withColumnsRenamed({"distinguished_name": "dn", "uname": "entry_name"})
     groups = store.snapshots.read("ad_groups").withColumnRenamed("gname", "entry_name")

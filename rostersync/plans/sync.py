@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.operators import accounts, change_records, changes, conflicts, groups, hr, membership, merge
+from rostersync.operators import accounts, change_records, changes, conflicts, delivery, groups, hr, membership, merge
 from rostersync.operators.changes import GroupDecisions
 from rostersync.operators.directory_state import DirectoryState
 from rostersync.operators.joins import skew_join, union_all
@@ -63,18 +63,16 @@ class FullSync:
             lambda: DirectoryState.from_export(self.inputs.dir_entries, self.settings),
             lambda: self.store.adopt_mappings(self.inputs),
         )
-        label = f"{self.run.id}-opening"
-        self.store.snapshots.publish(label, state.snapshots)
-        return replace(state, ad_users=self.store.snapshots.read("ad_users", label))
+        stored, label = self.store.snapshots, f"{self.run.id}-opening"
+        stored.publish(label, lambda: state.snapshots)
+        return replace(state, snapshots={name: stored.read(name, label) for name in state.snapshots})
 
     def decide(self, state: DirectoryState) -> None:
         """Store the outcome of every new account and group, the change set and the rejects."""
         run, settings = self.run, self.settings
         if run.has("changes", "rejects"):
             return
-        snapshots = state.snapshots()
-        incomplete_groups = snapshots.pop("rejects")
-        tables = self.store.with_mappings(self.inputs).replacing(**snapshots)
+        tables = self.store.with_mappings(self.inputs).replacing(**state.snapshots)
 
         def plan_members(tables: Tables, entries: DataFrame) -> DataFrame:
             return materialize(membership.member_changes(tables, entries, settings))
@@ -94,7 +92,7 @@ class FullSync:
         decided = GroupDecisions(new_groups, renames, members)
         run.keep_all(
             changes=union_all(changes.user_creations(new_users, settings), decided.change_set()),
-            rejects=union_all(conflicts.refusals(new_users), decided.rejects(), incomplete_groups),
+            rejects=union_all(conflicts.refusals(new_users), decided.rejects(), state.snapshots["rejects"]),
         )
 
     def record(self) -> None:
@@ -104,10 +102,7 @@ class FullSync:
 
     def close(self, state: DirectoryState) -> None:
         """Put the snapshots of the directory with the changes applied in force."""
-        change_set = self.run.read("changes")
-        self.store.snapshots.publish(
-            f"{self.run.id}-closing", lambda: state.with_creations(change_set).with_renames(change_set).snapshots()
-        )
+        self.store.snapshots.publish(f"{self.run.id}-closing", lambda: state.after(self.run.read("changes")).snapshots)
 
 
 def full_sync(
@@ -142,6 +137,18 @@ def full_sync_ldif(
     return lines.where(F.col("line") != "")
 
 
+def undelivered_changes(spark: SparkSession, input_dir: str, settings: SyncSettings, output_dir: str) -> DataFrame:
+    """The changes of an earlier full sync that a later export does not reflect, to be delivered again.
+
+    A run records its new logins before they are delivered, so no later run would create an account
+    that the server has refused. ``settings`` and ``output_dir`` are the earlier run's, and
+    ``input_dir`` holds the later export.
+    """
+    later = Tables.at(spark, input_dir, verify=["dir_entries", "group_members"])
+    change_set = FullSync(later, SyncStore(spark, output_dir), settings).run.read("changes")
+    return delivery.outstanding(change_set, later.dir_entries, later.group_members)
+
+
 def full_sync_restart(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
@@ -182,4 +189,4 @@ def merge_changes(
     The merged ``dir_entries`` and ``group_members`` are stored with the run. Returns them value by value.
     """
     sync = FullSync.at(spark, input_dir, settings, output_dir)
-    return merge.directory_values(*keep_merged_directory(sync.run, sync.inputs, sync.execute()))
+    return merge.directory_values(*keep_merged_directory(sync.run, sync.inputs, sync.execute())).distinct()

@@ -6,20 +6,38 @@ micro-batch upserts only the rows that it changed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType
 
 from rostersync.functions.employment import is_active
 from rostersync.operators.joins import union_all
 from rostersync.settings import EXAMPLE, SyncSettings
+from rostersync.sources import schemas
 from rostersync.sources.stored import BatchedTable
 from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize
 from rostersync.streaming.job import StreamJob, updates_to
 
+_COUNTS = schemas.columns(
+    "department_id hire_month hires eligible_hires fixed_term",
+    hire_month=DateType(),
+    hires=LongType(),
+    eligible_hires=LongType(),
+    fixed_term=LongType(),
+)
+_STATUS = schemas.columns("person_id first_hired san status", first_hired=DateType())
 _SALTS = 32
 
 
+def _stored_counts(spark: SparkSession, output_dir: str) -> BatchedTable:
+    return BatchedTable(spark, f"{output_dir}/counts", _COUNTS)
+
+
+def _stored_status(spark: SparkSession, output_dir: str) -> BatchedTable:
+    return BatchedTable(spark, f"{output_dir}/status", _STATUS)
+
+
 def _flag_eligible(employees: DataFrame, eligible_posts: DataFrame) -> DataFrame:
     """Add ``eligible``. Stateful queries run without adaptive execution, so a common post is spread by salt."""
     posts = eligible_posts.distinct().select(
@@ -41,7 +59,7 @@ def monthly_hires(employees: DataFrame, tables: Tables, output_dir: str) -> Stre
     Rows without a hire date go to ``quarantine``. The state holds every distinct employment, so
     use the RocksDB state store for a large table.
     """
-    dated = F.col("recept_date").isNotNull()
+    spark, dated = employees.sparkSession, F.col("recept_date").isNotNull()
     hires = (
         _flag_eligible(employees.where(dated).dropDuplicates(), tables.eligible_posts)
         .groupBy(
@@ -54,14 +72,18 @@ def monthly_hires(employees: DataFrame, tables: Tables, output_dir: str) -> Stre
             F.count("leave_date").alias("fixed_term"),
         )
     )
-    counts = BatchedTable(employees.sparkSession, f"{output_dir}/counts", hires.schema)
     quarantine = (
         employees.where(~dated)
         .writeStream.format("parquet")
         .options(path=f"{output_dir}/quarantine", checkpointLocation=f"{output_dir}/quarantine_checkpoint")
     )
-    writers = [updates_to(counts, hires, output_dir), quarantine]
-    return StreamJob(writers, lambda: counts.read_latest(["department_id", "hire_month"]))
+    writers = [updates_to(_stored_counts(spark, output_dir), hires, output_dir), quarantine]
+    return StreamJob(writers, lambda: read_monthly_hires(spark, output_dir))
+
+
+def read_monthly_hires(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts as ``monthly_hires`` has kept them so far; they may be read while the job runs."""
+    return _stored_counts(spark, output_dir).read_latest(["department_id", "hire_month"])
 
 
 def pending_accounts(
@@ -72,6 +94,7 @@ def pending_accounts(
     The streams are united and aggregated, not joined: a join without a time bound would keep every
     row of both, and this keeps one row per person.
     """
+    spark = employees.sparkSession
     active = employees.where(is_active(settings.run_date) & F.col("person_id").isNotNull())
     qualifying = _flag_eligible(active, tables.eligible_posts).where("eligible")
     people = (
@@ -86,5 +109,10 @@ def pending_accounts(
         .drop("needs_account")
         .withColumn("status", F.when(F.isnull("san"), "pending").otherwise("provisioned"))
     )
-    status = BatchedTable(employees.sparkSession, f"{output_dir}/status", people.schema)
-    return StreamJob([updates_to(status, people, output_dir)], lambda: status.read_latest(["person_id"]))
+    writer = updates_to(_stored_status(spark, output_dir), people, output_dir)
+    return StreamJob([writer], lambda: read_pending_accounts(spark, output_dir))
+
+
+def read_pending_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The status as ``pending_accounts`` has kept it so far; it may be read while the job runs."""
+    return _stored_status(spark, output_dir).read_latest(["person_id"])

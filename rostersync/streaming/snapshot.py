@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.operators import directory
@@ -17,6 +17,10 @@ from rostersync.streaming.job import StreamJob, per_batch
 _STARTING_ROWS = "initial"
 
 
+def _stored_users(spark: SparkSession, output_dir: str) -> BatchedTable:
+    return BatchedTable(spark, f"{output_dir}/ad_users", schemas.AD_USERS)
+
+
 def user_snapshot(
     dir_entries: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE
 ) -> StreamJob:
@@ -24,9 +28,10 @@ def user_snapshot(
 
     An arriving user replaces the starting rows with its login but never another arrival, so the
     order of arrival does not matter. A batch stores only its own rows, and the starting rows that
-    they replace drop out on reading. The top-level OUs come from ``tables.dir_entries``.
+    they replace drop out in ``read_user_snapshot``. The top-level OUs come from ``tables.dir_entries``.
     """
-    snapshot = BatchedTable(dir_entries.sparkSession, f"{output_dir}/ad_users", schemas.AD_USERS)
+    spark = dir_entries.sparkSession
+    snapshot = _stored_users(spark, output_dir)
     snapshot.append(_STARTING_ROWS, tables.ad_users)
     top_ous = materialize(directory.top_level_ous(directory.flatten(tables.dir_entries), settings))
 
@@ -34,11 +39,14 @@ def user_snapshot(
         users = directory.users_under(entries, top_ous, settings).drop("dn")
         snapshot.append(batch, users.where(F.col("san") != ""))
 
-    def read() -> DataFrame:
-        rows = snapshot.read_with_batch().withColumn("login", F.lower("san"))
-        is_starting_row = F.col("batch") == _STARTING_ROWS
-        arrived = rows.where(~is_starting_row).drop("batch")
-        unreplaced = drop_matching(rows.where(is_starting_row), arrived, "login")
-        return union_all(arrived.distinct(), unreplaced).select(*schemas.AD_USERS.names)
+    writer = per_batch(directory.flatten(dir_entries), output_dir, upsert)
+    return StreamJob([writer], lambda: read_user_snapshot(spark, output_dir))
+
 
-    return StreamJob([per_batch(directory.flatten(dir_entries), output_dir, upsert)], read)
+def read_user_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The snapshot as ``user_snapshot`` has kept it so far; it may be read while the job runs."""
+    rows = _stored_users(spark, output_dir).read_with_batch().withColumn("login", F.lower("san"))
+    is_starting_row = F.col("batch") == _STARTING_ROWS
+    arrived = rows.where(~is_starting_row).drop("batch")
+    unreplaced = drop_matching(rows.where(is_starting_row), arrived, "login")
+    return union_all(arrived.distinct(), unreplaced).select(*schemas.AD_USERS.names)

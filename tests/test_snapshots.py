@@ -22,7 +22,7 @@ def test_a_refresh_that_fails_leaves_both_old_snapshots_in_force(spark, tmp_path
     folder = write_inputs(tmp_path, CLINIC | {"dir_entries": [*CLINIC["dir_entries"], user("New", "new")]})
     failing = spark.range(1).select(F.raise_error("made-up failure").cast("string").alias("gname"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(PySparkException, match="made-up"):
-        patch.setattr(directory, "group_snapshot", lambda *_: failing)
+        patch.setattr(directory, "group_snapshot", lambda *_: (failing, failing))
         snapshots.snapshot_refresh(spark, folder, EXAMPLE, output_dir)
 
     stored = SyncStore(spark, output_dir).snapshots
