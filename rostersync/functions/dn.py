@@ -40,7 +40,7 @@ def is_under(dn: ColumnOrName, base: str) -> Column:
     """Whether the DN lies anywhere below ``base``, ignoring case."""
     suffix = "," + _masked_text(base.lower())
     # Only the tail is folded: folding a non-ASCII leaf costs more than all the rest.
-    return F.lower(F.right(_masked(dn), F.lit(len(suffix)))).endswith(suffix)
+    return F.lower(F.substring(_masked(dn), -len(suffix), len(suffix))).endswith(suffix)
 
 
 def is_at(dn: ColumnOrName, base: str) -> Column:

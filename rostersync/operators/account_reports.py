@@ -123,6 +123,8 @@ def account_coverage(tables: Tables, settings: SyncSettings) -> DataFrame:
     # One row per person and cell first, so that a person counts once in each cell and the totals spread by person.
     grains = [[*person, *units], [*person, "department_id"], [*person, "post_id"], person]
     cells = staff.groupingSets(grains, *person, *units).count()
+    # A cell without a person, so that the overall row is there even if nobody is employed.
+    cells = union_all(cells, staff.limit(0).agg(F.count("*").alias("count")))
     grain = (
         F.when(F.isnotnull("department_id") & F.isnotnull("post_id"), "both")
         .when(F.isnotnull("department_id"), "department")
@@ -131,8 +133,8 @@ def account_coverage(tables: Tables, settings: SyncSettings) -> DataFrame:
     )
     return (
         cells.groupBy(*units)
-        .agg(F.count("*").alias("staff"), F.count_if("has_account").alias("with_account"))
-        .select(grain.alias("grain"), "*", (F.col("with_account") / F.col("staff")).alias("coverage"))
+        .agg(F.count("person_id").alias("staff"), F.count_if("has_account").alias("with_account"))
+        .select(grain.alias("grain"), "*", F.try_divide("with_account", "staff").alias("coverage"))
     )
 
 

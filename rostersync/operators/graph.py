@@ -15,22 +15,47 @@ from pyspark.sql import functions as F
 from rostersync.operators.joins import keep_matching, skew_join, union_all
 from rostersync.sources.workspace import materialize
 
+# How many candidates per known path a pass may try in order to save later passes.
+_CANDIDATES_PER_PATH = 4
+
 
 def shortest_paths(edges: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
     """Every ``src`` and ``dst`` joined by one or more edges, with the least number of ``steps``.
 
     ``graph_keys`` names columns that tell separate graphs apart. A shortest path of more than n and
-    at most 2n steps is one of exactly n followed by one of at most n, so each pass doubles the reach.
+    at most n + k steps is one of exactly n followed by one of at most k. With k = n each pass
+    doubles the reach. Where many routes lead to the same nodes, as around a hub, k stays small.
     """
-    ends = [*graph_keys, "src", "dst"]
+    ends, junction = [*graph_keys, "src", "dst"], [*graph_keys, "via"]
     paths, reach = materialize(edges.select(*ends).distinct().withColumn("steps", F.lit(1))), 1
-    while not (longest := paths.where(F.col("steps") == reach)).isEmpty():
-        heads = longest.select(*graph_keys, "src", F.col("dst").alias("via"))
-        extended = skew_join(heads, paths.withColumnRenamed("src", "via"), [*graph_keys, "via"])
+    while True:
+        heads = paths.where(F.col("steps") == reach).select(*graph_keys, "src", F.col("dst").alias("via"))
+        tails = paths.withColumnRenamed("src", "via")
+        stride = 1 if reach == 1 else min(reach, _affordable_stride(heads, tails, junction))
+        if stride == 0:
+            return paths
+        extended = skew_join(heads, tails.where(F.col("steps") <= stride), junction)
         candidates = union_all(paths, extended.select(*ends, (F.col("steps") + reach).alias("steps")))
         paths = materialize(candidates.groupBy(*ends).agg(F.min("steps").alias("steps")))
-        reach *= 2
-    return paths
+        reach += stride
+
+
+def _affordable_stride(heads: DataFrame, tails: DataFrame, junction: Sequence[str]) -> int:
+    """The greatest length of tail, at least 1, that keeps the candidates within budget; 0 if no path goes on."""
+    arrivals = heads.groupBy(*junction).agg(F.count("*").alias("arrivals"))
+    # One row per power of two, whatever the size of the graph.
+    by_length = (
+        skew_join(tails, arrivals, junction, "left")
+        .groupBy(F.ceil(F.log2("steps")).alias("power"))
+        .agg(F.count("*").alias("paths"), F.zeroifnull(F.sum("arrivals")).alias("candidates"))
+        .collect()
+    )
+    budget, stride, candidates = _CANDIDATES_PER_PATH * sum(row.paths for row in by_length), 1, 0
+    for row in sorted(by_length):
+        candidates += row.candidates
+        if candidates <= budget:
+            stride = 2**row.power
+    return stride if candidates else 0
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -104,9 +104,10 @@ def member_lists(tables: Tables, settings: SyncSettings) -> DataFrame:
 
 def live_targets(tables: Tables, entries: DataFrame, settings: SyncSettings) -> DataFrame:
     """The targets that still have a group entry: distinct ``kind`` and lower-case ``group_dn``."""
-    targets = target_groups(tables.ad_groups, settings).select("kind", F.lower("group_dn").alias("group_dn"))
+    targets = target_groups(tables.ad_groups, settings).select(F.lower("group_dn").alias("group_dn"))
     existing = entries.where("is_group").select(F.col("dn_key").alias("group_dn"))
-    return targets.distinct().join(existing.distinct(), "group_dn").select("kind", "group_dn")
+    live = targets.distinct().join(existing.distinct(), "group_dn")
+    return live.select(kind_of_group("group_dn", settings).alias("kind"), "group_dn")
 
 
 def present_members(group_members: DataFrame, settings: SyncSettings) -> DataFrame:

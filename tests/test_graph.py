@@ -20,7 +20,7 @@ def awkward_edges():
     edges = [*pairwise(chain), *pairwise([*ring, ring[0], "tail"]), ("loop", "loop"), ("loop", "loop")]
     for n in range(4):
         edges += [(f"left{n}", f"right{n}"), (f"right{n}", f"left{n}"), (f"right{n}", f"left{n + 1}")]
-    edges += [(f"spoke{n}", "zhub") for n in range(100)]
+    edges += [(f"spoke{n}", "zhub") for n in range(100)] + [("zhub", f"spoke{n}") for n in range(50)]
     return edges + [(f"node{chance.randrange(60)}", f"node{chance.randrange(60)}") for _ in range(80)]
 
 
@@ -55,6 +55,17 @@ def test_shortest_paths(spark, edges):
     assert_same_rows(found, [(*ends, steps) for ends, steps in distances(edges).items()])
 
 
+def test_paths_around_a_hub_are_extended_by_single_steps_and_along_a_chain_by_doubling(spark):
+    def stride_after_two_steps(edges):
+        known = [(*ends, steps) for ends, steps in distances(edges).items() if steps <= 2]
+        heads = frame(spark, known, "src string, via string, steps int").where("steps = 2")
+        return graph._affordable_stride(heads, frame(spark, known, "via string, dst string, steps int"), ["via"])
+
+    assert stride_after_two_steps([pair for spoke in "abcdefghij" for pair in ((spoke, "hub"), ("hub", spoke))]) == 1
+    assert stride_after_two_steps(pairwise("abcdefghij")) == 2
+    assert stride_after_two_steps(pairwise("abc")) == 0
+
+
 def test_rings(spark, edges):
     assert_same_rows(graph.rings(frame(spark, edges, "src string, dst string")), least_mutually_reachable(edges))
 
