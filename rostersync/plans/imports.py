@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from rostersync.sources.schemas import HR_TABLES
 from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize, output_folder
 
+_log = logging.getLogger(__name__)
+
 
 def hr_import(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the four HR tables unchanged, write their faulty rows beside them and count the faults.
@@ -50,12 +53,14 @@ def _store_entries(records: DataFrame, settings: SyncSettings, folder: str) -> D
     groups = sound.where(members.isNotNull() | attributes.has_value("objectClass", "group"))
     pairs = groups.select(F.col("dn").alias("group_dn"), F.explode_outer(members).alias("member_dn"))
     quarantined = records.where(F.isnotnull("problem")).select("problem", "raw")
-    stored, *_ = side_by_side(
+    stored, _, set_aside = side_by_side(
         records.sparkSession,
         lambda: write_table(entries, f"{folder}/dir_entries.parquet", partition_by=["top_dn"]),
         lambda: write_table(pairs, f"{folder}/group_members.parquet"),
         lambda: write_table(quarantined, f"{folder}/quarantine"),
     )
+    if count := set_aside.count():
+        _log.warning("%d records are in %s/quarantine; a sync will take their entries to be absent", count, folder)
     return stored
 
 

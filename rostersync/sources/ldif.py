@@ -14,6 +14,7 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
 
     ``problem`` and ``raw`` are null for a sound record. Files are split at blank lines, so one
     large dump is read by many tasks. The first line tells whether lines end in LF or in CRLF.
+    ``changetype: add``, which ``ldifde`` puts in every record of a dump, is passed over.
     """
     first_line = spark.read.text(path, lineSep="\n").first()
     newline = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
@@ -22,7 +23,7 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
     records = chunks.select(F.explode(F.split(with_plain_newlines, "\n\n")).alias("raw"))
 
     unfolded = F.split(F.replace("raw", F.lit("\n ")), "\n")
-    content = F.filter(unfolded, lambda line: (line != "") & ~line.startswith("#"))
+    content = F.filter(unfolded, lambda line: ~line.isin("", "changetype: add") & ~line.startswith("#"))
     content = F.filter(content, lambda line, index: (index > 0) | ~line.startswith("version:"))
     # Going through a generator makes Spark parse each record once, not again in every filter on the result.
     parsed = records.select("raw", F.explode(F.array(F.transform(content, parse_line))).alias("lines"))

@@ -42,6 +42,7 @@ dn: cn=empty
 objectClass: Group
 
 dn: cn=empty
+changetype: add
 objectClass: Group
 
 dn: cn=broken
