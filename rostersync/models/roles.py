@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rostersync.functions.units import kind_of_group
 from rostersync.operators import membership, overlap, peers
-from rostersync.operators.joins import drop_matching, skew_join, union_all
+from rostersync.operators.joins import drop_matching, keep_matching, skew_join, union_all
 from rostersync.operators.numbering import number_rows
 from rostersync.settings import SyncSettings
 from rostersync.sources.tables import Tables
@@ -27,13 +27,14 @@ def mine(
 ) -> DataFrame:
     """Find the roles; one row per role, unit that would get it, and group in its bundle.
 
-    A group follows a unit if at least ``min_holders`` and ``min_confidence`` of the unit's accounts
+    A group follows a unit if at least ``min_holders`` and ``min_confidence`` of the unit's staff
     have it. What ``base_confidence`` of all staff have forms one base role and is left out of the
     others; that bar is higher because a few large units must not pass their access on to everyone.
     Units that the same groups follow share a role, and a role is worth keeping if it replaces
     ``min_grants`` grants by hand. Roles are numbered from the one that replaces most.
 
-    ``holders`` of the unit's ``staff`` have the group today; the rest would gain it from the role.
+    ``staff`` counts the unit's persons who have an account. ``holders`` of them have the group
+    today, on any of their accounts; the rest would gain it from the role.
     """
     rules = _rules(tables, settings, min_confidence, min_holders)
     for_all = F.col("unit.kind") == ALL_STAFF
@@ -58,16 +59,19 @@ def mine(
 
 def _rules(tables: Tables, settings: SyncSettings, min_confidence: float, min_holders: int) -> DataFrame:
     """Each ``unit`` with the hand-kept groups that follow it."""
+    accounts = materialize(membership.member_accounts(tables).withColumn("member_dn", F.lower("member_dn")))
+    placed = keep_matching(membership.active_staff(tables.employees, settings), accounts, "person_id")
+    hand_granted = membership.member_pairs(tables.group_members.where(kind_of_group("group_dn", settings).isNull()))
     units = F.array(F.struct("kind", "id"), F.struct(F.lit(ALL_STAFF).alias("kind"), F.lit("").alias("id")))
-    placed = membership.staff_accounts(tables, settings).withColumn("member_dn", F.lower("member_dn"))
+    member = F.col("person_id").alias("member")
     staff, grants = materialize_all(
-        placed.select(F.explode(units).alias("unit"), "member_dn").distinct(),
-        membership.member_pairs(tables.group_members.where(kind_of_group("group_dn", settings).isNull())).distinct(),
+        placed.select(F.explode(units).alias("unit"), member).distinct(),
+        skew_join(hand_granted, accounts, "member_dn").select("group_dn", member).distinct(),
     )
 
-    # A group that only hubs, such as service accounts, have in a unit is no pattern of that unit.
+    # A group that only hubs have in a unit, people who are in everything, is no pattern of that unit.
     flagged = peers.flag_hubs(staff, grants)
-    ordinary = skew_join(flagged.where(~F.col("is_hub")), grants, "member_dn")
+    ordinary = skew_join(flagged.where(~F.col("is_hub")), grants, "member")
     holders = union_all(ordinary, peers.hubs_beside(ordinary, flagged.where("is_hub"), grants))
     counted = holders.groupBy("unit", "group_dn").agg(F.count("*").alias("holders"))
     sizes = staff.groupBy("unit").agg(F.count("*").alias("staff"))

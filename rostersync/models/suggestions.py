@@ -19,6 +19,8 @@ from rostersync.sources.workspace import materialize
 
 # Groups are numbered from 1, which leaves 0 for the circle that all members are in.
 _EVERYONE = 0
+# What fewer members of a circle have is their own affair and no pattern.
+_MIN_HOLDERS = 2
 
 
 def _magnitude(number: Column | str) -> Column:
@@ -67,10 +69,12 @@ def _circles(edges: DataFrame, members: DataFrame) -> DataFrame:
 def _shares(circles: DataFrame, held: DataFrame) -> DataFrame:
     """The ``score`` of each group in each circle, and its ``place`` there.
 
-    One imagined member without any group keeps a tiny circle from being certain.
+    One imagined member without any group keeps a tiny circle from being certain. The circle of
+    everyone lists all groups, however rare, so that there is always something to suggest.
     """
     sizes = circles.groupBy("circle").agg(F.count("*").alias("size"))
     holders = skew_join(circles, held, "member").groupBy("circle", "group").count()
+    holders = holders.where((F.col("count") >= _MIN_HOLDERS) | (F.col("circle") == _EVERYONE))
     score = F.col("count") / (F.col("size") + 1)
     shares = skew_join(holders, sizes, "circle").select("circle", "group", score.alias("score"))
     return number_within(shares, ["circle"], [F.desc("score"), "group"], "place")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersync.functions import dn
-from rostersync.functions.text import names_differ
+from rostersync.functions.text import names_differ, squeezed
 from rostersync.functions.units import by_kind
 from rostersync.operators import conflicts, hr
 from rostersync.operators.joins import drop_matching, first_per_key, skew_join
@@ -53,23 +53,37 @@ def group_attributes() -> list[tuple[str, Column]]:
     ]
 
 
+def _hr_names(tables: Tables, kinds: Sequence[UnitKind]) -> DataFrame:
+    return skew_join(hr.mappings(tables, kinds), hr.records(tables, kinds), ["kind", "id"])
+
+
+def _differing_from(hr_names: DataFrame, ad_groups: DataFrame) -> DataFrame:
+    return skew_join(hr_names, ad_groups, "san").where(names_differ("description", "gname")).select("dn", "description")
+
+
 def outdated_names(tables: Tables, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
     """``dn`` and HR ``description`` where the snapshot's name differs in more than case and spaces.
 
     There is one row per mapping row, so a group may appear several times.
     """
-    mapped = skew_join(hr.mappings(tables, kinds), hr.records(tables, kinds), ["kind", "id"])
-    named = skew_join(mapped, tables.ad_groups, "san")
-    return named.where(names_differ("description", "gname")).select("dn", "description")
+    return _differing_from(_hr_names(tables, kinds), tables.ad_groups)
 
 
 def planned_renames(tables: Tables, entries: DataFrame) -> DataFrame:
     """One row per outdated group: ``dn``, ``new_val``, ``found`` and the entry's two present names.
 
-    A group mapped to several units takes the greatest name. ``found`` is false if the snapshot
+    A group mapped to several units takes the greatest name that it does not have. That is one of
+    its login's two greatest, so the others never meet the groups. ``found`` is false if the snapshot
     still has a group that the directory has lost.
     """
-    wanted = outdated_names(tables).groupBy("dn").agg(F.max("description").alias("new_val"))
+    contenders = (
+        _hr_names(tables, UNIT_KINDS)
+        .groupBy("san", squeezed("description"))
+        .agg(F.max("description").alias("description"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("san").orderBy(F.desc("description"))))
+        .where(F.col("place") <= 2)
+    )
+    wanted = _differing_from(contenders, tables.ad_groups).groupBy("dn").agg(F.max("description").alias("new_val"))
     groups = entries.where("is_group").select("dn_key", F.col("dn").alias("entry_dn"), "display_name", "description")
     present = first_per_key(groups, "dn_key", "entry_dn")
     return skew_join(wanted.withColumn("dn_key", F.lower("dn")), present, "dn_key", "left").select(

@@ -64,38 +64,41 @@ def redundant_members(group_members: DataFrame, settings: SyncSettings) -> DataF
     return first_route.join(direct.distinct(), ["group_dn", "member_dn"])
 
 
+def _per_side(listed: DataFrame) -> DataFrame:
+    """Rows of pairs and of changes to them, as one row for each ``side``, before and after, on which a pair holds."""
+
+    def lacks(op: str) -> Column:
+        return F.count_if(F.col("op") == op) == 0
+
+    pair = ["group_dn", "member_dn", "nested"]
+    states = listed.groupBy(*pair).agg(lacks(ADD_VALUE).alias("before"), lacks(DELETE_VALUE).alias("after"))
+    return states.unpivot(pair, ["before", "after"], "side", "holds").where("holds")
+
+
 def access_changes(group_members: DataFrame, member_changes: DataFrame) -> DataFrame:
     """The effective memberships that the changes grant or take away, with their ``depth``.
 
-    Both states go through one loop. Only members whom a change can touch are resolved: those that
-    it names and those inside a group that it names.
+    Both states go through one loop. Only members whom a change can touch are regrouped and
+    resolved: those that it names and those inside a group that it names.
     """
     groups = _groups_as_members(union_all(group_members, member_changes))
     listed = union_all(membership.member_pairs(group_members), member_changes.select("group_dn", "member_dn", "op"))
+    listed = materialize(flag_matching(listed, groups, "member_dn", "nested"))
+    containment = _containment(_per_side(listed), ["side"])
 
-    def lacks(op: str) -> Column:
-        return F.count_if(F.col("op") == op) == 0
-
-    states = listed.groupBy("group_dn", "member_dn").agg(
-        lacks(ADD_VALUE).alias("before"), lacks(DELETE_VALUE).alias("after")
-    )
-    states = materialize(flag_matching(states, groups, "member_dn", "nested"))
-
-    def per_side(pairs: DataFrame) -> DataFrame:
-        return pairs.unpivot(["group_dn", "member_dn", "nested"], ["before", "after"], "side", "holds").where("holds")
-
-    containment = _containment(per_side(states), ["side"])
+    # Both lists are stored first: if they are short, Spark then does not shuffle the pairs to meet them.
     named = member_changes.select(F.col("member_dn").alias("src"))
     below = keep_matching(containment, named, "src").select(F.col("dst").alias("src"))
-    inside = keep_matching(states, union_all(named, below).toDF("group_dn"), "group_dn")
-    touched = keep_matching(states, union_all(member_changes, inside), "member_dn")
+    inside = skew_join(listed, materialize(union_all(named, below).toDF("group_dn").distinct()), "group_dn")
+    touched_members = materialize(union_all(member_changes, inside).select("member_dn").distinct())
+    touched = materialize(_per_side(skew_join(listed, touched_members, "member_dn")))
 
     def depth(side: str) -> Column:
         return F.min(F.when(F.col("side") == side, F.col("depth"))).alias(side)
 
     before, after = F.col("before"), F.col("after")
     return (
-        _routes(per_side(touched), containment, ["side"])
+        _routes(touched, containment, ["side"])
         .groupBy("group_dn", "member_dn")
         .agg(depth("before"), depth("after"))
         .where(before.isNull() | after.isNull())

@@ -94,18 +94,19 @@ def _similarity_candidates(pairs: DataFrame, sizes: DataFrame, threshold: Fracti
     """
     frequencies = pairs.groupBy("member_dn").agg(F.count("*").alias("frequency"))
     members = skew_join(skew_join(pairs, sizes, "group_dn"), frequencies, "member_dn")
-    ranked = number_within(members, ["group_dn"], ["frequency", "member_dn"], "place").where(F.col("frequency") > 1)
-    size = F.col("set_size")
+    ranked = number_within(members, ["group_dn"], ["frequency", "member_dn"], "place")
+    size, frequency = F.col("set_size"), F.col("frequency")
 
-    def rarest(missing_share: Fraction) -> DataFrame:
+    def rarest(rows: DataFrame, missing_share: Fraction) -> DataFrame:
         may_miss = F.floor(size * missing_share.numerator / missing_share.denominator)
         greatest_k = 1 + F.floor(size * float(threshold) / 8)
-        return ranked.withColumn("k", F.col("place") - may_miss).where(F.col("k") <= greatest_k)
+        return rows.withColumn("k", F.col("place") - may_miss).where(F.col("k") <= greatest_k)
 
     # The smaller set of a pair can miss a lesser share of its members than the larger one.
-    smaller = rarest((1 - threshold) / (1 + threshold)).where((F.col("k") <= 1) | (F.col("frequency") < _COMMON))
-    smaller = smaller.select("member_dn", F.col("group_dn").alias("set_a"), size.alias("size_a"), "k")
-    larger = rarest(1 - threshold).select("member_dn", F.col("group_dn").alias("set_b"), size.alias("size_b"))
+    as_larger = materialize(rarest(ranked.where(frequency > 1), 1 - threshold))
+    as_smaller = rarest(as_larger, (1 - threshold) / (1 + threshold)).where((F.col("k") <= 1) | (frequency < _COMMON))
+    smaller = as_smaller.select("member_dn", F.col("group_dn").alias("set_a"), size.alias("size_a"), "k")
+    larger = as_larger.select("member_dn", F.col("group_dn").alias("set_b"), size.alias("size_b"))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     met = (
         skew_join(smaller, larger, "member_dn")

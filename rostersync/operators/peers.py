@@ -2,8 +2,8 @@
 
 Counting who has what in a unit takes one row per combination of a member's units and groups. A
 *hub*, such as a service account, has so many of both that its combinations cannot be listed, and
-is counted by look-up instead. ``staff`` are rows of ``unit`` and ``member_dn``; ``grants`` are the
-distinct ``group_dn`` and ``member_dn`` of the hand-kept groups.
+is counted by look-up instead. ``staff`` are rows of ``unit`` and ``member``; ``grants`` are the
+distinct ``group_dn`` and ``member`` of the hand-kept groups.
 """
 
 from __future__ import annotations
@@ -24,14 +24,14 @@ HUB_DEGREE = 32
 def flag_hubs(staff: DataFrame, grants: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Add ``is_hub``: whether the member has more than ``hub_degree`` units and as many hand-kept groups."""
     is_hub = F.least(F.count("unit"), F.count("group_dn")) > hub_degree
-    members = union_all(staff, grants).groupBy("member_dn").agg(is_hub.alias("is_hub"))
-    return materialize(skew_join(staff, members, "member_dn"))
+    members = union_all(staff, grants).groupBy("member").agg(is_hub.alias("is_hub"))
+    return materialize(skew_join(staff, members, "member"))
 
 
 def hubs_beside(ordinary: DataFrame, hubs: DataFrame, grants: DataFrame) -> DataFrame:
     """Those combinations of the hubs' units and groups that an ordinary member has too."""
     cells = ordinary.select("unit", "group_dn").distinct()
-    return skew_join(skew_join(cells, hubs, "unit"), grants, ["group_dn", "member_dn"])
+    return skew_join(skew_join(cells, hubs, "unit"), grants, ["group_dn", "member"])
 
 
 def _among_hubs(hubs: DataFrame, grants: DataFrame) -> DataFrame:
@@ -39,9 +39,9 @@ def _among_hubs(hubs: DataFrame, grants: DataFrame) -> DataFrame:
 
     Of the units with the same hubs, the smallest gives the greatest share, so only it is listed.
     """
-    alike = skew_join(hubs, equal_sets(hubs, "unit", "member_dn", min_size=2), "unit")
+    alike = skew_join(hubs, equal_sets(hubs, "unit", "member", min_size=2), "unit")
     smallest = first_per_key(alike.select("first_owner", "peers", "unit"), "first_owner", "peers")
-    return skew_join(keep_matching(hubs, smallest, "unit"), grants, "member_dn")
+    return skew_join(keep_matching(hubs, smallest, "unit"), grants, "member")
 
 
 def peer_outliers(
@@ -55,14 +55,14 @@ def peer_outliers(
 
     ``hub_degree`` only chooses between two exact ways of counting and never changes the result.
     """
-    pairs = membership.member_pairs(group_members).distinct()
+    pairs = membership.member_pairs(group_members).withColumnRenamed("member_dn", "member").distinct()
     pairs = materialize(pairs.withColumn("is_unit", kind_of_group("group_dn", settings).isNotNull()))
-    grants = pairs.where(~F.col("is_unit")).select("group_dn", "member_dn")
-    staff = pairs.where("is_unit").select(F.col("group_dn").alias("unit"), "member_dn")
+    grants = pairs.where(~F.col("is_unit")).select("group_dn", "member")
+    staff = pairs.where("is_unit").select(F.col("group_dn").alias("unit"), "member")
     sizes = staff.groupBy("unit").agg((F.count("*") - 1).alias("peers")).where(F.col("peers") > 0)
     staff = flag_hubs(skew_join(staff, sizes, "unit"), grants, hub_degree)
 
-    holders, hubs = skew_join(staff.where(~F.col("is_hub")), grants, "member_dn"), staff.where("is_hub")
+    holders, hubs = skew_join(staff.where(~F.col("is_hub")), grants, "member"), staff.where("is_hub")
     if not hubs.isEmpty():
         hub_holders = union_all(hubs_beside(holders, hubs, grants), _among_hubs(hubs, grants))
         holders = union_all(holders, hub_holders.distinct())
@@ -72,10 +72,12 @@ def peer_outliers(
 
     rare = (
         union_all(shares, grants.withColumn("share", F.lit(0.0)))
-        .groupBy("group_dn", "member_dn")
+        .groupBy("group_dn", "member")
         .agg(F.max("share").alias("best_share"))
         .where(F.col("best_share") < max_share)
     )
-    most_peers = staff.groupBy("member_dn").agg(F.max("peers").alias("most_peers"))
+    most_peers = staff.groupBy("member").agg(F.max("peers").alias("most_peers"))
     comparable = most_peers.where(F.col("most_peers") >= min_peers)
-    return skew_join(rare, comparable, "member_dn").select("group_dn", "member_dn", "most_peers", "best_share")
+    return skew_join(rare, comparable, "member").select(
+        "group_dn", F.col("member").alias("member_dn"), "most_peers", "best_share"
+    )

@@ -60,7 +60,7 @@ def _store_entries(records: DataFrame, settings: SyncSettings, folder: str) -> D
         lambda: write_table(quarantined, f"{folder}/quarantine"),
     )
     if count := set_aside.count():
-        _log.warning("%d records are in %s/quarantine; a sync will take their entries to be absent", count, folder)
+        _log.warning("%s/quarantine holds %d record(s), which a sync will not see", folder, count)
     return stored
 
 
