@@ -8,6 +8,7 @@ import logging
 import tomllib
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 from typing import Any
 
@@ -72,7 +73,8 @@ def _call(job: Callable[..., Any], *arguments: object, **offered: object) -> Any
 
 
 def _run(spark: SparkSession, args: argparse.Namespace, settings: SyncSettings) -> DataFrame:
-    return _call(catalog.JOBS[args.job], spark, args.input, settings=settings, output_dir=args.output)
+    job = partial(catalog.JOBS[args.job], **dict(args.set))
+    return _call(job, spark, args.input, settings=settings, output_dir=args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: SyncSettings) -> DataFrame:
@@ -100,12 +102,18 @@ def _key_and_value(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _parameter(text: str) -> tuple[str, Any]:
+    """A job's own parameter, whose value is written as in TOML: ``days=30`` or ``stored_on=2020-03-02``."""
+    name, value = _key_and_value(text)
+    return name, tomllib.loads(f"value = {value}")["value"]
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     option = shared.add_argument
     option("--input", required=True, metavar="FOLDER", help="the input tables, as <name>.parquet")
     option("--output", required=True, metavar="FOLDER", help="where the job keeps its state and what it writes")
-    option("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="the day to judge by")
+    option("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="the day of the run")
     option("--run-number", type=int, default=1, metavar="N", help="tells runs of one day apart (default: 1)")
     option("--site", type=_toml_file, default={}, metavar="FILE", help="the directory's layout, as TOML")
     option("--result", metavar="FOLDER", help="write the returned table here, instead of showing its first rows")
@@ -117,6 +125,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[shared], help="run a batch job")
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB", help="a name from 'rostersync list'")
+    run.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job"
+    )
     run.set_defaults(start=_run)
 
     stream = commands.add_parser("stream", parents=[shared], help="process the files that have arrived, and stop")

@@ -8,8 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.functions import attributes, dn
 from rostersync.operators import directory, directory_reports, hr_checks
+from rostersync.operators.changes import MEMBER
 from rostersync.session import side_by_side
 from rostersync.settings import EXAMPLE, SyncSettings
 from rostersync.sources import json_lines, ldif
@@ -35,52 +35,48 @@ def hr_import(spark: SparkSession, input_dir: str, output_dir: str | None = None
     return hr_checks.summary(Tables.at(spark, folder), faulty)
 
 
-def _store_entries(records: DataFrame, settings: SyncSettings, folder: str) -> DataFrame:
-    """Write the sound records as the two tables of an export and the rest to quarantine; returns the entries.
-
-    ``dir_entries`` has each entry once and is divided by ``top_dn``. The ``member`` attribute goes to
-    ``group_members`` instead, so that no later job has to read a whole group as one row.
-    """
-    records = materialize(records)
-    sound, members = records.where(F.isnull("problem")), F.col("attrs")["member"]
-    # Maps cannot be compared, but their sorted entries can.
-    other_attributes = F.sort_array(F.map_entries(F.map_filter("attrs", lambda name, _: name != "member")))
-    entries = (
-        sound.select("dn", other_attributes.alias("attrs"))
-        .distinct()
-        .withColumns({"attrs": F.map_from_entries("attrs"), "top_dn": dn.top_container("dn", settings.root)})
-    )
-    groups = sound.where(members.isNotNull() | attributes.has_value("objectClass", "group"))
-    pairs = groups.select(F.col("dn").alias("group_dn"), F.explode_outer(members).alias("member_dn"))
-    quarantined = records.where(F.isnotnull("problem")).select("problem", "raw")
-    stored, _, set_aside = side_by_side(
-        records.sparkSession,
-        lambda: write_table(entries, f"{folder}/dir_entries.parquet", partition_by=["top_dn"]),
-        lambda: write_table(pairs, f"{folder}/group_members.parquet"),
-        lambda: write_table(quarantined, f"{folder}/quarantine"),
-    )
-    if count := set_aside.count():
-        _log.warning("%s/quarantine holds %d record(s), which a sync will not see", folder, count)
-    return stored
-
-
 def import_json_lines(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a folder of JSON lines as ``dir_entries`` and ``group_members``, and describe each stored entry.
+    """Store a folder of JSON lines as ``dir_entries`` and describe each stored entry.
 
     Unreadable lines and rows without a DN are written to ``quarantine``.
     """
-    stored = _store_entries(json_lines.read_entries(spark, input_dir), settings, output_folder(spark, output_dir))
+    records, folder = materialize(json_lines.read_entries(spark, input_dir)), output_folder(spark, output_dir)
+    stored, _ = side_by_side(
+        spark,
+        lambda: _store_entries(records.where(F.isnull("problem")), settings, folder),
+        lambda: _quarantine(records, folder),
+    )
     return directory_reports.entry_summaries(stored)
 
 
 def import_ldif(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a folder of LDIF dumps as ``dir_entries`` and ``group_members``, and return the entries value by value.
+    """Store a folder of LDIF dumps as ``dir_entries`` and ``group_members``, and return them value by value.
 
-    Malformed records are written to ``quarantine``.
+    Members are kept apart so that no later job has to read a whole group as one row. Malformed
+    records are written to ``quarantine``.
     """
-    stored = _store_entries(ldif.read_entries(spark, input_dir), settings, output_folder(spark, output_dir))
-    return directory.attribute_rows(stored)
+    records, folder = materialize(ldif.read_entries(spark, input_dir)), output_folder(spark, output_dir)
+    entries, pairs = directory.split_off_members(records.where(F.isnull("problem")))
+    stored_entries, stored_pairs, _ = side_by_side(
+        spark,
+        lambda: _store_entries(entries, settings, folder),
+        lambda: write_table(pairs.distinct(), f"{folder}/group_members.parquet"),
+        lambda: _quarantine(records, folder),
+    )
+    members = stored_pairs.dropna().select("group_dn", F.lit(MEMBER), "pos", "member_dn")
+    return directory.attribute_rows(stored_entries).union(members)
+
+
+def _store_entries(entries: DataFrame, settings: SyncSettings, folder: str) -> DataFrame:
+    distinct = directory.distinct_entries(entries, settings)
+    return write_table(distinct, f"{folder}/dir_entries.parquet", partition_by=["top_dn"])
+
+
+def _quarantine(records: DataFrame, folder: str) -> None:
+    faulty = records.where(F.isnotnull("problem")).select("problem", "raw")
+    if count := write_table(faulty, f"{folder}/quarantine").count():
+        _log.warning("%s/quarantine holds %d record(s), which a sync will not see", folder, count)

@@ -35,5 +35,5 @@ def mapping_repair(
             recovered=mapping_upkeep.recovered(matches, tables, settings),
             ambiguous=matches.where("ambiguous").drop("ambiguous"),
         )
-        run.record(recovered, KINDS)
+        run.record(recovered.drop("dn").distinct(), KINDS)
     return recovered.withColumnRenamed("id", "source_id")

@@ -41,6 +41,11 @@ def test_run_date_and_site_reach_the_job(run, tmp_path):
     assert_same_rows(entries.where("attr = 'userprincipalname'").select("id", "val"), expected)
 
 
+def test_a_job_takes_its_own_parameters(run):
+    counts = run("run", "monthly_unit_staff", "--run-date", "2020-06-15", "--set", "months=2")
+    assert {str(row.month_end) for row in counts.collect()} == {"2020-04-30", "2020-05-31"}
+
+
 def test_stream_processes_what_has_landed(run, tmp_path):
     write_rows(tmp_path / "landing" / "employees" / "first.parquet", "employees", CLINIC["employees"][:3])
     proposals = run("stream", "new_accounts", "--run-date", "2020-06-15", "--landing", str(tmp_path / "landing"))

@@ -75,10 +75,12 @@ def test_ldif_dump_becomes_entries_members_and_quarantine(spark, tmp_path, outpu
         (ann, "description", 1, "one long line"),
         (ann, "sn", 1, "Ёж"),
         (group, "objectclass", 1, "group"),
+        (group, "member", 1, ann),
+        (group, "member", 2, "cn=Bo"),
         ("cn=empty", "objectclass", 1, "Group"),
     ]
     assert_same_rows(values, expected)
-    members = Tables.at(spark, output_dir).group_members.distinct()
+    members = Tables.at(spark, output_dir).group_members
     assert_same_rows(members, [(group, ann), (group, "cn=Bo"), ("cn=empty", None)])
     problems = sorted(row.problem for row in spark.read.parquet(f"{output_dir}/quarantine").collect())
     assert problems == ["change_record", "malformed_line", "malformed_line", "no_dn", "several_dns"]

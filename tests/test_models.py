@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 from datetime import date
 
 import pandas as pd
@@ -15,6 +16,7 @@ from rostersync.settings import EXAMPLE
 from tests.awkward import awkward_site
 from tests.support import assert_same_rows, data_folder, frame, run_sql, tables_of, write_inputs
 
+(ARCHIVE,) = EXAMPLE.archive_departments
 UNIT_OUS = tuple("," + ou.lower() for ou in (EXAMPLE.department_ou, EXAMPLE.post_ou))
 
 
@@ -50,12 +52,18 @@ def test_titles_predict_eligibility_and_the_stored_model_scores_new_posts(spark,
     assert 1 > engineer == shouted > untitled > watchman > 0
 
 
-def test_held_out_labels_do_not_affect_eligibility_scores(spark, awkward_dir, tmp_path):
-    site = awkward_site(seed=1)
-    flipped = set(site["eligible_posts"]) ^ {(post,) for post, _ in site["posts"] if post[-1] in "05"}
-    other_dir = write_inputs(tmp_path, site | {"eligible_posts": sorted(flipped), "posts": site["posts"][::-1]})
-    first, second = (learning.post_eligibility_model(spark, each).drop("listed") for each in (awkward_dir, other_dir))
-    assert_same_rows(first, second)
+def test_eligibility_is_learned_without_the_held_out_labels(spark, tmp_path):
+    titles = ["Senior nurse", " PORTER ", "nurse, ward 2", "Senior porter", None, "", "Nurse\n"]
+    posts = [(f"{n:03d}", titles[n % 7]) for n in range(140)]
+    nurses = {post for post, title in posts if "nurse" in (title or "").lower()}
+
+    def scores(name, listed):
+        site = {"posts": posts, "eligible_posts": [(post,) for post in [*listed, *listed, "unknown"]]}
+        return learning.post_eligibility_model(spark, write_inputs(tmp_path / name, site)).select("id", "score")
+
+    found = scores("true", nurses)
+    assert {row.id for row in found.where("score > 0.5").collect()} == nurses
+    assert_same_rows(scores("flipped", nurses ^ {post for post, _ in posts[::5]}), found)
 
 
 def test_short_employments_are_told_from_lasting_ones(spark):
@@ -66,13 +74,18 @@ def test_short_employments_are_told_from_lasting_ones(spark):
     assert decided.score.mean() == pytest.approx(short.mean(), abs=0.05)
 
 
-def test_neither_leave_date_nor_archive_gives_a_short_employment_away(spark, tmp_path):
-    site, hired = awkward_site(seed=1), date(2018, 1, 1)
-    twins = [("twin", unit, "000000177", hired, left) for unit in (None, "000000188") for left in (None, hired)]
-    folder = write_inputs(tmp_path, site | {"employees": site["employees"] + twins})
-    hires = to_pandas(learning.early_leaver_model(spark, folder))
+def test_a_post_predicts_short_employments_but_neither_leave_date_nor_archive_gives_them_away(spark, tmp_path):
+    site, long_ago, hired = awkward_site(seed=1), date(2010, 1, 1), date(2018, 1, 1)
+    past = [(f"{n}", ARCHIVE, "summer", long_ago, date(2010, 3, 1)) for n in range(100)]
+    past += [(f"{n}", None, "tenured", long_ago, None) for n in range(100)]
+    recent = itertools.product(["new"], [None, ARCHIVE], ["summer", "tenured"], [hired], [None, hired])
+    site["employees"] += [*past, *recent]
+    site["posts"] += [("summer", "Summer help"), ("tenured", "Tenured professor")]
+
+    hires = to_pandas(learning.early_leaver_model(spark, write_inputs(tmp_path, site)))
     assert hires.score.between(0, 1).all() and not hires.duplicated().any()
-    assert hires[hires.person_id == "twin"].score.value_counts().tolist() == [4]
+    (summer,), (tenured,) = hires[hires.person_id == "new"].groupby("current_post_id").score.unique()
+    assert summer > 0.8 and tenured < 0.2
 
 
 def test_owners_are_found_even_under_other_spellings(spark):
@@ -90,6 +103,25 @@ def test_owners_are_found_even_under_other_spellings(spark):
     assert accounts[accounts.computer].person_id.isna().all()
 
 
+def test_reordered_shortened_misspelled_and_transliterated_names_find_their_owner(spark, tmp_path):
+    # Made-up people. Each account spells its owner's name in one of six ways.
+    syllables = {"бо": "bo", "жи": "zhi", "ку": "ku", "ля": "lya", "ще": "shche", "ха": "kha", "ту": "tu"}
+    persons, shown = [("null", None)], {"ws1$": "Бобобов Иван Ильич", "desk": "Front desk", "blank": ""}
+    for n, parts in enumerate(itertools.product(syllables, repeat=3)):
+        surname, latin = "".join(parts).title() + "в", "".join(map(syllables.get, parts)).title() + "v"
+        persons.append((f"{n}", f" {surname} Иван Ильич"))
+        spellings = ["{0} Иван Ильич", "Иван {0}", "{0} И.И.", "{0} Ивн Ильич", "{1} Ivan Ilich", "{1}, Ivan"]
+        shown[f"{n}"] = spellings[n % 6].format(surname, latin)
+    site = {
+        "persons": persons,
+        "person_san": [(person, person) for person, _ in persons * 2],
+        "ad_users": [(name, login, "", name, name, "", "", "", f"cn={login}") for login, name in shown.items()],
+    }
+    found = learning.account_owner_matching(spark, write_inputs(tmp_path, site)).select("dn", "held_out", "person_id")
+    held_out = [(f"cn={person}", True, person) for person, _ in persons[1::5]]
+    assert_same_rows(found, held_out + [(f"cn={login}", False, None) for login in ("ws1$", "desk", "blank")])
+
+
 def test_every_awkward_account_without_a_visible_mapping_gets_one_proposal(spark, awkward_dir):
     proposals = to_pandas(learning.account_owner_matching(spark, awkward_dir))
     unmapped = """
@@ -107,6 +139,16 @@ def test_suggestions_recover_held_out_memberships(spark):
     assert len(hidden & suggested) >= 0.5 * len(hidden) >= 250
 
 
+def test_a_member_is_offered_what_the_rest_of_its_department_has(spark, tmp_path):
+    rows = [("cn=empty", None)]
+    for unit, n in itertools.product(range(20), range(12)):
+        groups = [f"CN=dept{unit},{EXAMPLE.department_ou}", *(f"cn=share{unit}.{k}" for k in range(3))]
+        rows += [(group, member) for group in groups for member in (f"cn=u{unit}.{n}", f"CN=U{unit}.{n}")]
+    found = learning.group_suggestions(spark, write_inputs(tmp_path, {"group_members": rows}))
+    _, hidden = split_pairs(rows)
+    assert hidden and hidden <= {(row.group_dn, row.member_dn) for row in found.where("pick <= 3").collect()}
+
+
 def test_suggestions_are_five_new_hand_kept_groups_and_ignore_held_out_pairs(spark, tmp_path):
     rows = awkward_site(seed=1)["group_members"]
     hand_kept = sorted({group for group, _ in split_pairs(rows)[0] if is_hand_kept(group)})
