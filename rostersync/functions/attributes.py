@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Comparing under a collation keeps look-ups in generated code. Rewriting the keys of every map
 # with ``transform_keys`` is interpreted and takes twice as long.
 _CASELESS_ARRAY = "array<string collate UTF8_LCASE>"
+_ATTRIBUTE_NAME = re.compile(r"[A-Za-z0-9_.;=*-]+")
 
 
 def values(name: str) -> Column:
     """All values of an attribute; null if the entry lacks it."""
-    place = F.array_position(F.expr(f"cast(map_keys(attrs) as {_CASELESS_ARRAY})"), name)
-    return F.get(F.map_values("attrs"), place.cast("int") - 1)
+    if not _ATTRIBUTE_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is no attribute name")
+    place = f"array_position(cast(map_keys(attrs) as {_CASELESS_ARRAY}), '{name}')"
+    return F.expr(f"get(map_values(attrs), int({place}) - 1)")
 
 
 def first_value(name: str) -> Column:

@@ -54,6 +54,12 @@ def snapshot_refresh(
     )
 
 
+def _exported_users(tables: Tables, settings: SyncSettings) -> DataFrame:
+    """The rows of the user snapshot with their repeats, for a job that keeps one row per login anyway."""
+    entries = directory.flatten(tables.dir_entries)
+    return directory.users_under(entries, materialize(directory.top_level_ous(entries, settings)), settings).drop("dn")
+
+
 def user_snapshot_upsert(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,7 +68,7 @@ def user_snapshot_upsert(
     with Run(store, "user_snapshot_upsert", settings) as run:
         store.user_table.publish("initial", lambda: {"ad_users": tables.ad_users})
         stored = history.by_login(store.user_table.read("ad_users"))
-        fresh = history.by_login(user_snapshot(spark, input_dir, settings))
+        fresh = history.by_login(_exported_users(tables, settings))
         changed = run.keep("user_changes", history.differences(stored, fresh))
         store.user_table.publish(run.id, lambda: {"ad_users": history.apply_differences(stored, changed)})
     return changed.select(
@@ -92,5 +98,5 @@ def user_snapshot_history(
         return {"versions": history.load_snapshot(versions.read("versions"), snapshot, day)}
 
     versions.publish("initial", lambda: load(tables.ad_users, stored_on))
-    versions.publish(settings.run_label, lambda: load(user_snapshot(spark, input_dir, settings), settings.run_date))
+    versions.publish(settings.run_label, lambda: load(_exported_users(tables, settings), settings.run_date))
     return versions.read("versions")

@@ -101,7 +101,7 @@ def member_additions(
     holders, units, present = materialize_all(
         membership.member_accounts(tables).withColumn("member_dn", F.lower("member_dn")),
         skew_join(linked, targets, ["kind", "group_dn"]),
-        membership.present_members(tables.group_members, settings),
+        membership.present_members(tables.group_members, settings).distinct(),
     )
 
     def add(batch: str, arrived: DataFrame) -> None:

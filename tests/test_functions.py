@@ -6,6 +6,7 @@ import itertools
 import re
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from rostersync.functions import attributes, dn, flags, ldif, names, spelling, text
@@ -121,6 +122,11 @@ def test_attribute_names_and_classes_ignore_case(spark):
     assert list(map(tuple, found.collect())) == [("first", True, True), (None, False, False), (None, False, False)]
 
 
+def test_an_attribute_name_cannot_carry_an_expression():
+    with pytest.raises(ValueError, match="no attribute name"):
+        attributes.values("mail') + ('1")
+
+
 def test_ldif_lines_encode_only_what_is_unsafe_and_decode_again(spark):
     line = ldif.value_line(F.lit("cn"), F.col("value"))
     expected = {"a: b": "cn: a: b", "": "cn: "}
