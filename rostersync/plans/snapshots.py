@@ -90,13 +90,18 @@ def user_snapshot_history(
     """Load the export's users into the history of account versions and return the whole history.
 
     An empty history first takes the stored ``ad_users`` as the state of the day ``stored_on``.
+    Exports must be loaded in order of date, since a load closes the versions that it does not find.
     """
     versions = SyncStore(spark, output_dir).user_history
     tables = Tables.at(spark, input_dir, verify=["dir_entries"])
 
-    def load(snapshot: DataFrame, day: date) -> dict[str, DataFrame]:
-        return {"versions": history.load_snapshot(versions.read("versions"), snapshot, day)}
+    def load(label: str, day: date, snapshot: DataFrame) -> None:
+        loaded = versions.labels()
+        if label not in loaded and label < max(loaded, default=""):
+            raise ValueError(f"the history already reaches {max(loaded)}, which is after {label}")
+        versions.publish(label, lambda: {"versions": history.load_snapshot(versions.read("versions"), snapshot, day)})
 
-    versions.publish("initial", lambda: load(tables.ad_users, stored_on))
-    versions.publish(settings.run_label, lambda: load(_exported_users(tables, settings), settings.run_date))
+    if not versions.labels():
+        load(str(stored_on), stored_on, tables.ad_users)
+    load(settings.run_label, settings.run_date, _exported_users(tables, settings))
     return versions.read("versions")

@@ -48,6 +48,13 @@ def test_upsert_leaves_the_new_snapshot_and_then_has_nothing_to_do(spark, awkwar
     assert snapshots.user_snapshot_upsert(spark, awkward_dir, replace(EXAMPLE, run_number=2), output_dir).isEmpty()
 
 
+def test_history_refuses_an_export_older_than_its_last(spark, clinic_dir, output_dir):
+    loaded = snapshots.user_snapshot_history(spark, clinic_dir, EXAMPLE, output_dir)
+    with pytest.raises(ValueError, match="already reaches 2020-06-15"):
+        snapshots.user_snapshot_history(spark, clinic_dir, replace(EXAMPLE, run_date=date(2020, 5, 1)), output_dir)
+    assert_same_rows(snapshots.user_snapshot_history(spark, clinic_dir, EXAMPLE, output_dir), loaded)
+
+
 def test_history_follows_accounts_that_change_vanish_and_return(spark):
     march, april, may = (date(2020, month, 1) for month in (3, 4, 5))
     loads = [
