@@ -41,8 +41,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         _list_jobs()
-        return
+    elif args.command == "describe":
+        _describe(catalog.JOBS[args.job])
+    else:
+        _start_job(args)
 
+
+def _start_job(args: argparse.Namespace) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("rostersync").setLevel(logging.INFO)
     settings = SyncSettings(args.run_date, args.run_number, **args.site)
@@ -62,8 +67,19 @@ def _list_jobs() -> None:
             print(f"  {name:26}{_first_line(job)}")
 
 
+def _describe(job: catalog.Job) -> None:
+    print(_description(job))
+    for name, parameter in inspect.signature(job).parameters.items():
+        if isinstance(parameter.default, int | date):
+            print(f"\nDefault: --set {name}={parameter.default}")
+
+
+def _description(documented: object) -> str:
+    return inspect.getdoc(documented).replace("``", "")
+
+
 def _first_line(documented: object) -> str:
-    return inspect.getdoc(documented).splitlines()[0]
+    return _description(documented).splitlines()[0]
 
 
 def _call(job: Callable[..., Any], *arguments: object, **offered: object) -> Any:
@@ -123,6 +139,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs that 'run' takes")
 
+    describe = commands.add_parser("describe", help="tell what a job does and returns")
+    describe.add_argument("job", choices=catalog.JOBS, metavar="JOB", help="a name from 'rostersync list'")
+
     run = commands.add_parser("run", parents=[shared], help="run a batch job")
     run.add_argument("job", choices=catalog.JOBS, metavar="JOB", help="a name from 'rostersync list'")
     run.add_argument(

@@ -12,28 +12,51 @@ from rostersync.sources.workspace import output_folder
 
 
 def provisioning_status(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """Whether each person has an account and, if not, why."""
+    """Whether each person has an account and, if not, why.
+
+    One row per person, for the help desk. ``status`` is the first that fits of ``has_account``,
+    ``account_missing`` (mapped, but the login is not in the snapshot), ``never_employed``,
+    ``not_active``, ``post_not_eligible`` and ``waiting``. Active employments and logins are counted
+    beside it.
+    """
     return account_reports.provisioning_status(Tables.at(spark, input_dir), settings)
 
 
 def provisioning_delay(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How long new staff waited for their first account, by year of hire."""
+    """How long new staff waited for their first account, by year of hire.
+
+    The wait runs from a person's first hire in an eligible post to the creation of their oldest
+    account, and may be negative. One row per year with the number served within a week, and the exact
+    median, 90th percentile and maximum in days.
+    """
     tables = Tables.at(spark, input_dir)
     return account_reports.provisioning_delay(tables, directory.flatten(tables.dir_entries))
 
 
 def account_coverage(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The share of active staff who have an account, by department, by post, by both and overall."""
+    """The share of active staff who have an account, by department, by post, by both and overall.
+
+    ``grain`` tells which of the four a row is. A person counts once in each row, so finer rows do not
+    add up to coarser ones. Employments that lack one of the three ids are left out.
+    """
     return account_reports.account_coverage(Tables.at(spark, input_dir), settings)
 
 
 def account_flags(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every account's control flags, decoded into the eight named ones."""
+    """Every account's control flags, decoded into the eight named ones.
+
+    One row per user or computer, with a boolean per flag and the remainder in ``other_bits``. All are
+    null where ``userAccountControl`` is absent or no number.
+    """
     return account_reports.account_flags(directory.flatten(Tables.at(spark, input_dir).dir_entries))
 
 
 def activation_backlog(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The accounts of active staff that still wait to be enabled or to get a mailbox."""
+    """The accounts of active staff that still wait to be enabled or to get a mailbox.
+
+    The sync creates accounts disabled and without mail, so this is the administrators' work list. One
+    row per account with both needs, its active holder of least id and that person's hire date.
+    """
     tables = Tables.at(spark, input_dir)
     return account_reports.activation_backlog(tables, directory.flatten(tables.dir_entries), settings)
 
@@ -59,6 +82,8 @@ def leaver_accounts(
     """The accounts that are still enabled though their holders have left.
 
     The sync never disables anyone, so the changes that would are written apart, as ``proposed_changes``.
+    One row per account, with the last leave date and the number of groups that still list it. A shared
+    account stays off the list while one holder is employed.
     """
     tables, folder = Tables.at(spark, input_dir), output_folder(spark, output_dir)
     leavers = account_reports.leaver_accounts(tables, directory.flatten(tables.dir_entries), settings)
@@ -68,31 +93,54 @@ def leaver_accounts(
 
 
 def orphan_accounts(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The user accounts that belong to no known person, and how many groups they are in."""
+    """The user accounts that belong to no known person, and how many groups they are in.
+
+    Nobody's leaving will ever close such an account. ``reason`` is ``unmapped``, or ``unknown_person``
+    if its mappings only name ids that HR lacks. Computers are left out.
+    """
     tables = Tables.at(spark, input_dir)
     return account_reports.orphan_accounts(tables, directory.flatten(tables.dir_entries), settings)
 
 
 def user_name_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The accounts whose display name no longer matches HR, since the sync never renames users."""
+    """The accounts whose display name no longer matches HR, since the sync never renames users.
+
+    One row per person and account with the old and the new name; case and spaces make no difference.
+    ``surname_changed`` marks those whose login is probably outdated too.
+    """
     return name_reports.name_drift(Tables.at(spark, input_dir))
 
 
 def namesake_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The logins that several people compete for, and how many accounts already use each."""
+    """The logins that several people compete for, and how many accounts already use each.
+
+    One row per lower-case login ``base`` of two or more persons. ``exact_accounts`` have that very
+    login; ``numbered_accounts`` have digits after it, and the counting rule overlooks them.
+    """
     return name_reports.contested_logins(Tables.at(spark, input_dir))
 
 
 def login_rule_breaches(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The proposed account names that break a limit of the directory; the naming rule enforces none."""
+    """The proposed account names that break a limit of the directory; the naming rule enforces none.
+
+    One row per person and limit, with the offending value: a login that is too long, holds a forbidden
+    character or ends in a dot, and a common name that is too long or has run out of suffixes.
+    """
     return name_reports.rule_breaches(accounts.new_accounts(Tables.at(spark, input_dir), settings))
 
 
 def near_duplicate_persons(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Names one typo apart: people who were probably entered twice and would get a second account."""
+    """Names one typo apart: people who were probably entered twice and would get a second account.
+
+    A typo is one character added, dropped or replaced, after case and spaces are removed. One row per
+    pair of names, each with its least person id and its number of persons. No pair is missed.
+    """
     return name_reports.near_duplicates(Tables.at(spark, input_dir).persons)
 
 
 def frequent_surnames(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The most common surnames, where logins will collide, estimated without a count per name."""
+    """The most common surnames, where logins will collide, estimated without a count per name.
+
+    Returns every lower-case surname of at least one person in 500, and none of fewer than one in 1,000.
+    """
     return name_reports.frequent_surnames(Tables.at(spark, input_dir).persons)

@@ -21,17 +21,29 @@ _INPUTS = ("persons", "employees", "eligible_posts", "person_san", "ad_users", "
 
 
 def name_parts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split every person's full name into display name, surname and given name, and derive the login base."""
+    """Split every person's full name into display name, surname and given name, and derive the login base.
+
+    The given name is all that follows the first word. The login base is the surname and two initials.
+    """
     return naming.name_parts(Tables.at(spark, input_dir).persons)
 
 
 def new_accounts(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """Who needs an account, and under what common name and login."""
+    """Who needs an account, and under what common name and login.
+
+    One row per person who has no mapping and an employment that is both active and in an eligible post.
+    ``cn`` and ``san`` are the full name and the login base, each with a suffix if the stored user
+    snapshot has namesakes. These are proposals: ``provision_users`` decides which can be created.
+    """
     return accounts.new_accounts(Tables.at(spark, input_dir), settings)
 
 
 def unique_names(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """Common names and logins for the new accounts, numbered so that nobody else has them."""
+    """Common names and logins for the new accounts, numbered so that nobody else has them.
+
+    Numbers go on from the highest in the user snapshot, in order of person id, and 1 is left off.
+    Persons without a name are left out.
+    """
     named = new_accounts(spark, input_dir, replace(settings, unique_names=True))
     return named.where(F.col("cn").isNotNull()).select("id", "cn", "san")
 
@@ -39,7 +51,11 @@ def unique_names(spark: SparkSession, input_dir: str, settings: SyncSettings = E
 def creation_order(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Number the new accounts by login, then id, and write them in that order."""
+    """Number the new accounts by login, then id, and write them in that order.
+
+    ``seq`` runs from 1 without gaps, so a delivery can be divided into batches and resumed at a known
+    place.
+    """
     candidates = new_accounts(spark, input_dir, settings).select("id", "san")
     ordered = number_rows(candidates, [F.asc_nulls_last("san"), "id"], "seq").select("seq", "id", "san")
     return write_table(ordered.orderBy("seq"), f"{output_folder(spark, output_dir)}/creation_order")

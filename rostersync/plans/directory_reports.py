@@ -28,15 +28,24 @@ def directory_search(
     """Search the export by base, scope and one equality filter.
 
     Without ``searches`` it lists the top-level OUs, the user OU, the managed groups and the branches.
+    Returns one row per search, entry and value of the attributes asked for.
     """
     return directory.search(Tables.at(spark, input_dir).dir_entries, searches or _standard_searches(settings))
 
 
 def ou_subtree_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The users, computers, groups and OUs in and below every OU."""
+    """The users, computers, groups and OUs in and below every OU.
+
+    Shows how far a policy or a delegation on an OU reaches. One row per lower-case ``ou_dn`` with its
+    ``depth`` in the tree and its direct ``children``; the other counts cover the whole subtree.
+    """
     return directory_reports.ou_subtree_counts(directory.flatten(Tables.at(spark, input_dir).dir_entries))
 
 
 def attribute_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Which attributes each class of entry carries, and where keeping only the first value loses data."""
+    """Which attributes each class of entry carries, and where keeping only the first value loses data.
+
+    An entry's class is its last ``objectClass`` value. One row per class and attribute counts the
+    entries that have a value or several, the distinct values and the length of the longest.
+    """
     return directory_reports.attribute_profile(Tables.at(spark, input_dir).dir_entries)

@@ -12,61 +12,104 @@ from rostersync.sources.workspace import materialize, output_folder
 
 
 def stale_groups(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The department and post groups that have lost their unit or their staff; the sync deletes none."""
+    """The department and post groups that have lost their unit or their staff; the sync deletes none.
+
+    ``reason`` is ``unmapped``, ``unit_gone`` (HR has none of its units) or ``unstaffed``.
+    ``last_leave_date`` tells when somebody last left one of its units.
+    """
     return group_reports.stale_groups(Tables.at(spark, input_dir), settings)
 
 
 def unknown_members(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The group members that have no entry in the export."""
+    """The group members that have no entry in the export.
+
+    One row per lower-case ``member_dn``, with the number of groups that list it and the first of them.
+    Those ``in_domain`` point to a gap in the export; the others come from another domain.
+    """
     tables = Tables.at(spark, input_dir)
     return group_reports.unknown_members(tables.group_members, tables.dir_entries, settings)
 
 
 def identical_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The groups with exactly the same members, as candidates for merging."""
+    """The groups with exactly the same members, as candidates for merging.
+
+    One row per such group of two or more direct members. Groups with the same ``first_group`` belong
+    together.
+    """
     return overlap.identical_groups(Tables.at(spark, input_dir).group_members)
 
 
 def similar_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The pairs of groups with nearly the same members, such as copied lists that drifted apart."""
+    """The pairs of groups with nearly the same members, such as copied lists that drifted apart.
+
+    A pair is reported if both have five or more direct members and share at least four fifths of those
+    that either has. That fraction is ``similarity``. No pair is missed.
+    """
     return overlap.similar_groups(Tables.at(spark, input_dir).group_members)
 
 
 def peer_outliers(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The hand-granted memberships that almost nobody else in the member's department or post has."""
+    """The hand-granted memberships that almost nobody else in the member's department or post has.
+
+    These are the grants to question first. ``best_share`` is the greatest share of colleagues, in any
+    of the member's unit groups, who have the group too. It is below 5%, and the member has at least
+    five colleagues in one unit.
+    """
     return peers.peer_outliers(Tables.at(spark, input_dir).group_members, settings)
 
 
 def access_review_sample(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, size: int = 10
 ) -> DataFrame:
-    """A sample of every group's members for a manual access review, the same throughout the run's month."""
+    """A sample of every group's members for a manual access review, the same throughout the run's month.
+
+    Up to ``size`` rows per group, numbered by ``pick``. ``weight`` is how many members each stands for.
+    """
     return group_reports.review_sample(Tables.at(spark, input_dir).group_members, settings.month, size)
 
 
 def approx_group_reach(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store a mergeable sketch per group, and estimate distinct members per group, per OU and overall."""
+    """Store a mergeable sketch per group, and estimate distinct members per group, per OU and overall.
+
+    ``grain`` is ``group``, ``ou`` or ``all``. The coarser figures come from the stored
+    ``member_sketches`` alone, as can those for any other set of groups. Expect errors of about 1%.
+    """
     sketches = group_reports.member_sketches(Tables.at(spark, input_dir).group_members)
     return group_reports.estimated_reach(write_table(sketches, f"{output_folder(spark, output_dir)}/member_sketches"))
 
 
 def effective_members(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Everyone who belongs to a group, directly or through other groups."""
+    """Everyone who belongs to a group, directly or through other groups.
+
+    One row per lower-case group and member that is not itself a group. ``depth`` is 1 for a direct
+    member and counts the shortest way otherwise. Nesting may be of any depth and form rings.
+    """
     return nesting.effective_members(Tables.at(spark, input_dir).group_members)
 
 
 def redundant_memberships(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The hand-granted memberships that nesting gives anyway; removing them all changes nobody's access."""
+    """The hand-granted memberships that nesting gives anyway; removing them all changes nobody's access.
+
+    One row per lower-case group and member, with a group further down that lists the member too.
+    """
     return nesting.redundant_members(Tables.at(spark, input_dir).group_members, settings)
 
 
 def nesting_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The groups that contain themselves through nesting, and the rings that they form."""
+    """The groups that contain themselves through nesting, and the rings that they form.
+
+    All groups of a ring give the same access, which is rarely meant. One row per group, with the least
+    DN of its ring and the ring's size.
+    """
     return nesting.cycles(Tables.at(spark, input_dir).group_members)
 
 
 def effective_access_changes(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """All memberships that people gain or lose through nesting when a membership run is applied."""
+    """All memberships that people gain or lose through nesting when a membership run is applied.
+
+    A department group inside an access group passes every change on. One row per group and member that
+    is ``gained`` or ``lost``; whoever still reaches a group by another way has no row for it.
+    """
     tables = Tables.at(spark, input_dir)
     member_changes = membership.member_changes(tables, directory.flatten(tables.dir_entries), settings)
     return nesting.access_changes(tables.group_members, materialize(member_changes))

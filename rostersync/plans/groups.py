@@ -61,7 +61,11 @@ def provision_groups(
 
 
 def group_renames(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The groups whose display name differs from HR in more than case and spaces, with the HR text."""
+    """The groups whose display name differs from HR in more than case and spaces, with the HR text.
+
+    One row per mapping row, so a group that is mapped twice appears twice. ``rename_groups`` settles
+    that.
+    """
     return groups.outdated_names(Tables.at(spark, input_dir))
 
 
@@ -81,19 +85,31 @@ def rename_groups(
 
 
 def department_membership(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """Who should belong to each department group. A group without staff has one row with a null member."""
+    """Who should belong to each department group. A group without staff has one row with a null member.
+
+    The members are the accounts of the active staff of the departments that are mapped to the group's
+    login, whatever their posts. DNs are spelled as in the stored snapshots.
+    """
     return membership.wanted_membership(Tables.at(spark, input_dir), settings, [DEPARTMENT]).drop("kind")
 
 
 def post_membership(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """Who should belong to each post group. A group without staff has one row with a null member."""
+    """Who should belong to each post group. A group without staff has one row with a null member.
+
+    The members are the accounts of the active holders of the posts that are mapped to the group's
+    login, eligible or not. DNs are spelled as in the stored snapshots.
+    """
     return membership.wanted_membership(Tables.at(spark, input_dir), settings, [POST]).drop("kind")
 
 
 def member_lists(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one complete, sorted member list per department and post group, in order of DN."""
+    """Write one complete, sorted member list per department and post group, in order of DN.
+
+    For tools that replace the ``member`` attribute whole. A list is one row, so the largest group must
+    fit in the memory of one task; ``sync_memberships`` has no such limit.
+    """
     # Stored first: sorting samples its input and would otherwise build every list twice.
     lists = materialize(membership.member_lists(Tables.at(spark, input_dir), settings))
     return write_table(lists.orderBy("group_dn"), f"{output_folder(spark, output_dir)}/member_lists")
@@ -102,7 +118,11 @@ def member_lists(
 def sync_memberships(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the additions and removals that make each group's members equal its active staff."""
+    """Write the additions and removals that make each group's members equal its active staff.
+
+    Returns one row per lower-case group and member with its ``op``. Groups that the stored snapshot has
+    but the export lacks are skipped.
+    """
     with Run(SyncStore(spark, output_dir), "sync_memberships", settings) as run:
         tables = Tables.at(spark, input_dir, verify=_MEMBER_INPUTS)
         entries = directory.flatten(tables.dir_entries)
@@ -140,7 +160,11 @@ def ldif_export(
 def undo_group_changes(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the change set that reverses a group run on these inputs, and the mappings to withdraw."""
+    """Write the change set that reverses a group run on these inputs, and the mappings to withdraw.
+
+    Give it the inputs that the bad run had. Applied in order of ``undo_phase``, the changes restore
+    members and names and delete the groups that the run created.
+    """
     decided = _preview(spark, input_dir, settings)
     withdrawn = conflicts.created(decided.outcomes).select("kind", "id", "san")
     folder = output_folder(spark, output_dir)

@@ -25,6 +25,8 @@ def hr_import(spark: SparkSession, input_dir: str, output_dir: str | None = None
     """Load the four HR tables unchanged, write their faulty rows beside them and count the faults.
 
     Fails before writing anything if a table lacks a column or has one of the wrong type.
+    Returns one row per table and check, such as ``no_name``, ``unknown_post`` or ``leave_before_hire``,
+    zeros included.
     """
     tables, folder = Tables.at(spark, input_dir, verify=HR_TABLES), output_folder(spark, output_dir)
     faulty, *_ = side_by_side(

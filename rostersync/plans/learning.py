@@ -85,5 +85,9 @@ def group_suggestions(
 def role_mining(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the ``roles``, bundles of hand-kept groups, that could be granted by department and post."""
+    """Write the ``roles``, bundles of hand-kept groups, that could be granted by department and post.
+
+    One row per role, unit and group, with how many of the unit's staff have that group today. Role 1
+    replaces the most grants by hand, so adopt them from the top.
+    """
     return write_table(roles.mine(Tables.at(spark, input_dir), settings), f"{output_folder(spark, output_dir)}/roles")

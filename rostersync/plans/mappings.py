@@ -11,12 +11,21 @@ from rostersync.sources.tables import Tables
 
 
 def mapping_faults(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The mappings that disagree with HR, the snapshots or each other, and so drop or misdirect members."""
+    """The mappings that disagree with HR, the snapshots or each other, and so drop or misdirect members.
+
+    One row per mapping and ``fault``: ``unknown_id``, ``login_missing``, ``wrong_case`` (the snapshot
+    spells the login otherwise), ``login_shared`` with another id, ``several_logins`` for one id, or
+    ``repeated``.
+    """
     return mapping_upkeep.faults(Tables.at(spark, input_dir))
 
 
 def identity_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clusters of persons who are tied together by shared or reused logins."""
+    """The clusters of persons who are tied together by shared or reused logins.
+
+    Such mappings must be corrected together. One row per person, with the cluster's least person id and
+    its numbers of persons and logins. Logins are compared ignoring case.
+    """
     return mapping_upkeep.identity_clusters(Tables.at(spark, input_dir).person_san)
 
 

@@ -18,7 +18,11 @@ from rostersync.sources.workspace import materialize, output_folder
 
 
 def user_snapshot(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The users and computers under all top-level OUs of the export, flattened into nine columns."""
+    """The users and computers under all top-level OUs of the export, flattened into nine columns.
+
+    Each column holds the first value of its attribute, or an empty text. Naming and memberships work
+    from this table, so they do not see an account outside those OUs.
+    """
     entries = directory.flatten(Tables.at(spark, input_dir).dir_entries)
     return directory.user_snapshot(entries, materialize(directory.top_level_ous(entries, settings)), settings)
 
@@ -35,7 +39,11 @@ def group_snapshot(
 def snapshot_refresh(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace both stored snapshots from the export, or neither, and return what is stored afterwards."""
+    """Replace both stored snapshots from the export, or neither, and return what is stored afterwards.
+
+    Users and groups come back as one table, told apart by ``table_name``. Groups that lack an attribute
+    are stored beside them as ``rejects``.
+    """
     store, tables = SyncStore(spark, output_dir), Tables.at(spark, input_dir, verify=["dir_entries"])
     with Run(store, "snapshot_refresh", settings) as run:
         state, _ = side_by_side(
@@ -63,7 +71,11 @@ def _exported_users(tables: Tables, settings: SyncSettings) -> DataFrame:
 def user_snapshot_upsert(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored user snapshot by inserts, updates and deletes, and report what changed per login."""
+    """Update the stored user snapshot by inserts, updates and deletes, and report what changed per login.
+
+    Logins are matched ignoring case, and accounts without one are left out. An update names its
+    ``changed_columns``, and a moved account shows in ``old_dn`` and ``new_dn``.
+    """
     store, tables = SyncStore(spark, output_dir), Tables.at(spark, input_dir, verify=["dir_entries"])
     with Run(store, "user_snapshot_upsert", settings) as run:
         store.user_table.publish("initial", lambda: {"ad_users": tables.ad_users})

@@ -10,29 +10,49 @@ from rostersync.sources.tables import Tables
 
 
 def membership_periods(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each person's unbroken periods in each department and post: who belonged where, and when."""
+    """Each person's unbroken periods in each department and post: who belonged where, and when.
+
+    Employments that overlap or follow without a free day form one period, whose ``last_day`` is null
+    while it is open.
+    """
     return staffing.membership_periods(Tables.at(spark, input_dir).employees)
 
 
 def membership_forecast(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, days: int = 90
 ) -> DataFrame:
-    """Who will join or leave each group in the coming days by dates alone, with no new HR input."""
+    """Who will join or leave each group in the coming days by dates alone, with no new HR input.
+
+    One row per ``change_date``, group and member. A member is removed on the day after their last,
+    unless another employment keeps them in.
+    """
     return staffing.membership_forecast(Tables.at(spark, input_dir), settings, days)
 
 
 def monthly_unit_staff(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, months: int = 60
 ) -> DataFrame:
-    """Staff, joiners and leavers of every department and post at the end of each month before the run's."""
+    """Staff, joiners and leavers of every department and post at the end of each month before the run's.
+
+    Unlike the sync, this counts a person only from their hire date. ``joined`` and ``departed`` compare
+    with the end of the month before. Months in which all three are zero have no row.
+    """
     return staffing.monthly_staff(Tables.at(spark, input_dir).employees, settings.run_date, months)
 
 
 def staff_transfers(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """Each move of a person from one department to another, after which their access should be checked."""
+    """Each move of a person from one department to another, after which their access should be checked.
+
+    A move is a person's next employment starting in another department within 31 days of the end of the
+    last. Overlapping employments are second jobs, and the archive does not count.
+    """
     return staffing.transfers(Tables.at(spark, input_dir).employees, settings)
 
 
 def approx_tenure_quantiles(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """How long employments last in each post, estimated to help choose expiry dates for accounts."""
+    """How long employments last in each post, estimated to help choose expiry dates for accounts.
+
+    Covers the employments that ended before the run date. One row per post with the median, 90th and
+    99th percentile in days, and one with a null post for all together.
+    """
     return staffing.tenure_quantiles(Tables.at(spark, input_dir).employees, settings.run_date)

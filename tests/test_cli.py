@@ -33,6 +33,12 @@ def test_every_job_is_listed_and_described_in_the_readme(capsys):
     assert not [name for name in catalog.JOBS if f"  {name} " not in listing or f"`{name}`" not in readme]
 
 
+def test_a_job_is_described_with_its_parameters(capsys):
+    cli.main(["describe", "membership_forecast"])
+    description = capsys.readouterr().out
+    assert description.startswith("Who will join or leave") and "--set days=90" in description
+
+
 def test_run_date_and_site_reach_the_job(run, tmp_path):
     site = tmp_path / "site.toml"
     site.write_text('realm = "clinic.test"\nunique_names = true')
