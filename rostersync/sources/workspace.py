@@ -47,7 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     prune columns and choose joins by its real size.
     """
     folder = new_folder(rows.sparkSession, "intermediate")
-    rows.write.parquet(folder)
+    # Spark broadcasts by file size, and a dictionary would make millions of repeated DNs look small.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     _created_folders.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

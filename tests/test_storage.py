@@ -7,10 +7,11 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from rostersync.sources import audit, schemas, workspace
 from rostersync.sources.stored import BatchedTable
-from tests.support import assert_same_rows, files_under, frame
+from tests.support import assert_same_rows, files_under, frame, physical_plan
 
 AUDIT_ROW = schemas.columns(" ".join(audit.FIELDS))
 
@@ -55,6 +56,11 @@ def test_only_the_intermediates_of_a_block_are_discarded(spark):
     assert earlier.exists() and earlier.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_large_intermediate_of_few_distinct_values_is_not_broadcast(spark):
+    repetitive = workspace.materialize(spark.range(500_000).select(F.sha2(F.bin(F.col("id") % 1000), 512).alias("dn")))
+    assert "Broadcast" not in physical_plan(repetitive.join(repetitive, "dn"))
+
+
 def test_a_cluster_must_name_a_shared_folder():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
