@@ -9,17 +9,7 @@ from pyspark.sql import functions as F
 from rostersync.operators import joins
 from rostersync.operators.numbering import number_rows, number_within
 from rostersync.operators.spans import merge_spans
-from tests.support import assert_same_rows, configured, frame, physical_plan
-
-# Thresholds scaled down, so that a few thousand rows are planned like a table too large to broadcast.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "16",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-}
+from tests.support import AS_IF_LARGE, assert_same_rows, configured, frame, physical_plan
 
 
 @pytest.fixture

@@ -11,8 +11,9 @@ import pytest
 
 from rostersync.models import eligibility, roles
 from rostersync.models.classifier import TokenClassifier
-from rostersync.plans import learning
+from rostersync.plans import learning, sql
 from rostersync.settings import EXAMPLE
+from rostersync.sources.tables import Tables
 from tests.awkward import awkward_site
 from tests.support import assert_same_rows, data_folder, frame, run_sql, tables_of, write_inputs
 
@@ -168,6 +169,21 @@ def test_suggestions_are_five_new_hand_kept_groups_and_ignore_held_out_pairs(spa
         assert picks.score.is_monotonic_decreasing
 
 
+def test_roles_fit_the_staff_that_they_were_not_mined_from(spark):
+    folder, held_out = data_folder("sf0.01"), "right(person_id, 1) IN ('0', '5')"
+    tables = Tables.at(spark, folder)
+    mined = to_pandas(roles.mine(tables.replacing(employees=tables.employees.where(f"NOT {held_out}")), EXAMPLE))
+
+    others = f"""
+        WITH employees AS (FROM main.employees WHERE {held_out})
+        SELECT kind, id AS unit_id, lower(member_dn) AS member_dn FROM ({sql.statement("staff_accounts")})
+    """
+    offered = mined.merge(run_sql(folder, others).df())
+    granted = set(zip(offered.group_dn, offered.member_dn, strict=True))
+    held = set(run_sql(folder, sql.statement("member_pairs")).fetchall())
+    assert len(granted & held) >= 0.7 * len(granted) >= 300
+
+
 def test_planted_roles_are_recovered(spark):
     bundles = {"lab1": {"scope", "freezer"}, "lab2": {"scope", "freezer"}, "office": {"ledger"}}
     staff = [(f"{unit}.{n}", unit, n) for unit in bundles for n in range(30)]
