@@ -11,7 +11,6 @@ Everything runs as DataFrame operations, without Python on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,17 +71,23 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap | None = None) -> D
     return texts.select("doc_id").join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def redact(docs: DataFrame, bootstrap: Bootstrap | None = None) -> DataFrame:
+def redact(docs: DataFrame, bootstrap: Bootstrap | None = None, length_column: str | None = None) -> DataFrame:
     """The documents with all their columns, and a mark such as ``[EMAIL]`` in place of each span.
 
-    Spans that overlap get one mark, that of the first. Texts without spans, null ones included,
-    stay as they are. Rows without an id are left out; of rows that share an id the greatest counts.
+    Spans that overlap get one mark, that of the first. ``length_column`` is set to the length of a
+    text that changes. Rows without spans, null texts included, stay as they are. Rows without an id
+    are left out; of rows that share an id the greatest counts.
     """
     docs = one_row_per_id(docs)
     spans = store(_spans(docs.select("doc_id", "text"), bootstrap or Bootstrap()))
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans")))
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        return row.withField(length_column, F.length(text)) if length_column in docs.columns else row
+
+    changed = let(_masked(F.col("row.text"), F.col("spans")), with_text)
+    return joined.select(F.inline(F.array(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed))))
 
 
 def _spans(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -175,10 +180,8 @@ def _patterns(before: Column, after: Column) -> Column:
 
 def _known_values(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each ``value`` that is a seed or was discovered, with its ``confidence``."""
-    # Decimals add up exactly, so no verdict depends on the order in which tasks finish.
-    exact: Callable[[Column], Column] = lambda number: number.cast("decimal(12, 6)")
     edges = store(_graph(mentions, texts, bootstrap.min_support))
-    seeds = mentions.where(F.col("kind") != DISCOVERED).select("value", exact(F.lit(1)).alias("confidence"))
+    seeds = mentions.where(F.col("kind") != DISCOVERED).select("value", _exact(F.lit(1)).alias("confidence"))
     known = seeds = store(seeds.distinct())
     size = known.count()
     for _ in range(bootstrap.iterations):
@@ -188,9 +191,9 @@ def _known_values(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -
             .agg(F.count("*").alias("support"), (F.sum("confidence") / (F.max("fillers") + 1.0)).alias("trust"))
             .where((F.col("support") >= bootstrap.min_support) & (F.col("trust") >= bootstrap.min_confidence))
         )
-        doubt = F.exp(F.sum(exact(F.log1p(-F.col("trust")))))
+        doubt = F.exp(F.sum(_exact(F.log1p(-F.col("trust")))))
         vouched = skew_join(edges, trusted, ["side", "phrase"]).groupBy("value")
-        found = vouched.agg(exact(bootstrap.decay * (1 - doubt)).alias("confidence"))
+        found = vouched.agg(_exact(bootstrap.decay * (1 - doubt)).alias("confidence"))
         known = store(union_all(seeds, found).groupBy("value").agg(F.max("confidence").alias("confidence")))
         size, size_before = known.count(), size
         if size == size_before:
@@ -198,6 +201,11 @@ def _known_values(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -
     return known
 
 
+def _exact(number: Column) -> Column:
+    """A decimal. Those add up exactly, so no verdict depends on the order in which tasks finish."""
+    return number.cast("decimal(12, 6)")
+
+
 def _graph(mentions: DataFrame, texts: DataFrame, min_support: int) -> DataFrame:
     """The edges between patterns and values, each with the number of its pattern's ``fillers``.
 

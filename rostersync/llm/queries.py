@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.llm import jaccard, mixing, pii, quality, substrings
+from rostersync.llm import html_text, jaccard, licenses, mixing, neighbours, packing, pieces, pii, quality, substrings
 from rostersync.llm.tables import read
+from rostersync.sources.workspace import output_folder
 
 SOURCE_WEIGHTS = mixing.in_turn(5, 2, 1)
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A vocabulary file in the given folder, or else in the one that ``TOKENIZER_DIR`` names.
+
+    Only the machine that submits a job reads it.
+    """
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -18,6 +31,14 @@ def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def packed_tokens(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as packed sequences of 2048 token ids, and return those."""
+    vocabulary = tokenizer_path(BYTE_VOCABULARY, tokenizer_dir)
+    return packing.write_packed(read(spark, input_dir, "documents"), vocabulary, output_folder(spark, output_dir), 2048)
+
+
 def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document the number of seeds of each kind, a digest of their spans, and all spans as text."""
 
@@ -47,6 +68,27 @@ def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def page_text(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(read(spark, input_dir, "pages"))
+
+
+def piece_encoding(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The four best SentencePiece segmentations of every document, and whether the best decodes to its text."""
+    return pieces.encode(read(spark, input_dir, "documents"), tokenizer_path(PIECE_MODEL, tokenizer_dir), n_best=4)
+
+
+def license_scan(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The licences that every document states, and where."""
+    return licenses.scan_licenses(read(spark, input_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for each whose id is divisible by 50."""
+    embeddings = read(spark, input_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(embeddings), embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from every document, with at most three copies."""
     return mixing.plan_mix(read(spark, input_dir, "documents"), SOURCE_WEIGHTS, share=1.0, max_copies=3)

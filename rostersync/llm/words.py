@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rostersync.llm.arrays import bounds_of, owners, places
+from rostersync.llm.arrays import bounds_of, from_bytes, owners, places, to_bytes
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -29,6 +29,20 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[coded.indices.to_numpy()], bounds
 
 
+def cut_before_spaces(texts: pa.Array, unless_after: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut, without loss, before each space that follows none of the given bytes; and each text's bounds.
+
+    Most cuttings recur, so a tokenizer that never looks across such a cut need only see the dictionary.
+    """
+    data, bounds = to_bytes(texts)
+    spaces = np.flatnonzero(data[1:] == ord(" "))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[spaces[~np.isin(data[spaces], list(unless_after))] + 1] = True
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return from_bytes(data, cuts, pa.string()).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
 def windows(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The text and the start within it of every window of ``width`` words."""
     window_bounds = bounds_of(np.maximum(np.diff(bounds) - width + 1, 0))
