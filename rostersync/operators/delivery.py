@@ -1,4 +1,4 @@
-"""Checking a later export for the changes that should have reached the directory."""
+"""Holding a later export against a run: what did not reach the directory, and what changed there unasked."""
 
 from __future__ import annotations
 
@@ -6,28 +6,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.operators import changes as ops
-from rostersync.operators import merge
-from rostersync.operators.joins import keep_matching, skew_join, union_all
+from rostersync.operators import directory, merge
+from rostersync.operators.joins import drop_matching, flag_matching, keep_matching, skew_join, union_all
+from rostersync.sources.tables import Tables
+from rostersync.sources.workspace import materialize
 
+_FACT = ["dn", "attr", "val"]
 
-def outstanding(changes: DataFrame, dir_entries: DataFrame, group_members: DataFrame) -> DataFrame:
-    """The rows of a run's change set that the export does not reflect.
 
-    A new entry counts as delivered once it exists, since an account is edited when it is activated.
+def missing_entries(created: DataFrame, dir_entries: DataFrame) -> DataFrame:
+    """The rows whose ``san`` no entry of the export has, in any case, class or place."""
+    keyed = created.withColumn("login_key", F.lower("san"))
+    return drop_matching(keyed, directory.flatten(dir_entries), "login_key").drop("login_key")
+
+
+def outstanding(changes: DataFrame, later: Tables) -> DataFrame:
+    """The rows of a run's change set that a later export does not reflect, each with a ``reason``.
+
+    A new entry is looked for by its login, since it may have been moved and its DN may have gone to
+    somebody else. Its flags are not compared, since they change when it is activated. A replaced
+    attribute must hold the new value and no other.
     """
-    fact = ["dn_key", "about", "value"]
-    is_creation = F.col("op") == ops.ADD_ENTRY
-    asked = changes.withColumns(
-        {
-            "dn_key": F.lower("dn"),
-            "about": F.when(is_creation, "").otherwise(F.col("attr")),
-            "value": F.when(is_creation, "").otherwise(F.col("val")),
-        }
+    op, is_creation = F.col("op"), F.col("op") == ops.ADD_ENTRY
+    logins = changes.where(is_creation & (F.col("attr") == "samaccountname")).select("dn", F.lower("val").alias("login_key"))
+    holders = directory.flatten(later.dir_entries).groupBy("login_key").agg(F.min("dn_key").alias("found_at"))
+    places = skew_join(logins, holders, "login_key").select("dn", "found_at")
+    asked = materialize(
+        skew_join(changes, places, "dn", "left")
+        .withColumnRenamed("dn", "sent_to")
+        .withColumn("dn", F.when(is_creation, F.col("found_at")).otherwise(F.lower("sent_to")))
     )
-    facts = union_all(
-        dir_entries.select(F.lower("dn"), F.lit(""), F.lit("")).toDF(*fact),
-        merge.directory_values(dir_entries, group_members).select("dn", "attr", "val").toDF(*fact),
+    facts = materialize(keep_matching(merge.directory_values(later.dir_entries, later.group_members), asked, ["dn", "attr"]))
+    several = facts.groupBy("dn", "attr").agg((F.min("val") != F.max("val")).alias("several")).where("several")
+    checked = flag_matching(flag_matching(asked, facts, _FACT, "present"), several, ["dn", "attr"], "several")
+    reason = (
+        F.when(op == ops.DELETE_VALUE, F.when(F.col("present"), "not_removed"))
+        .when(F.col("dn").isNull(), "entry_missing")
+        .when(~F.col("present") & (F.col("attr") != "useraccountcontrol"), "value_missing")
+        .when((op == ops.REPLACE_ATTR) & F.col("several"), "old_value_kept")
+    )
+    explained = checked.select("phase", "op", F.col("sent_to").alias("dn"), "attr", "val", reason.alias("reason"))
+    return explained.where(F.col("reason").isNotNull())
+
+
+def unplanned(changes: DataFrame, earlier: Tables, later: Tables) -> DataFrame:
+    """The ``differences`` between two exports that a run's change set does not explain."""
+    op, planned = F.col("op"), changes.select("op", F.lower("dn").alias("dn"), "attr", "val")
+    replaced = planned.where(op == ops.REPLACE_ATTR)
+    explained = union_all(
+        planned.where(op == ops.ADD_ENTRY).select("op", "dn"),
+        planned.where(op.isin(ops.ADD_VALUE, ops.DELETE_VALUE)),
+        replaced.withColumn("op", F.lit(ops.ADD_VALUE)),
     )
-    found = keep_matching(facts, asked, fact).distinct().withColumn("found", F.lit(True))
-    should_be_absent = F.col("op") == ops.DELETE_VALUE
-    return skew_join(asked, found, fact, "left").where(F.isnotnull("found") == should_be_absent).select(changes.columns)
+    # Unlike plain columns, structs that hold nulls are equal in a join.
+    change = F.struct("op", *_FACT).alias("change")
+    found = drop_matching(differences(earlier, later).select(change), explained.select(change), "change")
+    # A replacement explains the removal of every value but its own.
+    replacements = replaced.groupBy("dn", "attr").agg(F.min("val").alias("least"), F.max("val").alias("greatest"))
+    gave_way = (op == ops.DELETE_VALUE) & ((F.col("val") != F.col("least")) | (F.col("val") != F.col("greatest")))
+    joined = skew_join(found.select("change.*"), replacements, ["dn", "attr"], "left")
+    return joined.where(~gave_way.eqNullSafe(True)).select("op", *_FACT)
+
+
+def differences(earlier: Tables, later: Tables) -> DataFrame:
+    """What changed between two exports, as distinct ``op``, lower-case ``dn`` and ``attr``, and ``val``.
+
+    An entry on one side only is added or deleted as a whole, with null ``attr`` and ``val``, so a
+    move shows as both. For the other entries there is a row per value or member on one side only.
+    """
+
+    def facts(export: Tables, is_later: bool) -> DataFrame:
+        entries = export.dir_entries.where(F.col("dn").isNotNull()).select(F.lower("dn").alias("dn"))
+        values = merge.directory_values(export.dir_entries, export.group_members).where(F.col("attr") != "distinguishedname")
+        return union_all(values.select(*_FACT), entries).withColumn("is_later", F.lit(is_later))
+
+    sides = union_all(facts(earlier, False), facts(later, True)).groupBy(*_FACT)
+    added, kept, is_entry = F.col("added"), F.col("kept"), F.col("attr").isNull()
+    compared = sides.agg(F.min("is_later").alias("added"), (F.min("is_later") != F.max("is_later")).alias("kept"))
+    compared = materialize(compared.where(is_entry | ~kept))
+    entries = compared.where(is_entry & ~kept).withColumn("op", F.when(added, ops.ADD_ENTRY).otherwise(ops.DELETE_ENTRY))
+    values = skew_join(compared.where(~is_entry), compared.where(is_entry & kept).select("dn"), "dn")
+    values = values.withColumn("op", F.when(added, ops.ADD_VALUE).otherwise(ops.DELETE_VALUE))
+    return union_all(entries, values).select("op", *_FACT)

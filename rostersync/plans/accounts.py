@@ -74,17 +74,19 @@ def provision_users(
     """Create the missing accounts and return every candidate's outcome.
 
     Accepted accounts go to the change set, ``person_san`` and the audit log; the others to the rejects.
+    A login or DN that an earlier, unsettled run handed out counts as taken.
     """
     store = SyncStore(spark, output_dir)
     with Run(store, "provision_users", settings) as run:
         tables = store.with_mappings(Tables.at(spark, input_dir, verify=_INPUTS), [PERSON])
-        entries = directory.flatten(tables.dir_entries)
-        outcomes = run.keep("accounts", accounts.account_outcomes(tables, entries, settings))
+        taken = store.with_holds(directory.flatten(tables.dir_entries))
+        outcomes = run.keep("accounts", accounts.account_outcomes(tables, taken, settings))
         side_by_side(
             spark,
             lambda: run.keep("changes", changes.user_creations(outcomes, settings)),
             lambda: run.keep("rejects", conflicts.refusals(outcomes)),
             lambda: recording.record_accounts(run),
+            lambda: recording.hold_names(run),
             lambda: recording.log_accounts(run),
         )
     return outcomes.select("id", "cn", "san", "dn", "outcome")

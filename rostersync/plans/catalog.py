@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from rostersync.plans import (
     account_reports,
     accounts,
+    deliveries,
     directory_reports,
     group_reports,
     groups,
@@ -29,6 +30,7 @@ Job = Callable[..., DataFrame]
 MODULES = (
     sync,
     settling,
+    deliveries,
     accounts,
     groups,
     snapshots,

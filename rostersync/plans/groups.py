@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,14 +19,20 @@ from rostersync.sources.workspace import materialize, output_folder
 _CREATION_INPUTS = ("departments", "posts", "department_san", "post_san", "dir_entries")
 _RENAME_INPUTS = (*_CREATION_INPUTS, "ad_groups")
 _MEMBER_INPUTS = (*_RENAME_INPUTS, "employees", "person_san", "ad_users", "group_members")
+_ENTRY_COLUMNS = ("dn", "dn_key", "login_key", "is_group", "display_name", "description")
+
+
+def _decide(tables: Tables, settings: SyncSettings, run: Run | None = None) -> GroupDecisions:
+    """Work out the three independent parts of a group run side by side, and store them with the run if there is one."""
 
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        return run.keep(name, rows) if run else materialize(rows)
 
-def _decide(tables: Tables, settings: SyncSettings, keep: Callable[[str, DataFrame], DataFrame]) -> GroupDecisions:
-    """Work out the three independent parts of a group run side by side; ``keep`` stores each by name."""
-    entries = directory.flatten(tables.dir_entries)
+    entries = materialize(directory.flatten(tables.dir_entries).select(*_ENTRY_COLUMNS))
+    taken = run.store.with_holds(entries) if run else entries
     parts = side_by_side(
         entries.sparkSession,
-        lambda: keep("groups", groups.group_outcomes(tables, entries, settings)),
+        lambda: keep("groups", groups.group_outcomes(tables, taken, settings)),
         lambda: keep("renames", groups.planned_renames(tables, entries)),
         lambda: keep("members", membership.member_changes(tables, entries, settings)),
     )
@@ -37,7 +41,7 @@ def _decide(tables: Tables, settings: SyncSettings, keep: Callable[[str, DataFra
 
 def _preview(spark: SparkSession, input_dir: str, settings: SyncSettings) -> GroupDecisions:
     """What a group run on these inputs would decide, with nothing put on record."""
-    return _decide(Tables.at(spark, input_dir, verify=_MEMBER_INPUTS), settings, lambda _, rows: materialize(rows))
+    return _decide(Tables.at(spark, input_dir, verify=_MEMBER_INPUTS), settings)
 
 
 def provision_groups(
@@ -50,12 +54,14 @@ def provision_groups(
     store = SyncStore(spark, output_dir)
     with Run(store, "provision_groups", settings) as run:
         tables = store.with_mappings(Tables.at(spark, input_dir, verify=_CREATION_INPUTS), UNIT_KINDS)
-        outcomes = run.keep("groups", groups.group_outcomes(tables, directory.flatten(tables.dir_entries), settings))
+        taken = store.with_holds(directory.flatten(tables.dir_entries))
+        outcomes = run.keep("groups", groups.group_outcomes(tables, taken, settings))
         side_by_side(
             spark,
             lambda: run.keep("changes", changes.group_creations(outcomes)),
             lambda: run.keep("rejects", conflicts.refusals(outcomes)),
             lambda: recording.record_groups(run),
+            lambda: recording.hold_names(run),
         )
     return outcomes
 
@@ -138,12 +144,13 @@ def sync_groups(
     store = SyncStore(spark, output_dir)
     with Run(store, "sync_groups", settings) as run:
         tables = store.with_mappings(Tables.at(spark, input_dir, verify=_MEMBER_INPUTS), UNIT_KINDS)
-        decided = _decide(tables, settings, run.keep)
+        decided = _decide(tables, settings, run)
         side_by_side(
             spark,
             lambda: run.keep("changes", decided.change_set()),
             lambda: run.keep("rejects", decided.rejects()),
             lambda: recording.record_groups(run),
+            lambda: recording.hold_names(run),
         )
     return run.read("changes")
 
@@ -163,7 +170,8 @@ def undo_group_changes(
     """Write the change set that reverses a group run on these inputs, and the mappings to withdraw.
 
     Give it the inputs that the bad run had. Applied in order of ``undo_phase``, the changes restore
-    members and names and delete the groups that the run created.
+    members and names and delete the groups that the run created. Then run ``withdraw_mappings`` on
+    this job's output, so that those groups can be created again.
     """
     decided = _preview(spark, input_dir, settings)
     withdrawn = conflicts.created(decided.outcomes).select("kind", "id", "san")

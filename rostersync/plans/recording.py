@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rostersync.operators import accounts, conflicts
+from rostersync.operators.joins import union_all
 from rostersync.settings import PERSON, UNIT_KINDS
 from rostersync.sources.store import Run
 
@@ -17,6 +18,12 @@ def record_groups(run: Run) -> None:
     run.record(conflicts.created(run.read("groups")), UNIT_KINDS)
 
 
+def hold_names(run: Run) -> None:
+    """Keep the logins and DNs of the created entries from later runs, until this one is settled."""
+    outcomes = union_all(*(run.read(name) for name in ("accounts", "groups") if run.has(name)))
+    run.store.handed_out.append(run.id, conflicts.created(outcomes))
+
+
 def log_accounts(run: Run) -> None:
     """Append the created accounts to the month's audit log."""
     records = accounts.audit_records(run.read("accounts"), run.settings)

@@ -2,7 +2,7 @@
 
 The statements say each rule in the plainest way, with no regard for scale, and the tests hold the
 Spark jobs against them. They read the input tables by name. ``{{name}}`` stands for the statement
-in ``name.sql``.
+in ``name.sql``, and ``{{name on 2020-07-01}}`` for the same on another run date.
 """
 
 from __future__ import annotations
@@ -10,11 +10,18 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+from rostersync.settings import EXAMPLE
+
 
 def statement(name: str) -> str:
     """The statement in ``<name>.sql``, with those that it builds on filled in."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda match: f"(\n{statement(match[1])})", text)
+    return re.sub(r"\{\{(\w+)(?: on ([0-9-]+))?\}\}", _filled_in, text)
+
+
+def _filled_in(reference: re.Match[str]) -> str:
+    name, run_date = reference.groups(default=str(EXAMPLE.run_date))
+    return f"(\n{statement(name).replace(str(EXAMPLE.run_date), run_date)})"
 
 
 def names() -> set[str]:

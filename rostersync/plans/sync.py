@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rostersync.operators import accounts, change_records, changes, conflicts, delivery, groups, hr, membership, merge
+from rostersync.operators import accounts, change_records, changes, conflicts, groups, hr, membership, merge
 from rostersync.operators.changes import GroupDecisions
 from rostersync.operators.directory_state import DirectoryState
 from rostersync.operators.joins import skew_join, union_all
@@ -22,7 +22,7 @@ from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import discarding_intermediates, materialize
 
 # A full run takes its own snapshots, so the stored ones are no input.
-SYNC_INPUTS = tuple(name for name in schemas.INPUTS if name not in schemas.SNAPSHOTS)
+SYNC_INPUTS = (*schemas.HR_TABLES, "eligible_posts", *schemas.MAPPINGS, *schemas.EXPORT)
 
 
 class FullSync:
@@ -73,13 +73,14 @@ class FullSync:
         if run.has("changes", "rejects"):
             return
         tables = self.store.with_mappings(self.inputs).replacing(**state.snapshots)
+        taken = self.store.with_holds(state.taken)
 
         def plan_members(tables: Tables, entries: DataFrame) -> DataFrame:
             return materialize(membership.member_changes(tables, entries, settings))
 
         steps = (
-            lambda: run.keep("accounts", accounts.account_outcomes(tables, state.taken, settings)),
-            lambda: run.keep("groups", groups.group_outcomes(tables, state.taken, settings)),
+            lambda: run.keep("accounts", accounts.account_outcomes(tables, taken, settings)),
+            lambda: run.keep("groups", groups.group_outcomes(tables, taken, settings)),
             lambda: materialize(groups.planned_renames(tables, state.groups)),
         )
         if settings.same_run_membership:
@@ -96,8 +97,8 @@ class FullSync:
         )
 
     def record(self) -> None:
-        """Append the created entries to the three mappings, and the accounts to the audit log."""
-        steps = (recording.record_accounts, recording.record_groups, recording.log_accounts)
+        """Append the created entries to the three mappings, hold their names, and log the accounts."""
+        steps = (recording.record_accounts, recording.record_groups, recording.hold_names, recording.log_accounts)
         side_by_side(self.spark, *(partial(step, self.run) for step in steps))
 
     def close(self, state: DirectoryState) -> None:
@@ -112,7 +113,8 @@ def full_sync(
 
     Refreshes the snapshots, creates missing accounts and groups, renames and fills the groups,
     appends to the mappings and the audit log, and refreshes the snapshots again. ``output_dir``
-    holds the state from run to run. Starting a run again finishes it and repeats nothing.
+    holds the state from run to run. Starting a run again finishes it and repeats nothing. The
+    logins and DNs of earlier runs count as taken until ``settle_delivery`` has settled those.
     """
     return FullSync.at(spark, input_dir, settings, output_dir).execute()
 
@@ -137,18 +139,6 @@ def full_sync_ldif(
     return lines.where(F.col("line") != "")
 
 
-def undelivered_changes(spark: SparkSession, input_dir: str, settings: SyncSettings, output_dir: str) -> DataFrame:
-    """The changes of an earlier full sync that a later export does not reflect, to be delivered again.
-
-    A run records its new logins before they are delivered, so no later run would create an account
-    that the server has refused. ``settings`` and ``output_dir`` are the earlier run's, and
-    ``input_dir`` holds the later export.
-    """
-    later = Tables.at(spark, input_dir, verify=["dir_entries", "group_members"])
-    change_set = FullSync(later, SyncStore(spark, output_dir), settings).run.read("changes")
-    return delivery.outstanding(change_set, later.dir_entries, later.group_members)
-
-
 def full_sync_restart(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:

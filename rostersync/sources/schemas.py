@@ -42,14 +42,20 @@ INPUTS = {
     "ad_groups": AD_GROUPS,
     "dir_entries": DIR_ENTRIES,
     "group_members": GROUP_MEMBERS,
+    "dir_entries_later": DIR_ENTRIES,
+    "group_members_later": GROUP_MEMBERS,
 }
 HR_TABLES = ("persons", "employees", "departments", "posts")
 MAPPINGS = ("person_san", "department_san", "post_san")
 SNAPSHOTS = ("ad_users", "ad_groups")
+EXPORT = ("dir_entries", "group_members")
+LATER_EXPORT = ("dir_entries_later", "group_members_later")
 
 ACCOUNT_OUTCOMES = columns("kind id display_name sn given_name cn san dn outcome")
 GROUP_OUTCOMES = columns("kind id san display_name dn outcome")
 CHANGES = columns("phase op dn attr val", phase=IntegerType())
+HANDED_OUT = columns("kind id san dn")
+WITHDRAWALS = columns("kind id san recorded_by")
 REJECTS = columns("kind source_id san dn reason")
 USER_HISTORY = columns(
     "login valid_from valid_to display_name mail distinguished_name",

@@ -3,6 +3,8 @@
 ::
 
     mappings/<table>/batch=<run>/          person_san, department_san and post_san
+    handed_out/batch=<run>/                the logins and DNs that a run gave to new entries
+    withdrawals/batch=<name>/              the mappings that no longer count
     snapshots/<number>-<label>/<table>/    ad_users, ad_groups and rejects
     users/<number>-<label>/ad_users/       the user snapshot kept by upserts, one row per login
     history/<number>-<label>/versions/     every version of each account
@@ -18,6 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostersync.operators.joins import drop_matching, keep_matching, union_all
 from rostersync.session import side_by_side
 from rostersync.settings import KINDS, Kind, SyncSettings
 from rostersync.sources import files, schemas
@@ -36,6 +39,8 @@ _RUN_TABLES = {
     "group_members": schemas.GROUP_MEMBERS,
 }
 _FINISHED = "_FINISHED"
+_GIVEN = "initial"
+_LOGIN = ["kind", "id", "san"]
 
 
 class UnfinishedRunError(RuntimeError):
@@ -52,9 +57,11 @@ class SyncStore:
         self.user_table = VersionedTables(spark, f"{self.folder}/users", {"ad_users": schemas.AD_USERS})
         self.user_history = VersionedTables(spark, f"{self.folder}/history", {"versions": schemas.USER_HISTORY})
         self.audit_log = AuditLog(spark, f"{self.folder}/audit")
+        self.handed_out = BatchedTable(spark, f"{self.folder}/handed_out", schemas.HANDED_OUT)
+        self.withdrawals = BatchedTable(spark, f"{self.folder}/withdrawals", schemas.WITHDRAWALS)
 
     def mapping(self, kind: Kind) -> BatchedTable:
-        """The stored mapping of one kind."""
+        """All mappings of one kind that were ever stored, withdrawn ones included."""
         name = kind.mapping_table
         return BatchedTable(self.spark, f"{self.folder}/mappings/{name}", schemas.INPUTS[name])
 
@@ -62,14 +69,63 @@ class SyncStore:
         """Start from a copy of the given mappings if the store has none yet."""
 
         def adopt(kind: Kind) -> None:
-            self.mapping(kind).append("initial", tables[kind.mapping_table])
+            self.mapping(kind).append(_GIVEN, tables[kind.mapping_table])
 
         side_by_side(self.spark, *(partial(adopt, kind) for kind in kinds if not self.mapping(kind).batches()))
 
     def with_mappings(self, tables: Tables, kinds: Sequence[Kind] = KINDS) -> Tables:
-        """``tables`` with the stored mappings, which are adopted from them on first use."""
+        """``tables`` with the stored mappings that count, which are adopted from them on first use."""
+
+        def mapping(kind: Kind) -> DataFrame:
+            return self.logins([kind]).select("san", F.col("id").alias(kind.mapping_id))
+
         self.adopt_mappings(tables, kinds)
-        return tables.replacing(**{kind.mapping_table: self.mapping(kind).read() for kind in kinds})
+        return tables.replacing(**{kind.mapping_table: mapping(kind) for kind in kinds})
+
+    def logins(self, kinds: Sequence[Kind] = KINDS) -> DataFrame:
+        """The mappings that count, as ``kind``, ``id``, ``san`` and the batch that they were ``recorded_by``."""
+
+        def rows(kind: Kind) -> DataFrame:
+            stored = self.mapping(kind).read_with_batch()
+            return stored.select(F.lit(kind.name), kind.mapping_id, "san", "batch").toDF(*schemas.WITHDRAWALS.names)
+
+        return self._without_withdrawn(union_all(*map(rows, kinds)))
+
+    def withdraw(self, name: str, logins: DataFrame) -> DataFrame:
+        """Withdraw the mappings in rows of ``kind``, ``id`` and ``san``, once per name, and return them as stored.
+
+        Their records become candidates again, and their logins and DNs are free. The mappings that
+        the store was given always stay, and so does one that a later run records anew.
+        """
+        recorded = self.logins().where(F.col("recorded_by") != _GIVEN)
+        self.withdrawals.append(name, keep_matching(recorded, logins, _LOGIN))
+        return self.withdrawals.read_batch(name)
+
+    def unsettled_runs(self) -> list[str]:
+        """The runs whose new entries have not yet been looked for in a later export."""
+        return sorted(set(self.handed_out.batches()) - set(self.withdrawals.batches()))
+
+    def entries_of(self, *runs: str) -> DataFrame:
+        """The ``kind``, ``id``, ``san`` and ``dn`` that some runs handed out, less what was withdrawn since."""
+        handed = self.handed_out.read_with_batch().where(F.col("batch").isin(*runs))
+        return self._without_withdrawn(handed.withColumnRenamed("batch", "recorded_by")).drop("recorded_by")
+
+    def settle(self, run: str, missing: DataFrame) -> DataFrame:
+        """In one write, withdraw a run's ``missing`` entries and end its hold on all its logins and DNs."""
+        return self.withdraw(run, missing)
+
+    def with_holds(self, entries: DataFrame) -> DataFrame:
+        """The ``dn_key`` and ``login_key`` of the entries, and of those that unsettled runs created.
+
+        An export may be older than the last delivery. Judged by it alone, a login would go to a second person.
+        """
+        taken, runs = entries.select("dn_key", "login_key"), self.unsettled_runs()
+        return taken.union(self.entries_of(*runs).select(F.lower("dn"), F.lower("san"))) if runs else taken
+
+    def _without_withdrawn(self, logins: DataFrame) -> DataFrame:
+        if not self.withdrawals.batches():
+            return logins
+        return drop_matching(logins, self.withdrawals.read(), schemas.WITHDRAWALS.names)
 
     def adopt_snapshots(self, tables: Tables) -> None:
         """Start from a copy of the given snapshots if the store has none yet."""

@@ -46,13 +46,13 @@ _UNIT_IDS = [*(f"{number:09d}" for number in range(176, 196)), "ab", "AB", "c,d"
 
 
 def awkward_site(seed: int) -> dict[str, list[tuple]]:
-    """The rows of all twelve input tables."""
+    """The rows of all input tables."""
     site = _Site(seed)
     persons = [(person, site.name()) for person in _PERSON_IDS[:-1]]
     site.add_containers()
     site.add_accounts(persons[:110] + [(_UNKNOWN_PERSON, "Lee")] * 12)
     site.add_groups()
-    return {
+    tables = {
         "persons": persons,
         "employees": site.with_repeats([site.employment() for _ in range(700)]),
         "departments": [(unit, site.choice(_UNIT_NAMES)) for unit in _UNIT_IDS[1:]],
@@ -66,6 +66,12 @@ def awkward_site(seed: int) -> dict[str, list[tuple]]:
         "dir_entries": site.with_repeats([*site.entries.items(), (None, None)]),
         "group_members": site.with_repeats(site.memberships()),
     }
+    site.edit_by_hand(persons[110:])
+    kept_pairs = [pair for pair in tables["group_members"] if site.sometimes(0.7)]
+    return tables | {
+        "dir_entries_later": site.with_repeats([*site.entries.items(), (None, None)]),
+        "group_members_later": kept_pairs + [pair for pair in site.memberships() if site.sometimes(0.3)],
+    }
 
 
 def _escaped(cn: str) -> str:
@@ -185,6 +191,21 @@ class _Site(random.Random):
                 objectCategory=self.choice(_CATEGORIES),
             )
 
+    def edit_by_hand(self, newcomers: list[tuple]) -> None:
+        """Delete, respell and edit entries, and add some like those that a run would create."""
+        for dn in list(self.entries):
+            attrs = self.entries.pop(dn)
+            if attrs and self.sometimes(0.3):
+                attrs = {name: given for name, given in attrs.items() if name.lower() != "displayname"}
+                attrs["displayName"] = self.sample(_UNIT_NAMES, self.choice([1, 1, 6]))
+            if dn.startswith("OU=") or self.sometimes(0.9):
+                self.entries[self.recased(dn)] = attrs
+        for name in (name.strip(" ") for _, name in newcomers if name and self.sometimes(0.3)):
+            dn, login = f"cn={_escaped(name)},{self.choice(_CONTAINERS[:3])}", _login(name) + self.choice(["", "2"])
+            self.add_entry(dn, ["top", "user"], cn=name, sAMAccountName=self.recased(login))
+        for login in (f"dept{unit}" for unit in _UNIT_IDS[12:18]):
+            self.add_entry(f"cn={login},{EXAMPLE.department_ou}", ["top", "group"], cn=login, sAMAccountName=login)
+
     def memberships(self) -> list[tuple]:
         """Some groups repeat the members of the one before, exactly or nearly."""
         accounts, pairs, members = [*self.ad_users, "CN=Guest,DC=other,DC=org", f"CN=Gone\\,{ROOT}"], [], []

@@ -111,19 +111,6 @@ def test_merging_the_same_changes_again_changes_nothing(spark, clinic_dir, first
     assert_same_rows(again, merge.directory_values(entries, members))
 
 
-def test_undelivered_changes_are_those_that_a_later_export_lacks(spark, clinic_dir, first_run, tmp_path):
-    def undelivered(later_dir):
-        return sync.undelivered_changes(spark, later_dir, SETTINGS, first_run.store.folder)
-
-    changes, (delivered, _) = first_run.read("changes"), run_once(CLINIC, tmp_path / "before")
-    assert_same_rows(undelivered(clinic_dir), changes)
-    assert undelivered(write_inputs(tmp_path / "all", delivered)).isEmpty()
-
-    refused = user_dn("Smith John")
-    partly = delivered | {"dir_entries": [entry for entry in delivered["dir_entries"] if entry[0] != refused]}
-    assert_same_rows(undelivered(write_inputs(tmp_path / "partly", partly)), changes.where(changes.dn == refused))
-
-
 def test_closing_snapshots_are_those_of_the_delivered_directory(spark, awkward_dir, tmp_path, output_dir):
     sync.full_sync(spark, awkward_dir, EXAMPLE, output_dir)
     delivered, _ = run_once(awkward_site(seed=1), tmp_path / "before")

@@ -25,10 +25,12 @@ def column_in_file_order(folder, name):
     return [value for part in parts for value in pq.read_table(part)[name].to_pylist()]
 
 
-def test_the_next_run_proposes_only_those_who_were_refused(spark, clinic_dir, output_dir):
+def test_the_next_run_proposes_only_those_who_were_refused_and_refuses_them_again(spark, clinic_dir, output_dir):
     accounts.provision_users(spark, clinic_dir, SETTINGS, output_dir)
     second = accounts.provision_users(spark, clinic_dir, replace(SETTINGS, run_number=2), output_dir)
-    assert {row.id for row in second.collect()} == {"3", "8"}
+    assert_same_rows(second.select("id", "outcome"), [("3", "login_exists"), ("8", "dn_exists")])
+    created = [("IvanovIP2", "2"), ("SmithJn", "4"), ("Plato2", "6")]
+    assert_same_rows(SyncStore(spark, output_dir).mapping(PERSON).read(), CLINIC["person_san"] + created)
 
 
 def test_creation_order_and_member_lists_are_written_in_order(spark, awkward_dir, output_dir):
