@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rostersync.functions import digits
 from rostersync.functions.text import ColumnOrName, stem, trailing_digits
 
 _LOGIN_LETTERS = (
@@ -12,7 +13,6 @@ _LOGIN_LETTERS = (
     r"(?:[^ ]*+ ++(?<third>[^ ]).*"  # three words or more: the initial of the third
     r"|[^ ]*?(?<last>[^ ]?))\z"  # two words: the last character of the second, if it has another
 )
-_NUMBER = "decimal(38,0)"
 
 
 def display_name(full_name: ColumnOrName) -> Column:
@@ -42,13 +42,10 @@ def count_suffix(namesakes: Column) -> Column:
 
 
 def name_number(name: ColumnOrName) -> Column:
-    """The number that ends an existing name, or 1 if it has none.
-
-    A number of more than 36 digits gives null. Numbering cannot reach it, so it cannot collide.
-    """
-    return F.coalesce(F.nullif(trailing_digits(name), F.lit("")), F.lit("1")).try_cast("decimal(36,0)")
+    """The number that ends an existing name, as digits of any length, or ``1`` if it has none."""
+    return digits.canonical(F.coalesce(F.nullif(trailing_digits(name), F.lit("")), F.lit("1")))
 
 
 def numbered(base: ColumnOrName, number: Column) -> Column:
-    """The stem of ``base`` followed by the number, which is left off when it is 1."""
-    return F.concat(stem(base), F.when(number == 1, "").otherwise(number.cast(_NUMBER).cast("string")))
+    """The stem of ``base`` followed by the digits of the number, which is left off when it is 1."""
+    return F.concat(stem(base), F.when(number == "1", "").otherwise(number))

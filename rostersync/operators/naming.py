@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.functions import names, text
+from rostersync.functions import digits, names, text
 from rostersync.operators.joins import skew_join
 from rostersync.operators.numbering import number_within
 
@@ -61,17 +61,18 @@ def stem_key(name: str) -> Column:
 
 
 def highest_numbers(taken: DataFrame, column: str) -> DataFrame:
-    """The ``highest`` number in use for each ``stem`` of the names in a column."""
-    return taken.groupBy(stem_key(column).alias("stem")).agg(F.max(names.name_number(column)).alias("highest"))
+    """The ``highest`` number in use, as digits, for each ``stem`` of the names in a column."""
+    numbers = taken.select(stem_key(column).alias("stem"), names.name_number(column).alias("number"))
+    return numbers.groupBy("stem").agg(digits.greatest(F.col("number")).alias("highest"))
 
 
 def with_next_numbers(people: DataFrame, base: str, highest: DataFrame) -> DataFrame:
-    """Add ``stem`` and ``number``, counting on from the stem's highest number in order of ``id``.
+    """Add ``stem`` and the digits of ``number``, counting on from the stem's highest number in order of ``id``.
 
     Gaps below the highest number are never refilled, so a deleted login is not handed out again.
     """
     ranked = number_within(people.withColumn("stem", stem_key(base)), ["stem"], ["id"], "place")
-    number = F.coalesce("highest", F.lit(0)) + F.col("place")
+    number = digits.plus(F.coalesce("highest", F.lit("0")), F.col("place"))
     return skew_join(ranked, highest, "stem", "left").select(*people.columns, "stem", number.alias("number"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rostersync.functions import names
+from rostersync.functions import digits, names
 from rostersync.functions.text import is_blank
 from rostersync.operators import accounts, directory, hr, membership, naming
 from rostersync.operators.joins import drop_matching, skew_join, union_all
@@ -54,13 +54,13 @@ def new_accounts(employees: DataFrame, tables: Tables, output_dir: str, settings
 def _next_logins(people: DataFrame, given: DataFrame, in_snapshot: DataFrame) -> DataFrame:
     """Logins for ``people``, numbered after the ``highest`` of the snapshot and after those ``given`` so far."""
     in_use = union_all(in_snapshot, naming.highest_numbers(given, "san"))
-    highest = in_use.groupBy("stem").agg(F.max("highest").alias("highest"))
+    highest = in_use.groupBy("stem").agg(digits.greatest(F.col("highest")).alias("highest"))
     numbered = naming.with_next_numbers(people, "login_base", highest)
     return skew_join(numbered, in_snapshot, "stem", "left").select(
         "id",
         "stem",
-        F.coalesce("highest", F.lit(0)).try_cast("bigint").alias("highest_existing"),
-        F.col("number").try_cast("bigint").alias("login_number"),
+        digits.to_bigint(F.coalesce("highest", F.lit("0"))).alias("highest_existing"),
+        digits.to_bigint(F.col("number")).alias("login_number"),
         names.numbered("login_base", F.col("number")).alias("san"),
     )
 

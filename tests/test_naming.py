@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import itertools
 
-from rostersync.operators import name_reports, naming
+import pytest
+from pyspark.sql import functions as F
+
+from rostersync.functions import digits
+from rostersync.operators import mailboxes, name_reports, naming
 from rostersync.plans import account_reports, sql
 from rostersync.sources import schemas
 from tests.clinic import CLINIC, SETTINGS, user, user_dn
@@ -44,6 +48,20 @@ def test_unique_rule_counts_on_from_the_highest_number(spark):
     assert_same_rows(named(spark, naming.with_unique_names), expected)
 
 
+def test_numbering_goes_on_after_a_number_of_any_length(spark):
+    numbers = [0, 9, 10**18 - 2, 10**18 - 1, 2 * 10**18 - 1, 10**37 - 1, 10**37 + 5, 129 * 10**60 - 1]
+    taken = [(f"{stem}00{number}",) * 2 for stem, highest in zip("abcdefgh", numbers) for number in (highest, highest // 9)]
+    persons = frame(spark, [(f"{stem}{n}", stem) for stem in "abcdefgh" for n in (1, 2)], schemas.INPUTS["persons"])
+    found = naming.with_unique_names(naming.name_parts(persons), frame(spark, taken, "uname string, san string"))
+    expected = {f"{stem}{n}": f"{stem}{highest + n}" for stem, highest in zip("abcdefgh", numbers) for n in (1, 2)}
+    assert_same_rows(found.select("id", "san"), (expected | {"a1": "a"}).items())
+
+
+def test_a_number_beyond_bigint_is_an_error_and_not_a_null(spark):
+    with pytest.raises(Exception, match="too great for a bigint"):
+        spark.range(1).select(digits.to_bigint(F.lit(str(2**63)))).collect()
+
+
 def test_typos_are_found_at_every_place_of_short_and_long_names(spark, tmp_path):
     note = "".join(chr(0x430 + n * n % 31) for n in range(130))
     texts = {"".join(letters) for n in range(1, 6) for letters in itertools.product("a𠀋", repeat=n)}
