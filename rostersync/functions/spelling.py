@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rostersync.functions.text import ColumnOrName
 
-# The Russian alphabet in the simplified romanisation that is usual for logins and mail addresses.
-_ROMANISATION = dict(
-    zip(
-        "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
-        "a,b,v,g,d,e,e,zh,z,i,y,k,l,m,n,o,p,r,s,t,u,f,kh,ts,ch,sh,shch,,y,,e,yu,ya".split(","),
-        strict=True,
-    )
-)
+# The Russian alphabet in the simplified romanisation that is usual for logins and mail addresses, then
+# the further letters of Ukrainian and Belarusian, of Serbian and Macedonian, and of Kazakh and Tatar.
+_CYRILLIC = {
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя": "a,b,v,g,d,e,e,zh,z,i,y,k,l,m,n,o,p,r,s,t,u,f,kh,ts,ch,sh,shch,,y,,e,yu,ya",
+    "ґєіїў": "g,ye,i,yi,u",
+    "ђѓѕјљњћќџ": "dj,gj,dz,j,lj,nj,c,kj,dz",
+    "әғҗқңөүұһ": "a,g,zh,k,n,o,u,u,h",
+}
+# The Latin letters that Unicode does not decompose into a plain letter and an accent.
+_OTHER_LATIN = {"ßæðøþđħıłŋœə": "ss,ae,d,o,th,d,h,i,l,ng,oe,e"}
+_ACCENTED_LATIN = (*range(0xE0, 0x250), *range(0x1E00, 0x1F00))
+
+
+def _spellings() -> dict[str, str]:
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in map(chr, _ACCENTED_LATIN)}
+    spellings = {letter: base for letter, base in bases.items() if base.isascii() and base.islower()}
+    for letters, latin in (_CYRILLIC | _OTHER_LATIN).items():
+        spellings.update(zip(letters, latin.split(","), strict=True))
+    return spellings
 
 
 def romanised(text: ColumnOrName) -> Column:
-    """The text in lower case, with Cyrillic letters in Latin ones."""
-    single = {letter: latin for letter, latin in _ROMANISATION.items() if len(latin) == 1}
+    """The text in lower case, with Cyrillic and accented Latin letters in plain Latin ones."""
+    spellings = _spellings()
+    single = {letter: latin for letter, latin in spellings.items() if len(latin) == 1}
     result = F.translate(F.lower(text), "".join(single), "".join(single.values()))
-    for letter, latin in _ROMANISATION.items():
+    for letter, latin in spellings.items():
         if letter not in single:
             result = F.replace(result, F.lit(letter), F.lit(latin))
     return result

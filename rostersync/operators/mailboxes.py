@@ -15,7 +15,7 @@ from rostersync.settings import SyncSettings
 FALLBACK_NAME = "user"
 
 
-def _address_base(full_name: str) -> Column:
+def address_base(full_name: str) -> Column:
     """Initial and surname in ASCII letters: ``Щукина Юлия Олеговна`` gives ``y.shchukina``."""
     in_ascii = F.regexp_replace(F.array_join(name_words(full_name), " "), "[^a-z ]", "")
     words = F.regexp_extract_all(in_ascii, F.lit("[a-z]+"), 0)
@@ -39,7 +39,7 @@ def new_addresses(backlog: DataFrame, persons: DataFrame, dir_entries: DataFrame
     waiting = backlog.where("needs_mailbox").select(F.col("dn").alias("id"), "person_id")
     holders = skew_join(waiting, persons.withColumnRenamed("id", "person_id"), "person_id", "left")
     highest = naming.highest_numbers(_local_parts_in_use(dir_entries, settings.realm), "local_part")
-    based = holders.select("id", "person_id", _address_base("description").alias("base"))
+    based = holders.select("id", "person_id", address_base("description").alias("base"))
     address = F.concat(names.numbered("base", F.col("number")), F.lit(f"@{settings.realm}"))
     numbered = naming.with_next_numbers(based, "base", highest)
     return numbered.select(F.col("id").alias("dn"), "person_id", address.alias("mail"))

@@ -90,3 +90,16 @@ def test_mailbox_addresses_are_latin_and_avoid_every_address_in_use(spark, tmp_p
     assert_same_rows(found, expected)
     proposed = spark.read.parquet(f"{output_dir}/proposed_changes")
     assert_same_rows(proposed, [(1, "replace_attr", dn, "mail", mail) for dn, _, mail in expected])
+
+
+def test_accents_are_folded_and_all_cyrillic_letters_are_spelled(spark):
+    expected = {
+        "Müller Émile": "e.muller",
+        "Mu\u0308ller E\u0301mile": "e.muller",
+        "Іваненко Євген": "y.ivanenko",
+        "Łęcka-Groß Øya": "o.leckagross",
+        "Ђорђевић Љиља": "l.djordjevic",
+        "Nguyễn Đức": "d.nguyen",
+    }
+    names = frame(spark, zip(expected), "name string")
+    assert_same_rows(names.withColumn("base", mailboxes.address_base("name")), expected.items())
