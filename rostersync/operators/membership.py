@@ -52,10 +52,15 @@ def active_staff(employees: DataFrame, settings: SyncSettings, kinds: Sequence[U
     return hr.postings(active, kinds).select("kind", "id", "person_id").distinct()
 
 
-def staff_accounts(tables: Tables, settings: SyncSettings, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
-    """The accounts of each unit's active staff: ``kind``, ``id`` and ``member_dn``; shared accounts repeat."""
-    staff = active_staff(tables.employees, settings, kinds)
-    return skew_join(staff, member_accounts(tables), "person_id").drop("person_id")
+def staff_accounts(tables: Tables, settings: SyncSettings, kind: UnitKind) -> DataFrame:
+    """The accounts of the active staff of each unit that HR knows: distinct ``id``, ``san`` and ``member_dn``.
+
+    ``san`` is the login of the unit's group, or null if it has none.
+    """
+    units = skew_join(hr.records(tables, [kind]), hr.mappings(tables, [kind]).distinct(), ["kind", "id"], "left")
+    staff = active_staff(tables.employees, settings, [kind])
+    accounts = skew_join(staff, member_accounts(tables), "person_id")
+    return skew_join(accounts, units, ["kind", "id"]).select("id", "san", "member_dn").distinct()
 
 
 def as_members(staff: DataFrame, accounts: DataFrame, units: DataFrame) -> DataFrame:

@@ -1,2 +1,2 @@
 -- The accounts of each department's active staff.
-SELECT id, member_dn FROM {{staff_accounts}} WHERE kind = 'department'
+SELECT id, san, member_dn FROM {{staff_accounts}} WHERE kind = 'department'

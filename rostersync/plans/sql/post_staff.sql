@@ -1,2 +1,2 @@
 -- The accounts of each post's active holders.
-SELECT id, member_dn FROM {{staff_accounts}} WHERE kind = 'post'
+SELECT id, san, member_dn FROM {{staff_accounts}} WHERE kind = 'post'

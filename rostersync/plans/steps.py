@@ -99,13 +99,13 @@ def present_members(spark: SparkSession, input_dir: str, settings: SyncSettings
 
 
 def department_staff(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The accounts of each department's active staff, whether or not the department has a group."""
-    return membership.staff_accounts(Tables.at(spark, input_dir), settings, [DEPARTMENT]).drop("kind").distinct()
+    """The accounts of each known department's active staff, with the login of its group if it has one."""
+    return membership.staff_accounts(Tables.at(spark, input_dir), settings, DEPARTMENT)
 
 
 def post_staff(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
-    """The accounts of each post's active holders, whether or not the post has a group."""
-    return membership.staff_accounts(Tables.at(spark, input_dir), settings, [POST]).drop("kind").distinct()
+    """The accounts of each known post's active holders, with the login of its group if it has one."""
+    return membership.staff_accounts(Tables.at(spark, input_dir), settings, POST)
 
 
 def memberships_in_order(spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE) -> DataFrame:
