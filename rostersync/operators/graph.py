@@ -7,55 +7,54 @@ are only ever aggregated or joined, never gathered, so a node may have any numbe
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.operators.joins import keep_matching, skew_join, union_all
-from rostersync.sources.workspace import materialize
+from rostersync.sources.workspace import materialize, materialize_all
 
-# How many candidates per known path a pass may try in order to save later passes.
-_CANDIDATES_PER_PATH = 4
+# The passes that a walk takes before it considers longer strides, which a shallow graph never needs.
+_SINGLE_STEPS = 4
 
 
-def shortest_paths(edges: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
-    """Every ``src`` and ``dst`` joined by one or more edges, with the least number of ``steps``.
+def distances(starts: DataFrame, edges: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
+    """Every ``node`` that can be reached from each ``origin``, with the least number of ``steps``.
 
-    ``graph_keys`` names columns that tell separate graphs apart. A shortest path of more than n and
-    at most n + k steps is one of exactly n followed by one of at most k. With k = n each pass
-    doubles the reach. Where many routes lead to the same nodes, as around a hub, k stays small.
+    ``starts`` holds the nodes where each origin stands after 0 steps. ``graph_keys`` names columns
+    of both tables that tell separate graphs apart. No path is stored but those from an origin, and
+    each only once, by the pass that finds it.
+
+    A shortest path passes a node at every distance. So from the nodes at the last k distances,
+    *jumps* of exactly k steps reach all those at the next k. The jumps double in length whenever
+    that takes no more rows than the passes so far have read: along chains and rings, not around a hub.
     """
-    ends, junction = [*graph_keys, "src", "dst"], [*graph_keys, "via"]
-    paths, reach = materialize(edges.select(*ends).distinct().withColumn("steps", F.lit(1))), 1
-    while True:
-        heads = paths.where(F.col("steps") == reach).select(*graph_keys, "src", F.col("dst").alias("via"))
-        tails = paths.withColumnRenamed("src", "via")
-        stride = 1 if reach == 1 else min(reach, _affordable_stride(heads, tails, junction))
-        if stride == 0:
-            return paths
-        extended = skew_join(heads, tails.where(F.col("steps") <= stride), junction)
-        candidates = union_all(paths, extended.select(*ends, (F.col("steps") + reach).alias("steps")))
-        paths = materialize(candidates.groupBy(*ends).agg(F.min("steps").alias("steps")))
-        reach += stride
-
-
-def _affordable_stride(heads: DataFrame, tails: DataFrame, junction: Sequence[str]) -> int:
-    """The greatest length of tail, at least 1, that keeps the candidates within budget; 0 if no path goes on."""
-    arrivals = heads.groupBy(*junction).agg(F.count("*").alias("arrivals"))
-    # One row per power of two, whatever the size of the graph.
-    by_length = (
-        skew_join(tails, arrivals, junction, "left")
-        .groupBy(F.ceil(F.log2("steps")).alias("power"))
-        .agg(F.count("*").alias("paths"), F.zeroifnull(F.sum("arrivals")).alias("candidates"))
-        .collect()
+    ends, junction = [*graph_keys, "origin", "node"], [*graph_keys, "src"]
+    jumps, known = materialize_all(
+        edges.select(*junction, "dst").distinct(), starts.select(*ends).distinct().withColumn("steps", F.lit(0))
     )
-    budget, stride, candidates = _CANDIDATES_PER_PATH * sum(row.paths for row in by_length), 1, 0
-    for row in sorted(by_length):
-        candidates += row.candidates
-        if candidates <= budget:
-            stride = 2**row.power
-    return stride if candidates else 0
+    size, stride, reach = jumps.count(), 1, 0
+    for passes in itertools.count(1):
+        frontier = known.where(F.col("steps") > reach - stride).withColumnRenamed("node", "src")
+        landed = skew_join(frontier, jumps, junction).withColumns({"node": F.col("dst"), "steps": F.col("steps") + stride})
+        shortest = known.union(landed.select(*known.columns)).groupBy(*ends).agg(F.min("steps").alias("steps"))
+        found = materialize(shortest.where(F.col("steps") > reach))
+        known, reach = known.union(found), reach + stride
+        if found.where(F.col("steps") == reach).isEmpty():
+            return known
+        if passes >= _SINGLE_STEPS and _pairs_of_jumps(jumps, graph_keys) <= passes * size:
+            first, second = jumps.withColumnRenamed("dst", "via"), jumps.withColumnRenamed("src", "via")
+            jumps = materialize(skew_join(first, second, [*graph_keys, "via"]).select(*junction, "dst").distinct())
+            stride *= 2
+
+
+def _pairs_of_jumps(jumps: DataFrame, graph_keys: Sequence[str]) -> float:
+    """In how many ways one jump can follow another."""
+    ends = jumps.select(*graph_keys, F.posexplode(F.array("src", "dst")).alias("arrives", "node"))
+    ways = F.sum("arrives").cast("double") * F.sum(1 - F.col("arrives"))
+    return ends.groupBy(*graph_keys, "node").agg(ways.alias("ways")).agg(F.sum("ways")).first()[0]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

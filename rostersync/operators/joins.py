@@ -6,7 +6,8 @@ something aggregated by the same key, breaks the first condition and would send
 one task. Joining on a hash of the key as well as the key restores both conditions. It also lets
 the sort compare one number, not DNs that all start alike.
 
-Nothing is broadcast by hint: Spark does so itself where it has measured a side to be small.
+Nothing that grows with the data is broadcast by hint: Spark does so itself where it has measured a
+side to be small.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ Keys = str | Sequence[str]
 
 _HASH = "_key_hash"
 _MATCHED = "_matched"
+_SALT = "_salt"
+_HOT_KEYS = 100
+_SALTS = 64
 
 
 def _names(keys: Keys) -> list[str]:
@@ -38,6 +42,21 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     return joined.drop(_HASH)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """Like ``skew_join`` with a ``lookup`` of one row per key, but with the commonest keys of ``rows`` split by salt.
+
+    Adaptive execution goes by compressed bytes, and so overlooks a hot key whose rows are nearly
+    alike. ``rows`` should be distinct and stored, since they are read twice.
+    """
+    keys = _names(on)
+    commonest = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(_HOT_KEYS)
+    hot = F.broadcast(commonest.select(*keys, F.lit(_SALTS).alias(_SALT)))
+    salts = F.coalesce(_SALT, F.lit(1))
+    spread = rows.join(hot, keys, "left").withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.join(hot, keys, "left").withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(spread, copies, [*keys, _SALT], how).drop(_SALT)
+
+
 def keep_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """The rows whose key occurs in ``other``: a semi join against its distinct keys."""
     return skew_join(rows, other.select(*_names(on)).distinct(), on).select(*rows.columns)

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.units import kind_of_group
 from rostersync.operators import graph, membership
 from rostersync.operators.changes import ADD_VALUE, DELETE_VALUE
-from rostersync.operators.joins import flag_matching, keep_matching, skew_join, union_all
+from rostersync.operators.joins import flag_matching, keep_matching, salted_join, skew_join, union_all
 from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
 
@@ -25,35 +23,37 @@ def _flagged_pairs(group_members: DataFrame) -> DataFrame:
     return materialize(flag_matching(pairs, _groups_as_members(group_members), "member_dn", "nested"))
 
 
-def _containment(pairs: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
-    """The shortest paths between groups. They are few beside the pairs, and only they are iterated over."""
-    edges = pairs.where("nested").withColumnsRenamed({"group_dn": "src", "member_dn": "dst"})
-    return graph.shortest_paths(edges, graph_keys)
+def _upward(pairs: DataFrame) -> DataFrame:
+    """An edge from each nested group to each group that lists it."""
+    return pairs.where("nested").withColumnsRenamed({"member_dn": "src", "group_dn": "dst"})
 
 
-def _routes(pairs: DataFrame, containment: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
-    """Each member that is no group, with every group above it and the ``depth`` of that route."""
-    direct = pairs.where(~F.col("nested")).select(*graph_keys, "group_dn", "member_dn")
-    inherited = skew_join(direct.withColumnRenamed("group_dn", "dst"), containment, [*graph_keys, "dst"]).select(
-        *graph_keys, F.col("src").alias("group_dn"), "member_dn", (F.col("steps") + 1).alias("depth")
-    )
-    return union_all(direct.withColumn("depth", F.lit(1)), inherited)
+def _groups_above(pairs: DataFrame) -> DataFrame:
+    """Each ``inner`` group that has a member of its own, with every ``group_dn`` above it and the ``steps`` there."""
+    edges = _upward(pairs)
+    inhabited = keep_matching(edges, pairs.where(~F.col("nested")).select(F.col("group_dn").alias("src")), "src")
+    reached = graph.distances(inhabited.select(F.col("src").alias("origin"), F.col("dst").alias("node")), edges)
+    return reached.select("origin", "node", F.col("steps") + 1).toDF("inner", "group_dn", "steps")
 
 
 def effective_members(group_members: DataFrame) -> DataFrame:
     """Everyone in each group at any depth: lower-case ``group_dn``, ``member_dn`` and the least ``depth``."""
     pairs = _flagged_pairs(group_members)
-    return _routes(pairs, _containment(pairs)).groupBy("group_dn", "member_dn").agg(F.min("depth").alias("depth"))
+    direct = pairs.where(~F.col("nested"))
+    inherited = skew_join(direct.withColumnRenamed("group_dn", "inner"), _groups_above(pairs), "inner")
+    routes = union_all(direct.withColumn("steps", F.lit(0)), inherited)
+    return routes.groupBy("group_dn", "member_dn").agg((F.min("steps") + 1).alias("depth"))
 
 
 def redundant_members(group_members: DataFrame, settings: SyncSettings) -> DataFrame:
     """The members of hand-kept groups that a group inside lists too, the least of which is ``through_group``.
 
     Groups of one ring do not count for each other: each would make the other's grant look needless.
+    Both groups in question have a member, so the path back is known if there is one.
     """
     pairs = _flagged_pairs(group_members)
-    paths = _containment(pairs).select("src", "dst")
-    one_way = paths.subtract(paths.select("dst", "src")).toDF("group_dn", "through_group")
+    paths = _groups_above(pairs).select("group_dn", "inner")
+    one_way = paths.subtract(paths.select("inner", "group_dn")).toDF("group_dn", "through_group")
     direct = pairs.where(~F.col("nested")).select("group_dn", "member_dn")
     inherited = skew_join(
         direct.withColumnRenamed("group_dn", "through_group"),
@@ -78,28 +78,29 @@ def _per_side(listed: DataFrame) -> DataFrame:
 def access_changes(group_members: DataFrame, member_changes: DataFrame) -> DataFrame:
     """The effective memberships that the changes grant or take away, with their ``depth``.
 
-    Both states go through one loop. Only members whom a change can touch are regrouped and
-    resolved: those that it names and those inside a group that it names.
+    Both states go through one walk, which starts only from the members whom a change can touch:
+    those that it names and those inside a group that it names.
     """
-    groups = _groups_as_members(union_all(group_members, member_changes))
+    groups = _groups_as_members(union_all(group_members, member_changes)).distinct()
     listed = union_all(membership.member_pairs(group_members), member_changes.select("group_dn", "member_dn", "op"))
-    listed = materialize(flag_matching(listed, groups, "member_dn", "nested"))
-    containment = _containment(_per_side(listed), ["side"])
+    flagged = salted_join(materialize(listed.distinct()), groups.withColumn("nested", F.lit(True)), "member_dn", "left")
+    listed = materialize(flagged.fillna({"nested": False}))
 
-    # Both lists are stored first: if they are short, Spark then does not shuffle the pairs to meet them.
-    named = member_changes.select(F.col("member_dn").alias("src"))
-    below = keep_matching(containment, named, "src").select(F.col("dst").alias("src"))
-    inside = skew_join(listed, materialize(union_all(named, below).toDF("group_dn").distinct()), "group_dn")
+    nested = listed.where("nested")
+    named = nested.where(F.col("op").isNotNull()).select(F.lit("changes").alias("origin"), F.col("member_dn").alias("node"))
+    below = graph.distances(named, nested.withColumnsRenamed({"group_dn": "src", "member_dn": "dst"}))
+    inside = skew_join(listed, below.select(F.col("node").alias("group_dn")), "group_dn")
     touched_members = materialize(union_all(member_changes, inside).select("member_dn").distinct())
-    touched = materialize(_per_side(skew_join(listed, touched_members, "member_dn")))
+    touched = _per_side(salted_join(listed.where(~F.col("nested")), touched_members, "member_dn"))
+    starts = touched.withColumnsRenamed({"member_dn": "origin", "group_dn": "node"})
 
     def depth(side: str) -> Column:
-        return F.min(F.when(F.col("side") == side, F.col("depth"))).alias(side)
+        return F.min(F.when(F.col("side") == side, F.col("steps") + 1)).alias(side)
 
     before, after = F.col("before"), F.col("after")
     return (
-        _routes(touched, containment, ["side"])
-        .groupBy("group_dn", "member_dn")
+        graph.distances(starts, _upward(_per_side(nested)), ["side"])
+        .groupBy(F.col("node").alias("group_dn"), F.col("origin").alias("member_dn"))
         .agg(depth("before"), depth("after"))
         .where(before.isNull() | after.isNull())
         .select(

@@ -5,7 +5,7 @@ import pytest
 from rostersync.session import build_session
 from tests.awkward import awkward_site
 from tests.clinic import CLINIC
-from tests.support import write_inputs
+from tests.support import watch_writes, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +25,9 @@ def spark(tmp_path_factory):
     }
     session = build_session("local[8]", conf)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with pytest.MonkeyPatch.context() as patch:
+        watch_writes(patch)
+        yield session
 
 
 @pytest.fixture(scope="session")

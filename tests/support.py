@@ -6,12 +6,15 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -88,6 +91,41 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Written(NamedTuple):
+    """A table that a job wrote, and the plan that computed it."""
+
+    path: str
+    plan: str
+
+
+_written: ContextVar[list[Written] | None] = ContextVar("written", default=None)
+
+
+def watch_writes(patch: pytest.MonkeyPatch) -> None:
+    """Have Spark's writer report to ``written_tables``."""
+
+    def reporting(write):
+        def report_and_write(writer, path, *arguments, **options):
+            if (tables := _written.get()) is not None:
+                tables.append(Written(path, physical_plan(writer._df)))
+            return write(writer, path, *arguments, **options)
+
+        return report_and_write
+
+    for name in ("parquet", "text"):
+        patch.setattr(DataFrameWriter, name, reporting(getattr(DataFrameWriter, name)))
+
+
+@contextmanager
+def written_tables() -> Iterator[list[Written]]:
+    """Every table that the block writes, intermediate ones and those of its threads included."""
+    token = _written.set([])
+    try:
+        yield _written.get()
+    finally:
+        _written.reset(token)
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run DuckDB SQL over the input tables in a folder."""
     connection = duckdb.connect()

@@ -8,8 +8,9 @@ from itertools import pairwise
 
 import pytest
 
-from rostersync.operators import graph
-from tests.support import assert_same_rows, frame
+from rostersync.operators import graph, nesting
+from rostersync.sources import schemas
+from tests.support import assert_same_rows, frame, written_tables
 
 
 def awkward_edges():
@@ -50,20 +51,29 @@ def edges(request):
     return request.param
 
 
-def test_shortest_paths(spark, edges):
-    found = graph.shortest_paths(frame(spark, edges, "src string, dst string"))
-    assert_same_rows(found, [(*ends, steps) for ends, steps in distances(edges).items()])
+def test_distances_from_every_node(spark, edges):
+    pairs = frame(spark, edges, "src string, dst string")
+    found = graph.distances(pairs.toDF("origin", "node"), pairs)
+    assert_same_rows(found, [(*ends, steps - 1) for ends, steps in distances(edges).items()])
 
 
-def test_paths_around_a_hub_are_extended_by_single_steps_and_along_a_chain_by_doubling(spark):
-    def stride_after_two_steps(edges):
-        known = [(*ends, steps) for ends, steps in distances(edges).items() if steps <= 2]
-        heads = frame(spark, known, "src string, via string, steps int").where("steps = 2")
-        return graph._affordable_stride(heads, frame(spark, known, "via string, dst string, steps int"), ["via"])
+def test_jumps_do_not_multiply_around_a_hub(spark):
+    spokes = [pair for n in range(300) for pair in ((f"spoke{n}", "hub"), ("hub", f"spoke{n}"))]
+    edges = frame(spark, [*spokes, *pairwise([*"abcde", "hub"])], "src string, dst string")
+    with written_tables() as written:
+        found = graph.distances(frame(spark, [("a", "a")], "origin string, node string"), edges)
+    assert found.count() == 306
+    assert max(spark.read.parquet(table.path).count() for table in written) == edges.count()
 
-    assert stride_after_two_steps([pair for spoke in "abcdefghij" for pair in ((spoke, "hub"), ("hub", spoke))]) == 1
-    assert stride_after_two_steps(pairwise("abcdefghij")) == 2
-    assert stride_after_two_steps(pairwise("abc")) == 0
+
+def test_a_ring_of_thousands_of_groups_with_one_member_stores_no_pairs_of_groups(spark):
+    ring = [f"cn=g{n}" for n in range(2000)]
+    group_members = frame(spark, [*pairwise([*ring, ring[0]]), (ring[-1], "cn=ann")], schemas.GROUP_MEMBERS)
+    with written_tables() as written:
+        found = nesting.effective_members(group_members)
+    assert_same_rows(found, [(group, "cn=ann", len(ring) - n) for n, group in enumerate(ring)])
+    sizes = [spark.read.parquet(table.path).count() for table in written]
+    assert max(sizes) <= len(ring) + 1 and len(sizes) < 30
 
 
 def test_rings(spark, edges):

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from rostersync.plans import catalog, sql
-from tests.support import assert_matches_sql, data_folder, physical_plan
+from tests.support import assert_matches_sql, data_folder, physical_plan, written_tables
 
 STATED_JOBS = [name for name in catalog.JOBS if name in sql.names()]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -19,9 +19,10 @@ def comparisons(request, spark, awkward_dir):
     folders = {"realistic": data_folder("sf0.01"), "awkward": awkward_dir}
 
     def compare(job, tables):
-        result = catalog.JOBS[job](spark, folders[tables])
+        with written_tables() as written:
+            result = catalog.JOBS[job](spark, folders[tables])
         assert_matches_sql(result, folders[tables], sql.statement(job))
-        return physical_plan(result)
+        return "\n".join([physical_plan(result), *(table.plan for table in written)])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
@@ -32,5 +33,5 @@ def comparisons(request, spark, awkward_dir):
 @pytest.mark.parametrize("tables", ["realistic", "awkward"])
 @pytest.mark.parametrize("job", STATED_JOBS)
 def test_job_returns_what_its_sql_states(comparisons, job, tables):
-    plan = comparisons[job, tables].result()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    plans = comparisons[job, tables].result()
+    assert not [operator for operator in UNSCALABLE if operator in plans]
