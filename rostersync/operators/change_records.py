@@ -24,17 +24,29 @@ def _lines(rows: DataFrame, *lines: tuple[int, int, Column]) -> DataFrame:
     return rows.select("*", F.inline(F.array(*items)))
 
 
-def change_lines(changes: DataFrame) -> DataFrame:
-    """One change record per phase and DN as ``phase``, ``dn``, ``line_no`` and ``line``.
-
-    A record ends with an empty line. Lines stay rows, so a record of any length is built by many tasks.
+def _in_pieces(changes: DataFrame, max_members: int | None) -> DataFrame:
+    """Add ``piece``: which record of its phase and DN a change goes to, from 1."""
+    if max_members is None:
+        return changes.withColumn("piece", F.lit(1))
+    is_member = F.col("op").isin(ops.ADD_VALUE, ops.DELETE_VALUE)
+    members = number_within(changes.where(is_member), ["phase", "dn"], ["op", "attr", "val"], "piece")
+    divided = members.withColumn("piece", F.ceil(F.col("piece") / max_members).cast("int"))
+    return union_all(divided, changes.where(~is_member).withColumn("piece", F.lit(1)))
+
+
+def change_lines(changes: DataFrame, max_members: int | None = None) -> DataFrame:
+    """Change records as ``phase``, ``dn``, ``piece``, ``line_no`` and ``line``.
+
+    There is one record per phase and DN, unless it would add or remove more than ``max_members``:
+    then there are several, each complete in itself. A record ends with an empty line. Lines stay
+    rows, so a record of any length is built by many tasks.
     """
-    op = F.col("op")
+    op, record, changes = F.col("op"), ["phase", "dn", "piece"], _in_pieces(changes, max_members)
     change_type = F.when(op == ops.ADD_ENTRY, "add").when(op == ops.DELETE_ENTRY, "delete").otherwise("modify")
     keyword = F.coalesce(*(F.when(op == name, word) for name, word in _BLOCK_KEYWORDS.items()))
 
-    records = changes.select("phase", "dn", change_type.alias("change_type")).distinct()
-    blocks = changes.where(op.isin(*_BLOCK_KEYWORDS)).select("phase", "dn", "op", "attr").distinct()
+    records = changes.select(*record, change_type.alias("change_type")).distinct()
+    blocks = changes.where(op.isin(*_BLOCK_KEYWORDS)).select(*record, "op", "attr").distinct()
     header, body, end = range(3)
     lines = union_all(
         _lines(
@@ -46,5 +58,5 @@ def change_lines(changes: DataFrame) -> DataFrame:
         _lines(blocks, (body, 0, F.concat(keyword, F.lit(": "), "attr")), (body, 2, F.lit("-"))),
         _lines(changes.where(F.col("val").isNotNull()), (body, 1, value_line(F.col("attr"), F.col("val")))),
     )
-    numbered = number_within(lines, ["phase", "dn"], ["section", "op", "attr", "part", "val"], "line_no")
-    return numbered.select("phase", "dn", "line_no", "line")
+    numbered = number_within(lines, record, ["section", "op", "attr", "part", "val"], "line_no")
+    return numbered.select(*record, "line_no", "line")

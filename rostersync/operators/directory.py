@@ -98,20 +98,6 @@ def distinct_entries(dir_entries: DataFrame, settings: SyncSettings) -> DataFram
     return distinct.withColumns({"attrs": F.map_from_entries("attrs"), "top_dn": dn.top_container("dn", settings.root)})
 
 
-def split_off_members(dir_entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The export rows without ``member``, and its values as ``group_dn``, ``member_dn`` and ``pos`` from 1.
-
-    An empty group has one pair with a null member.
-    """
-    members = attributes.values("member")
-    pairs = (
-        dir_entries.where(members.isNotNull() | attributes.has_value("objectClass", "group"))
-        .select(F.col("dn").alias("group_dn"), F.posexplode_outer(members).alias("pos", "member_dn"))
-        .withColumn("pos", F.col("pos") + 1)
-    )
-    return dir_entries.withColumn("attrs", F.map_filter("attrs", lambda name, _: F.lower(name) != "member")), pairs
-
-
 def attribute_rows(dir_entries: DataFrame) -> DataFrame:
     """One row per non-null value: ``dn``, lower-case ``attr``, ``pos`` from 1, and ``val``."""
     return (

@@ -158,10 +158,13 @@ def sync_groups(
 def ldif_export(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the group change set as LDIF change records, one folder per phase, and return their lines."""
+    """Write the group change set as LDIF change records, one folder per phase, and return their lines.
+
+    A group's changes are one record, which one task writes. ``full_sync_ldif`` divides long ones.
+    """
     lines = change_records.change_lines(_preview(spark, input_dir, settings).change_set())
     ldif.write_records(lines, f"{output_folder(spark, output_dir)}/ldif")
-    return lines.where(F.col("line") != "")
+    return lines.where(F.col("line") != "").drop("piece")
 
 
 def undo_group_changes(

@@ -48,7 +48,7 @@ def import_json_lines(
     stored, _ = side_by_side(
         spark,
         lambda: _store_entries(records.where(F.isnull("problem")), settings, folder),
-        lambda: _quarantine(records, folder),
+        lambda: _quarantine(records.where(F.isnotnull("problem")).select("problem", "raw"), folder),
     )
     return directory_reports.entry_summaries(stored)
 
@@ -58,16 +58,16 @@ def import_ldif(
 ) -> DataFrame:
     """Store a folder of LDIF dumps as ``dir_entries`` and ``group_members``, and return them value by value.
 
-    Members are kept apart so that no later job has to read a whole group as one row. Malformed
-    records are written to ``quarantine``.
+    Members, also those listed in ranges, are kept apart so that no job has to read a whole group as
+    one row. Malformed records are listed in ``quarantine``, with their text in ``quarantined_lines``.
     """
-    records, folder = materialize(ldif.read_entries(spark, input_dir)), output_folder(spark, output_dir)
-    entries, pairs = directory.split_off_members(records.where(F.isnull("problem")))
-    stored_entries, stored_pairs, _ = side_by_side(
+    dump, folder = ldif.read_dump(spark, input_dir), output_folder(spark, output_dir)
+    stored_entries, stored_pairs, *_ = side_by_side(
         spark,
-        lambda: _store_entries(entries, settings, folder),
-        lambda: write_table(pairs.distinct(), f"{folder}/group_members.parquet"),
-        lambda: _quarantine(records, folder),
+        lambda: _store_entries(dump.entries, settings, folder),
+        lambda: write_table(dump.members.distinct(), f"{folder}/group_members.parquet"),
+        lambda: _quarantine(dump.faulty, folder),
+        lambda: write_table(dump.faulty_lines, f"{folder}/quarantined_lines"),
     )
     members = stored_pairs.dropna().select("group_dn", F.lit(MEMBER), "pos", "member_dn")
     return directory.attribute_rows(stored_entries).union(members)
@@ -78,7 +78,6 @@ def _store_entries(entries: DataFrame, settings: SyncSettings, folder: str) -> D
     return write_table(distinct, f"{folder}/dir_entries.parquet", partition_by=["top_dn"])
 
 
-def _quarantine(records: DataFrame, folder: str) -> None:
-    faulty = records.where(F.isnotnull("problem")).select("problem", "raw")
+def _quarantine(faulty: DataFrame, folder: str) -> None:
     if count := write_table(faulty, f"{folder}/quarantine").count():
         _log.warning("%s/quarantine holds %d record(s), which a sync will not see", folder, count)

@@ -127,14 +127,20 @@ def full_sync_one_pass(
 
 
 def full_sync_ldif(
-    spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    settings: SyncSettings = EXAMPLE,
+    output_dir: str | None = None,
+    max_members: int = 5000,
 ) -> DataFrame:
     """The full sync, with its change set stored as LDIF files ready for ``ldapmodify``; returns their lines.
 
-    The files lie with the run under ``ldif/phase=<n>`` and are to be applied in order of phase.
+    The files lie with the run under ``ldif/phase=<n>`` and are to be applied in order of phase. A
+    group with more than ``max_members`` additions and removals gets several records, numbered by
+    ``piece``, since neither a task nor a directory server should take them all at once.
     """
     sync = FullSync.at(spark, input_dir, settings, output_dir)
-    lines = change_records.change_lines(sync.execute())
+    lines = change_records.change_lines(sync.execute(), max_members)
     files.publish(spark, f"{sync.run.folder}/ldif", partial(ldif.write_records, lines))
     return lines.where(F.col("line") != "")
 

@@ -1,64 +1,142 @@
-"""LDIF files (RFC 2849): reading directory dumps and writing change records."""
+"""LDIF files (RFC 2849): reading directory dumps and writing change records.
+
+Dumps are read line by line. A task may therefore start anywhere, in the middle of a record too,
+whatever the line ending of each file, and no row ever holds a group's list of members.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostersync.functions import attributes
 from rostersync.functions.ldif import parse_line
+from rostersync.operators.joins import skew_join, union_all
+from rostersync.operators.numbering import number_within
+from rostersync.sources.workspace import materialize
+
+_RECORD = ["file", "record"]
+# Active Directory lists a large group in parts, such as ``member;range=1500-2999``.
+_MEMBER = r"^member(?:;range=([0-9]{1,9})-[0-9*]+)?$"
+
+
+class Dump(NamedTuple):
+    """The content of LDIF files.
+
+    Attributes:
+        entries: ``dn`` and ``attrs`` of the sound records, without their members.
+        members: ``group_dn``, ``pos`` from 1 and ``member_dn``. An empty group has one row with a null member.
+        faulty: The ``problem``, ``file`` and ``first_line`` of each other record.
+        faulty_lines: Their unfolded lines: ``file``, ``first_line`` of the record, ``line_no`` and ``line``.
+    """
+
+    entries: DataFrame
+    members: DataFrame
+    faulty: DataFrame
+    faulty_lines: DataFrame
+
+
+def read_dump(spark: SparkSession, path: str) -> Dump:
+    """Read content records. ``changetype: add``, which ``ldifde`` puts in every record of a dump, is passed over."""
+    line = F.col("line")
+    content = unfolded_lines(spark, path).where(~line.isin("", "changetype: add") & ~line.startswith("#"))
+    parsed = content.select("*", F.inline(F.array(parse_line(line))))
+    lines = materialize(parsed.withColumn("is_member", F.col("attr").rlike(_MEMBER)))
+    records = materialize(_records(lines))
+    sound, faulty = records.where(F.isnull("problem")), records.where(F.isnotnull("problem"))
+    return Dump(
+        sound.select("dn", "attrs"),
+        _members(lines.where("is_member"), sound),
+        faulty.select("problem", "file", "first_line"),
+        skew_join(lines, faulty, _RECORD).select("file", "first_line", "line_no", "line"),
+    )
 
 
-def read_entries(spark: SparkSession, path: str) -> DataFrame:
-    """Read content records as ``dn``, ``attrs``, ``problem`` and ``raw``.
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line as ``text``, with its ``file``, the ``block`` of it that one task reads, and its ``tick`` there."""
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("tick"),
+        F.rtrim("value", F.lit("\r")).alias("text"),
+    )
+
+
+def unfolded_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` joined with its continuations, its ``file``, its ``line_no`` and its ``record``.
 
-    ``problem`` and ``raw`` are null for a sound record. Files are split at blank lines, so one
-    large dump is read by many tasks. The first line tells whether lines end in LF or in CRLF.
-    ``changetype: add``, which ``ldifde`` puts in every record of a dump, is passed over.
+    A record is numbered by the blank lines before it. Each block counts its own lines, and one row
+    per block then tells it what the blocks before it hold.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    newline = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
-    chunks = spark.read.text(path, lineSep=newline * 2)
-    with_plain_newlines = F.replace("value", F.lit("\r\n"), F.lit("\n"))
-    records = chunks.select(F.explode(F.split(with_plain_newlines, "\n\n")).alias("raw"))
-
-    unfolded = F.split(F.replace("raw", F.lit("\n ")), "\n")
-    content = F.filter(unfolded, lambda line: ~line.isin("", "changetype: add") & ~line.startswith("#"))
-    content = F.filter(content, lambda line, index: (index > 0) | ~line.startswith("version:"))
-    # Going through a generator makes Spark parse each record once, not again in every filter on the result.
-    parsed = records.select("raw", F.explode(F.array(F.transform(content, parse_line))).alias("lines"))
-
-    lines = F.col("lines")
-    head, body = F.get(lines, 0), F.slice(lines, 2, F.array_size(lines))
+    text, block = F.col("text"), ["file", "block"]
+    so_far = Window.partitionBy(*block).orderBy("tick")
+    counted = materialize(
+        file_lines(spark, path)
+        .withColumn("place", F.row_number().over(so_far))
+        .withColumn("blanks", F.count_if(text == "").over(so_far))
+        .withColumn("opening", F.max(F.when(~text.startswith(" "), F.col("place"))).over(so_far))
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        counted.groupBy(*block)
+        .agg(*(F.max(name).alias(name) for name in ("place", "blanks", "opening")))
+        .withColumn("lines_before", F.zeroifnull(F.sum("place").over(earlier)))
+        .withColumn("blanks_before", F.zeroifnull(F.sum("blanks").over(earlier)))
+        .withColumn("opening_before", F.max(F.col("lines_before") + F.col("opening")).over(earlier))
+        .drop("place", "blanks", "opening")
+    )
+    line_no = F.coalesce(F.col("lines_before") + F.col("opening"), "opening_before", F.lit(1))
+    part = F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", part.alias("part"))))
+    return (
+        skew_join(counted, before, block)
+        .groupBy("file", (F.col("blanks_before") + F.col("blanks")).alias("record"), line_no.alias("line_no"))
+        .agg(F.array_join(parts["part"], "").alias("line"))
+    )
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """One row per record, with its ``problem`` if it has one. Its members are only counted."""
+    is_member, own = F.col("is_member"), F.col("own")
+    gathered = lines.groupBy(*_RECORD).agg(
+        F.sort_array(F.collect_list(F.when(~is_member, F.struct("line_no", "attr", "val")))).alias("own"),
+        F.min("line_no").alias("first_line"),
+        F.min(F.when(is_member, F.col("line_no"))).alias("first_member"),
+        F.bool_or(F.isnull("val")).alias("malformed"),
+    )
+    content = gathered.withColumn("own", F.filter(own, lambda line, index: (index > 0) | (line["attr"] != "version")))
+    head, body = F.get(own, 0), F.slice(own, 2, F.array_size(own))
     problem = (
-        F.when(F.exists(lines, lambda line: line["val"].isNull()), "malformed_line")
-        .when(head["attr"] != "dn", "no_dn")
+        F.when(F.col("malformed"), "malformed_line")
+        .when(head.isNull() | (head["attr"] != "dn") | (F.col("first_member") < head["line_no"]), "no_dn")
         .when(F.array_contains(body["attr"], "dn"), "several_dns")
         .when(F.array_contains(body["attr"], "changetype"), "change_record")
     )
-    checked = parsed.where(F.array_size(lines) > 0).select(
-        "raw", head["val"].alias("dn"), body.alias("body"), problem.alias("problem")
-    )
+    described = {"problem": problem, "dn": head["val"], "attrs": attributes.from_pairs(body)}
+    return content.where(head.isNotNull() | F.isnotnull("first_member")).withColumns(described).drop("own", "malformed")
+
 
-    sound = F.col("problem").isNull()
-    return checked.select(
-        F.when(sound, F.col("dn")).alias("dn"),
-        F.when(sound, attributes.from_pairs(F.col("body"))).alias("attrs"),
-        "problem",
-        F.when(~sound, F.col("raw")).alias("raw"),
+def _members(member_lines: DataFrame, records: DataFrame) -> DataFrame:
+    groups = records.withColumnRenamed("dn", "group_dn")
+    numbered = number_within(member_lines.drop("line"), [*_RECORD, "attr"], ["line_no"], "place")
+    skipped = F.zeroifnull(F.regexp_extract("attr", _MEMBER, 1).try_cast("int"))
+    listed = skew_join(numbered, groups.select(*_RECORD, "group_dn"), _RECORD).select(
+        "group_dn", (skipped + F.col("place")).cast("int").alias("pos"), F.col("val").alias("member_dn")
     )
+    empty = groups.where(F.isnull("first_member") & attributes.has_value("objectClass", "group"))
+    return union_all(listed, empty.select("group_dn"))
 
 
-def write_records(lines: DataFrame, folder: str, lines_per_piece: int = 1_000_000) -> None:
-    """Write rows of ``phase``, ``dn``, ``line_no`` and ``line`` in order under ``<folder>/phase=<n>``.
+def write_records(lines: DataFrame, folder: str) -> None:
+    """Write rows of ``phase``, ``dn``, ``piece``, ``line_no`` and ``line`` in order under ``<folder>/phase=<n>``.
 
-    Files end between records, so each can be applied alone. The exception is a record of more than
-    ``lines_per_piece`` lines, which may continue in the next file so that no task must write all of
-    it. The files of a phase, joined in name order, always hold every record whole.
+    Files start and end between records, so each can be applied alone.
     """
     (
-        lines.repartitionByRange("phase", "dn", F.floor((F.col("line_no") - 1) / lines_per_piece))
-        .sortWithinPartitions("phase", "dn", "line_no")
+        lines.repartitionByRange("phase", "dn", "piece")
+        .sortWithinPartitions("phase", "dn", "piece", "line_no")
         .select("phase", "line")
         .write.partitionBy("phase")
         .text(folder)

@@ -17,8 +17,9 @@ from rostersync.sources.schemas import SchemaError
 from rostersync.sources.tables import Tables
 from tests.awkward import awkward_site
 from tests.clinic import CLINIC
-from tests.support import assert_matches_sql, assert_same_rows, configured, write_inputs
+from tests.support import assert_matches_sql, assert_same_rows, configured, write_inputs, written_tables
 
+IN_SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "4001"}
 DUMP = """\
 version: 1
 # a comment that is
@@ -84,18 +85,38 @@ def test_ldif_dump_becomes_entries_members_and_quarantine(spark, tmp_path, outpu
     assert_same_rows(members, [(group, ann), (group, "cn=Bo"), ("cn=empty", None)])
     problems = sorted(row.problem for row in spark.read.parquet(f"{output_dir}/quarantine").collect())
     assert problems == ["change_record", "malformed_line", "malformed_line", "no_dn", "several_dns"]
-
-
-@pytest.mark.parametrize("newline", ["\n", "\r\n"])
-def test_one_large_dump_is_read_by_many_tasks(spark, tmp_path, newline):
+    kept_aside = spark.read.parquet(f"{output_dir}/quarantined_lines").orderBy("line_no").collect()
+    assert [row.line for row in kept_aside] == [line for line in DUMP[DUMP.index("dn: cn=broken") :].split("\n") if line]
+
+
+def test_large_dumps_of_either_line_ending_in_one_folder_are_each_read_by_many_tasks(spark, tmp_path):
+    endings = {"lf": "\n", "crlf": "\r\n"}
+    for name, newline in endings.items():
+        text = "".join(f"dn: cn={name}{n}\ndescription: {'x' * (n % 50)}\n {n}\n\n" for n in range(2000))
+        (tmp_path / f"{name}.ldif").write_bytes(text.replace("\n", newline).encode())
+    with configured(spark, IN_SMALL_BLOCKS):
+        read = ldif.file_lines(spark, str(tmp_path)).select("file", F.spark_partition_id()).distinct()
+        assert [row["count"] > 10 for row in read.groupBy("file").count().collect()] == [True, True]
+        entries = ldif.read_dump(spark, str(tmp_path)).entries
+    expected = [(f"cn={name}{n}", [f"{'x' * (n % 50)}{n}"]) for name in endings for n in range(2000)]
+    assert_same_rows(entries.select("dn", entries.attrs["description"]), expected)
+
+
+def test_a_large_group_listed_in_ranges_becomes_pairs_and_no_row_holds_its_list(spark, tmp_path, output_dir):
+    members = [f"cn=user{n}" for n in range(3000)]
+    lines = [f"member;range={'0-1499' if n < 1500 else '1500-*'}: {member}" for n, member in enumerate(members)]
+    folded_note = "info: " + "\n ".join("y" * 3000)
     dump = tmp_path / "dump.ldif"
-    text = "".join(f"dn: cn={n}\ndescription: {'x' * (n % 50)}\n {n}\n\n" for n in range(2000))
-    dump.write_bytes(text.replace("\n", newline).encode())
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4001"}):
-        entries = ldif.read_entries(spark, str(dump))
-        assert entries.select(F.spark_partition_id()).distinct().count() > 10
-        found = entries.select("dn", entries.attrs["description"])
-        assert_same_rows(found, [(f"cn={n}", [f"{'x' * (n % 50)}{n}"]) for n in range(2000)])
+    dump.write_text("\n".join(["dn: cn=all", *lines, folded_note, "objectClass: group"]))
+    with configured(spark, IN_SMALL_BLOCKS), written_tables() as written:
+        values = imports.import_ldif(spark, str(dump), EXAMPLE, output_dir)
+
+    listed = [("member", pos, member) for pos, member in enumerate(members, start=1)]
+    assert_same_rows(values.drop("dn"), [*listed, ("info", 1, "y" * 3000), ("objectclass", 1, "group")])
+    assert_same_rows(Tables.at(spark, output_dir).group_members, [("cn=all", member) for member in members])
+    for table in written:
+        as_text = F.to_json(F.struct("*"))
+        assert spark.read.parquet(table.path).where(F.regexp_count(as_text, F.lit("cn=user")) > 2).isEmpty()
 
 
 def test_imported_json_lines_serve_as_the_export(spark, awkward_dir, tmp_path, output_dir):
