@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from itertools import pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -12,9 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from rostersync.llm.arrays import bounds_of, to_bytes, to_lists
+from rostersync.llm.arrays import bounds_of, places, to_bytes, to_lists
 
-# Stands for "no piece". As an index it picks the last entry of ``scores`` and ``lengths``.
 _NONE = -1
 # A byte that UTF-8 never uses, so that no piece matches across it.
 _WORD_END = 0xFF
@@ -47,12 +46,12 @@ def load_model(path: str) -> PieceModel:
     pieces = {spellings[i]: i for i in ids if not any(test(i) for test in special)}
     if not all(processor.is_byte(byte_ids)) or any(b" " in piece.lstrip(b" ") for piece in pieces):
         raise ValueError(f"{path} lacks byte fallback or has pieces of several words")
-    scores = np.array([*map(processor.get_score, ids), -np.inf])
+    scores = np.array(processor.get_score(list(ids)))
     unknown_score = scores[list(pieces.values())].min() - _UNKNOWN_PENALTY
     for byte, i in enumerate(byte_ids):
         spellings[i], scores[i] = bytes([byte]), 0.0 if 0x80 <= byte < 0xC0 else unknown_score
-    lengths = np.array([*map(len, spellings), 0])
-    return PieceModel(pa.array(spellings), lengths, scores, np.array(byte_ids), _trie(pieces))
+    lengths = np.array(list(map(len, spellings)), np.int32)
+    return PieceModel(pa.array(spellings), lengths, scores, np.array(byte_ids, np.int32), _trie(pieces))
 
 
 def _trie(pieces: dict[bytes, int]) -> list[tuple[pa.Array, np.ndarray]]:
@@ -66,42 +65,46 @@ def _trie(pieces: dict[bytes, int]) -> list[tuple[pa.Array, np.ndarray]]:
 
 
 class Lattice:
-    """The lattices of many words side by side, with one node at each byte boundary.
+    """The lattices of many words side by side, with a node at each byte boundary and an edge for each piece.
 
-    ``incoming[:, node]`` holds the pieces that end at a node, and ``forward[node]`` the Viterbi
-    score: that of the best path to it from the start of its word.
+    ``forward[node]`` is the Viterbi score: that of the best path to the node from the start of its
+    word. An edge's *loss* is how much less the best path through it scores at its end.
     """
 
     def __init__(self, words: pa.Array, model: PieceModel) -> None:
         data, bounds = to_bytes(words)
-        self._model = model
-        self._starts = bounds[:-1] + np.arange(len(words))
-        self._ends = self._starts + np.diff(bounds)
-        self.incoming = self._match(np.insert(data, bounds[1:], _WORD_END))
-        self.forward = np.zeros(self.incoming.shape[1])
-        nodes, ends = self._starts, self._ends
-        while len(nodes):
-            nodes = nodes + 1
-            self.forward[nodes] = self._arrivals(nodes).max(axis=0)
-            nodes, ends = nodes[nodes < ends], ends[nodes < ends]
-        self._steps_back = cache(self._steps_back)
+        data, bounds = np.insert(data, bounds[1:], _WORD_END), bounds + np.arange(len(bounds))
+        self._starts, self._ends = bounds[:-1], bounds[1:] - 1
+        levels = _edges(data, model)
+        targets, self._pieces = map(np.concatenate, zip(*levels, strict=True))
+        self._sources, scores = targets - model.lengths[self._pieces], model.scores[self._pieces]
+
+        self.forward = np.full(len(data), -np.inf)
+        self.forward[self._starts] = 0.0
+        depths = places(bounds).astype(np.min_scalar_type(np.diff(bounds).max(initial=0)))[targets]
+        for edges in np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))):
+            np.maximum.at(self.forward, targets[edges], self.forward[self._sources[edges]] + scores[edges])
+        self._losses = self.forward[targets] - (self.forward[self._sources] + scores)
+
+        # The edges into each node as a linked list from longest to shortest, its best edge, and the next best loss.
+        self._longest, self._best = np.full((2, len(data)), _NONE, np.int32)
+        self._shorter, self._leads = np.empty(len(targets), np.int32), np.full(len(data), np.inf)
+        for first, stop in pairwise(bounds_of([len(nodes) for nodes, _ in levels])):
+            nodes, lossless = targets[first:stop], first + np.flatnonzero(self._losses[first:stop] == 0)
+            self._shorter[first:stop], self._longest[nodes] = self._longest[nodes], np.arange(first, stop)
+            self._best[targets[lossless]] = lossless
+        np.minimum.at(self._leads, targets, np.where(self._best[targets] == np.arange(len(targets)), np.inf, self._losses))
 
     def best_paths(self) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """For each word the ids of its best path, the score, and the lead over its second best."""
-        chosen = np.full(len(self.forward), _NONE, np.int32)
-        leads = np.full(len(self._ends), np.inf)
-        words, nodes = np.arange(len(self._ends)), self._ends
-        while len(nodes):
-            arrivals = self._arrivals(nodes)
-            best = arrivals.argmax(axis=0)
-            chosen[nodes] = self.incoming[best, nodes]
-            arrivals[best, np.arange(len(nodes))] = -np.inf
-            leads[words] = np.minimum(leads[words], self.forward[nodes] - arrivals.max(axis=0))
-            nodes = nodes - self._model.lengths[chosen[nodes]]
-            unfinished = nodes > self._starts[words]
-            words, nodes = words[unfinished], nodes[unfinished]
-        bounds = bounds_of(chosen != _NONE)[np.append(self._starts, len(chosen))]
-        return to_lists(chosen[chosen != _NONE], bounds), self.forward[self._ends], leads
+        on_path, nodes = np.zeros(len(self.forward), bool), self._ends
+        while len(nodes := nodes[self._best[nodes] != _NONE]):
+            on_path[nodes] = True
+            nodes = self._sources[self._best[nodes]]
+        nodes = np.flatnonzero(on_path)
+        firsts = np.searchsorted(nodes, self._starts)
+        ids = to_lists(self._pieces[self._best[nodes]], np.append(firsts, len(nodes)))
+        return ids, self.forward[self._ends], np.minimum.reduceat(self._leads[nodes], firsts)
 
     def n_best(self, words: Sequence[int], n: int) -> list[tuple[float, list[list[int]]]]:
         """The ``n`` best paths through the words in a row, as their loss against the best and each word's ids.
@@ -118,43 +121,34 @@ class Lattice:
                 continue
             if node == starts[word]:
                 word, node = word - 1, ends[word - 1]
-            extended = [(loss + more, word, before, (word, piece, path)) for more, before, piece in self._steps_back(node)]
+            extended, edge = [], self._longest.item(node)
+            while edge != _NONE:
+                step = word, self._pieces.item(edge), path
+                extended.append((loss + self._losses.item(edge), word, self._sources.item(edge), step))
+                edge = self._shorter.item(edge)
             agenda = sorted(extended + agenda, key=itemgetter(0))[: n - len(found)]
         return found
 
-    def _steps_back(self, node: int) -> list[tuple[float, int, int]]:
-        """Each piece into a node: its loss against the best, the node where it starts, and its id."""
-        pieces = self.incoming[:, node]
-        steps = self.forward[node] - self._arrivals(node), node - self._model.lengths[pieces], pieces
-        return [step for step in zip(*(column.tolist() for column in steps), strict=True) if step[2] != _NONE]
-
-    def _arrivals(self, nodes: np.ndarray | int) -> np.ndarray:
-        pieces = self.incoming[:, nodes]
-        return self.forward[nodes - self._model.lengths[pieces]] + self._model.scores[pieces]
-
-    def _match(self, data: np.ndarray) -> np.ndarray:
-        """Walk the trie from all characters at once. A character that is no piece by itself is spelled in bytes."""
-        opens_character = (data & 0xC0) != 0x80
-        character = np.cumsum(opens_character)
-        is_piece = np.zeros(len(data) + 1, bool)
-        nodes = np.flatnonzero(opens_character)
-        states, matches = np.zeros(len(nodes), np.int32), []
-        for steps, spelled in self._model.trie:
-            states = pc.index_in(256 * states + data[nodes], steps).fill_null(_NONE).to_numpy()
-            nodes, states = nodes[states != _NONE] + 1, states[states != _NONE]
-            ends, pieces = nodes[spelled[states] != _NONE], spelled[states][spelled[states] != _NONE]
-            matches.append((ends, pieces))
-            last = character[ends - 1]
-            is_piece[last[last == character[ends - len(matches)]]] = True
-        unknown = np.flatnonzero(~is_piece[character] & (data != _WORD_END))
-        matches.append((unknown + 1, self._model.byte_ids[data[unknown]]))
-
-        most = np.bincount(np.concatenate([ends for ends, _ in matches])).max(initial=1)
-        incoming, filled = np.full((most, len(data)), _NONE, np.int32), np.zeros(len(data), np.int64)
-        for ends, pieces in reversed(matches):
-            incoming[filled[ends], ends] = pieces
-            filled[ends] += 1
-        return incoming
+
+def _edges(data: np.ndarray, model: PieceModel) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The end nodes and pieces of all edges, by rising length, from a walk of the trie from all characters at once.
+
+    The first are the bytes of the characters that are no piece by themselves.
+    """
+    characters = np.flatnonzero((data & 0xC0) != 0x80).astype(np.int32)
+    widths = np.zeros(len(data), np.int8)
+    widths[characters] = np.diff(characters, append=len(data))
+    is_piece = data == _WORD_END
+    nodes, states, levels = characters, np.zeros(len(characters), np.int32), []
+    for length, (steps, spelled) in enumerate(model.trie, start=1):
+        found = pc.index_in(256 * states + data[nodes], steps)
+        nodes, states = pc.filter(nodes, found.is_valid()).to_numpy() + 1, found.drop_null().to_numpy()
+        whole = np.flatnonzero(spelled[states] != _NONE)
+        levels.append((nodes[whole], spelled[states[whole]]))
+        starts = nodes[whole] - length
+        is_piece[starts[widths[starts] == length]] = True
+    unknown = np.flatnonzero(np.repeat(~is_piece[characters], widths[characters])).astype(np.int32)
+    return [(unknown + 1, model.byte_ids[data[unknown]]), *levels]
 
 
 def _unwind(path: tuple | None, words: int) -> list[list[int]]:
