@@ -24,6 +24,7 @@ def mine(
     base_confidence: float = 0.9,
     min_holders: int = 3,
     min_grants: int = 25,
+    hub_degree: int = peers.HUB_DEGREE,
 ) -> DataFrame:
     """Find the roles; one row per role, unit that would get it, and group in its bundle.
 
@@ -34,9 +35,10 @@ def mine(
     ``min_grants`` grants by hand. Roles are numbered from the one that replaces most.
 
     ``staff`` counts the unit's persons who have an account. ``holders`` of them have the group
-    today, on any of their accounts; the rest would gain it from the role.
+    today, on any of their accounts; the rest would gain it from the role. ``hub_degree`` only
+    chooses between two exact ways of counting and never changes the result.
     """
-    rules = _rules(tables, settings, min_confidence, min_holders)
+    rules = _rules(tables, settings, min_confidence, min_holders, hub_degree)
     for_all = F.col("unit.kind") == ALL_STAFF
     base = rules.where(for_all & (F.col("confidence") >= base_confidence))
     rules = materialize(union_all(base, drop_matching(rules.where(~for_all), base, "group_dn")))
@@ -57,7 +59,9 @@ def mine(
     )
 
 
-def _rules(tables: Tables, settings: SyncSettings, min_confidence: float, min_holders: int) -> DataFrame:
+def _rules(
+    tables: Tables, settings: SyncSettings, min_confidence: float, min_holders: int, hub_degree: int
+) -> DataFrame:
     """Each ``unit`` with the hand-kept groups that follow it."""
     accounts = materialize(membership.member_accounts(tables).withColumn("member_dn", F.lower("member_dn")))
     placed = keep_matching(membership.active_staff(tables.employees, settings), accounts, "person_id")
@@ -69,14 +73,9 @@ def _rules(tables: Tables, settings: SyncSettings, min_confidence: float, min_ho
         skew_join(hand_granted, accounts, "member_dn").select("group_dn", member).distinct(),
     )
 
-    # A group that only hubs have in a unit, people who are in everything, is no pattern of that unit.
-    flagged = peers.flag_hubs(staff, grants)
-    ordinary = skew_join(flagged.where(~F.col("is_hub")), grants, "member")
-    holders = union_all(ordinary, peers.hubs_beside(ordinary, flagged.where("is_hub"), grants))
-    counted = holders.groupBy("unit", "group_dn").agg(F.count("*").alias("holders"))
     sizes = staff.groupBy("unit").agg(F.count("*").alias("staff"))
     return materialize(
-        skew_join(counted.where(F.col("holders") >= min_holders), sizes, "unit")
+        skew_join(peers.count_holders(staff, grants, min_holders, hub_degree), sizes, "unit")
         .withColumn("confidence", F.col("holders") / F.col("staff"))
         .where(F.col("confidence") >= min_confidence)
     )

@@ -34,6 +34,26 @@ def hubs_beside(ordinary: DataFrame, hubs: DataFrame, grants: DataFrame) -> Data
     return skew_join(skew_join(cells, hubs, "unit"), grants, ["group_dn", "member"])
 
 
+def count_holders(staff: DataFrame, grants: DataFrame, min_holders: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
+    """Each ``unit`` and ``group_dn`` that at least ``min_holders`` members have both of, with those ``holders``.
+
+    The count is exact for every ``hub_degree``. Units with the same hubs form a class, and the
+    hubs' groups are counted once per class, not once per unit.
+    """
+    flagged, cell = flag_hubs(staff, grants, hub_degree), ["unit", "group_dn"]
+    counted = skew_join(flagged.where(~F.col("is_hub")), grants, "member").groupBy(*cell).agg(F.count("*").alias("holders"))
+    hubs = flagged.where("is_hub").select("unit", "member")
+    if not hubs.isEmpty():
+        classes = equal_sets(hubs, "unit", "member").select("unit", "first_owner")
+        firsts = keep_matching(hubs.withColumnRenamed("unit", "first_owner"), classes, "first_owner")
+        by_class = materialize(skew_join(firsts, grants, "member").groupBy("first_owner", "group_dn").count())
+        hubs_suffice = skew_join(classes, by_class.where(F.col("count") >= min_holders), "first_owner").select(*cell)
+        cells = union_all(counted, hubs_suffice).groupBy(*cell).agg(F.sum("holders").alias("holders"))
+        both = skew_join(skew_join(cells, classes, "unit", "left"), by_class, ["first_owner", "group_dn"], "left")
+        counted = both.select(*cell, (F.zeroifnull("holders") + F.zeroifnull("count")).alias("holders"))
+    return counted.where(F.col("holders") >= min_holders)
+
+
 def _among_hubs(hubs: DataFrame, grants: DataFrame) -> DataFrame:
     """The combinations in which hubs can give each other a best share.
 

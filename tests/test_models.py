@@ -203,3 +203,20 @@ def test_planted_roles_are_recovered(spark):
         (3, "office", "ledger", 30, 29),
     ]
     assert_same_rows(roles.mine(tables, EXAMPLE).select("role_id", "unit_id", "group_dn", "staff", "holders"), expected)
+
+
+@pytest.mark.parametrize("hub_degree", [0, 32, 100])
+def test_roles_are_the_same_whoever_counts_as_a_hub(spark, hub_degree):
+    hubs, units, bundle = ([f"{name}{n}" for n in range(size)] for name, size in [("hub", 30), ("unit", 33), ("group", 33)])
+    staff = [*itertools.product(hubs, units), ("ordinary", "unit0"), ("hub0", "small"), ("a", "small"), ("b", "small")]
+    persons = {person for person, _ in staff}
+    tables = tables_of(
+        spark,
+        employees=[(person, unit, None, None, None) for person, unit in staff],
+        person_san=[(person, person) for person in persons],
+        ad_users=[("", person, *[""] * 6, person) for person in persons],
+        group_members=[*itertools.product(bundle, hubs), ("group0", "ordinary"), ("group1", "a"), ("group1", "b")],
+    )
+    expected = dict.fromkeys(itertools.product(units, bundle), 30) | {("unit0", "group0"): 31, ("small", "group1"): 3}
+    found = roles.mine(tables, EXAMPLE, base_confidence=1.0, min_grants=3, hub_degree=hub_degree)
+    assert_same_rows(found.select("unit_id", "group_dn", "holders"), [(*cell, count) for cell, count in expected.items()])
