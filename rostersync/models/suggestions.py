@@ -1,9 +1,9 @@
 """Which hand-kept groups a member probably needs, judged by what the people around it have.
 
-A member is described by its circles: everyone, and its smallest department, post and hand-kept
-group of each order of size. A group's score is the greatest share that has it in any of the
-member's circles. Every membership is counted, but only against the few circles of its member, so
-even a member of very many groups adds work in proportion to their number and not to its square.
+A member is described by its circles: everyone, each of its departments and posts, and one cluster
+for each order of size of its hand-kept groups, which all those groups choose together. A group's
+score is the greatest share that has it in any of the member's circles. So every membership serves
+as evidence, and yet the pairs of a member's hand-kept groups are never listed.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersync.functions.units import kind_of_group
+from rostersync.operators import peers
 from rostersync.operators.joins import skew_join, union_all
 from rostersync.operators.numbering import number_rows, number_within
 from rostersync.settings import SyncSettings
@@ -56,14 +57,27 @@ def suggest(pairs: DataFrame, settings: SyncSettings, count: int = 5) -> DataFra
 
 
 def _circles(edges: DataFrame, members: DataFrame) -> DataFrame:
-    """Each ``member`` with its ``degree`` and each ``circle`` that it is in. Smaller groups have greater numbers."""
-    smallest = (
-        edges.where(F.col("size") > 1)
-        .groupBy("member", "degree", "kind", F.floor(_magnitude("size") / 2))
-        .agg(F.max("group").alias("circle"))
-    )
+    """Each ``member`` with its ``degree`` and each ``circle`` that it is in."""
+    units = edges.where(F.isnotnull("kind")).withColumnRenamed("group", "circle")
     everyone = members.withColumn("circle", F.lit(_EVERYONE))
-    return materialize(union_all(smallest, everyone).select("member", "degree", "circle"))
+    return materialize(union_all(units, _clusters(edges), everyone).select("member", "degree", "circle"))
+
+
+def _clusters(edges: DataFrame) -> DataFrame:
+    """Clusters of members by label propagation through their hand-kept groups, apart for each order of size.
+
+    A member starts out labelled with its smallest group, which has the greatest number. Each group
+    takes the commonest label among its members. Each member then joins the label for which its
+    groups cast the most votes, a group's vote being the share of its members that had the label.
+    """
+    shared = edges.where(F.isnull("kind") & (F.col("size") > 1)).withColumn("order", F.floor(_magnitude("size") / 2))
+    voter = ["member", "degree", "order"]
+    labels = shared.groupBy(*voter).agg(F.max("group").alias("circle"))
+    tallies = skew_join(shared, labels, voter).groupBy("group", "size", "circle").count()
+    vote = F.struct((F.col("count") / F.col("size")).cast("decimal(7, 6)").alias("share"), "circle")
+    votes = tallies.groupBy("group").agg(F.max(vote).alias("vote"))
+    polled = skew_join(shared, votes, "group").groupBy(*voter, "vote.circle").agg(F.sum("vote.share").alias("votes"))
+    return polled.groupBy(*voter).agg(F.max(F.struct("votes", "circle"))["circle"].alias("circle"))
 
 
 def _shares(circles: DataFrame, held: DataFrame) -> DataFrame:
@@ -73,10 +87,11 @@ def _shares(circles: DataFrame, held: DataFrame) -> DataFrame:
     everyone lists all groups, however rare, so that there is always something to suggest.
     """
     sizes = circles.groupBy("circle").agg(F.count("*").alias("size"))
-    holders = skew_join(circles, held, "member").groupBy("circle", "group").count()
-    holders = holders.where((F.col("count") >= _MIN_HOLDERS) | (F.col("circle") == _EVERYONE))
+    narrower = circles.where(F.col("circle") != _EVERYONE).select(F.col("circle").alias("unit"), "member")
+    counted = peers.count_holders(narrower, held.withColumnRenamed("group", "group_dn"), _MIN_HOLDERS)
+    holders = held.groupBy(F.lit(_EVERYONE).alias("circle"), "group").count().union(counted)
     score = F.col("count") / (F.col("size") + 1)
-    shares = skew_join(holders, sizes, "circle").select("circle", "group", score.alias("score"))
+    shares = materialize(skew_join(holders, sizes, "circle").select("circle", "group", score.alias("score")))
     return number_within(shares, ["circle"], [F.desc("score"), "group"], "place")
 
 

@@ -9,7 +9,7 @@ from datetime import date
 import pandas as pd
 import pytest
 
-from rostersync.models import eligibility, roles
+from rostersync.models import eligibility, roles, suggestions
 from rostersync.models.classifier import TokenClassifier
 from rostersync.plans import learning, sql
 from rostersync.settings import EXAMPLE
@@ -150,6 +150,25 @@ def test_a_member_is_offered_what_the_rest_of_its_department_has(spark, tmp_path
     assert hidden and hidden <= {(row.group_dn, row.member_dn) for row in found.where("pick <= 3").collect()}
 
 
+def test_a_second_department_and_the_larger_hand_kept_groups_are_evidence_too(spark):
+    def staffed(groups, prefix, size, *more):
+        return list(itertools.product(groups, [*(f"{prefix}{n}" for n in range(size)), *more]))
+
+    small, large = (f"cn={name},{EXAMPLE.department_ou}".lower() for name in ("small", "large"))
+    pairs = [
+        *staffed([f"popular{n}" for n in range(6)], "x", 100),
+        *staffed([small], "s", 9, "ann"),
+        *staffed([large], "l", 12, "ann"),
+        *staffed(["ledger"], "l", 12),
+        *staffed(["choir"], "c", 9, "bob"),
+        *staffed(["lab", "freezer", "scope"], "r", 12, "bob"),
+        *staffed(["notebook"], "r", 12),
+    ]
+    found = suggestions.suggest(frame(spark, pairs, "group_dn string, member_dn string"), EXAMPLE, count=1)
+    first_picks = found.where("member_dn IN ('ann', 'bob')").select("member_dn", "group_dn")
+    assert_same_rows(first_picks, [("ann", "ledger"), ("bob", "notebook")])
+
+
 def test_suggestions_are_five_new_hand_kept_groups_and_ignore_held_out_pairs(spark, tmp_path):
     rows = awkward_site(seed=1)["group_members"]
     hand_kept = sorted({group for group, _ in split_pairs(rows)[0] if is_hand_kept(group)})
