@@ -70,7 +70,7 @@ def _list_jobs() -> None:
 def _describe(job: catalog.Job) -> None:
     print(_description(job))
     for name, parameter in inspect.signature(job).parameters.items():
-        if isinstance(parameter.default, int | date):
+        if isinstance(parameter.default, int | float | date):
             print(f"\nDefault: --set {name}={parameter.default}")
 
 

@@ -1,9 +1,10 @@
 """Which person an unmapped account belongs to, though names are reordered, shortened or misspelled.
 
-Accounts and persons meet on keys made from their names, from the exact name down to surname and
-initial. Persons who share a key look alike to it, so the key stands for them by one of them and
-their number, and it is the finer keys that tell them apart. An account thus gets a few candidates
-however common its name is. A model then learns how far each key and each number can be trusted.
+Accounts and persons meet on keys made from their names. Accounts that are named alike are matched
+as one, and so are persons with the same name, so a common name adds no pairs. An account's whole
+name finds every person whose name it is, abbreviates, or misses by a typo. Parts of the name, such
+as all but the surname, are weaker evidence. A model learns how far each key can be trusted, given
+how many persons share it.
 """
 
 from __future__ import annotations
@@ -14,97 +15,116 @@ from pyspark.sql import functions as F
 from rostersync.functions import names, text
 from rostersync.functions.spelling import name_words
 from rostersync.models.classifier import TokenClassifier
-from rostersync.operators.joins import drop_matching, first_per_key, flag_matching, keep_matching, skew_join
-from rostersync.sources.workspace import materialize_all
-
-
-def _with_keys(named: DataFrame, readings: Column) -> DataFrame:
-    """Each row once per ``rule`` and hashed ``key``, for every reading of its name as words, surname first.
-
-    A rule gives no key if the name lacks a part that it needs.
-    """
-    words = F.col("reading")
-    surname, given, patronymic = (F.get(words, place) for place in range(3))
-    space, one = F.lit(" "), F.lit(1)
-    rules = {
-        "exact": F.col("name"),
-        "login": F.col("login"),
-        "letters": F.array_join(words, ""),
-        "any order": F.array_join(F.sort_array(words), " "),
-        "surname, given name": F.concat(surname, space, given),
-        "surname, initials": F.concat(surname, F.left(given, one), F.left(patronymic, one)),
-        "surname, initial": F.concat(surname, F.left(given, one)),
-        "surname, patronymic": F.concat(surname, space, patronymic),
-        "surname": surname,
-        "surname misspelled": F.concat(F.left(surname, F.lit(2)), given, space, patronymic),
-        "surname changed": F.concat(given, space, patronymic),
+from rostersync.operators.joins import drop_matching, first_per_key, flag_matching, keep_matching, skew_join, union_all
+from rostersync.operators.name_reports import deletion_variants
+from rostersync.sources.workspace import materialize, materialize_all
+
+_LETTERS = "array_join(words, '')"
+
+
+def _keys(named: DataFrame, spellings: dict[str, Column]) -> DataFrame:
+    """Each ``id`` once per ``rule`` whose spelling its name has, with that spelling's hash as ``key``."""
+    rules = F.explode(F.map_from_arrays(F.lit(list(spellings)), F.array(*spellings.values()))).alias("rule", "spelling")
+    return named.select("id", rules).where(F.col("spelling") != "").select("id", "rule", F.xxhash64("spelling").alias("key"))
+
+
+def _whole_name_keys(named: DataFrame, abbreviations: bool) -> DataFrame:
+    """The keys under which the name, in any order or with one letter less, and perhaps its short forms, are found."""
+    surname, given, patronymic = (F.get("words", place) for place in range(3))
+    spellings = {"exact": F.concat(F.lit("="), F.nullif("name", F.lit(""))), "letters": F.expr(_LETTERS)}
+    spellings["any order"] = F.when(given.isNotNull(), F.array_join(F.sort_array("words"), " "))
+    if abbreviations:
+        spellings |= {
+            "surname": surname,
+            "surname, given name": F.concat(surname, given),
+            "surname, initial": F.concat(surname, F.left(given, F.lit(1))),
+            "surname, initials": F.concat(surname, F.left(given, F.lit(1)), F.left(patronymic, F.lit(1))),
+            "surname, romanised initials": F.col("initialled"),
+        }
+    variants = deletion_variants(named.select("id", F.expr(_LETTERS).alias("name")).where(F.length("name") > 1))
+    return _keys(named, spellings).union(variants.select("id", F.lit("typo"), "variant"))
+
+
+def _part_keys(named: DataFrame) -> DataFrame:
+    surname, given, patronymic = (F.get("words", place) for place in range(3))
+    parts = {
+        "login": [F.nullif("login", F.lit(""))],
+        "other patronymic": [surname, given],
+        "other given name": [surname, patronymic],
+        "other surname": [given, patronymic],
     }
-    spellings = F.map_from_arrays(F.lit(list(rules)), F.array(*rules.values()))
-    return (
-        named.withColumn("reading", F.explode(readings))
-        .select("*", F.explode(spellings).alias("rule", "spelling"))
-        .where(F.col("spelling") != "")
-        .withColumn("key", F.xxhash64("rule", "spelling"))
-    )
+    return _keys(named, {rule: F.concat(F.lit(f"{rule}:"), *words) for rule, words in parts.items()})
 
 
 class OwnerMatcher:
-    """Compares ``ad_users`` with ``persons``. Computers, whose login ends in ``$``, have no owner."""
+    """Compares ``ad_users`` with ``persons``. Computers, whose login ends in ``$``, have no owner.
 
-    def __init__(self, ad_users: DataFrame, persons: DataFrame) -> None:
+    An owner is plausible from a score of ``min_score``. A part of a name is therefore evidence only
+    if at most ``1 / min_score`` different names have it: among more, it makes none plausible.
+    """
+
+    def __init__(self, ad_users: DataFrame, persons: DataFrame, min_score: float = 0.1) -> None:
+        words, attribute_words = name_words("display_name"), name_words(F.concat_ws(" ", "sn", "given_name"))
+        naming = F.struct(
+            F.trim("display_name").alias("name"),
+            F.lower(text.stem("san")).alias("login"),
+            F.array(words, attribute_words).alias("readings"),
+        )
+        self._min_score = min_score
         self._accounts, self._persons = materialize_all(
-            ad_users.where(~F.col("san").endswith("$")).select(
-                F.col("distinguished_name").alias("dn"),
-                "san",
-                F.trim("display_name").alias("name"),
-                F.lower(text.stem("san")).alias("login"),
-                name_words("display_name").alias("words"),
-                name_words(F.concat_ws(" ", "sn", "given_name")).alias("attribute_words"),
-            ),
+            ad_users.where(~F.col("san").endswith("$"))
+            .select(F.col("distinguished_name").alias("dn"), "san", naming.alias("naming"))
+            .withColumn("id", F.unhex(F.md5(F.to_json("naming")))),
             persons.where(~text.is_blank("description")).select(
                 F.col("id").alias("person_id"),
                 names.display_name("description").alias("name"),
                 F.lower(text.stem(names.login_base("description"))).alias("login"),
-                name_words("description").alias("person_words"),
+                F.array_join(name_words(names.login_base("description")), "").alias("initialled"),
+                name_words("description").alias("words"),
             ),
         )
 
-    def _candidates(self, accounts: DataFrame, person_san: DataFrame) -> DataFrame:
-        """``dn``, ``san``, ``person_id`` and the ``tokens`` that describe how the two agree."""
-        holders = (
-            _with_keys(flag_matching(self._persons, person_san, "person_id", "mapped"), F.array("person_words"))
-            .groupBy("key", "mapped")
-            .agg(F.min("person_id").alias("person_id"), F.count("*").alias("rivals"))
+    def _person_keys(self, person_san: DataFrame) -> DataFrame:
+        """Each ``key`` of each name, with the ``evidence`` that it gives and the least ``person_id`` of that name."""
+        persons = flag_matching(self._persons, person_san, "person_id", "mapped")
+        namesakes = materialize(
+            persons.groupBy("name", "login", "initialled", "words", "mapped").agg(
+                F.struct(F.min("person_id").alias("person_id"), F.count("*").alias("persons"), "mapped").alias("id")
+            )
         )
-        readings = F.array_distinct(F.array("words", F.reverse("words"), "attribute_words"))
+        parts = _part_keys(namesakes).withColumn("is_part", F.lit(True))
+        keys = union_all(_whole_name_keys(namesakes, abbreviations=True), parts).select("id.*", "rule", "key", "is_part")
+        keys, shared = materialize(keys.distinct()), ["key", "rule", "mapped"]
+        counts = keys.groupBy(*shared).agg(F.sum("persons").alias("rivals"), F.count("*").alias("names"))
+        telling = skew_join(keys, counts, shared).where(F.isnull("is_part") | (F.col("names") * self._min_score <= 1))
         evidence = F.concat_ws("|", "rule", "mapped", F.least(F.ceil(F.log2("rivals")), F.lit(4)))
-        met = (
-            skew_join(_with_keys(accounts, readings), holders, "key")
-            .groupBy("dn", "san", "words", "attribute_words", "person_id")
-            .agg(F.sort_array(F.collect_set(evidence)).alias("tokens"))
-        )
+        return telling.select("key", "person_id", evidence.alias("evidence"))
 
-        def distance(words: str) -> Column:
-            edits = F.levenshtein(F.array_join(words, ""), F.array_join("person_words", ""), 2)
-            return F.concat(F.lit(f"edits to {words}|"), edits)
-
-        tokens = F.concat("tokens", F.array(distance("words"), distance("attribute_words")))
-        return skew_join(met, self._persons, "person_id").select("dn", "san", "person_id", tokens.alias("tokens"))
-
-    def train(self, person_san: DataFrame) -> TokenClassifier:
+    def _candidates(self, accounts: DataFrame, person_san: DataFrame) -> DataFrame:
+        """The ``id`` of accounts named alike, a ``person_id``, and the ``tokens`` that describe how the two agree."""
+        readings = F.array_distinct(F.array_append("readings", F.reverse(F.col("readings")[0])))
+        named = accounts.select("id", "naming.*").distinct().withColumn("words", F.explode(readings))
+        keys = union_all(_whole_name_keys(named, abbreviations=False), _part_keys(named)).drop("rule")
+        # The hint keeps Spark, which sizes an exploded table by its source, from broadcasting it.
+        met = skew_join(keys.hint("merge"), self._person_keys(person_san), "key")
+        return met.groupBy("id", "person_id").agg(F.sort_array(F.collect_set("evidence")).alias("tokens"))
+
+    def train(self, person_san: DataFrame, set_aside: float = 0.25) -> TokenClassifier:
         """Learn from recorded mappings.
 
         That a person has no account yet is strong evidence. To see it as it will be seen in use,
-        the mappings of a quarter of the persons are set aside and their accounts are matched anew.
+        the mappings of the share ``set_aside`` of the persons are hidden and their accounts are
+        matched anew. Choose about the share of accounts whose mapping is really missing.
         """
-        set_aside = F.pmod(F.xxhash64("person_id"), F.lit(4)) == 0
-        accounts = keep_matching(self._accounts, person_san.where(set_aside), "san")
-        candidates = self._candidates(accounts, person_san.where(~set_aside))
+        hidden = F.pmod(F.xxhash64("person_id"), F.lit(1000)) < set_aside * 1000
+        accounts = keep_matching(self._accounts, person_san.where(hidden), "san")
+        candidates = skew_join(accounts, self._candidates(accounts, person_san.where(~hidden)), "id")
         examples = flag_matching(candidates, person_san, ["san", "person_id"], "owns")
         return TokenClassifier.train(examples, "owns", penalty=1.0, buckets=2**14)
 
-    def propose(self, model: TokenClassifier, person_san: DataFrame, min_score: float = 0.1) -> DataFrame:
+    def propose(self, model: TokenClassifier, person_san: DataFrame) -> DataFrame:
         """``dn``, ``person_id`` and ``score`` for each unmapped account that has a plausible owner."""
-        scored = model.score(self._candidates(drop_matching(self._accounts, person_san, "san"), person_san))
-        best = first_per_key(scored.withColumn("doubt", -F.col("score")), "dn", ["doubt", "person_id"])
-        return best.where(F.col("score") >= min_score).select("dn", "person_id", "score")
+        accounts = drop_matching(self._accounts, person_san, "san")
+        scored = model.score(self._candidates(accounts, person_san))
+        best = first_per_key(scored.withColumn("doubt", -F.col("score")), "id", ["doubt", "person_id"])
+        return skew_join(accounts, best.where(F.col("score") >= self._min_score), "id").select("dn", "person_id", "score")

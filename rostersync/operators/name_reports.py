@@ -98,7 +98,7 @@ def near_duplicates(persons: DataFrame) -> DataFrame:
         return rows.toDF(*(name if name in shared else f"{name}_{suffix}" for name in rows.columns))
 
     # The hint keeps Spark, which sizes an exploded table by its source, from broadcasting it.
-    variants = _deletion_variants(distinct_names).hint("merge")
+    variants = deletion_variants(distinct_names).hint("merge")
     same_place = (F.col("deleted_a") == F.col("deleted_b")) | (F.least("deleted_a", "deleted_b") == 0)
     neighbours = (
         side(variants, "a", "variant")
@@ -112,8 +112,8 @@ def near_duplicates(persons: DataFrame) -> DataFrame:
     return confirmed.select("name_a", "name_b", "id_a", "id_b", "persons_a", "persons_b")
 
 
-def _deletion_variants(distinct_names: DataFrame) -> DataFrame:
-    """A hash (``variant``) of each name less the character ``deleted``, where 0 stands for none.
+def deletion_variants(distinct_names: DataFrame) -> DataFrame:
+    """Each ``id`` with a hash (``variant``) of its ``name`` less the character ``deleted``, where 0 stands for none.
 
     A name is taken in chunks, and the text around a chunk is hashed once and not once per
     character, which keeps a pasted page of text from costing the square of its length.

@@ -22,17 +22,20 @@ def _is_held_out(id_column: str) -> Column:
     return F.right(id_column, F.lit(1)).isin("0", "5")
 
 
-def account_owner_matching(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def account_owner_matching(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, set_aside: float = 0.25
+) -> DataFrame:
     """Write the likeliest owner of each account without a mapping to ``owner_proposals``, with a confidence.
 
-    The mappings of held-out persons count as missing, and ``held_out`` marks their accounts.
+    The mappings of held-out persons count as missing, and ``held_out`` marks their accounts. The
+    model learns by hiding the share ``set_aside`` of the other mappings and finding them again.
     """
     tables = Tables.at(spark, input_dir)
     visible = tables.person_san.where(~_is_held_out("person_id"))
     known_persons = tables.persons.withColumnRenamed("id", "person_id")
     hidden = keep_matching(tables.person_san.where(_is_held_out("person_id")), known_persons, "person_id")
     matcher = OwnerMatcher(tables.ad_users, tables.persons)
-    owners = matcher.propose(matcher.train(visible), visible)
+    owners = matcher.propose(matcher.train(visible, set_aside), visible)
 
     unmapped = flag_matching(drop_matching(tables.ad_users, visible, "san"), hidden, "san", "held_out")
     proposals = unmapped.select(F.col("distinguished_name").alias("dn"), "held_out").join(owners, "dn", "left")

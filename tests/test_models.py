@@ -123,6 +123,19 @@ def test_reordered_shortened_misspelled_and_transliterated_names_find_their_owne
     assert_same_rows(found, held_out + [(f"cn={login}", False, None) for login in ("ws1$", "desk", "blank")])
 
 
+def test_a_typo_finds_its_owner_among_lookalikes_whatever_the_ids(spark, tmp_path):
+    # Made-up people who differ in surname only. Each account has the last letter of its surname wrong.
+    surnames = ["Pet" + "".join(parts) + "ov" for parts in itertools.product(["ukh", "ar", "elm", "its", "yan"], repeat=3)]
+    surnames.insert(60, "Petrov")
+    site = {
+        "persons": [(f"{n:03d}", f"{surname} Ivan Ilich") for n, surname in enumerate(surnames)],
+        "person_san": [(f"{n}", f"{n:03d}") for n in range(len(surnames))],
+        "ad_users": [("", f"{n}", "", "", f"{name[:-1]}f Ivan Ilich", "", "", "", name) for n, name in enumerate(surnames)],
+    }
+    found = learning.account_owner_matching(spark, write_inputs(tmp_path, site)).select("dn", "person_id")
+    assert_same_rows(found, [(surname, f"{n:03d}") for n, surname in enumerate(surnames) if n % 5 == 0])
+
+
 def test_every_awkward_account_without_a_visible_mapping_gets_one_proposal(spark, awkward_dir):
     proposals = to_pandas(learning.account_owner_matching(spark, awkward_dir))
     unmapped = """
