@@ -24,15 +24,20 @@ def screen(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     the login or the DN, or else ``created``. Candidates are ordered by login, then id. All of the
     export counts, also what the snapshots leave out, and case is ignored as the directory does.
     """
-    checked = candidates.withColumns({"dn_key": F.lower("dn"), "login_key": F.lower("san")})
-    checked = flag_matching(checked, entries, "dn_key", "dn_taken")
-    checked = flag_matching(checked, entries, "login_key", "login_taken")
+    keyed = materialize(candidates.withColumns({"dn_key": F.lower("dn"), "login_key": F.lower("san")}))
+    # The export is read once and narrowed to the few keys in question before anything regroups it.
+    asked, existing = (rows.unpivot([], ["dn_key", "login_key"], "field", "key") for rows in (keyed, entries))
+    taken = materialize(skew_join(existing, asked.distinct(), ["field", "key"]).distinct())
+    checked = keyed
+    for field in ("dn_key", "login_key"):
+        keys = taken.where(F.col("field") == field).select(F.col("key").alias(field), F.lit(True).alias(f"{field}_taken"))
+        checked = skew_join(checked, keys, field, "left")
     refusal = (
         F.when(is_blank("display_name"), MISSING_ATTRIBUTE)
-        .when(F.col("dn_taken"), DN_EXISTS)
-        .when(F.col("login_taken"), LOGIN_EXISTS)
+        .when(F.col("dn_key_taken"), DN_EXISTS)
+        .when(F.col("login_key_taken"), LOGIN_EXISTS)
     )
-    checked = materialize(checked.withColumn("refusal", refusal))
+    checked = checked.withColumn("refusal", refusal)
 
     order = ["san", "id"]
     contenders = checked.where(F.col("refusal").isNull()).select(*order, "dn_key", "login_key")

@@ -82,10 +82,14 @@ def user_snapshot(entries: DataFrame, top_ous: DataFrame, settings: SyncSettings
     return users_under(entries, top_ous, settings).distinct().drop("dn")
 
 
-def group_snapshot(entries: DataFrame, settings: SyncSettings) -> tuple[DataFrame, DataFrame]:
-    """The groups at or below the group OU: those with all four snapshot attributes, and the others as rejects."""
+def managed_groups(entries: DataFrame, settings: SyncSettings) -> DataFrame:
+    """The groups at or below the group OU, once each, with the attributes of the snapshot."""
     managed = entries.where(F.col("in_group_category") & dn.is_within("dn", settings.group_ou))
-    groups = managed.select("dn", *_GROUP_COLUMNS.values()).distinct()
+    return managed.select("dn", *_GROUP_COLUMNS.values()).distinct()
+
+
+def group_snapshot(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the ``managed_groups``, those with all four snapshot attributes, and the others as rejects."""
     complete = groups.dropna().select(*_GROUP_COLUMNS.values()).toDF(*_GROUP_COLUMNS)
     incomplete = groups.where(F.concat(*_GROUP_COLUMNS.values()).isNull())
     return complete, conflicts.as_rejects(incomplete, "group", conflicts.MISSING_ATTRIBUTE)

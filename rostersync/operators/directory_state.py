@@ -24,7 +24,7 @@ def _groups_of(entries: DataFrame) -> DataFrame:
 
 
 def _snapshots(ad_users: DataFrame, groups: DataFrame, settings: SyncSettings) -> dict[str, DataFrame]:
-    ad_groups, rejects = directory.group_snapshot(groups, settings)
+    ad_groups, rejects = directory.group_snapshot(directory.managed_groups(groups, settings))
     return {"ad_users": ad_users, "ad_groups": ad_groups, "rejects": rejects}
 
 

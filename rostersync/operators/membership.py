@@ -15,8 +15,10 @@ from rostersync.functions.units import kind_of_group
 from rostersync.operators import conflicts, hr
 from rostersync.operators.changes import ADD_VALUE, DELETE_VALUE
 from rostersync.operators.joins import drop_matching, skew_join, union_all
+from rostersync.operators.numbering import number_within
 from rostersync.settings import UNIT_KINDS, SyncSettings, UnitKind
 from rostersync.sources.tables import Tables
+from rostersync.sources.workspace import materialize
 
 
 def member_pairs(group_members: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def with_empty_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
 def wanted_membership(tables: Tables, settings: SyncSettings, kinds: Sequence[UnitKind] = UNIT_KINDS) -> DataFrame:
     """``wanted_members``, plus one row with a null member for each target that should be empty."""
     targets = target_groups(tables.ad_groups, settings, kinds).select("kind", "group_dn")
-    return with_empty_groups(wanted_members(tables, settings, kinds), targets)
+    return with_empty_groups(materialize(wanted_members(tables, settings, kinds)), targets)
 
 
 def member_lists(tables: Tables, settings: SyncSettings) -> DataFrame:
@@ -107,11 +109,19 @@ def member_lists(tables: Tables, settings: SyncSettings) -> DataFrame:
     )
 
 
+def member_list_pieces(tables: Tables, settings: SyncSettings, piece_size: int) -> DataFrame:
+    """``member_lists`` cut into pieces of at most ``piece_size``, numbered from 1. An empty group has one empty piece."""
+    numbered = number_within(wanted_membership(tables, settings), ["group_dn"], ["member_dn"], "place")
+    pieces = numbered.groupBy("kind", "group_dn", F.ceil(F.col("place") / piece_size).alias("piece"))
+    return pieces.agg(F.sort_array(F.collect_list("member_dn")).alias("members"))
+
+
 def live_targets(tables: Tables, entries: DataFrame, settings: SyncSettings) -> DataFrame:
     """The targets that still have a group entry: distinct ``kind`` and lower-case ``group_dn``."""
     targets = target_groups(tables.ad_groups, settings).select(F.lower("group_dn").alias("group_dn"))
     existing = entries.where("is_group").select(F.col("dn_key").alias("group_dn"))
-    live = targets.distinct().join(existing.distinct(), "group_dn")
+    both = union_all(targets.withColumn("is_target", F.lit(True)), existing.withColumn("exists", F.lit(True)))
+    live = both.groupBy("group_dn").agg((F.max("is_target") & F.max("exists")).alias("live")).where("live")
     return live.select(kind_of_group("group_dn", settings).alias("kind"), "group_dn")
 
 

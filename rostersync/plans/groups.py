@@ -114,13 +114,28 @@ def member_lists(
     """Write one complete, sorted member list per department and post group, in order of DN.
 
     For tools that replace the ``member`` attribute whole. A list is one row, so the largest group must
-    fit in the memory of one task; ``sync_memberships`` has no such limit.
+    fit in the memory of one task; ``member_list_pieces`` has no such limit.
     """
     # Stored first: sorting samples its input and would otherwise build every list twice.
     lists = materialize(membership.member_lists(Tables.at(spark, input_dir), settings))
     return write_table(lists.orderBy("group_dn"), f"{output_folder(spark, output_dir)}/member_lists")
 
 
+def member_list_pieces(
+    spark: SparkSession,
+    input_dir: str,
+    settings: SyncSettings = EXAMPLE,
+    output_dir: str | None = None,
+    piece_size: int = 1500,
+) -> DataFrame:
+    """Write the sorted member list of each department and post group in numbered pieces.
+
+    A tool replaces ``member`` by piece 1 and adds the others. No row or task holds a whole large group.
+    """
+    pieces = membership.member_list_pieces(Tables.at(spark, input_dir), settings, piece_size)
+    return write_table(pieces, f"{output_folder(spark, output_dir)}/member_list_pieces")
+
+
 def sync_memberships(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:

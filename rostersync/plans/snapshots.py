@@ -31,7 +31,8 @@ def group_snapshot(
     spark: SparkSession, input_dir: str, settings: SyncSettings = EXAMPLE, output_dir: str | None = None
 ) -> DataFrame:
     """The groups under the group OU, flattened into four columns. Incomplete ones are written to the rejects."""
-    ad_groups, rejects = directory.group_snapshot(directory.flatten(Tables.at(spark, input_dir).dir_entries), settings)
+    groups = directory.managed_groups(directory.flatten(Tables.at(spark, input_dir).dir_entries), settings)
+    ad_groups, rejects = directory.group_snapshot(materialize(groups))
     write_table(rejects, f"{output_folder(spark, output_dir)}/rejects")
     return ad_groups
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from rostersync.operators import merge
-from rostersync.plans import account_reports, accounts, groups, mappings, sql
+from rostersync.plans import account_reports, accounts, groups, mappings, sql, sync
 from rostersync.settings import DEPARTMENT, EXAMPLE, PERSON
 from rostersync.sources.store import Run, SyncStore
 from rostersync.sources.tables import Tables
@@ -42,6 +43,16 @@ def test_creation_order_and_member_lists_are_written_in_order(spark, awkward_dir
     assert group_dns == sorted(group_dns)
 
 
+def test_the_pieces_of_a_member_list_are_bounded_and_add_up_to_the_list(spark, awkward_dir):
+    pieces = sorted(groups.member_list_pieces(spark, awkward_dir, piece_size=3).collect())
+    joined = {}
+    for row in pieces:
+        assert len(row.members) <= 3 and len(joined.setdefault(row.group_dn, [])) == 3 * (row.piece - 1)
+        joined[row.group_dn] += row.members
+    assert len(pieces) > len(joined)
+    assert joined == {dn: members for _, dn, _, members in run_sql(awkward_dir, sql.statement("member_lists")).fetchall()}
+
+
 def test_a_refused_or_lost_group_does_not_stop_the_others(spark, tmp_path, output_dir):
     site = CLINIC | {
         "departments": [*CLINIC["departments"], ("0", " ")],
@@ -93,6 +104,18 @@ def test_every_ldif_file_holds_whole_records(spark, awkward_dir, output_dir):
     assert written == [(f"phase={phase}", "\n".join(record)) for (phase, _), record in records.items()]
 
 
+def test_a_long_change_becomes_complete_records_in_files_that_each_parse_alone(spark, tmp_path, output_dir):
+    crowd = [(group_dn("deptA"), f"cn=guest{n}") for n in range(2000)]
+    folder = write_inputs(tmp_path, CLINIC | {"group_members": CLINIC["group_members"] + crowd})
+    with configured(spark, IN_SEVERAL_FILES):
+        sync.full_sync_ldif(spark, folder, SETTINGS, output_dir, max_members=100)
+
+    texts = [part.read_text() for part in Path(output_dir).glob("runs/*/ldif/phase=4/part-*")]
+    record = r"dn: .+\nchangetype: modify\n((add|delete): member\n(member: .+\n){1,100}-\n){1,2}\n"
+    assert sum("cn=guest" in text for text in texts) > 1 and all(re.fullmatch(f"({record})+", text) for text in texts)
+    assert sorted(re.findall("cn=guest.*", "".join(texts))) == sorted(member for _, member in crowd)
+
+
 def test_leavers_are_only_proposed_for_disabling(spark, clinic_dir, output_dir):
     account_reports.leaver_accounts(spark, clinic_dir, SETTINGS, output_dir)
     expected = [(1, "replace_attr", user_dn("Orlova Anna Olegovna"), "useraccountcontrol", "514")]

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 
-from rostersync.plans import accounts, group_reports, sql, sync
+import pytest
+
+from rostersync.plans import accounts, group_reports, groups, snapshots, sql, sync
 from tests.clinic import CLINIC, group_dn, user_dn
-from tests.support import AS_IF_LARGE, assert_matches_sql, configured, physical_plan, write_inputs
+from tests.support import AS_IF_LARGE, assert_matches_sql, configured, physical_plan, write_inputs, written_tables
 
 
 def test_new_accounts_read_only_what_they_need_and_force_no_broadcast(spark, clinic_dir):
@@ -18,6 +20,23 @@ def test_new_accounts_read_only_what_they_need_and_force_no_broadcast(spark, cli
     assert "Broadcast" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "column", "exchanges"),
+    [
+        (accounts.provision_users, "attrs", 22),
+        (groups.sync_groups, "attrs", 40),
+        (snapshots.group_snapshot, "attrs", 1),
+        (groups.sync_memberships, "attrs", 17),
+        (groups.department_membership, "leave_date", 16),
+    ],
+)
+def test_the_export_or_the_employments_are_scanned_once_and_shuffles_stay_few(spark, clinic_dir, job, column, exchanges):
+    with configured(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}), written_tables() as written:
+        plans = "\n".join([physical_plan(job(spark, clinic_dir)), *(table.plan for table in written)])
+    assert len(re.findall(rf"ReadSchema: .*\b{column}:", plans)) == 1
+    assert plans.count("Exchange ") <= exchanges
+
+
 def test_a_sample_is_cut_to_size_in_every_task_before_its_shuffle(spark, clinic_dir):
     plan = physical_plan(group_reports.access_review_sample(spark, clinic_dir))
     assert re.search("WindowGroupLimit .* Partial", plan)
