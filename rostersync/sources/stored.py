@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,6 @@ class BatchedTable:
         """The names of the batches added so far."""
         return [name.removeprefix("batch=") for name in files.children(self.spark, self.folder)]
 
-    def has(self, batch: str) -> bool:
-        """Whether a batch of that name was added."""
-        return files.exists(self.spark, f"{self.folder}/batch={batch}")
-
     def append(self, batch: str, rows: DataFrame) -> None:
         """Add the rows, unless a batch of that name was added before."""
         files.publish(self.spark, f"{self.folder}/batch={batch}", rows.select(*self.schema.names).write.parquet)
@@ -44,23 +41,66 @@ class BatchedTable:
 
     def read_with_batch(self) -> DataFrame:
         """All rows, each with the name of its batch in ``batch``."""
-        schema = StructType([*self.schema, StructField("batch", StringType())])
         if not self.batches():
-            return files.empty_table(self.spark, schema)
-        return files.read_table(self.spark, self.folder, schema)
+            return files.empty_table(self.spark, self._schema_with_batch())
+        return files.read_table(self.spark, self.folder, self._schema_with_batch())
 
     def read(self) -> DataFrame:
         """All rows appended so far. Later batches do not show in the returned DataFrame."""
         return self.read_with_batch().drop("batch")
 
-    def read_latest(self, keys: Sequence[str]) -> DataFrame:
-        """The row of the greatest batch name for each key.
+    def _schema_with_batch(self) -> StructType:
+        return StructType([*self.schema, StructField("batch", StringType())])
+
+
+@dataclass(frozen=True)
+class StreamTable(BatchedTable):
+    """The batches of a stream, whose names sort in order of arrival, merged as they add up.
+
+    Every ``fan_in`` neighbouring parts of one level are merged into ``_merged/<last batch>-<level>``.
+    A reader thus opens a number of parts, and a row is rewritten a number of times, that grows with
+    the logarithm of the batches. With ``keys``, appending is an upsert that costs as much as the
+    batch: only the row of the latest batch counts for each key, and merging drops the others.
+    """
+
+    keys: Sequence[str] = ()
+    fan_in: int = 8
 
-        Read this way, appending is an upsert that costs as much as the batch, not the table.
-        """
-        others = F.struct(*(name for name in self.schema.names if name not in keys))
-        latest = self.read_with_batch().groupBy(*keys).agg(F.max_by(others, "batch").alias("row"))
-        return latest.select(*keys, "row.*").select(*self.schema.names)
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add the rows, unless a batch of that name was added before, and merge what is due."""
+        super().append(batch, rows)
+        while len(last := self._parts()[-self.fan_in :]) == self.fan_in and last[0].level == last[-1].level:
+            target = f"{self.folder}/_merged/{last[-1].batch}-{last[-1].level + 1}"
+            files.publish(self.spark, target, self._rows_of(last).hint("rebalance").write.parquet)
+
+    def read_with_batch(self) -> DataFrame:
+        """The rows that count, each with the name of its batch in ``batch``."""
+        return self._rows_of(self._parts())
+
+    def _parts(self) -> list[_Part]:
+        """The fewest parts that hold all batches, oldest first. A merge stands for all lower parts before it."""
+        merged = (name.rpartition("-") for name in files.children(self.spark, f"{self.folder}/_merged"))
+        stored = [*(_Part(batch, 0) for batch in self.batches()), *(_Part(batch, int(level)) for batch, _, level in merged)]
+        parts: list[_Part] = []
+        for part in sorted(stored):
+            parts = [*(earlier for earlier in parts if earlier.level >= part.level), part]
+        return parts
+
+    def _rows_of(self, parts: Sequence[_Part]) -> DataFrame:
+        rows = files.empty_table(self.spark, self._schema_with_batch())
+        for batch, level in parts:
+            if level:
+                rows = rows.union(files.read_table(self.spark, f"{self.folder}/_merged/{batch}-{level}", rows.schema))
+            else:
+                rows = rows.union(self.read_batch(batch).withColumn("batch", F.lit(batch)))
+        if not self.keys:
+            return rows
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct("*"), "batch").alias("row")).select("row.*")
+
+
+class _Part(NamedTuple):
+    batch: str
+    level: int
 
 
 @dataclass(frozen=True)

@@ -39,18 +39,19 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir.rstrip("/") if output_dir else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and return the stored table.
 
     For results that several branches of a plan read, and to cut the lineage of loops. Unlike a
     cache, the table survives the loss of any executor. Unlike an RDD checkpoint, it lets Spark
-    prune columns and choose joins by its real size.
+    prune columns and choose joins by its real size. ``reader`` is the session that the stored
+    table belongs to, by default that of ``rows``.
     """
     folder = new_folder(rows.sparkSession, "intermediate")
     # Spark broadcasts by file size, and a dictionary would make millions of repeated DNs look small.
     rows.write.option("parquet.enable.dictionary", "false").parquet(folder)
     _created_folders.get([]).append(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:

@@ -6,11 +6,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rostersync.sources import schemas
-from rostersync.sources.stored import BatchedTable
-from rostersync.sources.workspace import discarding_intermediates
+from rostersync.sources.workspace import discarding_intermediates, materialize
+
+BROADCAST_ROWS = 500_000
+_SALTS = 32
 
 
 def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -19,32 +22,44 @@ def arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives; the state store knows the others.
+
+    Spark drops duplicates only after a shuffle, so the copies of a hot row are first thinned out in many tasks.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates().drop("_salt").dropDuplicates()
+
+
+def look_up(stream: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a stream, in which a key may be hot, with a static table of few rows per key.
+
+    Stateful queries run without adaptive execution. So the table is broadcast if it is small
+    enough, and otherwise every key is spread by salt.
+    """
+    table = materialize(table)
+    if table.count() <= BROADCAST_ROWS:
+        return stream.join(F.broadcast(table), list(keys), how)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))).hint("merge")
+    salted = stream.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def per_batch(stream: DataFrame, folder: str, handle: Callable[[str, DataFrame], object]) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``handle`` under a name that sorts in order of arrival.
 
-    A batch that is replayed after a failure has the same name, so a ``BatchedTable`` stores it once.
+    A batch that is replayed after a failure has the same name, so a ``StreamTable`` stores it once.
     """
 
     def process(rows: DataFrame, number: int) -> None:
+        # Spark saves the state when the batch is computed, so that must happen exactly once, in a replay
+        # too. Read back by the job's own session, the batch also gets adaptive execution again.
         with discarding_intermediates(rows.sparkSession):
-            handle(f"{number:012d}", rows)
+            handle(f"{number:012d}", materialize(rows, stream.sparkSession))
 
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
 
 
-def updates_to(table: BatchedTable, totals: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that appends the rows of a streaming aggregation that each micro-batch has changed."""
-
-    def store(batch: str, rows: DataFrame) -> None:
-        if table.has(batch):
-            # A replay must still be computed: that is when Spark saves the state for the next batch.
-            rows.write.format("noop").mode("append").save()
-        else:
-            table.append(batch, rows)
-
-    return per_batch(totals, folder, store).outputMode("update")
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Streaming queries that are ready to start, and how to read what they have stored."""

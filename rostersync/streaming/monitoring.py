@@ -14,10 +14,9 @@ from rostersync.functions.employment import is_active
 from rostersync.operators.joins import union_all
 from rostersync.settings import EXAMPLE, SyncSettings
 from rostersync.sources import schemas
-from rostersync.sources.stored import BatchedTable
+from rostersync.sources.stored import StreamTable
 from rostersync.sources.tables import Tables
-from rostersync.sources.workspace import materialize
-from rostersync.streaming.job import StreamJob, updates_to
+from rostersync.streaming.job import StreamJob, first_arrivals, look_up, per_batch
 
 _COUNTS = schemas.columns(
     "department_id hire_month hires eligible_hires fixed_term",
@@ -27,41 +26,36 @@ _COUNTS = schemas.columns(
     fixed_term=LongType(),
 )
 _STATUS = schemas.columns("person_id first_hired san status", first_hired=DateType())
-_SALTS = 32
 
 
-def _stored_counts(spark: SparkSession, output_dir: str) -> BatchedTable:
-    return BatchedTable(spark, f"{output_dir}/counts", _COUNTS)
+def _stored_counts(spark: SparkSession, output_dir: str) -> StreamTable:
+    return StreamTable(spark, f"{output_dir}/counts", _COUNTS, keys=["department_id", "hire_month"])
 
 
-def _stored_status(spark: SparkSession, output_dir: str) -> BatchedTable:
-    return BatchedTable(spark, f"{output_dir}/status", _STATUS)
+def _stored_status(spark: SparkSession, output_dir: str) -> StreamTable:
+    return StreamTable(spark, f"{output_dir}/status", _STATUS, keys=["person_id"])
 
 
-def _flag_eligible(employees: DataFrame, eligible_posts: DataFrame) -> DataFrame:
-    """Add ``eligible``. Stateful queries run without adaptive execution, so a common post is spread by salt."""
-    posts = eligible_posts.distinct().select(
-        F.col("id").alias("current_post_id"),
-        F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt"),
-        F.lit(True).alias("eligible"),
-    )
-    return (
-        employees.withColumn("salt", F.pmod(F.hash(*employees.columns), F.lit(_SALTS)))
-        .join(materialize(posts), ["current_post_id", "salt"], "left")
-        .drop("salt")
-        .fillna({"eligible": False})
-    )
+def flag_eligible(employees: DataFrame, eligible_posts: DataFrame) -> DataFrame:
+    """A stream of employments with ``eligible`` telling whether the post entitles its holder to an account."""
+    posts = eligible_posts.distinct().select(F.col("id").alias("current_post_id"), F.lit(True).alias("eligible"))
+    return look_up(employees, posts, ["current_post_id"], "left").fillna({"eligible": False})
+
+
+def qualifying(employees: DataFrame, tables: Tables, settings: SyncSettings) -> DataFrame:
+    """The employments of a stream that call for an account."""
+    active = employees.where(is_active(settings.run_date) & F.col("person_id").isNotNull())
+    return flag_eligible(active, tables.eligible_posts).where("eligible")
 
 
 def monthly_hires(employees: DataFrame, tables: Tables, output_dir: str) -> StreamJob:
     """Keep ``counts`` of distinct hires per department and month, however late a row arrives.
 
-    Rows without a hire date go to ``quarantine``. The state holds every distinct employment, so
-    use the RocksDB state store for a large table.
+    Rows without a hire date go to ``quarantine``. The state holds every distinct employment.
     """
     spark, dated = employees.sparkSession, F.col("recept_date").isNotNull()
     hires = (
-        _flag_eligible(employees.where(dated).dropDuplicates(), tables.eligible_posts)
+        flag_eligible(first_arrivals(employees.where(dated)), tables.eligible_posts)
         .groupBy(
             F.col("current_department_id").alias("department_id"),
             F.trunc("recept_date", "month").alias("hire_month"),
@@ -77,13 +71,13 @@ def monthly_hires(employees: DataFrame, tables: Tables, output_dir: str) -> Stre
         .writeStream.format("parquet")
         .options(path=f"{output_dir}/quarantine", checkpointLocation=f"{output_dir}/quarantine_checkpoint")
     )
-    writers = [updates_to(_stored_counts(spark, output_dir), hires, output_dir), quarantine]
-    return StreamJob(writers, lambda: read_monthly_hires(spark, output_dir))
+    upserts = per_batch(hires, output_dir, _stored_counts(spark, output_dir).append).outputMode("update")
+    return StreamJob([upserts, quarantine], lambda: read_monthly_hires(spark, output_dir))
 
 
 def read_monthly_hires(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts as ``monthly_hires`` has kept them so far; they may be read while the job runs."""
-    return _stored_counts(spark, output_dir).read_latest(["department_id", "hire_month"])
+    return _stored_counts(spark, output_dir).read()
 
 
 def pending_accounts(
@@ -95,10 +89,8 @@ def pending_accounts(
     row of both, and this keeps one row per person.
     """
     spark = employees.sparkSession
-    active = employees.where(is_active(settings.run_date) & F.col("person_id").isNotNull())
-    qualifying = _flag_eligible(active, tables.eligible_posts).where("eligible")
     people = (
-        union_all(qualifying.select("person_id", "recept_date", "eligible"), person_san)
+        union_all(qualifying(employees, tables, settings).select("person_id", "recept_date", "eligible"), person_san)
         .groupBy("person_id")
         .agg(
             F.min("recept_date").alias("first_hired"),
@@ -109,10 +101,10 @@ def pending_accounts(
         .drop("needs_account")
         .withColumn("status", F.when(F.isnull("san"), "pending").otherwise("provisioned"))
     )
-    writer = updates_to(_stored_status(spark, output_dir), people, output_dir)
+    writer = per_batch(people, output_dir, _stored_status(spark, output_dir).append).outputMode("update")
     return StreamJob([writer], lambda: read_pending_accounts(spark, output_dir))
 
 
 def read_pending_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The status as ``pending_accounts`` has kept it so far; it may be read while the job runs."""
-    return _stored_status(spark, output_dir).read_latest(["person_id"])
+    return _stored_status(spark, output_dir).read()

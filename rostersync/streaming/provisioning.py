@@ -1,8 +1,9 @@
 """Accounts, logins and memberships for employments as they arrive.
 
 Each micro-batch goes through the operators of the batch jobs, against look-up tables that are
-prepared once when the job is built. What was emitted before is looked up in the job's own output
-table, so there is no second copy of it in a state store.
+prepared once when the job is built. What was emitted before is kept in Spark's state store, so no
+batch reads the output of earlier ones. An employment whose person or unit those tables lack is left
+to the next full run.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from rostersync.functions import digits, names
+from rostersync.functions.employment import is_active
 from rostersync.functions.text import is_blank
 from rostersync.operators import accounts, directory, hr, membership, naming
 from rostersync.operators.joins import drop_matching, skew_join, union_all
 from rostersync.settings import EXAMPLE, PERSON, SyncSettings
 from rostersync.sources import schemas
 from rostersync.sources.store import SyncStore
-from rostersync.sources.stored import BatchedTable
+from rostersync.sources.stored import StreamTable
 from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize, materialize_all
-from rostersync.streaming.job import StreamJob, per_batch
+from rostersync.streaming.job import StreamJob, first_arrivals, look_up, per_batch
+from rostersync.streaming.monitoring import qualifying
 
 _PROPOSALS = schemas.columns(" ".join(accounts.ACCOUNT_COLUMNS))
 _LOGINS = schemas.columns(
@@ -35,26 +38,25 @@ def _unmapped_people(tables: Tables) -> DataFrame:
     return naming.name_parts(drop_matching(tables.persons, mapped, "id"))
 
 
-def _newly_qualified(arrived: DataFrame, done: DataFrame, tables: Tables, settings: SyncSettings) -> DataFrame:
-    """The ``id`` of each person who has a qualifying employment in ``arrived`` and is not in ``done``."""
-    return hr.entitled_ids(arrived, tables.eligible_posts, settings.run_date).join(done, "id", "left_anti")
+def _newly_qualified(employees: DataFrame, tables: Tables, settings: SyncSettings) -> DataFrame:
+    """The ``id`` of each person, in the batch of their first qualifying employment."""
+    return first_arrivals(qualifying(employees, tables, settings).select(F.col("person_id").alias("id")))
 
 
 def new_accounts(employees: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE) -> StreamJob:
     """Append each person to ``proposals`` once, when their first qualifying employment arrives."""
-    proposals = BatchedTable(employees.sparkSession, f"{output_dir}/proposals", _PROPOSALS)
+    proposals = StreamTable(employees.sparkSession, f"{output_dir}/proposals", _PROPOSALS)
     waiting = materialize(naming.with_counted_names(_unmapped_people(tables), tables.ad_users))
 
-    def propose(batch: str, arrived: DataFrame) -> None:
-        proposals.append(batch, waiting.join(_newly_qualified(arrived, proposals.read(), tables, settings), "id"))
+    def propose(batch: str, qualified: DataFrame) -> None:
+        proposals.append(batch, waiting.join(qualified, "id"))
 
-    return StreamJob([per_batch(employees, output_dir, propose)], proposals.read)
+    return StreamJob([per_batch(_newly_qualified(employees, tables, settings), output_dir, propose)], proposals.read)
 
 
-def _next_logins(people: DataFrame, given: DataFrame, in_snapshot: DataFrame) -> DataFrame:
-    """Logins for ``people``, numbered after the ``highest`` of the snapshot and after those ``given`` so far."""
-    in_use = union_all(in_snapshot, naming.highest_numbers(given, "san"))
-    highest = in_use.groupBy("stem").agg(digits.greatest(F.col("highest")).alias("highest"))
+def _next_logins(people: DataFrame, counters: DataFrame, in_snapshot: DataFrame) -> DataFrame:
+    """Logins for ``people``, numbered after the ``highest`` of their stem in the snapshot and in the counters."""
+    highest = union_all(in_snapshot, counters).groupBy("stem").agg(digits.greatest(F.col("highest")).alias("highest"))
     numbered = naming.with_next_numbers(people, "login_base", highest)
     return skew_join(numbered, in_snapshot, "stem", "left").select(
         "id",
@@ -68,24 +70,26 @@ def _next_logins(people: DataFrame, given: DataFrame, in_snapshot: DataFrame) ->
 def unique_logins(employees: DataFrame, tables: Tables, output_dir: str, settings: SyncSettings = EXAMPLE) -> StreamJob:
     """Give each person a collision-free login when their first qualifying employment arrives.
 
-    Numbers continue from the snapshot and from earlier batches. A login is stored in ``logins`` and
-    copied from there to the stored ``person_san``, so a stop between the two cannot change it.
+    Numbers continue from the snapshot and from ``counters``, which has one row per stem. A login is
+    stored in ``logins``, and the counters and the stored ``person_san`` are updated from there, so
+    a stop in between cannot change it. A number that no bigint holds fails the batch.
     """
     spark = employees.sparkSession
-    logins, store = BatchedTable(spark, f"{output_dir}/logins", _LOGINS), SyncStore(spark, output_dir)
+    logins, store = StreamTable(spark, f"{output_dir}/logins", _LOGINS), SyncStore(spark, output_dir)
+    counters = StreamTable(spark, f"{output_dir}/counters", schemas.columns("stem highest"), keys=["stem"])
     named = _unmapped_people(store.with_mappings(tables, [PERSON])).where(~is_blank("display_name"))
     waiting, in_snapshot = materialize_all(
         named.select("id", "login_base"),
         naming.highest_numbers(tables.ad_users, "san"),
     )
 
-    def hand_out(batch: str, arrived: DataFrame) -> None:
-        given = logins.read()
-        people = waiting.join(_newly_qualified(arrived, given, tables, settings), "id")
-        logins.append(batch, _next_logins(people, given, in_snapshot))
-        store.mapping(PERSON).append(batch, logins.read_batch(batch).withColumnRenamed("id", "person_id"))
+    def hand_out(batch: str, qualified: DataFrame) -> None:
+        logins.append(batch, _next_logins(waiting.join(qualified, "id"), counters.read(), in_snapshot))
+        given = logins.read_batch(batch)
+        counters.append(batch, naming.highest_numbers(given, "san"))
+        store.mapping(PERSON).append(batch, given.withColumnRenamed("id", "person_id"))
 
-    return StreamJob([per_batch(employees, output_dir, hand_out)], logins.read)
+    return StreamJob([per_batch(_newly_qualified(employees, tables, settings), output_dir, hand_out)], logins.read)
 
 
 def member_additions(
@@ -95,20 +99,20 @@ def member_additions(
 
     Removals need all employments and are left to the full run.
     """
-    additions = BatchedTable(employees.sparkSession, f"{output_dir}/additions", _ADDITIONS)
+    additions = StreamTable(employees.sparkSession, f"{output_dir}/additions", _ADDITIONS)
     targets = membership.live_targets(tables, directory.flatten(tables.dir_entries), settings)
     linked = membership.group_units(tables, settings).withColumn("group_dn", F.lower("group_dn"))
-    holders, units, present = materialize_all(
+    holders, present = materialize_all(
         membership.member_accounts(tables).withColumn("member_dn", F.lower("member_dn")),
-        skew_join(linked, targets, ["kind", "group_dn"]),
         membership.present_members(tables.group_members, settings).distinct(),
     )
+    postings = hr.postings(employees.where(is_active(settings.run_date))).select("kind", "id", "person_id")
+    placed = look_up(postings, skew_join(linked, targets, ["kind", "group_dn"]), ["kind", "id"]).drop("id")
+    newly_wanted = first_arrivals(placed).join(holders, "person_id").drop("person_id").dropDuplicates()
 
-    def add(batch: str, arrived: DataFrame) -> None:
-        staff, pair = membership.active_staff(arrived, settings), ["group_dn", "member_dn"]
-        wanted = materialize(membership.as_members(staff, holders, units).distinct())
-        # Narrowed to the batch first: a small batch then costs a scan of all memberships, but no shuffle of them.
-        known = skew_join(union_all(present, additions.read()), wanted, pair).select(*pair).distinct()
-        additions.append(batch, wanted.join(known, pair, "left_anti"))
+    def add(batch: str, wanted: DataFrame) -> None:
+        # Narrowed to the batch first: a small batch then costs a scan of the memberships, but no shuffle of them.
+        pair = ["group_dn", "member_dn"]
+        additions.append(batch, wanted.join(present.join(wanted, pair, "left_semi"), pair, "left_anti"))
 
-    return StreamJob([per_batch(employees, output_dir, add)], additions.read)
+    return StreamJob([per_batch(newly_wanted, output_dir, add)], additions.read)

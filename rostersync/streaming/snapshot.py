@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.operators import directory
-from rostersync.operators.joins import drop_matching, union_all
+from rostersync.operators.joins import drop_matching
 from rostersync.settings import EXAMPLE, SyncSettings
-from rostersync.sources import schemas
-from rostersync.sources.stored import BatchedTable
+from rostersync.sources import files, schemas
+from rostersync.sources.stored import StreamTable
 from rostersync.sources.tables import Tables
 from rostersync.sources.workspace import materialize
 from rostersync.streaming.job import StreamJob, per_batch
 
-_STARTING_ROWS = "initial"
 
-
-def _stored_users(spark: SparkSession, output_dir: str) -> BatchedTable:
-    return BatchedTable(spark, f"{output_dir}/ad_users", schemas.AD_USERS)
+def _arrived_users(spark: SparkSession, output_dir: str) -> StreamTable:
+    return StreamTable(spark, f"{output_dir}/ad_users", schemas.AD_USERS, keys=schemas.AD_USERS.names)
 
 
 def user_snapshot(
@@ -31,8 +29,8 @@ def user_snapshot(
     they replace drop out in ``read_user_snapshot``. The top-level OUs come from ``tables.dir_entries``.
     """
     spark = dir_entries.sparkSession
-    snapshot = _stored_users(spark, output_dir)
-    snapshot.append(_STARTING_ROWS, tables.ad_users)
+    snapshot = _arrived_users(spark, output_dir)
+    files.publish(spark, f"{output_dir}/starting_users", tables.ad_users.write.parquet)
     top_ous = materialize(directory.top_level_ous(directory.flatten(tables.dir_entries), settings))
 
     def upsert(batch: str, entries: DataFrame) -> None:
@@ -45,8 +43,7 @@ def user_snapshot(
 
 def read_user_snapshot(spark: SparkSession, output_dir: str) -> DataFrame:
     """The snapshot as ``user_snapshot`` has kept it so far; it may be read while the job runs."""
-    rows = _stored_users(spark, output_dir).read_with_batch().withColumn("login", F.lower("san"))
-    is_starting_row = F.col("batch") == _STARTING_ROWS
-    arrived = rows.where(~is_starting_row).drop("batch")
-    unreplaced = drop_matching(rows.where(is_starting_row), arrived, "login")
-    return union_all(arrived.distinct(), unreplaced).select(*schemas.AD_USERS.names)
+    arrived = _arrived_users(spark, output_dir).read()
+    starting = files.read_table(spark, f"{output_dir}/starting_users", schemas.AD_USERS)
+    login = F.lower("san").alias("login")
+    return arrived.union(drop_matching(starting.select("*", login), arrived.select(login), "login").drop("login"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rostersync.sources import audit, schemas, workspace
-from rostersync.sources.stored import BatchedTable
+from rostersync.sources.stored import BatchedTable, StreamTable
 from tests.support import assert_same_rows, files_under, frame, physical_plan
 
 AUDIT_ROW = schemas.columns(" ".join(audit.FIELDS))
@@ -22,7 +22,16 @@ def test_a_batch_is_stored_once_and_the_latest_row_of_a_key_counts(spark, output
     for batch, rows in [("01", [("a", "old"), (None, "x")]), ("02", [("a", "new")]), ("02", [("a", "replayed")])]:
         table.append(batch, frame(spark, rows, table.schema))
     assert_same_rows(table.read(), [("a", "old"), (None, "x"), ("a", "new")])
-    assert_same_rows(table.read_latest(["key"]), [(None, "x"), ("a", "new")])
+    assert_same_rows(StreamTable(spark, output_dir, table.schema, ["key"]).read(), [(None, "x"), ("a", "new")])
+
+
+def test_many_batches_are_read_from_few_files(spark, output_dir):
+    table = StreamTable(spark, output_dir, schemas.columns("key val"), ["key"], fan_in=3)
+    for number in [*range(28), 27]:
+        table.append(f"{number:02d}", frame(spark, [(f"{number}", "own"), (None, f"{number}")], table.schema).coalesce(1))
+        assert len(table.read().inputFiles()) <= 6
+    assert len(table.read().inputFiles()) == 2
+    assert_same_rows(table.read(), [(None, "27"), *((f"{number}", "own") for number in range(28))])
 
 
 def test_audit_lines_have_the_fixed_format(spark, output_dir):

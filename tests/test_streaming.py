@@ -11,8 +11,9 @@ from rostersync.plans import sql
 from rostersync.settings import PERSON
 from rostersync.sources import files
 from rostersync.sources.store import SyncStore
+from rostersync.sources.stored import BatchedTable, StreamTable
 from rostersync.sources.tables import Tables
-from rostersync.streaming import monitoring, provisioning, snapshot, statements
+from rostersync.streaming import job, monitoring, provisioning, snapshot, statements
 from rostersync.streaming.job import arrivals
 from tests.awkward import awkward_site
 from tests.support import assert_matches_sql, assert_same_rows, bag, run_sql, write_rows
@@ -97,3 +98,19 @@ def test_logins_are_numbered_on_without_gaps_and_never_change(spark, replay, awk
 
     stored = SyncStore(spark, output_dir).mapping(PERSON).read()
     assert_same_rows(stored, SITE["person_san"] + [(row.san, row.id) for row in logins])
+
+
+def test_no_batch_reads_earlier_output_and_many_batches_are_read_from_few_files(spark, awkward_dir, tmp_path, output_dir):
+    for part in range(9):
+        write_rows(tmp_path / "landing" / f"{part}.parquet", "employees", SITE["employees"][part::9])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(job, "BROADCAST_ROWS", 0)
+        stream = arrivals(spark, str(tmp_path / "landing"), "employees", files_per_batch=1)
+        proposing = provisioning.new_accounts(stream, Tables.at(spark, awkward_dir), output_dir)
+        patch.delattr(StreamTable, "read_with_batch")
+        patch.delattr(BatchedTable, "read_with_batch")
+        (query,) = proposing.start(availableNow=True)
+        query.awaitTermination()
+    assert query.lastProgress.batchId == 8 and "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert len(proposing.read().inputFiles()) <= 2
+    assert_matches_sql(proposing.read(), awkward_dir, sql.statement("new_accounts"))
