@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.text import is_blank
-from rostersync.operators.joins import first_per_key, flag_matching
+from rostersync.operators.joins import first_per_key, skew_join
 from rostersync.sources.workspace import materialize
 
 CREATED = "created"
