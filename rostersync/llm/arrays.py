@@ -92,7 +92,8 @@ def to_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray
 
 def from_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """A column of ``pa.string()`` or ``pa.binary()`` over the given bytes, which are not copied."""
-    return pa.Array.from_buffers(kind, len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.Array:

@@ -25,7 +25,8 @@ LONGEST_RUN = 4096
 
 def load_encoding(path: str) -> tiktoken.Encoding:
     """Read a file of base64 tokens and their ranks. The first free id becomes the end of text."""
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    entries = map(bytes.split, Path(path).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     special = {"<|endoftext|>": max(ranks.values()) + 1}
     return tiktoken.Encoding(Path(path).name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 

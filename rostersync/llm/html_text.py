@@ -82,7 +82,8 @@ class _Flow:
         if not text:
             return
         if self._breaks or not self._parts:
-            self._parts.append("\n" * self._breaks * bool(self._parts) + (self.marker or self.indent)[-_DEEPEST_INDENT:])
+            breaks = "\n" * self._breaks if self._parts else ""
+            self._parts.append(breaks + (self.marker or self.indent)[-_DEEPEST_INDENT:])
         elif self._space:
             self._parts.append(" ")
         self._parts.append(text)
@@ -176,9 +177,10 @@ def _table(cells: list[_Cell]) -> str:
         filled: dict[int, int] = {}
         for cell in row:
             for number, line in enumerate(cell.lines):
-                gap = max(min(offsets[cell.left], _WIDEST_TABLE) - filled.get(number, 0), _COLUMN_GAP * (number in filled))
-                lines.setdefault(number, []).append(" " * gap + line)
-                filled[number] = filled.get(number, 0) + gap + _width(line)
+                used = filled.get(number, 0)
+                start = max(min(offsets[cell.left], _WIDEST_TABLE), used and used + _COLUMN_GAP)
+                lines.setdefault(number, []).append(" " * (start - used) + line)
+                filled[number] = start + _width(line)
         table += ("".join(parts).rstrip(" ") for parts in lines.values())
     return "\n".join(table)
 
@@ -190,7 +192,8 @@ def _column_offsets(cells: list[_Cell]) -> dict[int, int]:
         ending.setdefault(cell.right, []).append(cell)
     offsets, offset = {}, 0
     for column in sorted(ending):
-        offset = offsets[column] = max([offset, *(offsets[cell.left] + cell.width + _COLUMN_GAP for cell in ending[column])])
+        ends = (offsets[cell.left] + cell.width + _COLUMN_GAP for cell in ending[column])
+        offset = offsets[column] = max([offset, *ends])
     return offsets
 
 

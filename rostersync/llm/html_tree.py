@@ -30,7 +30,9 @@ _BLOCKS = SPACED_BLOCKS | _tags(
 _OWN_LINES = _BLOCKS | _TABLE_PARTS | _tags("optgroup option")
 _VOID = _tags("area base br col embed frame hr img input link meta param source track wbr")
 _RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title xmp")
-_NOT_DISPLAYED = _tags("audio canvas datalist desc iframe noembed noframes noscript rp script style template title video")
+_NOT_DISPLAYED = _tags(
+    "audio canvas datalist desc iframe noembed noframes noscript rp script style template title video"
+)
 _PREFORMATTED = _tags("listing pre textarea xmp")
 _SCOPES = CELLS | _tags("button caption object table template")
 

@@ -93,7 +93,8 @@ class Lattice:
             nodes, lossless = targets[first:stop], first + np.flatnonzero(self._losses[first:stop] == 0)
             self._shorter[first:stop], self._longest[nodes] = self._longest[nodes], np.arange(first, stop)
             self._best[targets[lossless]] = lossless
-        np.minimum.at(self._leads, targets, np.where(self._best[targets] == np.arange(len(targets)), np.inf, self._losses))
+        is_best = self._best[targets] == np.arange(len(targets))
+        np.minimum.at(self._leads, targets, np.where(is_best, np.inf, self._losses))
 
     def best_paths(self) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """For each word the ids of its best path, the score, and the lead over its second best."""

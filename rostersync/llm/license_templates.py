@@ -99,6 +99,7 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License.
 """
+_UNLICENSE_OPENING = "This is free and unencumbered software released into the public domain."
 _GNU_HEADER = """
 you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software Foundation,
 either {version} of the License, or (at your option) any later version.
@@ -113,7 +114,7 @@ def default_templates() -> list[Template]:
         Template("BSD-2-Clause", "permissive", _BSD.format(third_clause="")),
         Template("BSD-3-Clause", "permissive", _BSD.format(third_clause=_NO_ENDORSEMENT)),
         Template("Apache-2.0", "permissive", _APACHE_HEADER),
-        Template("Unlicense", "public-domain", "This is free and unencumbered software released into the public domain."),
+        Template("Unlicense", "public-domain", _UNLICENSE_OPENING),
         Template("CC0-1.0", "public-domain", "CC0 1.0"),
         Template("LicenseRef-All-Rights-Reserved", "reserved", "All rights reserved."),
         *_notices(),

@@ -8,6 +8,7 @@ times the template's size, which rules out nearly all candidates before any sets
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
 from typing import Any, NamedTuple
@@ -28,7 +29,7 @@ _SCANNED = """
 """
 
 # For each byte: letters in lower case, digits, line feeds and all beyond ASCII unchanged, a space for the rest.
-_FOLDED = np.frombuffer(bytes(b if b > 127 or b == 10 or chr(b).isalnum() else 32 for b in range(256)).lower(), np.uint8)
+_FOLDED = np.frombuffer(re.sub(rb"[^a-z0-9\n\x80-\xFF]", b" ", bytes(range(256)).lower()), np.uint8)
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:
@@ -105,11 +106,13 @@ class _Matcher:
         hits = pc.indices_nonzero(entries.is_valid()).take(pc.list_parent_indices(holders)).to_numpy().astype(np.int64)
         order = np.argsort(flat(holders), kind="stable")
         templates, hits = flat(holders)[order], hits[order]
-        apart = (np.diff(templates) != 0) | (np.diff(rows[hits]) != 0) | (np.diff(hits) - 1 > self._widest_gap[templates[1:]])
+        too_far = np.diff(hits) - 1 > self._widest_gap[templates[1:]]
+        apart = too_far | (np.diff(templates) != 0) | (np.diff(rows[hits]) != 0)
         stretches = run_bounds(np.cumsum(np.append(0, apart))[: len(hits)])
         for stretch in np.flatnonzero(np.diff(stretches) >= self._shortest[templates[stretches[:-1]]]):
-            template = templates[stretches[stretch]]
-            first, last = self._densest(hits[stretches[stretch] : stretches[stretch + 1]].tolist(), self._longest[template])
+            start, stop = stretches[stretch : stretch + 2]
+            template = templates[start]
+            first, last = self._densest(hits[start:stop].tolist(), self._longest[template])
             bigrams, wanted = set(keys[first : last + 1].tolist()), self._sets[template]
             similarity = 2 * len(bigrams & wanted) / (len(bigrams) + len(wanted))
             if similarity >= self._threshold:
@@ -142,7 +145,7 @@ class _Matcher:
 
 def _without_overlaps(passages: list[_Passage]) -> list[_Passage]:
     kept, covered = [], set()
-    for passage in sorted(passages, key=lambda passage: (-passage.evidence, passage.first - passage.last, passage.template)):
+    for passage in sorted(passages, key=lambda found: (-found.evidence, found.first - found.last, found.template)):
         span = range(passage.first, passage.last + 1)
         if covered.isdisjoint(span):
             covered.update(span)

@@ -11,7 +11,6 @@ of similar length, and what rounding leaves over in one stratum is made up in th
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,8 +31,11 @@ _GRADES_PER_DOUBLING = 256
 
 def by_name(weights: Mapping[str, float], default: float = 0.0) -> Weights:
     """The given weights for the named sources, and ``default`` for all others."""
-    entries = list(chain.from_iterable((name, float(weight)) for name, weight in weights.items()))
-    return lambda source, place: F.coalesce(F.try_element_at(F.create_map(*map(F.lit, entries)), source), F.lit(default))
+
+    def weigh(source: Column, place: Column) -> Column:
+        return F.coalesce(*(F.when(source == name, weight) for name, weight in weights.items()), F.lit(float(default)))
+
+    return weigh
 
 
 def in_turn(*weights: float) -> Weights:
@@ -42,7 +44,12 @@ def in_turn(*weights: float) -> Weights:
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, share: float = 1.0, max_copies: int = 3, worth: Column | None = None, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1.0,
+    max_copies: int = 3,
+    worth: Column | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """How often to take each document so that the sources' words are in the ratio of ``weights``.
 
@@ -73,7 +80,8 @@ def plan_mix(
     odds = rated.withColumns({"chance": F.round(probability * _CERTAIN).cast("long"), "stratum": stratum})
     ranked = number_within(odds, ["place", "stratum"], [_pareto_rank(seed).asc_nulls_last(), "doc_id"], "rank")
     drawn = skew_join(ranked, _sample_sizes(ranked), ["place", "stratum"], "left")
-    copies = F.when(F.col("size") > 0, F.col("whole") + (F.col("rank") <= F.zeroifnull("sample")).cast("int")).otherwise(0)
+    is_drawn = F.col("rank") <= F.zeroifnull("sample")
+    copies = F.when(F.col("size") > 0, F.col("whole") + is_drawn.cast("int")).otherwise(0)
     return drawn.select(
         *("doc_id", "size", "source_size", "target"),
         (copies * F.col("size")).alias("taken"),
@@ -147,11 +155,12 @@ def _sample_sizes(odds: DataFrame) -> DataFrame:
     def allot(done: Column, stratum: Column) -> Column:
         wanted = stratum["expected"] + done["owed"] / stratum["length"]
         sample = F.greatest(F.least(F.round(wanted).cast("long"), stratum["most"]), stratum["least"])
-        allotted = F.array_append(done["samples"], F.struct(stratum["stratum"].alias("stratum"), sample.alias("sample")))
-        return F.struct(((wanted - sample) * stratum["length"]).alias("owed"), allotted.alias("samples"))
+        samples = F.array_append(done["samples"], F.struct(stratum["stratum"].alias("stratum"), sample.alias("sample")))
+        return F.struct(((wanted - sample) * stratum["length"]).alias("owed"), samples.alias("samples"))
 
     # Texts have fewer than 2**31 words, so a source has at most 124 strata.
     longest_first = F.sort_array(F.collect_list(F.struct("stratum", "expected", "length", "least", "most")), asc=False)
-    start = F.struct(F.lit(0.0), F.array()).cast("struct<owed double, samples array<struct<stratum long, sample long>>>")
+    no_samples = F.array().cast("array<struct<stratum long, sample long>>")
+    start = F.struct(F.lit(0.0).alias("owed"), no_samples.alias("samples"))
     plans = strata.groupBy("place").agg(F.aggregate(longest_first, start, allot).alias("plan"))
     return plans.select("place", F.inline("plan.samples"))

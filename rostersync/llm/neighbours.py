@@ -67,7 +67,7 @@ def build_index(embeddings: DataFrame, degree: int = 32) -> GraphIndex:
 
 
 def search(
-    index: GraphIndex, queries: DataFrame, k: int = 5, beam: int = 64, min_recall: float = 0.95, probes: int = 200
+    index: GraphIndex, queries: DataFrame, k: int = 5, beam: int = 128, min_recall: float = 0.95, probes: int = 200
 ) -> DataFrame:
     """For each query the ``k`` nearest rows found, apart from the row with the query's own ``vec_id``.
 
@@ -91,7 +91,7 @@ def search(
 
 
 def _walk(index: GraphIndex, queries: DataFrame, beam: int) -> DataFrame:
-    """The final beams. A query starts from a random beam of nodes, and from the node of its own vector if there is one."""
+    """The final beams. A query starts from random nodes, and from the node of its own vector if there is one."""
     count, per_block = queries.count(), _COMPONENTS_PER_BLOCK / (beam * 2 * index.degree * max(index.dimensions, 64))
 
     def hop(beams: DataFrame, seen: DataFrame, steps: int) -> DataFrame:
@@ -121,7 +121,8 @@ def _advance(rows: pa.Table, width: int, steps: int) -> pa.Table:
 
     The best ``steps`` newcomers are the next frontier. A query ends when none enters the better half of its beam.
     """
-    vectors, nodes, is_beam = from_codes(rows["code"]), rows["node"].fill_null(0).to_numpy(), rows["node"].is_null().to_numpy()
+    vectors, nodes = from_codes(rows["code"]), rows["node"].fill_null(0).to_numpy()
+    is_beam = rows["node"].is_null().to_numpy()
     held = rows.filter(is_beam)
     beams, similarities, frontiers = [], [], []
     for number, (_, first, stop) in enumerate(groups(rows["query_id"])):
@@ -139,15 +140,15 @@ def _advance(rows: pa.Table, width: int, steps: int) -> pa.Table:
 
 
 def _best(rows: DataFrame, group: str, k: int, *order: str) -> DataFrame:
-    """The first ``k`` rows of each group, with their ``rank``. Spark limits each task's rows before it shuffles them."""
+    """The first ``k`` rows of each group, with their ``rank``. Each task cuts its rows before the shuffle."""
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*map(F.expr, order)))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _rank(index: GraphIndex, queries: DataFrame, beams: DataFrame, k: int) -> DataFrame:
     # Ties go to smaller ids, so no result can hold more than the first k + 1 copies of a vector.
-    copies = _best(index.rows, "vector", k + 1, "id")
-    rows = copies.select(F.min("id").over(Window.partitionBy("vector")).alias("node"), F.col("id").alias("vec_id"), "vector")
+    copies = _best(index.rows, "vector", k + 1, "id").select(F.col("id").alias("vec_id"), "vector")
+    rows = copies.withColumn("node", F.min("vec_id").over(Window.partitionBy("vector")))
     asked = queries.select(F.col("id").alias("query_id"), F.col("vector").alias("query")).join(beams, "query_id")
     pairs = skew_join(asked.select("query_id", "query", F.explode("beam").alias("node")), rows, "node")
     scored = pairs.where("query_id != vec_id").select("query_id", "vec_id", cosine("query", "vector").alias("score"))
@@ -166,7 +167,8 @@ def _brute_force(rows: DataFrame, sample: pa.Table, k: int) -> DataFrame:
         return {"query_id": np.repeat(ids, real.sum(axis=1)), "score": scores[real]}
 
     scored = map_chunks(rows if len(ids) else rows.limit(0), "vector", best_of, "query_id long, score double")
-    return _best(scored, "query_id", k, "-score").groupBy("query_id").agg(F.count("*").alias("due"), F.min("score").alias("least"))
+    nearest = _best(scored, "query_id", k, "-score")
+    return nearest.groupBy("query_id").agg(F.count("*").alias("due"), F.min("score").alias("least"))
 
 
 def _recall(found: DataFrame, truth: DataFrame) -> float:

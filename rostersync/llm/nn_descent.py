@@ -41,8 +41,8 @@ def build_graph(nodes: DataFrame, size: int, dimensions: int, degree: int, settl
         lists = "node long, neighbours array<long>, similarities array<float>"
         offers = in_blocks(meetings, "place", size, per_block, meet, lists).withColumn("offered", F.lit(True))
         kept = (graph.select("node", "neighbours", "similarities", F.lit(False).alias("offered")) for graph in held)
-        keep = partial(_keep_best, degree=degree)
-        return store(in_blocks(union_all(offers, *kept), "node", size, per_block, keep, f"{lists}, fresh array<boolean>"))
+        keep, schema = partial(_keep_best, degree=degree), f"{lists}, fresh array<boolean>"
+        return store(in_blocks(union_all(offers, *kept), "node", size, per_block, keep, schema))
 
     graph, iteration = improved(_random_meetings(nodes, size // (2 * degree) + 1)), 0
     fresh_entries = F.zeroifnull(F.sum(F.size(F.array_remove("fresh", False))))
@@ -69,9 +69,10 @@ def _bounded_edges(graph: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _neighbour_meetings(graph: DataFrame, nodes: DataFrame, degree: int, iteration: int) -> DataFrame:
-    """Each node at its own ``place`` and at those of its neighbours, with the similarity that an offer has ``to_beat``."""
+    """Each node at its own ``place`` and at its neighbours', with the similarity that an offer has ``to_beat``."""
     ends = F.stack(F.lit(2), "node", "neighbour", "neighbour", "node").alias("node", "place")
-    visits = _bounded_edges(graph, degree, iteration).select(ends, "fresh").union(nodes.select("node", "node", F.lit(True)))
+    at_home = nodes.select("node", "node", F.lit(True))
+    visits = _bounded_edges(graph, degree, iteration).select(ends, "fresh").union(at_home)
     distinct = visits.repartition("node").groupBy("node", "place").agg(F.max("fresh").alias("fresh"))
     worst = graph.select("node", F.get("similarities", degree - 1).alias("to_beat"))
     return distinct.join(nodes.select("node", "code").join(worst, "node", "left").fillna(_OPEN, "to_beat"), "node")
@@ -102,5 +103,6 @@ def _keep_best(lists: pa.Table, degree: int) -> pa.Table:
         own = slice(bounds[first], bounds[stop])
         nodes.append(node)
         picks.append(own.start + nearest_first(ids[own], similarities[own], degree))
-    columns = {"neighbours": ids, "similarities": similarities, "fresh": np.repeat(lists["offered"].to_numpy(), lengths)}
-    return pa.table({"node": nodes, **{name: stacked([values[pick] for pick in picks]) for name, values in columns.items()}})
+    offered = np.repeat(lists["offered"].to_numpy(), lengths)
+    kept = (stacked([values[pick] for pick in picks]) for values in (ids, similarities, offered))
+    return pa.table([nodes, *kept], names=["node", "neighbours", "similarities", "fresh"])

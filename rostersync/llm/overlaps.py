@@ -62,7 +62,9 @@ def derive_links(members: DataFrame, candidates: DataFrame, ratio: Fraction) ->
 def _changes(led: DataFrame, ratio: Fraction) -> DataFrame:
     """Each member's changes, and its share of the leaders' overlap that is ``enough`` or ``needed`` for a link."""
     scale, own = ratio.numerator + ratio.denominator, F.col("size") * ratio.numerator
-    changed = led.withColumns({"added": F.array_except("shingles", "leader"), "removed": F.array_except("leader", "shingles")})
+    changed = led.withColumns(
+        {"added": F.array_except("shingles", "leader"), "removed": F.array_except("leader", "shingles")}
+    )
     added, removed, whole = (F.size(name).cast("long") * scale for name in ("added", "removed", "leader"))
     return changed.select(
         F.struct("family", (2 * (own + removed) <= whole).alias("core")).alias("cell"),
@@ -76,7 +78,8 @@ def _cell_pairs(leaders: DataFrame, cells: DataFrame, candidates: DataFrame, rat
     """The cells ``a`` and ``b`` between which links are possible, and whether ``all_link``."""
     for side in "ab":
         candidates = skew_join(candidates, leaders.toDF(f"family_{side}", f"leader_{side}"), f"family_{side}")
-    between = candidates.select("family_a", "family_b", F.size(F.array_intersect("leader_a", "leader_b")).alias("overlap"))
+    shared = F.array_intersect("leader_a", "leader_b")
+    between = candidates.select("family_a", "family_b", F.size(shared).alias("overlap"))
     pairs = between.union(leaders.select("family", "family", F.size("leader")))
     for side in "ab":
         named = cells.select(F.col("cell.family").alias(f"family_{side}"), F.struct("*").alias(side))
@@ -90,9 +93,11 @@ def _settled_links(pairs: DataFrame, changes: DataFrame) -> DataFrame:
     """The links of cells whose members all link: one row per member, and one tie per pair of cells."""
     same = F.col("a.cell") == F.col("b.cell")
     both_ways = pairs.select("a", "b").union(pairs.where(~same).select("b", "a"))
-    totals = both_ways.groupBy("a.cell", "a.first_set").agg(F.sum("b.documents").alias("linked"), F.max(same).alias("own"))
+    totals = both_ways.groupBy("a.cell", F.col("a.first_set").alias("tied_to")).agg(
+        F.sum("b.documents").alias("linked"), F.max(same).alias("own")
+    )
     links = F.col("linked") - F.when(F.col("own"), F.col("copies")).otherwise(0)
-    counted = skew_join(changes, totals, "cell").select("set_id", F.col("first_set").alias("tied_to"), links.alias("links"))
+    counted = skew_join(changes, totals, "cell").select("set_id", "tied_to", links.alias("links"))
     return counted.union(pairs.where(~same).select("a.first_set", "b.first_set", F.lit(0)))
 
 

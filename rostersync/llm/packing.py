@@ -60,8 +60,8 @@ def load_shard(path: str) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
     shard = pq.read_table(path)
     if not len(shard):
         return np.empty((0, 0), int), np.empty((0, 0), int), []
-    dtype = shard["dtype"][0].as_py()
-    return to_matrix(shard["input_ids"], dtype), to_matrix(shard["position_ids"], dtype), shard["cu_seqlens"].to_pylist()
+    ids, positions = (to_matrix(shard[name], shard["dtype"][0].as_py()) for name in ("input_ids", "position_ids"))
+    return ids, positions, shard["cu_seqlens"].to_pylist()
 
 
 class _RoomTree:

@@ -58,7 +58,9 @@ def segmentation(rank: int) -> Column:
         stop = edit["start"] + edit["length"]
         return F.concat(F.slice(ids, 1, edit["start"]), edit["ids"], F.slice(ids, stop + 1, F.size(ids) - stop))
 
-    return F.col("ids") if rank == 1 else F.aggregate(F.reverse(F.get("alternatives", rank - 2)["edits"]), "ids", edited)
+    if rank == 1:
+        return F.col("ids")
+    return F.aggregate(F.reverse(F.get("alternatives", rank - 2)["edits"]), "ids", edited)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -101,7 +103,7 @@ def _encode(chunk: pa.RecordBatch, model: PieceModel, n_best: int) -> dict[str,
         (_, best), *others = lattice.n_best(numbers[closest], n_best)
         places = list(zip((offsets[closest] - offsets[first]).tolist(), best, strict=True))
         return [
-            (score - loss, [(start, len(old), new) for (start, old), new in zip(places, path, strict=True) if new != old])
+            (score - loss, [(at, len(old), new) for (at, old), new in zip(places, path, strict=True) if new != old])
             for loss, path in others
         ]
 

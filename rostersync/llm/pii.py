@@ -117,7 +117,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
     is_seed, document = F.col("kind") != DISCOVERED, Window.partitionBy("doc_id")
     seed_before = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start")) > F.col("start")
     seed_after = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start"))) < F.col("end")
-    apart = placed.withColumn("apart", ~F.coalesce(seed_before | seed_after, F.lit(False))).where(is_seed | F.col("apart"))
+    overlaps_seed = (seed_before | seed_after).eqNullSafe(True)
+    apart = placed.withColumn("counts", is_seed | ~overlaps_seed).where("counts")
     patterns = _patterns(_cue_words(F.col("before")), _cue_words(F.col("after")))
     return apart.select("doc_id", "kind", "start", "end", F.lower("value").alias("value"), patterns.alias("patterns"))
 
@@ -174,7 +175,8 @@ def _phrase(*words: Column) -> Column:
 def _patterns(before: Column, after: Column) -> Column:
     """The word before a mention, the two before it and the two after it."""
     last, second_last = F.try_element_at(before, F.lit(-1)), F.try_element_at(before, F.lit(-2))
-    phrases = [("left", _phrase(last)), ("left", _phrase(second_last, last)), ("right", _phrase(F.get(after, 0), F.get(after, 1)))]
+    first, second = F.get(after, 0), F.get(after, 1)
+    phrases = [("left", _phrase(last)), ("left", _phrase(second_last, last)), ("right", _phrase(first, second))]
     return F.array(*(F.struct(F.lit(side).alias("side"), phrase.alias("phrase")) for side, phrase in phrases))
 
 
@@ -254,6 +256,6 @@ def _masked(text: Column, spans: Column) -> Column:
 
         return F.concat_ws("", F.transform(opening, piece), between(F.element_at(ends, -1), F.size(characters)))
 
-    opening = F.sort_array(F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["kind"].alias("kind"))))
+    opening = F.array_sort(spans, lambda span, other: span["start"] - other["start"])
     parts = F.split(text, "").alias("characters"), opening.alias("opening"), F.sort_array(spans["end"]).alias("ends")
     return let(F.struct(*parts), joined)

@@ -113,7 +113,8 @@ def measures(text: Column) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     def covered(starts: Column) -> Column:
-        return array_sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(_REPEAT_WINDOW))))
+        width = F.lit(_REPEAT_WINDOW)
+        return array_sum(F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, width)))
 
     def twin_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
@@ -122,9 +123,9 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start"))))
+        placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
         any_repeated = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeated, let(let(ordered, twin_starts), covered)).otherwise(0)
+        return F.when(any_repeated, let(let(F.sort_array(placed), twin_starts), covered)).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
     windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)))

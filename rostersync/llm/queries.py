@@ -26,9 +26,9 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 def quality_rules(spark: SparkSession, input_dir: str) -> DataFrame:
     """The measures of every document, and whether the thresholds of its language and source keep it."""
-    return quality.assess(read(spark, input_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "outlying"
-    )
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = quality.assess(read(spark, input_dir, "documents"))
+    return verdicts.select("doc_id", *measures, "base_failed", "kept", "outlying")
 
 
 def packed_tokens(
@@ -43,7 +43,7 @@ def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """For every document the number of seeds of each kind, a digest of their spans, and all spans as text."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

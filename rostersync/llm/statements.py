@@ -7,7 +7,9 @@ WITH RECURSIVE texts AS (
     ) AS words
     FROM documents
 ),
-words AS (SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
@@ -34,7 +36,9 @@ FROM sizes s
 
 WITHOUT_REPEATS = r"""
 WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
-words AS (SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+words AS (
+    SELECT doc_id, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts
+),
 windows AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS passage FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)

@@ -19,7 +19,7 @@ _KEYS_PER_BLOCK = 16
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The ``id`` and ``vector`` of the rows whose ``embedding`` has a direction: all components finite, not all zero."""
+    """The ``id`` and ``vector`` of the rows whose ``embedding`` is finite throughout and not zero."""
     vectors = rows.select(F.col("vec_id").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     return one_row_per_id(vectors.where(finite & F.exists("vector", lambda component: component != 0)), "id")
@@ -82,6 +82,6 @@ def stacked(rows: list[np.ndarray]) -> pa.ListArray:
 
 
 def nearest_first(ids: np.ndarray, similarities: np.ndarray, count: int) -> np.ndarray:
-    """The positions of the ``count`` most similar distinct ids. An id counts where it first stands; ties go to the smaller."""
+    """Where the ``count`` most similar distinct ids first stand. Ties go to the smaller id."""
     _, firsts = np.unique(ids, return_index=True)
     return firsts[np.argsort(-similarities[firsts], kind="stable")[:count]]

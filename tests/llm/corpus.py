@@ -28,7 +28,8 @@ def words(text: str | None) -> list[str]:
 def prose(seed: int, length: int, word_length: int = 4) -> str:
     """Random words, so that texts of different seeds share no passage."""
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices("abcdefghilmnoprstu", k=word_length + chance.randrange(-1, 2))) for _ in range(length))
+    sizes = (word_length + chance.randrange(-1, 2) for _ in range(length))
+    return " ".join("".join(chance.choices("abcdefghilmnoprstu", k=size)) for size in sizes)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:

@@ -13,23 +13,36 @@ from rostersync.llm.tables import SCHEMAS
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_same_rows, frame
 
+TAGS = "p div b a li ul ol dd h1 br pre table tr td tbody caption".split()
 PAGES = {
     "inline": ("a <b> b</b><i>c </i>\n\t d&nbsp;&amp;&copy; &#x41;&#000000066;&#99999999999;", "a bc d\xa0&© AB�"),
-    "blocks": ("<h1>T</h1>a<div>b</div><div><div>c</div></div><p>d<br>e<br><br>f</p>g", "T\n\na\nb\nc\n\nd\ne\n\nf\n\ng"),
+    "blocks": (
+        "<h1>T</h1>a<div>b</div><div><div>c</div></div><p>d<br>e<br><br>f</p>g", "T\n\na\nb\nc\n\nd\ne\n\nf\n\ng"
+    ),
     "implied ends": ("<p><b>a<br><p>b<div>c</div>d</p>e<h1>f<h2>g</h1>h", "a\n\nb\n\nc\nd\n\ne\n\nf\n\ng\n\nh"),
     "implied body": ("<head><title>t</title><meta a=b><style>p{}</style>a</body></html> b", "a b"),
-    "not text": ('<!DOCTYPE x><?x?><!-- <p>a --><script>"</p><!--"</script><a title="x>y">b</a> 1 < 2<!-- c', "b 1 < 2"),
+    "not text": (
+        '<!DOCTYPE x><?x?><!-- <p>a --><script>"</p><!--"</script><a title="x>y">b</a> 1 < 2<!-- c', "b 1 < 2"
+    ),
     "hidden": ("<p hidden>a<p>b<span style='DISPLAY: none'>c<b>d</b></span><template><p>e</template>f", "bf"),
-    "invisible": ("<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div><i aria-hidden=true>c", "b\nc"),
+    "invisible": (
+        "<div style='visibility:hidden'>a<b style='visibility:visible'>b</b></div><i aria-hidden=true>c", "b\nc"
+    ),
     "closed": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "hidden item": ("<ul><li hidden>a<li>b</ul><svg><path hidden /><text>c</text></svg>", "- b\n\nc"),
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
     "preformatted": ("a<pre>\n  b  <b>c</b>\r\n\n d</pre><textarea><p>&lt;</textarea>", "a\n\n  b  c\n\n d\n\n<p><"),
-    "lists": ("<ol start=9><li>a<br>b<ul><li>c<li><p>d</ul><li>e<li></ol>f", "9. a\n   b\n   - c\n   - d\n\n10. e\n\nf"),
+    "lists": (
+        "<ol start=9><li>a<br>b<ul><li>c<li><p>d</ul><li>e<li></ol>f", "9. a\n   b\n   - c\n   - d\n\n10. e\n\nf"
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote>d<br>e</blockquote>", "a\n  b\nc\n\n  d\n  e"),
-    "table": ("<table><caption>c<tr><th>Name<th>N<tr><td>Al<td>1<tr><td><td>22</table>", "c\nName  N\nAl    1\n      22"),
+    "table": (
+        "<table><caption>c<tr><th>Name<th>N<tr><td>Al<td>1<tr><td><td>22</table>", "c\nName  N\nAl    1\n      22"
+    ),
     "implied row": ("<table>stray<td>名前<td>b<tr><td>é<td>d</table><td>e", "stray\n名前  b\né     d\n\ne"),
-    "spans": ("<table><tr><td rowspan=2>a<td colspan=2>long one<td>z<tr><td>b<td>c<td>d", "a  long one  z\n   b  c      d"),
+    "spans": (
+        "<table><tr><td rowspan=2>a<td colspan=2>long one<td>z<tr><td>b<td>c<td>d", "a  long one  z\n   b  c      d"
+    ),
     "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd<td>e</table><td>f</table>", "a  b   c  f\n   dd  e"),
     "layout table": (f"<table><td>menu<td>{'word ' * 20}</table>", f"menu\n\n{' '.join(['word'] * 20)}"),
     "cut off": ("a<a href='b", "a"),
@@ -43,7 +56,7 @@ def test_page_is_laid_out(case):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from("p div b a li ul ol dd h1 br pre table tr td tbody caption".split()))))
+@given(st.lists(st.tuples(st.sampled_from(["", "/"]), st.sampled_from(TAGS))))
 def test_no_word_is_lost_or_doubled_in_any_soup_of_tags(tags):
     html = "".join(f"<{closing}{tag}>w{n};" for n, (closing, tag) in enumerate(tags))
     assert sorted(map(int, re.findall(r"w(\d+);", render(html)))) == list(range(len(tags)))

@@ -27,7 +27,9 @@ def reshared(sizes, weights):
 def test_sources_come_near_their_capped_targets_whatever_the_partitioning(spark):
     chance = random.Random(5)
     counts = {"B": 12, "a": 900, "a2": 300, "blank": 0, "é": 100, "￿": 200, "𠀋": 150, None: 60}
-    rows = [("w " * int(chance.lognormvariate(4, 1) + 1), source) for source, count in counts.items() for _ in range(count)]
+    rows = [
+        ("w " * int(chance.lognormvariate(4, 1) + 1), source) for source, count in counts.items() for _ in range(count)
+    ]
     rows += [*((text, "a") for text in ODD_TEXTS), (None, "blank"), ("w " * 20_000, "a")]
     docs = with_clashing_columns(documents(spark, [(n, text, None, source) for n, (text, source) in enumerate(rows)]))
     plan = mixing.plan_mix(docs, mixing.in_turn(5, 2, 1))
@@ -38,7 +40,9 @@ def test_sources_come_near_their_capped_targets_whatever_the_partitioning(spark)
     by_source = {source: [row for row in planned if rows[row.doc_id][1] == source] for source in counts}
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in reshared(sizes, dict(zip(counts, [5, 2, 1] * 3))).items():
-        assert all(row.source_size == sizes[source] and row.target == pytest.approx(target) for row in by_source[source])
+        assert all(
+            row.source_size == sizes[source] and row.target == pytest.approx(target) for row in by_source[source]
+        )
         assert sum(row.taken for row in by_source[source]) == pytest.approx(target, rel=0.01)
 
     repeated = docs.union(docs.where("doc_id < 9")).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
@@ -50,7 +54,9 @@ def test_sources_come_near_their_capped_targets_whatever_the_partitioning(spark)
 
 def test_the_sample_has_a_fixed_size_and_follows_unequal_probabilities(spark):
     worths = [1.0, 3.0, 6.0, 1000.0, 0.0, None]
-    docs = documents(spark, [(n, "five words in every text", "en", "web" if n < 6000 else "unwanted") for n in range(6600)])
+    docs = documents(
+        spark, [(n, "five words in every text", "en", "web" if n < 6000 else "unwanted") for n in range(6600)]
+    )
     worth = F.lit(worths)[(F.col("doc_id") % len(worths)).cast("int")]
     plan = mixing.plan_mix(docs, mixing.by_name({"web": 1}), share=8000 / 6600, worth=worth).toPandas()
 

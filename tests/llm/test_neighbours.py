@@ -22,10 +22,14 @@ def test_recall_is_high_for_indexed_and_for_new_queries_despite_a_crowd_of_copie
     vectors = (chance.normal(size=(3000, 24)) * chance.lognormal(size=(3000, 1))).astype(np.float32)
     vectors[1000:2000] = vectors[1000]
     vectors[2000:2300] = vectors[2000] * chance.normal(1, 0.05, (300, 24))
-    asked = {n: vectors[n] for n in range(0, 3000, 50)} | {-n: chance.normal(size=24).astype(np.float32) for n in range(1, 40)}
+    asked = {n: vectors[n] for n in range(0, 3000, 50)} | {
+        -n: chance.normal(size=24).astype(np.float32) for n in range(1, 40)
+    }
 
     index = neighbours.build_index(frame(spark, enumerate(vectors.tolist()), SCHEMA), degree=16)
-    found = neighbours.search(index, frame(spark, [(n, query.tolist()) for n, query in asked.items()], SCHEMA)).toPandas()
+    found = neighbours.search(
+        index, frame(spark, [(n, query.tolist()) for n, query in asked.items()], SCHEMA)
+    ).toPandas()
     assert index.size == 2001 and index.nodes.where("size(links) NOT BETWEEN 16 AND 48").isEmpty()
 
     hits = 0
@@ -39,7 +43,9 @@ def test_recall_is_high_for_indexed_and_for_new_queries_despite_a_crowd_of_copie
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (4, [0.0, 2.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0]), (2, [-3e38, 0.0]), (1, [1e-40, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]), (4, [0.0, 2.0]), (3, [0.0, -1.0]), (3, [0.0, -1.0]), (2, [-3e38, 0.0]), (1, [1e-40, 0.0])
+    ]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0], [1.0, 0.0, 0.0]]
     rows = with_clashing_columns(frame(spark, [*usable, *enumerate(unusable, start=10), (None, [1.0, 1.0])], SCHEMA))
     found = neighbours.search(neighbours.build_index(rows), rows.where("vec_id = 0 OR vec_id >= 10"))

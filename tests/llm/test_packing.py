@@ -53,21 +53,26 @@ def test_endless_runs_are_encoded_without_loss(encoding):
 
 def test_shards_hold_every_token_once_with_positions_that_restart(spark, tmp_path, encoding):
     length, end = 64, encoding.eot_token
-    texts = [*ODD_TEXTS, "<|endoftext|>", " a" * 63, " a" * 64, prose(0, 20_000), *(prose(n, n % 30) for n in range(400))]
+    texts = [
+        *ODD_TEXTS, "<|endoftext|>", " a" * 63, " a" * 64, prose(0, 20_000), *(prose(n, n % 30) for n in range(400))
+    ]
     rows = [*enumerate(texts), (9, texts[9]), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows))
     stored = packing.write_packed(docs, tokenizer_path(BYTE_VOCABULARY), str(tmp_path / "packed"), length)
 
     segments = Counter()
     for shard in (tmp_path / "packed").glob("part-*"):
-        for ids, positions, borders, row in zip(*packing.load_shard(str(shard)), pq.read_table(shard).to_pylist(), strict=True):
+        sequences = pq.read_table(shard).to_pylist()
+        for ids, positions, borders, row in zip(*packing.load_shard(str(shard)), sequences, strict=True):
             assert len(ids) == length and borders[0] == 0 and borders[-1] == row["n_tokens"]
             assert set(ids[borders[-1] :]) <= {end} and not positions[borders[-1] :].any()
-            for (first, stop), doc_id, offset in zip(pairwise(borders), row["doc_ids"], row["doc_offsets"], strict=True):
+            for (first, stop), doc_id, at in zip(pairwise(borders), row["doc_ids"], row["doc_offsets"], strict=True):
                 assert positions[first:stop].tolist() == list(range(stop - first))
-                segments[doc_id, offset, *ids[first:stop].tolist()] += 1
+                segments[doc_id, at, *ids[first:stop].tolist()] += 1
     tokens = [(doc_id, [*encoding.encode_ordinary(text or ""), end]) for doc_id, text in rows]
-    assert segments == Counter((doc_id, at, *ids[at : at + length]) for doc_id, ids in tokens for at in range(0, len(ids), length))
+    assert segments == Counter(
+        (doc_id, at, *ids[at : at + length]) for doc_id, ids in tokens for at in range(0, len(ids), length)
+    )
     assert sum(len(ids) for _, ids in tokens) > 0.99 * length * stored.count()
 
 

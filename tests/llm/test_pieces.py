@@ -43,7 +43,9 @@ def all_segmentations(text, processor, unknown_score):
 
 def test_the_n_best_are_the_best_of_all_segmentations(spark, model_path, processor):
     chance, n = random.Random(6), 6
-    texts = ["x", "aaaaaaa", "      ", "a a a a a a", *("".join(chance.choices("theinra  é\n𠀋", k=11)) for _ in range(80))]
+    texts = [
+        "x", "aaaaaaa", "      ", "a a a a a a", *("".join(chance.choices("theinra  é\n𠀋", k=11)) for _ in range(80))
+    ]
     encoded = pieces.encode(documents(spark, enumerate(texts)), model_path, n)
     unknown_score = min(map(processor.get_score, range(len(processor)))) - 10
     for row in encoded.withColumns({f"rank{rank}": pieces.segmentation(rank) for rank in range(1, n + 1)}).collect():
@@ -56,12 +58,16 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, model_path, process
 
 def test_the_best_is_what_sentencepiece_finds_in_the_same_lattice(spark, model_path, processor):
     texts = [prose(n, 8, word_length=7) for n in range(50)]
-    found = pieces.encode(documents(spark, enumerate(texts)), model_path, n_best=1).select("doc_id", "ids", "alternatives")
+    found = pieces.encode(
+        documents(spark, enumerate(texts)), model_path, n_best=1
+    ).select("doc_id", "ids", "alternatives")
     assert_same_rows(found, [(n, processor.encode(text), []) for n, text in enumerate(texts)])
 
 
 def test_every_text_comes_back_exactly(spark, model_path, processor):
-    texts = [*ODD_TEXTS, " lead", "trail  ", "<s> </s> <0x41> <unk>", "x;\r\n", prose(0, 30_000), "abc" * 10_000, " " * 5000]
+    texts = [
+        *ODD_TEXTS, " lead", "trail  ", "<s> </s> <0x41> <unk>", "x;\r\n", prose(0, 30_000), "abc" * 10_000, " " * 5000
+    ]
     rows = [*enumerate(texts), (3, texts[3]), (None, "no id")]
     encoded = pieces.encode(with_clashing_columns(documents(spark, rows)), model_path)
     encoded = frame(spark, encoded.collect(), encoded.schema)

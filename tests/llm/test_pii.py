@@ -24,13 +24,17 @@ def digits_of(value):
 PLAIN_RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda value: max(map(int, value.split("."))) <= 255),
-    "card": (r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))),
+    "card": (
+        r"[0-9]([\x20-]?[0-9])+", lambda value: 13 <= len(digits_of(value)) <= 19 and passes_luhn(digits_of(value))
+    ),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits_of(value)) <= 15),
 }
 
 
 def test_seeds_are_those_of_the_plain_rules(spark, tmp_path):
-    parts = [CARD, "4111-1111-1111-1112", "a.b@c.example", "@", "x@y", "+1 (555) 010-9999", "+12", "10.0.0.255", "1.2.3.256"]
+    parts = [
+        CARD, "4111-1111-1111-1112", "a.b@c.example", "@", "x@y", "+1 (555) 010-9999", "+12", "10.0.0.255", "1.2.3.256"
+    ]
     parts += ["000001.2.3.4", "9" * 30, ".", "-", "_", "%", " ", " ", "\n", "𠀋é"]
     chance = random.Random(2)
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", *("".join(chance.choices(parts, k=12)) for _ in range(300))]
@@ -66,7 +70,9 @@ def test_patterns_of_seeds_discover_identifiers_that_vouch_for_further_patterns(
 
     def discovered(bootstrap):
         rows = pii.find_personal_data(docs, bootstrap).collect()
-        return sorted(texts[row.doc_id][span.start : span.end] for row in rows for span in row.spans if span.kind == "identifier")
+        return sorted(
+            texts[row.doc_id][span.start : span.end] for row in rows for span in row.spans if span.kind == "identifier"
+        )
 
     first_hop = sorted([*handles, *handles, "jo_1987"])
     assert discovered(pii.Bootstrap(min_confidence=0.3, iterations=1)) == first_hop

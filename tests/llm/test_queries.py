@@ -33,13 +33,17 @@ def test_every_stage_of_the_pipeline_takes_effect_and_a_second_start_writes_noth
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     encoded = corpus_pipeline.run(spark, str(tmp_path), output_dir)
 
-    good, distinct, redacted, mixed = (spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1])
+    good, distinct, redacted, mixed = (
+        spark.read.parquet(f"{output_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]
+    )
     assert good.dtypes == distinct.dtypes == redacted.dtypes == mixed.dtypes == docs.dtypes
     assert_same_rows(good.select("doc_id"), zip([*clean, 107, 108, 5, None]))
     assert_same_rows(distinct.select("doc_id", "text"), clean.items())
     assert_same_rows(redacted.select("doc_id", "text"), (clean | {41: f"{prose(41, 80)} [EMAIL]"}).items())
     assert mixed.where("source = 'a'").count() == 3 * 21 and mixed.where("source IS NULL").count() < 21
-    assert_same_rows(pieces.decode(encoded, queries.tokenizer_path(queries.PIECE_MODEL)), mixed.select("doc_id", "text"))
+    assert_same_rows(
+        pieces.decode(encoded, queries.tokenizer_path(queries.PIECE_MODEL)), mixed.select("doc_id", "text")
+    )
 
     before = files_under(output_dir)
     corpus_pipeline.run(spark, str(tmp_path), output_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
@@ -25,12 +26,12 @@ def by_all_windows(texts, width):
 @pytest.mark.parametrize(("width", "cover"), [(20, DifferenceCover()), (7, DifferenceCover(7, (0, 1, 3)))])
 def test_passages_are_found_at_every_pair_of_offsets(spark, width, cover):
     chance, texts = random.Random(4), [*ODD_TEXTS, *ODD_TEXTS, "a " * 100, prose(1, 50_000) + "\n" + prose(1, 30)]
-    for first in range(cover.period):
-        for second in range(cover.period):
-            for length in (width - 1, width):
-                passage = prose(chance.random(), length)
-                texts += [f"{prose(chance.random(), lead)} {passage}\t{prose(chance.random(), lead % 2)}" for lead in (first, second)]
-    texts += [prose(2, 60)] * 300 + [prose(2, 60).upper()] + [" ".join(chance.choices("aaaaab", k=200)) for _ in range(20)]
+    for *leads, length in product(range(cover.period), range(cover.period), (width - 1, width)):
+        passage = prose(chance.random(), length)
+        texts += [f"{prose(chance.random(), lead)} {passage}\t{prose(chance.random(), lead % 2)}" for lead in leads]
+    texts += [prose(2, 60)] * 300 + [prose(2, 60).upper()] + [
+        " ".join(chance.choices("aaaaab", k=200)) for _ in range(20)
+    ]
     rows = list(zip(chance.sample(range(-500, 5000), len(texts)), texts, strict=True))
     rows += [rows[7], (rows[8][0], prose(2, 25)), (None, prose(2, 60))]
     found = remove_repeats(with_clashing_columns(documents(spark, rows)), width, cover)

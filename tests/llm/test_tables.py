@@ -42,8 +42,10 @@ def test_chunks_hold_whole_rows_of_about_the_given_size():
 
 def test_a_passage_in_every_document_reaches_its_bucket_twice_per_task():
     passage = "the very same words"
-    batches = [pa.record_batch({"doc_id": range(n, n + 50), "text": [f"{prose(n + i, 9)} {passage}" for i in range(50)]}) for n in range(0, 500, 50)]
-    dealt = pa.Table.from_batches(repeats._deal(batches, partial(jaccard._shingles, width=4), ["key", "doc_id"], 16, 0, 1))
+    batches = pa.table({"doc_id": range(500), "text": [f"{prose(n, 9)} {passage}" for n in range(500)]}).to_batches(50)
+    dealt = pa.Table.from_batches(
+        repeats._deal(batches, partial(jaccard._shingles, width=4), ["key", "doc_id"], 16, 0, 1)
+    )
     (key,), _ = jaccard._shingle_sets(pa.array([passage]), 4)
     buckets = np.repeat(dealt["bucket"], [keys.count(key) for keys in dealt["key"].to_pylist()])
     assert len(buckets) == 500 and (buckets >= 0).sum() == 2 and len(set(buckets)) > 5
