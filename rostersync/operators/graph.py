@@ -7,54 +7,60 @@ are only ever aggregated or joined, never gathered, so a node may have any numbe
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.operators.joins import keep_matching, skew_join, union_all
+from rostersync.operators.joins import first_per_key, keep_matching, skew_join, union_all
 from rostersync.sources.workspace import materialize, materialize_all
 
-# The passes that a walk takes before it considers longer strides, which a shallow graph never needs.
-_SINGLE_STEPS = 4
+# The passes that a walk takes before it builds shortcuts, which a shallow graph never needs.
+_PLAIN_PASSES = 2
 
 
 def distances(starts: DataFrame, edges: DataFrame, graph_keys: Sequence[str] = ()) -> DataFrame:
     """Every ``node`` that can be reached from each ``origin``, with the least number of ``steps``.
 
     ``starts`` holds the nodes where each origin stands after 0 steps. ``graph_keys`` names columns
-    of both tables that tell separate graphs apart. No path is stored but those from an origin, and
-    each only once, by the pass that finds it.
+    of both tables that tell separate graphs apart. Only paths from an origin are stored. Each pass
+    extends those that the last one found or shortened, and stores only what it finds or shortens.
 
-    A shortest path passes a node at every distance. So from the nodes at the last k distances,
-    *jumps* of exactly k steps reach all those at the next k. The jumps double in length whenever
-    that takes no more rows than the passes so far have read: along chains and rings, not around a hub.
+    Beside the edges, a pass may take *jumps*, which follow one edge per node and double in length
+    from pass to pass. They cross long chains and rings quickly and cannot multiply around a hub.
     """
-    ends, junction = [*graph_keys, "origin", "node"], [*graph_keys, "src"]
-    jumps, known = materialize_all(
-        edges.select(*junction, "dst").distinct(), starts.select(*ends).distinct().withColumn("steps", F.lit(0))
+    ends, junction, steps = [*graph_keys, "origin", "node"], [*graph_keys, "src"], F.col("steps")
+    moves, found = materialize_all(
+        edges.select(*junction, "dst").distinct().withColumn("length", F.lit(1)),
+        starts.select(*ends).distinct().withColumn("steps", F.lit(0)),
     )
-    size, stride, reach = jumps.count(), 1, 0
-    for passes in itertools.count(1):
-        frontier = known.where(F.col("steps") > reach - stride).withColumnRenamed("node", "src")
-        landed = skew_join(frontier, jumps, junction).withColumns({"node": F.col("dst"), "steps": F.col("steps") + stride})
-        shortest = known.union(landed.select(*known.columns)).groupBy(*ends).agg(F.min("steps").alias("steps"))
-        found = materialize(shortest.where(F.col("steps") > reach))
-        known, reach = known.union(found), reach + stride
-        if found.where(F.col("steps") == reach).isEmpty():
-            return known
-        if passes >= _SINGLE_STEPS and _pairs_of_jumps(jumps, graph_keys) <= passes * size:
-            first, second = jumps.withColumnRenamed("dst", "via"), jumps.withColumnRenamed("src", "via")
-            jumps = materialize(skew_join(first, second, [*graph_keys, "via"]).select(*junction, "dst").distinct())
-            stride *= 2
-
-
-def _pairs_of_jumps(jumps: DataFrame, graph_keys: Sequence[str]) -> float:
-    """In how many ways one jump can follow another."""
-    ends = jumps.select(*graph_keys, F.posexplode(F.array("src", "dst")).alias("arrives", "node"))
-    ways = F.sum("arrives").cast("double") * F.sum(1 - F.col("arrives"))
-    return ends.groupBy(*graph_keys, "node").agg(ways.alias("ways")).agg(F.sum("ways")).first()[0]
+    known, jumps, passes, doublings = found, _chain_edges(moves, graph_keys), 0, moves.count().bit_length()
+    while not found.isEmpty():
+        landed = skew_join(found.withColumnRenamed("node", "src"), moves, junction)
+        landed = landed.withColumns({"node": F.col("dst"), "steps": steps + F.col("length")})
+        paths = union_all(known.withColumn("before", steps), landed).groupBy(*ends)
+        best = paths.agg(F.min(steps).alias("steps"), F.min("before").alias("before"))
+        better, passes = best.where(~steps.eqNullSafe(F.col("before"))).drop("before"), passes + 1
+        if 0 <= passes - _PLAIN_PASSES < doublings:
+            found, jumps = materialize_all(better, _doubled(jumps, graph_keys))
+            moves = moves.unionByName(jumps)
+        else:
+            found = materialize(better)
+        known = known.union(found)
+    return known.groupBy(*ends).agg(F.min(steps).alias("steps"))
+
+
+def _chain_edges(edges: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
+    """For each node the edge most like the link of a chain: to a node that leads on and that few others lead to."""
+    ends = edges.select(*graph_keys, F.posexplode(F.array("src", "dst")).alias("arrives", "dst"))
+    degrees = ends.groupBy(*graph_keys, "dst").agg(F.sum("arrives").alias("arrivals"), F.count("*").alias("degree"))
+    onward = skew_join(edges, degrees.where(F.col("degree") > F.col("arrivals")), [*graph_keys, "dst"])
+    return first_per_key(onward, [*graph_keys, "src"], "arrivals").select(*edges.columns)
+
+
+def _doubled(jumps: DataFrame, graph_keys: Sequence[str]) -> DataFrame:
+    first, second = jumps.withColumnRenamed("dst", "via"), jumps.withColumnRenamed("src", "via").drop("length")
+    return skew_join(first, second, [*graph_keys, "via"]).drop("via").withColumn("length", 2 * F.col("length"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
