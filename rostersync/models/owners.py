@@ -25,7 +25,8 @@ _LETTERS = "array_join(words, '')"
 def _keys(named: DataFrame, spellings: dict[str, Column]) -> DataFrame:
     """Each ``id`` once per ``rule`` whose spelling its name has, with that spelling's hash as ``key``."""
     rules = F.explode(F.map_from_arrays(F.lit(list(spellings)), F.array(*spellings.values()))).alias("rule", "spelling")
-    return named.select("id", rules).where(F.col("spelling") != "").select("id", "rule", F.xxhash64("spelling").alias("key"))
+    spelled = named.select("id", rules).where(F.col("spelling") != "")
+    return spelled.select("id", "rule", F.xxhash64("spelling").alias("key"))
 
 
 def _whole_name_keys(named: DataFrame, abbreviations: bool) -> DataFrame:
@@ -93,8 +94,8 @@ class OwnerMatcher:
             )
         )
         parts = _part_keys(namesakes).withColumn("is_part", F.lit(True))
-        keys = union_all(_whole_name_keys(namesakes, abbreviations=True), parts).select("id.*", "rule", "key", "is_part")
-        keys, shared = materialize(keys.distinct()), ["key", "rule", "mapped"]
+        keys, shared = union_all(_whole_name_keys(namesakes, abbreviations=True), parts), ["key", "rule", "mapped"]
+        keys = materialize(keys.select("id.*", "rule", "key", "is_part").distinct())
         counts = keys.groupBy(*shared).agg(F.sum("persons").alias("rivals"), F.count("*").alias("names"))
         telling = skew_join(keys, counts, shared).where(F.isnull("is_part") | (F.col("names") * self._min_score <= 1))
         evidence = F.concat_ws("|", "rule", "mapped", F.least(F.ceil(F.log2("rivals")), F.lit(4)))
@@ -127,4 +128,5 @@ class OwnerMatcher:
         accounts = drop_matching(self._accounts, person_san, "san")
         scored = model.score(self._candidates(accounts, person_san))
         best = first_per_key(scored.withColumn("doubt", -F.col("score")), "id", ["doubt", "person_id"])
-        return skew_join(accounts, best.where(F.col("score") >= self._min_score), "id").select("dn", "person_id", "score")
+        plausible = best.where(F.col("score") >= self._min_score)
+        return skew_join(accounts, plausible, "id").select("dn", "person_id", "score")

@@ -30,8 +30,8 @@ def screen(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     taken = materialize(skew_join(existing, asked.distinct(), ["field", "key"]).distinct())
     checked = keyed
     for field in ("dn_key", "login_key"):
-        keys = taken.where(F.col("field") == field).select(F.col("key").alias(field), F.lit(True).alias(f"{field}_taken"))
-        checked = skew_join(checked, keys, field, "left")
+        keys = taken.where(F.col("field") == field).select("key", F.lit(True))
+        checked = skew_join(checked, keys.toDF(field, f"{field}_taken"), field, "left")
     refusal = (
         F.when(is_blank("display_name"), MISSING_ATTRIBUTE)
         .when(F.col("dn_key_taken"), DN_EXISTS)

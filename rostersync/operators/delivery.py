@@ -28,15 +28,16 @@ def outstanding(changes: DataFrame, later: Tables) -> DataFrame:
     attribute must hold the new value and no other.
     """
     op, is_creation = F.col("op"), F.col("op") == ops.ADD_ENTRY
-    logins = changes.where(is_creation & (F.col("attr") == "samaccountname")).select("dn", F.lower("val").alias("login_key"))
+    logins = changes.where(is_creation & (F.col("attr") == "samaccountname"))
     holders = directory.flatten(later.dir_entries).groupBy("login_key").agg(F.min("dn_key").alias("found_at"))
-    places = skew_join(logins, holders, "login_key").select("dn", "found_at")
+    places = skew_join(logins.withColumn("login_key", F.lower("val")), holders, "login_key").select("dn", "found_at")
     asked = materialize(
         skew_join(changes, places, "dn", "left")
         .withColumnRenamed("dn", "sent_to")
         .withColumn("dn", F.when(is_creation, F.col("found_at")).otherwise(F.lower("sent_to")))
     )
-    facts = materialize(keep_matching(merge.directory_values(later.dir_entries, later.group_members), asked, ["dn", "attr"]))
+    values = merge.directory_values(later.dir_entries, later.group_members)
+    facts = materialize(keep_matching(values, asked, ["dn", "attr"]))
     several = facts.groupBy("dn", "attr").agg((F.min("val") != F.max("val")).alias("several")).where("several")
     checked = flag_matching(flag_matching(asked, facts, _FACT, "present"), several, ["dn", "attr"], "several")
     reason = (
@@ -77,14 +78,16 @@ def differences(earlier: Tables, later: Tables) -> DataFrame:
 
     def facts(export: Tables, is_later: bool) -> DataFrame:
         entries = export.dir_entries.where(F.col("dn").isNotNull()).select(F.lower("dn").alias("dn"))
-        values = merge.directory_values(export.dir_entries, export.group_members).where(F.col("attr") != "distinguishedname")
-        return union_all(values.select(*_FACT), entries).withColumn("is_later", F.lit(is_later))
+        values = merge.directory_values(export.dir_entries, export.group_members).select(*_FACT)
+        compared = values.where(F.col("attr") != "distinguishedname")
+        return union_all(compared, entries).withColumn("is_later", F.lit(is_later))
 
     sides = union_all(facts(earlier, False), facts(later, True)).groupBy(*_FACT)
     added, kept, is_entry = F.col("added"), F.col("kept"), F.col("attr").isNull()
     compared = sides.agg(F.min("is_later").alias("added"), (F.min("is_later") != F.max("is_later")).alias("kept"))
     compared = materialize(compared.where(is_entry | ~kept))
-    entries = compared.where(is_entry & ~kept).withColumn("op", F.when(added, ops.ADD_ENTRY).otherwise(ops.DELETE_ENTRY))
+    entry_op = F.when(added, ops.ADD_ENTRY).otherwise(ops.DELETE_ENTRY)
+    entries = compared.where(is_entry & ~kept).withColumn("op", entry_op)
     values = skew_join(compared.where(~is_entry), compared.where(is_entry & kept).select("dn"), "dn")
     values = values.withColumn("op", F.when(added, ops.ADD_VALUE).otherwise(ops.DELETE_VALUE))
     return union_all(entries, values).select("op", *_FACT)

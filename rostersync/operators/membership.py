@@ -110,7 +110,7 @@ def member_lists(tables: Tables, settings: SyncSettings) -> DataFrame:
 
 
 def member_list_pieces(tables: Tables, settings: SyncSettings, piece_size: int) -> DataFrame:
-    """``member_lists`` cut into pieces of at most ``piece_size``, numbered from 1. An empty group has one empty piece."""
+    """``member_lists`` in pieces of at most ``piece_size``, numbered from 1. An empty group has one empty piece."""
     numbered = number_within(wanted_membership(tables, settings), ["group_dn"], ["member_dn"], "place")
     pieces = numbered.groupBy("kind", "group_dn", F.ceil(F.col("place") / piece_size).alias("piece"))
     return pieces.agg(F.sort_array(F.collect_list("member_dn")).alias("members"))

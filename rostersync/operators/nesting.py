@@ -87,7 +87,7 @@ def access_changes(group_members: DataFrame, member_changes: DataFrame) -> DataF
     listed = materialize(flagged.fillna({"nested": False}))
 
     nested = listed.where("nested")
-    named = nested.where(F.col("op").isNotNull()).select(F.lit("changes").alias("origin"), F.col("member_dn").alias("node"))
+    named = nested.where(F.col("op").isNotNull()).select(F.lit("changes"), "member_dn").toDF("origin", "node")
     below = graph.distances(named, nested.withColumnsRenamed({"group_dn": "src", "member_dn": "dst"}))
     inside = skew_join(listed, below.select(F.col("node").alias("group_dn")), "group_dn")
     touched_members = materialize(union_all(member_changes, inside).select("member_dn").distinct())

@@ -41,7 +41,8 @@ def count_holders(staff: DataFrame, grants: DataFrame, min_holders: int, hub_deg
     hubs' groups are counted once per class, not once per unit.
     """
     flagged, cell = flag_hubs(staff, grants, hub_degree), ["unit", "group_dn"]
-    counted = skew_join(flagged.where(~F.col("is_hub")), grants, "member").groupBy(*cell).agg(F.count("*").alias("holders"))
+    ordinary = skew_join(flagged.where(~F.col("is_hub")), grants, "member")
+    counted = ordinary.groupBy(*cell).agg(F.count("*").alias("holders"))
     hubs = flagged.where("is_hub").select("unit", "member")
     if not hubs.isEmpty():
         classes = equal_sets(hubs, "unit", "member").select("unit", "first_owner")

@@ -111,7 +111,7 @@ def unplanned_changes(
 
 
 def _finished_run(spark: SparkSession, input_dir: str, settings: SyncSettings, output_dir: str | None) -> Run:
-    """The full run stored in ``output_dir``. Only without that folder is it done anew, since a report must create nobody."""
+    """The full run stored in ``output_dir``. A report must create nobody there, so only without it is one done."""
     sync = FullSync.at(spark, input_dir, settings, output_dir)
     if output_dir and not sync.run.is_finished():
         raise ValueError(f"{output_dir} holds no finished run {sync.run.id}")

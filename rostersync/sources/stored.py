@@ -80,7 +80,8 @@ class StreamTable(BatchedTable):
     def _parts(self) -> list[_Part]:
         """The fewest parts that hold all batches, oldest first. A merge stands for all lower parts before it."""
         merged = (name.rpartition("-") for name in files.children(self.spark, f"{self.folder}/_merged"))
-        stored = [*(_Part(batch, 0) for batch in self.batches()), *(_Part(batch, int(level)) for batch, _, level in merged)]
+        stored = [_Part(batch, int(level)) for batch, _, level in merged]
+        stored += [_Part(batch, 0) for batch in self.batches()]
         parts: list[_Part] = []
         for part in sorted(stored):
             parts = [*(earlier for earlier in parts if earlier.level >= part.level), part]

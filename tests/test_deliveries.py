@@ -44,7 +44,9 @@ def state_dir(spark, both_exports):
 
 def test_undelivered_changes_are_those_that_the_later_export_lacks(spark, both_exports, state_dir):
     found = deliveries.undelivered_changes(spark, both_exports, SETTINGS, state_dir)
-    assert_same_rows(found.where("reason = 'entry_missing'").groupBy("dn").count(), [(SMITH, 11), (group_dn("postY"), 7)])
+    assert_same_rows(
+        found.where("reason = 'entry_missing'").groupBy("dn").count(), [(SMITH, 11), (group_dn("postY"), 7)]
+    )
     expected = [
         (PLATO, "sn", "Plato", "value_missing"),
         (group_dn("deptB"), "displayname", "Finance", "old_value_kept"),

@@ -50,7 +50,9 @@ def test_the_pieces_of_a_member_list_are_bounded_and_add_up_to_the_list(spark, a
         assert len(row.members) <= 3 and len(joined.setdefault(row.group_dn, [])) == 3 * (row.piece - 1)
         joined[row.group_dn] += row.members
     assert len(pieces) > len(joined)
-    assert joined == {dn: members for _, dn, _, members in run_sql(awkward_dir, sql.statement("member_lists")).fetchall()}
+    assert joined == {
+        dn: members for _, dn, _, members in run_sql(awkward_dir, sql.statement("member_lists")).fetchall()
+    }
 
 
 def test_a_refused_or_lost_group_does_not_stop_the_others(spark, tmp_path, output_dir):

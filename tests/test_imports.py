@@ -86,7 +86,9 @@ def test_ldif_dump_becomes_entries_members_and_quarantine(spark, tmp_path, outpu
     problems = sorted(row.problem for row in spark.read.parquet(f"{output_dir}/quarantine").collect())
     assert problems == ["change_record", "malformed_line", "malformed_line", "no_dn", "several_dns"]
     kept_aside = spark.read.parquet(f"{output_dir}/quarantined_lines").orderBy("line_no").collect()
-    assert [row.line for row in kept_aside] == [line for line in DUMP[DUMP.index("dn: cn=broken") :].split("\n") if line]
+    assert [row.line for row in kept_aside] == [
+        line for line in DUMP[DUMP.index("dn: cn=broken") :].split("\n") if line
+    ]
 
 
 def test_large_dumps_of_either_line_ending_in_one_folder_are_each_read_by_many_tasks(spark, tmp_path):

@@ -125,12 +125,16 @@ def test_reordered_shortened_misspelled_and_transliterated_names_find_their_owne
 
 def test_a_typo_finds_its_owner_among_lookalikes_whatever_the_ids(spark, tmp_path):
     # Made-up people who differ in surname only. Each account has the last letter of its surname wrong.
-    surnames = ["Pet" + "".join(parts) + "ov" for parts in itertools.product(["ukh", "ar", "elm", "its", "yan"], repeat=3)]
+    surnames = [
+        "Pet" + "".join(parts) + "ov" for parts in itertools.product(["ukh", "ar", "elm", "its", "yan"], repeat=3)
+    ]
     surnames.insert(60, "Petrov")
     site = {
         "persons": [(f"{n:03d}", f"{surname} Ivan Ilich") for n, surname in enumerate(surnames)],
         "person_san": [(f"{n}", f"{n:03d}") for n in range(len(surnames))],
-        "ad_users": [("", f"{n}", "", "", f"{name[:-1]}f Ivan Ilich", "", "", "", name) for n, name in enumerate(surnames)],
+        "ad_users": [
+            ("", f"{n}", "", "", f"{name[:-1]}f Ivan Ilich", "", "", "", name) for n, name in enumerate(surnames)
+        ],
     }
     found = learning.account_owner_matching(spark, write_inputs(tmp_path, site)).select("dn", "person_id")
     assert_same_rows(found, [(surname, f"{n:03d}") for n, surname in enumerate(surnames) if n % 5 == 0])
@@ -239,7 +243,9 @@ def test_planted_roles_are_recovered(spark):
 
 @pytest.mark.parametrize("hub_degree", [0, 32, 100])
 def test_roles_are_the_same_whoever_counts_as_a_hub(spark, hub_degree):
-    hubs, units, bundle = ([f"{name}{n}" for n in range(size)] for name, size in [("hub", 30), ("unit", 33), ("group", 33)])
+    hubs, units, bundle = (
+        [f"{name}{n}" for n in range(size)] for name, size in [("hub", 30), ("unit", 33), ("group", 33)]
+    )
     staff = [*itertools.product(hubs, units), ("ordinary", "unit0"), ("hub0", "small"), ("a", "small"), ("b", "small")]
     persons = {person for person, _ in staff}
     tables = tables_of(
@@ -251,4 +257,6 @@ def test_roles_are_the_same_whoever_counts_as_a_hub(spark, hub_degree):
     )
     expected = dict.fromkeys(itertools.product(units, bundle), 30) | {("unit0", "group0"): 31, ("small", "group1"): 3}
     found = roles.mine(tables, EXAMPLE, base_confidence=1.0, min_grants=3, hub_degree=hub_degree)
-    assert_same_rows(found.select("unit_id", "group_dn", "holders"), [(*cell, count) for cell, count in expected.items()])
+    assert_same_rows(
+        found.select("unit_id", "group_dn", "holders"), [(*cell, count) for cell, count in expected.items()]
+    )

@@ -50,7 +50,9 @@ def test_unique_rule_counts_on_from_the_highest_number(spark):
 
 def test_numbering_goes_on_after_a_number_of_any_length(spark):
     numbers = [0, 9, 10**18 - 2, 10**18 - 1, 2 * 10**18 - 1, 10**37 - 1, 10**37 + 5, 129 * 10**60 - 1]
-    taken = [(f"{stem}00{number}",) * 2 for stem, highest in zip("abcdefgh", numbers) for number in (highest, highest // 9)]
+    taken = [
+        (f"{stem}00{number}",) * 2 for stem, highest in zip("abcdefgh", numbers) for number in (highest, highest // 9)
+    ]
     persons = frame(spark, [(f"{stem}{n}", stem) for stem in "abcdefgh" for n in (1, 2)], schemas.INPUTS["persons"])
     found = naming.with_unique_names(naming.name_parts(persons), frame(spark, taken, "uname string, san string"))
     expected = {f"{stem}{n}": f"{stem}{highest + n}" for stem, highest in zip("abcdefgh", numbers) for n in (1, 2)}

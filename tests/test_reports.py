@@ -70,7 +70,9 @@ def test_a_transfer_starts_within_a_month_of_leaving(spark, clinic_with):
 
 
 def test_the_delay_runs_from_the_first_eligible_hire_to_the_first_account(spark, clinic_with):
-    accounts = [("3", "early", "20190108"), ("3", "second", "20190601"), ("6", "late", "20190131"), ("8", "odd", "20190231")]
+    accounts = [
+        ("3", "early", "20190108"), ("3", "second", "20190601"), ("6", "late", "20190131"), ("8", "odd", "20190231")
+    ]
     folder = clinic_with(
         person_san=[(login.upper(), person) for person, login, _ in accounts],
         dir_entries=[user(login, login, whenCreated=[f"{day}090000.0Z"]) for _, login, day in accounts],
@@ -98,4 +100,6 @@ def test_access_changes_follow_nesting_and_spare_those_with_another_path(spark,
         *((group, ANNA.lower(), "lost", 1) for group in (b, x)),
         (manual, PLATO.lower(), "lost", 1),
     ]
-    assert_same_rows(group_reports.effective_access_changes(spark, clinic_with(group_members=nesting), SETTINGS), expected)
+    assert_same_rows(
+        group_reports.effective_access_changes(spark, clinic_with(group_members=nesting), SETTINGS), expected
+    )

@@ -30,7 +30,9 @@ def test_new_accounts_read_only_what_they_need_and_force_no_broadcast(spark, cli
         (groups.department_membership, "leave_date", 16),
     ],
 )
-def test_the_export_or_the_employments_are_scanned_once_and_shuffles_stay_few(spark, clinic_dir, job, column, exchanges):
+def test_the_export_or_the_employments_are_scanned_once_and_shuffles_stay_few(
+    spark, clinic_dir, job, column, exchanges
+):
     with configured(spark, AS_IF_LARGE | {"spark.sql.maxMetadataStringLength": "1000"}), written_tables() as written:
         plans = "\n".join([physical_plan(job(spark, clinic_dir)), *(table.plan for table in written)])
     assert len(re.findall(rf"ReadSchema: .*\b{column}:", plans)) == 1

@@ -28,7 +28,9 @@ def test_a_batch_is_stored_once_and_the_latest_row_of_a_key_counts(spark, output
 def test_many_batches_are_read_from_few_files(spark, output_dir):
     table = StreamTable(spark, output_dir, schemas.columns("key val"), ["key"], fan_in=3)
     for number in [*range(28), 27]:
-        table.append(f"{number:02d}", frame(spark, [(f"{number}", "own"), (None, f"{number}")], table.schema).coalesce(1))
+        table.append(
+            f"{number:02d}", frame(spark, [(f"{number}", "own"), (None, f"{number}")], table.schema).coalesce(1)
+        )
         assert len(table.read().inputFiles()) <= 6
     assert len(table.read().inputFiles()) == 2
     assert_same_rows(table.read(), [(None, "27"), *((f"{number}", "own") for number in range(28))])

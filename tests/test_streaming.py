@@ -100,7 +100,9 @@ def test_logins_are_numbered_on_without_gaps_and_never_change(spark, replay, awk
     assert_same_rows(stored, SITE["person_san"] + [(row.san, row.id) for row in logins])
 
 
-def test_no_batch_reads_earlier_output_and_many_batches_are_read_from_few_files(spark, awkward_dir, tmp_path, output_dir):
+def test_no_batch_reads_earlier_output_and_many_batches_are_read_from_few_files(
+    spark, awkward_dir, tmp_path, output_dir
+):
     for part in range(9):
         write_rows(tmp_path / "landing" / f"{part}.parquet", "employees", SITE["employees"][part::9])
     with pytest.MonkeyPatch.context() as patch:
