@@ -46,19 +46,17 @@ def repeated(docs: DataFrame, extract: Extractor, report: str, expected_keys: in
         if bucket["bucket"][0].as_py() >= 0:
             twins = _has_twin(flat(bucket["key"]))
             doc_ids, values = doc_ids[twins], values[twins]
-        order = np.argsort(doc_ids, kind="stable")
-        bounds = run_bounds(doc_ids[order])
-        return pa.table({"doc_id": doc_ids[order[bounds[:-1]]], "found": to_lists(values[order], bounds)})
+        return pa.table({"doc_id": doc_ids, "found": values})
 
     def one_pass(turn: int) -> DataFrame:
         deal = partial(_deal, extract=extract, fields=fields, buckets=buckets, turn=turn, passes=passes)
         dealt = docs.mapInArrow(deal, dealt_schema)
-        return store(dealt.groupBy("bucket").applyInArrow(settle, "doc_id long, found array<long>"))
+        return store(dealt.groupBy("bucket").applyInArrow(settle, "doc_id long, found long"))
 
     found = union_all(*map(one_pass, range(passes)))
     # A document's values are as bounded as its text, and lie in too many tasks to gain by a partial step.
     by_document = found.repartition("doc_id").groupBy("doc_id")
-    return by_document.agg(F.sort_array(F.flatten(F.collect_list("found"))).alias(report))
+    return by_document.agg(F.sort_array(F.collect_list("found")).alias(report))
 
 
 def _deal(
