@@ -11,6 +11,7 @@ from rostersync.llm.arrays import bounds_of, from_bytes, owners, places, to_byte
 
 # An odd multiplier with well-spread bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -21,12 +22,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``split_words``, with a 64-bit hash in place of each word."""
-    words, bounds = split_words(texts)
-    coded = words.cast(pa.binary()).dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[coded.indices.to_numpy()], bounds
+    """Like ``split_words``, with a 64-bit hash for each word. All words are hashed at once, eight bytes a step."""
+    data, bounds = to_bytes(texts)
+    data = np.pad(np.insert(data, bounds[:-1], ord(" ")), (0, 8), constant_values=ord(" "))
+    is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    borders = np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1
+    starts, lengths = borders[::2], borders[1::2] - borders[::2]
+    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes, longer, done = lengths.astype(np.uint64) * _MULTIPLIER, slice(None), 0
+    while len(left := lengths[longer] - done):
+        taken = eight_bytes[starts[longer] + done] & _FIRST_BYTES[np.minimum(left, 8)]
+        hashes[longer] = _stir(_stir(hashes[longer] + taken))
+        longer, done = np.flatnonzero(left > 8) if done == 0 else longer[left > 8], done + 8
+    return hashes, np.searchsorted(starts, bounds + np.arange(len(bounds)))
 
 
 def cut_before_spaces(texts: pa.Array, unless_after: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -54,6 +62,12 @@ def fingerprints(hashes: np.ndarray, starts: np.ndarray, width: int, seed: int =
     state = np.full(len(starts), xxhash.xxh3_64_intdigest(b"", seed), np.uint64)
     for offset in range(width):
         state += hashes[offset:][starts]
-        state *= _MULTIPLIER
-        state ^= state >> np.uint64(29)
+        _stir(state)
     return state.view(np.int64)
+
+
+def _stir(state: np.ndarray) -> np.ndarray:
+    """Spread each bit over the others, in place and one to one."""
+    state *= _MULTIPLIER
+    state ^= state >> np.uint64(29)
+    return state
