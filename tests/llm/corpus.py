@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rostersync.llm.tables import SCHEMAS
 from tests.support import frame
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a b c \x85 \x00 \x00\x00", "𠀋 É é  é\n\n▁x "]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "a\u00a0b\u2003c \x85 \x00 \x00\x00", "𠀋 É é  e\u0301\n\n▁x "]
 
 # Names that the operators use for columns of their own.
 _CLASHING = (

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, frame
 
 TAGS = "p div b a li ul ol dd h1 br pre table tr td tbody caption".split()
 PAGES = {
-    "inline": ("a <b> b</b><i>c </i>\n\t d&nbsp;&amp;&copy; &#x41;&#000000066;&#99999999999;", "a bc d\xa0&© AB�"),
+    "inline": ("a <b> b</b><i>c </i>\n\t d&nbsp;&amp;&copy; &#x41;&#000000066;&#99999999999;", "a bc d\xa0&© AB\ufffd"),
     "blocks": (
         "<h1>T</h1>a<div>b</div><div><div>c</div></div><p>d<br>e<br><br>f</p>g", "T\n\na\nb\nc\n\nd\ne\n\nf\n\ng"
     ),
@@ -39,7 +39,7 @@ PAGES = {
     "table": (
         "<table><caption>c<tr><th>Name<th>N<tr><td>Al<td>1<tr><td><td>22</table>", "c\nName  N\nAl    1\n      22"
     ),
-    "implied row": ("<table>stray<td>名前<td>b<tr><td>é<td>d</table><td>e", "stray\n名前  b\né     d\n\ne"),
+    "implied row": ("<table>stray<td>名前<td>b<tr><td>e\u0301<td>d</table><td>e", "stray\n名前  b\ne\u0301     d\n\ne"),
     "spans": (
         "<table><tr><td rowspan=2>a<td colspan=2>long one<td>z<tr><td>b<td>c<td>d", "a  long one  z\n   b  c      d"
     ),

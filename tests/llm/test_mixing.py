@@ -26,7 +26,7 @@ def reshared(sizes, weights):
 
 def test_sources_come_near_their_capped_targets_whatever_the_partitioning(spark):
     chance = random.Random(5)
-    counts = {"B": 12, "a": 900, "a2": 300, "blank": 0, "é": 100, "￿": 200, "𠀋": 150, None: 60}
+    counts = {"B": 12, "a": 900, "a2": 300, "blank": 0, "é": 100, "\uffff": 200, "𠀋": 150, None: 60}
     rows = [
         ("w " * int(chance.lognormvariate(4, 1) + 1), source) for source, count in counts.items() for _ in range(count)
     ]

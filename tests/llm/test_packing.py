@@ -39,7 +39,7 @@ def test_the_segment_tree_finds_the_fit_that_a_search_of_all_sequences_finds(siz
 
 
 @settings(deadline=None, max_examples=300)
-@given(texts=st.lists(st.none() | st.text("as' 1.\n\t\xa0\x85 яР𠀋", max_size=30), max_size=5))
+@given(texts=st.lists(st.none() | st.text("as' 1.\n\t\xa0\x85\u2003яР𠀋", max_size=30), max_size=5))
 def test_encoding_each_distinct_word_once_gives_the_ids_of_the_whole_text(encoding, texts):
     ids, bounds = byte_bpe.encode_texts(pa.array(texts, pa.string()), encoding)
     expected = [[*encoding.encode_ordinary(text or ""), encoding.eot_token] for text in texts]

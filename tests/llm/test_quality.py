@@ -68,7 +68,8 @@ def test_no_documents_give_no_verdicts(spark):
 
 def test_merged_sketches_equal_one_of_all_values_and_are_right_to_two_percent(spark):
     values = np.append(np.random.default_rng(1).lognormal(0, 3, 2000), np.zeros(100))
-    rows = frame(spark, [("all", n % 7, value) for n, value in enumerate([*values, None])], "whole string, part int, value double")
+    parts = [("all", n % 7, value) for n, value in enumerate([*values, None])]
+    rows = frame(spark, parts, "whole string, part int, value double")
     merged = sketches.merge(sketches.build(rows, ["whole", "part"], "value"), ["whole"])
     assert_same_rows(merged, sketches.build(rows, ["whole"], "value"))
     ranks = [0.01, 0.25, 0.5, 0.99]
