@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.functions.text import is_blank
-from rostersync.operators.joins import first_per_key, skew_join
+from rostersync.operators.joins import first_per_key, keep_matching
 from rostersync.sources.workspace import materialize
 
 CREATED = "created"
@@ -25,21 +25,17 @@ def screen(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     export counts, also what the snapshots leave out, and case is ignored as the directory does.
     """
     keyed = materialize(candidates.withColumns({"dn_key": F.lower("dn"), "login_key": F.lower("san")}))
-    # The export is read once and narrowed to the few keys in question before anything regroups it.
-    asked, existing = (rows.unpivot([], ["dn_key", "login_key"], "field", "key") for rows in (keyed, entries))
-    taken = materialize(skew_join(existing, asked.distinct(), ["field", "key"]).distinct())
-    checked = keyed
-    for field in ("dn_key", "login_key"):
-        keys = taken.where(F.col("field") == field).select("key", F.lit(True))
-        checked = skew_join(checked, keys.toDF(field, f"{field}_taken"), field, "left")
-    refusal = (
-        F.when(is_blank("display_name"), MISSING_ATTRIBUTE)
-        .when(F.col("dn_key_taken"), DN_EXISTS)
-        .when(F.col("login_key_taken"), LOGIN_EXISTS)
+    order, key = ["san", "id"], ["field", "key"]
+    both_keys = F.posexplode(F.array("dn_key", "login_key")).alias(*key)
+    asked = keyed.select(*order, both_keys)
+    # The export is read once, and narrowed to the few keys in question before anything regroups it.
+    taken = keep_matching(entries.select(both_keys), asked, key)
+    clashes = keep_matching(asked, taken, key).groupBy(*order).agg(F.min("field").alias("clash"))
+    refusal = F.when(is_blank("display_name"), MISSING_ATTRIBUTE).otherwise(
+        F.lit([DN_EXISTS, LOGIN_EXISTS])[F.col("clash")]
     )
-    checked = checked.withColumn("refusal", refusal)
+    checked = materialize(keyed.join(clashes, order, "left").withColumn("refusal", refusal))
 
-    order = ["san", "id"]
     contenders = checked.where(F.col("refusal").isNull()).select(*order, "dn_key", "login_key")
     first_per_login = first_per_key(contenders, "login_key", order).drop("login_key")
     winners = first_per_key(first_per_login, "dn_key", order).select(*order, F.lit(True).alias("won"))

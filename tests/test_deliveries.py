@@ -21,7 +21,7 @@ def later_export(tmp_path_factory):
     """The clinic after its first run, but for these mishaps and edits."""
     delivered, _ = run_once(CLINIC, tmp_path_factory.mktemp("before"))
     entries = dict(delivered["dir_entries"])
-    del entries[SMITH], entries[group_dn("postY")]
+    del entries[SMITH], entries[group_dn("postY")], entries[group_dn("deptZ")]
     entries[MOVED_PLATO] = entries.pop(PLATO) | {"useraccountcontrol": ["512"], "sn": []}
     entries[group_dn("deptB")] = entries[group_dn("deptB")] | {"displayname": ["Accounts", "Finance"]}
     entries[user_dn("Plato")] = user("Plato", "Plato", userAccountControl=["514"])[1]

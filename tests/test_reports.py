@@ -93,7 +93,8 @@ def test_coverage_counts_a_person_once_at_every_grain(spark, clinic_dir):
 
 def test_access_changes_follow_nesting_and_spare_those_with_another_path(spark, clinic_with):
     a, b, manual, x = (group_dn(login).lower() for login in ("deptA", "deptB", "manual", "postX"))
-    nesting = [("cn=wiki", a), ("cn=wiki", b), ("cn=wiki", ANNA), ("cn=all", "cn=wiki"), (b, "cn=temps"), ("cn=temps", "cn=tom")]
+    nesting = [("cn=wiki", a), ("cn=wiki", b), ("cn=wiki", ANNA), ("cn=all", "cn=wiki")]
+    nesting += [(b, "cn=temps"), ("cn=temps", "cn=tom")]
     expected = [
         *((group, IVAN.lower(), "gained", depth) for group, depth in [(a, 1), ("cn=wiki", 2), ("cn=all", 3)]),
         *((group, "cn=tom", "lost", depth) for group, depth in [(b, 2), ("cn=wiki", 3), ("cn=all", 4)]),

@@ -23,8 +23,8 @@ def test_new_accounts_read_only_what_they_need_and_force_no_broadcast(spark, cli
 @pytest.mark.parametrize(
     ("job", "column", "exchanges"),
     [
-        (accounts.provision_users, "attrs", 22),
-        (groups.sync_groups, "attrs", 40),
+        (accounts.provision_users, "attrs", 24),
+        (groups.sync_groups, "attrs", 42),
         (snapshots.group_snapshot, "attrs", 1),
         (groups.sync_memberships, "attrs", 17),
         (groups.department_membership, "leave_date", 16),
