@@ -16,6 +16,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"{WORD_CHARACTER}+"), 0)
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by single spaces; empty for null."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s(?:\s+|(?<! ))", " "))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostersync.llm import html_text, jaccard, licenses, mixing, neighbours, packing, pieces, pii, quality, substrings
+from rostersync.llm.expressions import single_spaced
 from rostersync.llm.tables import read
 from rostersync.sources.workspace import output_folder
 
@@ -65,7 +66,7 @@ def jaccard_join(spark: SparkSession, input_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words every document loses to earlier passages of 20 words, and a digest of what is left."""
     cut = substrings.remove_repeats(read(spark, input_dir, "documents"), window=20)
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
 
 
 def page_text(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostersync.llm.arrays import bounds_of, flat, map_chunks, to_lists
+from rostersync.llm.arrays import bounds_of, flat, from_bytes, map_chunks, to_bytes, to_lists
 from rostersync.llm.repeats import repeated
 from rostersync.llm.tables import identified_texts, store, text_bytes
-from rostersync.llm.words import fingerprints, hash_words, split_words, windows
+from rostersync.llm.words import find_words, fingerprints, hash_words, windows
 
 _USUAL_WORD_BYTES = 5
 
@@ -46,12 +46,13 @@ def remove_repeats(docs: DataFrame, window: int = 20, cover: DifferenceCover | N
     """Remove each word that lies in a run of ``window`` words which also starts earlier.
 
     Earlier is in a document with a smaller ``doc_id``, or further left in the same one, and is
-    judged on the input. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``text``, the kept words
-    joined by single spaces. Windows count as equal if their 96-bit fingerprints are.
+    judged on the input. Returns ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` passages as
+    ranges of words from 0, and the ``text`` without them. White space outside the passages stays as
+    it is. Windows count as equal if their 96-bit fingerprints are.
 
-    A null, empty or blank text has no words and gives an empty text. A text of fewer words than a
-    window loses nothing; a long one is processed whole. Rows without an id are left out, and rows
-    that share an id are one document with the greatest of their texts. No rows give no rows.
+    A null, empty or blank text, or one of fewer words than a window, comes back unchanged; a long
+    one is processed whole. Rows without an id are left out, and rows that share an id are one
+    document with the greatest of their texts. No rows give no rows.
     """
     cover = cover or DifferenceCover()
     if window < cover.period:
@@ -72,7 +73,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, cover: DifferenceCover | N
         anchored.join(originals, "doc_id", "left"),
         "text",
         partial(_cut, window=window, cover=cover),
-        "doc_id long, n_words long, n_removed long, text string",
+        "doc_id long, n_words long, n_removed long, removed array<struct<start long, end long>>, text string",
     )
 
 
@@ -99,22 +100,31 @@ def _extend(chunk: pa.RecordBatch, window: int, cover: DifferenceCover) -> dict[
 
 
 def _cut(chunk: pa.RecordBatch, window: int, cover: DifferenceCover) -> dict[str, pa.Array | np.ndarray]:
-    words, bounds = split_words(chunk["text"])
+    data, text_bounds = to_bytes(chunk["text"])
+    word_starts, word_ends, bounds = find_words(data, text_bounds)
     rows, starts = _anchored_windows(chunk["anchors"], bounds, window, cover)
-    is_copy = np.zeros(len(words), bool)
-    is_copy[bounds[rows] + starts] = True
-    is_copy[_positions(chunk["originals"], bounds)] = False
-    copies_so_far = np.concatenate([np.zeros(window, np.int64), np.cumsum(is_copy)])
-    is_kept = copies_so_far[window:] == copies_so_far[:-window]
-    kept_bounds = bounds_of(is_kept)[bounds]
+    is_copy = ~np.isin(bounds[rows] + starts, _positions(chunk["originals"], bounds))
+    rows, firsts, stops = _passages(rows[is_copy], starts[is_copy], window)
+
+    cuts = np.stack([word_starts[bounds[rows] + firsts], word_ends[bounds[rows] + stops - 1]], axis=1)
+    kept = np.concatenate(np.split(data, cuts.ravel())[::2])
+    by_text = np.searchsorted(rows, np.arange(len(bounds)))
+    texts = from_bytes(kept, text_bounds - bounds_of(cuts[:, 1] - cuts[:, 0])[by_text], pa.string())
     return {
         "doc_id": chunk["doc_id"],
         "n_words": np.diff(bounds),
-        "n_removed": np.diff(bounds) - np.diff(kept_bounds),
-        "text": pc.binary_join(to_lists(words.filter(is_kept), kept_bounds), pa.scalar(" ", words.type)),
+        "n_removed": np.diff(bounds_of(stops - firsts)[by_text]),
+        "removed": to_lists(pa.StructArray.from_arrays([firsts, stops], ["start", "end"]), by_text),
+        "text": pc.if_else(chunk["text"].is_null(), None, texts),
     }
 
 
+def _passages(rows: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word and end of each run of sorted windows that overlap or touch."""
+    opens = (np.diff(rows, prepend=-1) != 0) | (np.diff(starts, prepend=0) > window)
+    return rows[opens], starts[opens], starts[np.roll(opens, -1)] + window
+
+
 def _anchored_windows(
     anchors: pa.Array, bounds: np.ndarray, window: int, cover: DifferenceCover
 ) -> tuple[np.ndarray, np.ndarray]:

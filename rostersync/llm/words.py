@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from rostersync.llm.arrays import bounds_of, from_bytes, owners, places, to_bytes
@@ -14,27 +13,31 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts, divided by ASCII white space, and the bounds of each text's; null has none."""
-    parts = pc.ascii_split_whitespace(texts.fill_null(""))
-    is_word = pc.binary_length(parts.values).to_numpy() > 0
-    return parts.values.filter(is_word), bounds_of(is_word)[parts.offsets.to_numpy()]
+def find_words(data: np.ndarray, text_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the bytes of some texts, and the bounds of each text's words.
+
+    Words are divided by ASCII white space, whose bytes are part of no other character.
+    """
+    spaced = np.insert(data, text_bounds, ord(" "))
+    is_blank = (spaced == ord(" ")) | ((spaced >= ord("\t")) & (spaced <= ord("\r")))
+    borders = np.flatnonzero(is_blank[1:] != is_blank[:-1])
+    bounds = np.searchsorted(borders, text_bounds + np.arange(len(text_bounds))) // 2
+    inserted = owners(bounds)
+    return borders[::2] - inserted, borders[1::2] - inserted, bounds
 
 
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``split_words``, with a 64-bit hash for each word. All words are hashed at once, eight bytes a step."""
-    data, bounds = to_bytes(texts)
-    data = np.pad(np.insert(data, bounds[:-1], ord(" ")), (0, 8), constant_values=ord(" "))
-    is_blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-    borders = np.flatnonzero(is_blank[1:] != is_blank[:-1]) + 1
-    starts, lengths = borders[::2], borders[1::2] - borders[::2]
-    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    """A 64-bit hash of each word, and the bounds of each text's. All words are hashed at once, eight bytes a step."""
+    data, text_bounds = to_bytes(texts)
+    starts, ends, bounds = find_words(data, text_bounds)
+    lengths = ends - starts
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
     hashes, longer, done = lengths.astype(np.uint64) * _MULTIPLIER, slice(None), 0
     while len(left := lengths[longer] - done):
         taken = eight_bytes[starts[longer] + done] & _FIRST_BYTES[np.minimum(left, 8)]
         hashes[longer] = _stir(_stir(hashes[longer] + taken))
         longer, done = np.flatnonzero(left > 8) if done == 0 else longer[left > 8], done + 8
-    return hashes, np.searchsorted(starts, bounds + np.arange(len(bounds)))
+    return hashes, bounds
 
 
 def cut_before_spaces(texts: pa.Array, unless_after: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:

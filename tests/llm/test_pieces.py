@@ -79,7 +79,9 @@ def test_every_text_comes_back_exactly(spark, model_path, processor):
 
 def test_decoding_skips_control_pieces_and_replaces_broken_bytes(spark, model_path, processor):
     ids = [processor.bos_id(), processor.piece_to_id("▁the"), None, processor.piece_to_id("<0xFF>"), processor.eos_id()]
-    assert_same_rows(pieces.decode(frame(spark, [(1, ids)], "doc_id long, ids array<int>"), model_path), [(1, "the\ufffd")])
+    assert_same_rows(
+        pieces.decode(frame(spark, [(1, ids)], "doc_id long, ids array<int>"), model_path), [(1, "the\ufffd")]
+    )
 
 
 @pytest.mark.parametrize("texts", [[], [None]], ids=["no rows", "no text"])

@@ -7,6 +7,7 @@ from itertools import product
 
 import pytest
 
+from rostersync.llm.expressions import single_spaced
 from rostersync.llm.substrings import DifferenceCover, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, documents, one_text_per_id, prose, with_clashing_columns, words
 from tests.support import assert_same_rows
@@ -35,12 +36,25 @@ def test_passages_are_found_at_every_pair_of_offsets(spark, width, cover):
     rows = list(zip(chance.sample(range(-500, 5000), len(texts)), texts, strict=True))
     rows += [rows[7], (rows[8][0], prose(2, 25)), (None, prose(2, 60))]
     found = remove_repeats(with_clashing_columns(documents(spark, rows)), width, cover)
-    assert_same_rows(found, by_all_windows(one_text_per_id(rows), width))
+    digested = found.select("doc_id", "n_words", "n_removed", single_spaced(found.text))
+    assert_same_rows(digested, by_all_windows(one_text_per_id(rows), width))
+
+
+def test_only_the_passages_are_cut_and_the_layout_around_them_stays(spark):
+    first, second = prose(1, 20), prose(2, 25)
+    texts = [f" {first}\n\n{second}\n", f"é\n{second}\n\tb  {first}", f"{second} {first} c"]
+    expected = [
+        (0, 45, 0, [], texts[0]),
+        (1, 47, 45, [(1, 26), (27, 47)], "é\n\n\tb  "),
+        (2, 46, 45, [(0, 45)], " c"),
+    ]
+    assert_same_rows(remove_repeats(documents(spark, enumerate(texts))), expected)
 
 
 @pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no words"])
 def test_nothing_to_compare(spark, texts):
-    assert_same_rows(remove_repeats(documents(spark, enumerate(texts))), [(n, 0, 0, "") for n in range(len(texts))])
+    found = remove_repeats(documents(spark, enumerate(texts)))
+    assert_same_rows(found, [(n, 0, 0, [], text) for n, text in enumerate(texts)])
 
 
 def test_a_cover_that_could_miss_a_passage_is_refused(spark):

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rostersync.llm import arrays, jaccard, repeats, tables
-from rostersync.llm.words import cut_before_spaces, hash_words, split_words
+from rostersync.llm.words import cut_before_spaces, find_words, hash_words
 from tests.llm.corpus import prose, words
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -21,7 +21,9 @@ TEXTS = st.lists(st.none() | st.text("ab \t\n\r\x00\x1c\xa0𠀋", max_size=40),
 @given(TEXTS)
 def test_words_are_split_at_ascii_white_space_and_hashed_alike_only_if_equal(texts):
     column, expected = pa.array(["skipped", *texts], pa.string())[1:], [words(text) for text in texts]
-    (found, bounds), (hashes, hash_bounds) = split_words(column), hash_words(column)
+    data, text_bounds = arrays.to_bytes(column)
+    (starts, ends, bounds), (hashes, hash_bounds) = find_words(data, text_bounds), hash_words(column)
+    found = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends, strict=True)], pa.string())
     assert arrays.to_lists(found, bounds).to_pylist() == expected
     assert hash_bounds.tolist() == bounds.tolist()
     assert len(set(zip(found.to_pylist(), hashes, strict=True))) == len(set(hashes)) == len(set(found.to_pylist()))
