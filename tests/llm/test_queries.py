@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from rostersync.llm import pieces, queries, statements
+from rostersync.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, data_folder, files_under
 
@@ -24,6 +25,12 @@ def test_query_returns_what_its_sql_states(spark, query, statement):
     assert_same_rows(found, expected.fetchall())
 
 
+@pytest.mark.parametrize(("query", "column"), [("packed_tokens", "input_ids"), ("page_text", "text")])
+def test_the_command_line_writes_the_result(spark, output_dir, query, column):
+    main([query, "--input", data_folder("sf0.001"), "--output", output_dir])
+    assert spark.read.parquet(output_dir).first()[column]
+
+
 def test_every_stage_of_the_pipeline_takes_effect_and_a_second_start_writes_nothing(spark, tmp_path, output_dir):
     # The mail address is made up.
     clean = {n: prose(n, 80) for n in range(40)} | {40: prose(40, 3000), 41: f"{prose(41, 80)} ann@mail.example"}
