@@ -31,8 +31,10 @@ def screen(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     # The export is read once, and narrowed to the few keys in question before anything regroups it.
     taken = keep_matching(entries.select(both_keys), asked, key)
     clashes = keep_matching(asked, taken, key).groupBy(*order).agg(F.min("field").alias("clash"))
-    refusal = F.when(is_blank("display_name"), MISSING_ATTRIBUTE).otherwise(
-        F.lit([DN_EXISTS, LOGIN_EXISTS])[F.col("clash")]
+    refusal = (
+        F.when(is_blank("display_name"), MISSING_ATTRIBUTE)
+        .when(F.col("clash") == 0, DN_EXISTS)
+        .when(F.col("clash") == 1, LOGIN_EXISTS)
     )
     checked = materialize(keyed.join(clashes, order, "left").withColumn("refusal", refusal))
 
