@@ -50,7 +50,8 @@ def repeated(docs: DataFrame, extract: Extractor, report: str, expected_keys: in
 
     def one_pass(turn: int) -> DataFrame:
         deal = partial(_deal, extract=extract, fields=fields, buckets=buckets, turn=turn, passes=passes)
-        dealt = docs.mapInArrow(deal, dealt_schema)
+        # What goes aside depends on the order of the rows, and a retried task must deal as the lost one did.
+        dealt = docs.sortWithinPartitions("doc_id").mapInArrow(deal, dealt_schema)
         return store(dealt.groupBy("bucket").applyInArrow(settle, "doc_id long, found long"))
 
     found = union_all(*map(one_pass, range(passes)))
