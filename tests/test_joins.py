@@ -40,6 +40,14 @@ def test_hot_key_is_split_where_a_plain_join_would_leave_it_to_one_task(spark, s
     assert "skew=true" not in physical_plan(plain)
 
 
+def test_salt_spreads_a_hot_key_that_adaptive_execution_overlooks(spark, skewed):
+    lookup = spark.range(500).select(F.col("id").alias("key"), F.lit("found").alias("found"))
+    with configured(spark, AS_IF_LARGE | {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        salted = joins.salted_join(skewed, lookup, "key", "left")
+        assert_same_rows(salted, skewed.join(lookup, "key", "left"))
+        assert salted.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3500
+
+
 @pytest.mark.parametrize("operator", [joins.keep_matching, joins.drop_matching])
 def test_hot_key_on_both_sides_is_split_and_not_squared(spark, skewed, operator):
     with configured(spark, AS_IF_LARGE):
