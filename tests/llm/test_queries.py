@@ -47,7 +47,9 @@ def test_every_stage_of_the_pipeline_takes_effect_and_a_second_start_writes_noth
     assert_same_rows(good.select("doc_id"), zip([*clean, 107, 108, 5, None]))
     assert_same_rows(distinct.select("doc_id", "text"), clean.items())
     assert_same_rows(redacted.select("doc_id", "text"), (clean | {41: f"{prose(41, 80)} [EMAIL]"}).items())
-    assert mixed.where("source = 'a'").count() == 3 * 21 and mixed.where("source IS NULL").count() < 21
+    all_words = sum(len(text.split()) for text in clean.values())
+    assert mixed.where("source = 'a'").count() == round(5 / 7 * all_words / 80)
+    assert mixed.where("source IS NULL").count() < 21
     assert_same_rows(
         pieces.decode(encoded, queries.tokenizer_path(queries.PIECE_MODEL)), mixed.select("doc_id", "text")
     )
