@@ -106,21 +106,28 @@ def _mentions(texts: DataFrame) -> DataFrame:
     matches = texts.where(text.rlike(_NOT_PLAIN)).select(
         "doc_id", F.inline(F.concat(*(_matches(text, kind, form) for kind, form in forms.items())))
     )
+    # Most matches are ordinary numbers. They count towards the positions, but only their length is shuffled.
+    patterns = _patterns(_cue_words(F.col("before")), _cue_words(F.col("after")))
+    mention = F.struct(F.lower("value").alias("value"), F.length("value").alias("length"), patterns.alias("patterns"))
+    checked = matches.select(
+        *("doc_id", "kind", "number"),
+        (F.col("gap") + F.length("value")).alias("advance"),
+        F.when(_passes_check(F.col("kind"), F.col("value")), mention).alias("mention"),
+    )
     # All windows below span one document, and share this shuffle.
     so_far = Window.partitionBy("doc_id", "kind").orderBy("number")
     placed = (
-        matches.repartition("doc_id")
-        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
-        .withColumn("start", F.col("end") - F.length("value"))
-        .where(_passes_check(F.col("kind"), F.col("value")))
+        checked.repartition("doc_id")
+        .withColumn("end", F.sum("advance").over(so_far).cast("int"))
+        .withColumn("start", F.col("end") - F.col("mention.length"))
+        .where(F.col("start").isNotNull())
     )
     is_seed, document = F.col("kind") != DISCOVERED, Window.partitionBy("doc_id")
     seed_before = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start")) > F.col("start")
     seed_after = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start"))) < F.col("end")
     overlaps_seed = (seed_before | seed_after).eqNullSafe(True)
     apart = placed.withColumn("counts", is_seed | ~overlaps_seed).where("counts")
-    patterns = _patterns(_cue_words(F.col("before")), _cue_words(F.col("after")))
-    return apart.select("doc_id", "kind", "start", "end", F.lower("value").alias("value"), patterns.alias("patterns"))
+    return apart.select("doc_id", "kind", "start", "end", "mention.value", "mention.patterns")
 
 
 def _matches(text: Column, kind: str, form: str) -> Column:
