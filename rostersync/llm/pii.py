@@ -37,6 +37,7 @@ _TOKEN = r"[\p{L}0-9._@/+-]"
 _CANDIDATE_FORM = rf"(?<!{_TOKEN})(?={_TOKEN}*?(?:{_NOT_PLAIN})){_TOKEN}{{5,}}[\p{{L}}0-9]"
 
 _CONTEXT_CHARACTERS = 64
+_BLOCK_CHARACTERS = 256
 _BROADCAST_PHRASES = 2_000_000
 
 
@@ -247,13 +248,19 @@ def _occurrences(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _masked(text: Column, spans: Column) -> Column:
-    """One pass over the borders of the spans, so that the time is linear however many there are."""
+    """The text with marks for its spans.
+
+    Spark finds a character by counting from the start of a text. Cutting it into blocks first keeps
+    the time linear, however many spans there are.
+    """
 
     def joined(parts: Column) -> Column:
-        characters, opening, ends = parts["characters"], parts["opening"], parts["ends"]
+        blocks, opening, ends = parts["blocks"], parts["opening"], parts["ends"]
 
         def between(start: Column, stop: Column) -> Column:
-            return F.concat_ws("", F.slice(characters, start + 1, stop - start))
+            numbers = F.sequence(*((place / _BLOCK_CHARACTERS).cast("int") for place in (start, stop)))
+            around = F.concat_ws("", F.transform(numbers, lambda number: F.get(blocks, number)))
+            return F.substr(around, start % _BLOCK_CHARACTERS + 1, stop - start)
 
         def piece(span: Column, i: Column) -> Column:
             # With starts and ends sorted apart, no span is open at start i just if end i - 1 is not beyond it.
@@ -261,8 +268,9 @@ def _masked(text: Column, spans: Column) -> Column:
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             return F.when(clear <= span["start"], F.concat(between(clear, span["start"]), mark))
 
-        return F.concat_ws("", F.transform(opening, piece), between(F.element_at(ends, -1), F.size(characters)))
+        return F.concat_ws("", F.transform(opening, piece), between(F.element_at(ends, -1), F.length(text)))
 
     opening = F.array_sort(spans, lambda span, other: span["start"] - other["start"])
-    parts = F.split(text, "").alias("characters"), opening.alias("opening"), F.sort_array(spans["end"]).alias("ends")
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}"), 0)
+    parts = blocks.alias("blocks"), opening.alias("opening"), F.sort_array(spans["end"]).alias("ends")
     return let(F.struct(*parts), joined)

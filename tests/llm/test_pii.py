@@ -85,7 +85,7 @@ def test_redaction_merges_overlaps_takes_long_texts_and_leaves_the_rest_alone(sp
         f"𠀋 a@b.example, {CARD}.": "𠀋 [EMAIL], [CARD].",
         "root@10.0.0.1 and +4222222222222": "[EMAIL] and [PHONE]",
         "x@y" + ".z" * 50_000: "[EMAIL]",
-        "10.0.0.1; " * 5000: "[IP]; " * 5000,
+        "10.0.0.1;𠀋 " * 30_000: "[IP];𠀋 " * 30_000,
     }
     docs = with_clashing_columns(documents(spark, enumerate([*untouched, *changes])))
     expected = with_clashing_columns(documents(spark, enumerate([*untouched, *changes.values()])))
