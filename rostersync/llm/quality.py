@@ -127,9 +127,21 @@ def _repeated_words(words: Column) -> Column:
         any_repeated = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(any_repeated, let(let(F.sort_array(placed), twin_starts), covered)).otherwise(0)
 
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _REPEAT_WINDOW)))
-    return F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > _REPEAT_WINDOW, let(_window_hashes(words), count)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each five words, from zipping shifted arrays. A ``slice`` per window would copy all words."""
+
+    def followed(heads: Column, length: int, tails: Column) -> Column:
+        later = F.slice(tails, length + 1, F.size(tails))
+        return F.zip_with(heads, later, lambda head, tail: head.bitwiseXOR(F.shiftleft(tail, length)))
+
+    def windows(ones: Column) -> Column:
+        fours = let(followed(ones, 1, ones), lambda twos: followed(twos, 2, twos))
+        return F.slice(followed(fours, 4, ones), 1, F.size(ones) - _REPEAT_WINDOW + 1)
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
 
 def _judge(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:

@@ -28,7 +28,7 @@ def base_measures(text):
 def test_measures_equal_a_plain_count(spark):
     chance = random.Random(1)
     texts = [*ODD_TEXTS, "a " * 6, "a " * 5, "x\nx\n \n \nx \nx\r\n"]
-    texts += ["a b c d e " * 2 + prose(0, 40), prose(1, 60_000) + " " + prose(1, 9)]
+    texts += ["a b c d e " * 2 + prose(0, 40), prose(1, 300_000) + " " + prose(1, 9)]
     texts += ["".join(chance.choices(["a ", "b ", "b\n", "#<𠀋 ", "\n"], k=n)) for n in range(80)]
     rows = [*enumerate(texts), (3, texts[3]), (None, texts[9], None, None)]
     with written_tables() as written:
