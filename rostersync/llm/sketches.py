@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BIN_RATIO = 1.02
@@ -30,7 +30,15 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], ranks: Sequence[float]) -> DataFrame:
     """The ``count`` of each sketch and its ``quantiles`` at the ranks, which are at most 2% too high."""
-    sketch = Window.partitionBy(*keys)
-    ranked = sketches.withColumn("rank", F.sum("count").over(sketch.orderBy("bin")) / F.sum("count").over(sketch))
-    found = (F.pow(F.lit(BIN_RATIO), F.min(F.when(F.col("rank") >= rank, F.col("bin")))) for rank in ranks)
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), F.array(*found).alias("quantiles"))
+    bins = F.sort_array(F.collect_list(F.struct("bin", "count")))
+    gathered = sketches.groupBy(*keys).agg(F.sum("count").alias("count"), bins.alias("bins"))
+
+    def quantile(rank: float) -> Column:
+        def advance(reached: Column, following: Column) -> Column:
+            further = following.withField("count", reached["count"] + following["count"])
+            return F.when(reached["count"] < rank * F.col("count"), further).otherwise(reached)
+
+        last = F.aggregate(F.slice("bins", 2, F.size("bins")), F.col("bins")[0], advance)
+        return F.pow(F.lit(BIN_RATIO), last["bin"])
+
+    return gathered.select(*keys, "count", F.array(*map(quantile, ranks)).alias("quantiles"))
