@@ -33,7 +33,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The ``page_id`` and visible ``text`` of each row of ``html``.
 
     Null gives null, and a page that shows nothing an empty text. Pages of any length and depth are
-    rendered whole. Every row is rendered by itself, so ids may be null or repeated. No rows give no rows.
+    rendered whole. Every row is rendered by itself, so ids may be null or repeated. No rows give no
+    rows. Further columns are ignored, whatever their names.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("html").cast("string"))
     return map_chunks(rows, "html", _render_chunk, "page_id long, text string")

@@ -46,9 +46,10 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, threshold: float
     A to Z lower-cased, compared by 64-bit fingerprint. They are counted in ``passes`` parts, which
     trades scans of the texts for scratch disk and does not change the result.
 
-    A similarity equal to the threshold links. A shorter text is one shingle; a null, empty or blank
-    one has none and no links; a long one is processed whole. Rows without an id are left out, and
-    rows that share an id are one document with the greatest of their texts. No rows give no rows.
+    A similarity equal to the threshold links. A shorter text is one shingle; a null, empty or blank one
+    has none and no links; a long one is processed whole. Rows without an id are left out, and rows that
+    share an id are one document with the greatest of their texts. No rows give no rows. Further columns
+    are ignored, whatever their names.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")

@@ -40,8 +40,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     overlapping passages the one with most evidence beyond the threshold counts, so a full text
     beats a notice within it; ties go to the earlier template.
 
-    A null or empty text has no licences and a null category; a long one is scanned whole. Every row
-    is scanned by itself, so ids may be null or repeated. No rows give no rows.
+    A null or empty text has no licences and a null category; a long one is scanned whole. Every row is
+    scanned by itself, so ids may be null or repeated. No rows give no rows. Further columns are
+    ignored, whatever their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

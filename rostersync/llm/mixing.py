@@ -61,9 +61,9 @@ def plan_mix(
     last copy. The result depends only on the rows and the ``seed``.
 
     A null, empty or blank text has size 0 and is never taken; a long one is counted whole. A null
-    source is a source. A document whose worth is null or not positive gets only the whole copies.
-    Equal ranks go to the smaller id. Rows without an id are left out; of rows that share an id the
-    longest counts. No rows give no rows.
+    source is a source. A document whose worth is null or not positive gets only the whole copies. Equal
+    ranks go to the smaller id. Rows without an id are left out; of rows that share an id the longest
+    counts. No rows give no rows. Further columns are ignored, whatever their names.
     """
     sized = docs.select(
         "doc_id",

@@ -40,8 +40,9 @@ def pack(docs: DataFrame, vocabulary_path: str, length: int = 2048, window_bytes
     Which documents share a sequence depends on ``window_bytes`` and on how ``docs`` is partitioned.
 
     A null or empty text is just the end of text; a long one is cut without loss. Segments of equal
-    length are placed in input order. Every row is packed, whether or not its id is null or
-    repeated, so the copies that a mix asks for are kept. No rows give no rows.
+    length are placed in input order. Every row is packed, whether or not its id is null or repeated, so
+    the copies that a mix asks for are kept. No rows give no rows. Further columns are ignored, whatever
+    their names.
     """
     if length < 1:
         raise ValueError("a sequence needs room for a token")

@@ -41,9 +41,9 @@ def encode(docs: DataFrame, model_path: str, n_best: int = 4) -> DataFrame:
     and ``lossless``, which tells whether ``ids`` decoded to the text. An alternative is stored as
     its few ``edits`` of ``ids``; ``segmentation`` spells it out.
 
-    A null text gives nulls, and an empty one no ids and a score of 0; a long one is encoded whole.
-    Of equal scores the path with the longer last piece is the best. Every row is encoded by itself,
-    so ids may be null or repeated. No rows give no rows.
+    A null text gives nulls, and an empty one no ids and a score of 0; a long one is encoded whole. Of
+    equal scores the path with the longer last piece is the best. Every row is encoded by itself, so ids
+    may be null or repeated. No rows give no rows. Further columns are ignored, whatever their names.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -64,8 +64,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap | None = None) -> D
     may overlap; a discovered identifier overlaps nothing, and is marked wherever it occurs.
 
     A null or empty text has no spans; a long one is searched whole. Rows without an id are left out,
-    and rows that share an id are one document with the greatest of their texts. Copies of a text add
-    no support to a pattern. No rows give no rows.
+    and rows that share an id are one document with the greatest of their texts. Copies of a text add no
+    support to a pattern. No rows give no rows. Further columns are ignored, whatever their names.
     """
     texts = identified_texts(docs)
     spans = _spans(texts, bootstrap or Bootstrap())

@@ -73,9 +73,9 @@ def assess(docs: DataFrame, rules: QualityRules | None = None) -> DataFrame:
     """One row per input row: ``doc_id``, the measures, ``base_failed``, ``kept`` and the ``outlying`` signals.
 
     Reads ``doc_id``, ``text``, ``lang`` and ``source``. A null, empty or blank text measures 0, fails
-    and adds nothing to the sketches; a long one is measured whole. A null language or source is a
-    group like any other. A value on a fence passes. Repeated rows each count and get equal
-    verdicts, and ids may be null. No rows give no rows.
+    and adds nothing to the sketches; a long one is measured whole. A null language or source is a group
+    like any other. A value on a fence passes. Repeated rows each count and get equal verdicts, and ids
+    may be null. No rows give no rows. Further columns are ignored, whatever their names.
     """
     return _judge(docs, F.col("doc_id"), rules or QualityRules()).withColumnRenamed("carried", "doc_id")
 

@@ -50,9 +50,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, cover: DifferenceCover | N
     ranges of words from 0, and the ``text`` without them. White space outside the passages stays as
     it is. Windows count as equal if their 96-bit fingerprints are.
 
-    A null, empty or blank text, or one of fewer words than a window, comes back unchanged; a long
-    one is processed whole. Rows without an id are left out, and rows that share an id are one
-    document with the greatest of their texts. No rows give no rows.
+    A null, empty or blank text, or one of fewer words than a window, comes back unchanged; a long one
+    is processed whole. Rows without an id are left out, and rows that share an id are one document with
+    the greatest of their texts. No rows give no rows. Further columns are ignored, whatever their
+    names.
     """
     cover = cover or DifferenceCover()
     if window < cover.period:
