@@ -2,6 +2,10 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet and read back, so
 no stage is computed twice and a lost executor costs only tasks of the stage that is running.
+
+Every stage processes texts of any length whole and gives no rows for no rows. A null language or
+source is a group like any other. Further columns, whatever their names, pass through all stages but
+the last. Rows without an id end at the second stage, which also leaves one row per id.
 """
 
 from __future__ import annotations
@@ -54,8 +58,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
     Each stage's result lies under its name in ``output_dir``, by default a new folder in the shared
     one. It appears whole or not at all, and a run on the same folder resumes after the last that did.
-    Texts of any length are processed whole, further columns pass through all stages but the last,
-    and no documents give no rows.
     """
     folder, docs = output_folder(spark, output_dir), read(spark, sf_dir, "documents")
     for name, stage in STAGES:
