@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import date
 
 import pytest
 
@@ -96,6 +97,19 @@ def test_entries_that_never_arrived_are_created_again_and_settling_twice_changes
     assert files_under(state_dir) == before
 
 
+def test_a_run_on_an_outdated_export_refuses_what_the_last_one_handed_out(spark, tmp_path, output_dir):
+    july = {"9": "Smith John", "10": "Smith Joan", "11": "Novak Eva"}
+    site = CLINIC | {
+        "persons": [*CLINIC["persons"], *july.items()],
+        "employees": CLINIC["employees"] + [(person, "A", "X", date(2020, 7, 1), date(2021, 1, 1)) for person in july],
+    }
+    outcomes = deliveries.reserve_pending_logins(spark, write_inputs(tmp_path, site), SETTINGS, output_dir)
+    expected = {"3": "login_exists", "8": "dn_exists", "9": "dn_exists", "10": "login_exists", "11": "created"}
+    assert_same_rows(outcomes.where("run_no = 2").select("id", "outcome"), expected.items())
+    logged = [*(("2020_06", login) for login in ("IvanovIP2", "SmithJn", "Plato2")), ("2020_07", "NovakEa")]
+    assert_same_rows(SyncStore(spark, output_dir).audit_log.read().select("log_month", "san"), logged)
+
+
 def test_undone_groups_are_created_again(spark, clinic_dir, output_dir, tmp_path):
     def created(run_number):
         outcomes = groups.provision_groups(spark, clinic_dir, replace(SETTINGS, run_number=run_number), output_dir)
