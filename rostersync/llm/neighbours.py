@@ -93,10 +93,12 @@ def search(
 def _walk(index: GraphIndex, queries: DataFrame, beam: int) -> DataFrame:
     """The final beams. A query starts from random nodes, and from the node of its own vector if there is one."""
     count, per_block = queries.count(), _COMPONENTS_PER_BLOCK / (beam * 2 * index.degree * max(index.dimensions, 64))
+    # Empty, not null: Spark's Arrow writer takes quadratic time over a run of null lists.
+    no_beam = {"beam": F.array().cast("array<long>"), "similarities": F.array().cast("array<float>")}
 
     def hop(beams: DataFrame, seen: DataFrame, steps: int) -> DataFrame:
         advance = partial(_advance, width=beam, steps=steps)
-        rows = union_all(beams, seen.select("query_id", "node", "code"))
+        rows = union_all(beams, seen.select("query_id", "node", "code").withColumns(no_beam))
         return store(in_blocks(rows, "query_id", count, per_block, advance, _BEAMS))
 
     asked, doors = queries.withColumnRenamed("id", "query_id"), F.lit(max(index.size // beam, 1))
@@ -104,10 +106,7 @@ def _walk(index: GraphIndex, queries: DataFrame, beam: int) -> DataFrame:
         index.nodes.select("node", "code", F.pmod(F.xxhash64("node"), doors).alias("door")), "door"
     )
     own = skew_join(asked.drop("code"), index.nodes.drop("links"), "vector")
-    empty = asked.select("query_id", "code").withColumns(
-        {"beam": F.array().cast("array<long>"), "similarities": F.array().cast("array<float>")}
-    )
-    beams = hop(empty, union_all(by_chance, own), _FIRST_STEPS)
+    beams = hop(asked.select("query_id", "code").withColumns(no_beam), union_all(by_chance, own), _FIRST_STEPS)
     while beams.agg(F.max(F.size("frontier"))).first()[0]:
         frontier = beams.select("query_id", F.explode("frontier").alias("node"))
         linked = skew_join(frontier, index.nodes.select("node", "links"), "node")
