@@ -37,10 +37,24 @@ def _groups_above(pairs: DataFrame) -> DataFrame:
 
 
 def effective_members(group_members: DataFrame) -> DataFrame:
-    """Everyone in each group at any depth: lower-case ``group_dn``, ``member_dn`` and the least ``depth``."""
+    """Everyone in each group at any depth: lower-case ``group_dn``, ``member_dn`` and the least ``depth``.
+
+    A nested group that is some member's first walks upward once for all its members. From the other
+    groups each member walks by itself, out of all of them at once. A member thus accounts for two walks
+    at most, so they hold no more than twice the rows of the result, however many groups share their members.
+    """
     pairs = _flagged_pairs(group_members)
-    direct = pairs.where(~F.col("nested"))
-    inherited = skew_join(direct.withColumnRenamed("group_dn", "inner"), _groups_above(pairs), "inner")
+    direct, edges = pairs.where(~F.col("nested")), _upward(pairs)
+    inside = keep_matching(direct, edges.select(F.col("src").alias("group_dn")), "group_dn")
+    firsts = inside.groupBy("member_dn").agg(F.min("group_dn").alias("group_dn"))
+    origin = F.when(F.col("together"), F.col("group_dn")).otherwise(F.col("member_dn"))
+    starts = materialize(
+        flag_matching(inside, firsts, "group_dn", "together").select(
+            origin.alias("origin"), F.col("group_dn").alias("node"), "member_dn"
+        )
+    )
+    above = graph.distances(starts, edges).where(F.col("steps") > 0).withColumnRenamed("node", "group_dn")
+    inherited = skew_join(starts.select("origin", "member_dn").distinct(), above, "origin")
     routes = union_all(direct.withColumn("steps", F.lit(0)), inherited)
     return routes.groupBy("group_dn", "member_dn").agg((F.min("steps") + 1).alias("depth"))
 

@@ -76,6 +76,16 @@ def test_a_ring_of_thousands_of_groups_with_one_member_stores_no_pairs_of_groups
     assert max(sizes) <= len(ring) + 1 and len(sizes) < 30
 
 
+def test_a_member_of_every_group_of_a_ring_stores_no_pairs_of_groups(spark):
+    ring = [f"cn=g{n}" for n in range(100)]
+    pairs = [*pairwise([*ring, ring[0]]), *((group, "cn=ann") for group in ring), (ring[-1], "cn=bob")]
+    with written_tables() as written:
+        found = nesting.effective_members(frame(spark, pairs, schemas.GROUP_MEMBERS))
+    expected = [row for n, group in enumerate(ring) for row in ((group, "cn=ann", 1), (group, "cn=bob", len(ring) - n))]
+    assert_same_rows(found, expected)
+    assert max(spark.read.parquet(table.path).count() for table in written) <= 2 * len(expected)
+
+
 def test_rings(spark, edges):
     assert_same_rows(graph.rings(frame(spark, edges, "src string, dst string")), least_mutually_reachable(edges))
 
