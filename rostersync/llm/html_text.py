@@ -2,7 +2,7 @@
 
 Blocks start new lines, and paragraphs, headings, lists and tables are set off by a blank one. List
 items are marked and indented, table cells are aligned in columns, and preformatted text stays as it
-is. Nothing is dropped as boilerplate. Inline styles are honoured; style sheets and scripts are not.
+is. Nothing is dropped as boilerplate. Styles within the page are honoured; linked ones and scripts are not.
 """
 
 from __future__ import annotations

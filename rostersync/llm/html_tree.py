@@ -1,15 +1,19 @@
 """The tree of what a browser would show of a page, built from HTML however broken.
 
 End tags, rows and paragraphs that HTML lets authors leave out are implied, and stray end tags are
-ignored. What is not displayed is never attached. Time is linear in the length of the page.
+ignored. What is not displayed is never attached. No tag costs more for being nested deeply.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
+
+from rostersync.llm.html_styles import StyleSheet
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -55,7 +59,6 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_STYLE = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)")
 _LONG_REFERENCE = re.compile(r"&#([0-9]{8,})")
 
 # As in browsers, elements nested deeper than this hand their content to their ancestor at that depth.
@@ -64,7 +67,7 @@ _MAX_DEPTH = 200
 
 @dataclass(slots=True)
 class Element:
-    """An element with its lower-cased attributes, and the styles that it sets or inherits."""
+    """An element with its attributes by lower-cased name, and the styles that it sets or inherits."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
@@ -75,33 +78,60 @@ class Element:
     preformatted: bool = False
 
 
+class _Token(NamedTuple):
+    """A tag and the text up to the next. Comments and the start of the page have no ``tag``."""
+
+    tag: str
+    closing: bool
+    attributes: str
+    text: str
+
+
 def parse(html: str) -> Element:
     """The root of the displayed elements and visible texts."""
-    html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    builder, position = _TreeBuilder(), 0
-    while markup := _MARKUP.search(html, position):
-        builder.text(html[position : markup.start()])
-        position, tag = markup.end(), (markup["tag"] or "").lower()
-        if markup["closing"]:
+    tokens = list(_tokens(html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")))
+    builder = _TreeBuilder(_style_sheet(tokens))
+    for tag, closing, attributes, text in tokens:
+        if closing:
             builder.end(tag)
         elif tag:
-            builder.start(tag, markup["attributes"])
-            position += tag in _PREFORMATTED and html.startswith("\n", position)
-            if tag in _RAW_TEXT:
-                start, position = position, _RAW_TEXT_ENDS[tag].search(html, position).start()
-                builder.text(html[start:position], escaped=tag == "textarea")
-    builder.text(html[position:])
+            builder.start(tag, attributes)
+        builder.text(text, escaped=closing or tag != "xmp")
     return builder.root
 
 
-def _styled(tag: str, source: str, parent: Element) -> Element:
-    attributes = {name: value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(source.lower()))}
-    style = dict(_STYLE.findall(attributes["style"])) if "style" in attributes else {}
+def _tokens(html: str) -> Iterator[_Token]:
+    tag, closing, attributes, start, position = "", False, "", 0, 0
+    while markup := _MARKUP.search(html, position):
+        yield _Token(tag, closing, attributes, html[start : markup.start()])
+        tag, closing, attributes = (markup["tag"] or "").lower(), bool(markup["closing"]), markup["attributes"]
+        start = markup.end() + (tag in _PREFORMATTED and not closing and html.startswith("\n", markup.end()))
+        position = _RAW_TEXT_ENDS[tag].search(html, start).start() if tag in _RAW_TEXT and not closing else start
+    yield _Token(tag, closing, attributes, html[start:])
+
+
+def _style_sheet(tokens: list[_Token]) -> StyleSheet:
+    """All rules outside templates. They also hold for the elements that precede them."""
+    sheet, templates = StyleSheet(), 0
+    for tag, closing, attributes, text in tokens:
+        if tag == "template":
+            templates = max(templates - 1, 0) if closing else templates + 1
+        elif tag == "style" and not closing and not templates:
+            sheet.add(text, _attributes(attributes).get("media", ""))
+    return sheet
+
+
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(source))}
+
+
+def _styled(tag: str, attributes: dict[str, str], parent: Element, sheet: StyleSheet) -> Element:
+    style = sheet.styles_of(tag, attributes)
     hidden = tag in _NOT_DISPLAYED or "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
     displayed = _shows(parent, tag) and not hidden
     element = Element(tag, attributes, [], tag in _OWN_LINES, displayed, parent.visible)
     element.preformatted = parent.preformatted or tag in _PREFORMATTED
-    if display := style.get("display"):
+    if (display := style.get("display", "revert")) != "revert":
         element.block = not display.startswith(("inline", "contents"))
         element.displayed &= display != "none"
     if style.get("visibility") in ("visible", "hidden", "collapse"):
@@ -116,8 +146,9 @@ def _shows(parent: Element, child_tag: str = "") -> bool:
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
+    def __init__(self, sheet: StyleSheet) -> None:
         self.root = Element("")
+        self._sheet = sheet
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
@@ -138,7 +169,7 @@ class _TreeBuilder:
             self._close(*_IMPLIED_ENDS[tag])
         if tag in _TABLE_PARTS:
             self._return_to_parent_of(tag)
-        element = _styled(tag, attributes, self._open[-1])
+        element = _styled(tag, _attributes(attributes), self._open[-1], self._sheet)
         if element.displayed:
             self._attach(element)
         self._depths[tag].append(len(self._open))

@@ -31,6 +31,29 @@ PAGES = {
     "closed": ("<details><summary>a</summary>b</details><details open>c</details><dialog>d</dialog>", "a\nc"),
     "hidden item": ("<ul><li hidden>a<li>b</ul><svg><path hidden /><text>c</text></svg>", "- b\n\nc"),
     "display": ("<div style='display:inline'>a</div>b<span style='display:block'>c</span>", "ab\nc"),
+    "style sheet": (
+        "<style>/* i{display:none} */ .x, #Y {DISPLAY: none} b.k.l{display:block}</style>"
+        "<i>a</i><i class='w x'>b</i><i id=Y>c</i><b class=k>d</b><b class='l k'>e</b>",
+        "ad\ne",
+    ),
+    "cascade": (
+        "<style>#s{display:inline} .x{display:none} .x.on{display:inline} .y{display:none!important} .z{display:none}"
+        ".z{display:inline}</style><i class=x id=s>a</i><i class='x on'>b</i><i class=x style='display:inline'>c</i>"
+        "<i class=y style='display:inline'>no</i><i class=z>d</i><i class=X>e</i>",
+        "abcde",
+    ),
+    "late style sheet": ("<p class=x>a<p>b</p><style>@import 'c'; .x{visibility:hidden}</style>", "b"),
+    "idle style sheets": (
+        "<!--<style>i{display:none}</style>--><template><style>i{display:none}</style></template>"
+        "<noscript><style>i{display:none}</style></noscript><style media=print>i{display:none}</style><i>a",
+        "a",
+    ),
+    "conditional rules": (
+        "<style>@media print{i{display:none}} nav i, i:hover, i[lang]{display:none} nav i{display:block}"
+        ".x, .y{display:none} @media (min-width:9em){.x{display:inline}} .y::after{display:block} body{display:none}"
+        "</style><body><i>a</i><i class=x>b</i><i class=y>no</i>",
+        "ab",
+    ),
     "preformatted": ("a<pre>\n  b  <b>c</b>\r\n\n d</pre><textarea><p>&lt;</textarea>", "a\n\n  b  c\n\n d\n\n<p><"),
     "lists": (
         "<ol start=9><li>a<br>b<ul><li>c<li><p>d</ul><li>e<li></ol>f", "9. a\n   b\n   - c\n   - d\n\n10. e\n\nf"
@@ -68,6 +91,12 @@ def test_endless_nesting_keeps_all_text_in_bounded_space(opening):
     assert text.count("x") == 5000 and "y" not in text and len(text) < 5000 * 50
 
 
+@pytest.mark.parametrize("rule", [".a.b{n}{{display:none}}", "{{", "}}", "/*", "a ", "[", ":not(", "display "])
+def test_endless_style_sheets_keep_all_text(rule):
+    sheet = "".join(rule.format(n=n) for n in range(20_000))
+    assert render(f"<style>{sheet}{{display:inline}}</style>" + "<i class=a>x</i>" * 20_000) == "x" * 20_000
+
+
 def test_every_row_gets_its_text(spark):
     rows = [(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, "b"), (2, "u", None), (3, "u", ""), (4, "u", "<script>c")]
     pages = with_clashing_columns(frame(spark, rows, SCHEMAS["pages"]).coalesce(2))
