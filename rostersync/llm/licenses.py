@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict, deque
 from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -38,7 +39,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     Returns ``doc_id``, its sorted ``licenses``, the most binding of their ``category``, and the
     ``matches`` in text order, each with its ``similarity`` and its lines, counted from 1. Of
     overlapping passages the one with most evidence beyond the threshold counts, so a full text
-    beats a notice within it; ties go to the earlier template.
+    beats a notice within it; ties go to the earlier template. Each repetition of a licence is a match.
 
     A null or empty text has no licences and a null category; a long one is scanned whole. Every row is
     scanned by itself, so ids may be null or repeated. No rows give no rows. Further columns are
@@ -112,27 +113,44 @@ class _Matcher:
         stretches = run_bounds(np.cumsum(np.append(0, apart))[: len(hits)])
         for stretch in np.flatnonzero(np.diff(stretches) >= self._shortest[templates[stretches[:-1]]]):
             start, stop = stretches[stretch : stretch + 2]
-            template = templates[start]
-            first, last = self._densest(hits[start:stop].tolist(), self._longest[template])
-            bigrams, wanted = set(keys[first : last + 1].tolist()), self._sets[template]
-            similarity = 2 * len(bigrams & wanted) / (len(bigrams) + len(wanted))
-            if similarity >= self._threshold:
-                evidence = (similarity - self._threshold) * (len(bigrams) + len(wanted)) / 2
-                yield _Passage(first, last, template, similarity, evidence)
-
-    def _densest(self, hits: list[int], longest: float) -> tuple[int, int]:
-        """The first and last hit of the span, at most ``longest``, that maximises ``2 * hits - threshold * length``."""
-        best, openings = (-1.0, 0, 0), deque()
+            yield from self._copies(keys, hits[start:stop].tolist(), templates[start])
+
+    def _copies(self, keys: np.ndarray, hits: list[int], template: int) -> Iterator[_Passage]:
+        """The passages in one stretch of ``hits``, which may hold the template many times in a row.
+
+        A dense span may reach back into the copy before, so it starts where its coefficient peaks.
+        """
+        wanted, tried = self._sets[template], set()
+        for earliest, last in self._dense_spans(hits, template):
+            if last in tried:
+                continue
+            bigrams, shared, best = set(), 0, _Passage(last, last, template, 0.0, 0.0)
+            for first in takewhile(lambda place: place not in tried, range(last, earliest - 1, -1)):
+                key = keys.item(first)
+                shared += key in wanted and key not in bigrams
+                bigrams.add(key)
+                mean_size = (len(bigrams) + len(wanted)) / 2
+                if shared / mean_size >= best.similarity:
+                    best = _Passage(first, last, template, shared / mean_size, shared - self._threshold * mean_size)
+            tried.update(range(best.first, last + 1))
+            if best.similarity >= self._threshold:
+                yield best
+
+    def _dense_spans(self, hits: list[int], template: int) -> list[tuple[int, int]]:
+        """The best span within the size bounds that ends at each hit, by falling ``2 * hits - threshold * length``."""
+        shortest, longest = self._shortest.item(template), self._longest.item(template)
+        spans, openings = [], deque()
         for number, hit in enumerate(hits):
             gain = 2 * number - self._threshold * (hit - hits[0])
             while openings and openings[-1][0] > gain:
                 openings.pop()
-            openings.append((gain, hit))
-            while hit - openings[0][1] + 1 > longest:
+            openings.append((gain, number))
+            while hit - hits[openings[0][1]] + 1 > longest:
                 openings.popleft()
-            if gain - openings[0][0] > best[0] + 1e-9:
-                best = gain - openings[0][0], openings[0][1], hit
-        return best[1:]
+            gain_before, opening = openings[0]
+            if number - opening + 1 >= shortest:
+                spans.append((round(gain - gain_before, 6), hit, hits[opening]))
+        return [(first, last) for _, last, first in sorted(spans, reverse=True)]
 
     def _report(self, passages: list[_Passage], text: str) -> tuple[list[str], str, list[tuple]]:
         words_through_line = np.cumsum([len(line.split()) for line in text.split("\n")])

@@ -44,6 +44,14 @@ def test_notices_are_told_apart_and_mentions_are_not_grants(spark):
     assert_same_rows(found, [(doc_id, *expected[text]) for doc_id, text in rows])
 
 
+def test_every_copy_in_a_run_of_one_licence_is_a_match(spark):
+    mit = " ".join(default_templates()[0].text.split())
+    runs = [(mit, 3), ("under the terms of the MIT License", 20_000), ("SPDX-License-Identifier: MIT", 2)]
+    texts = ["\n".join([line] * copies) for line, copies in runs]
+    for row in scan_licenses(documents(spark, enumerate(texts))).collect():
+        assert row.matches == [("MIT", 1.0, n + 1, n + 1) for n in range(runs[row.doc_id][1])]
+
+
 def test_pruning_loses_no_passage_that_a_comparison_of_all_spans_finds(spark):
     chance, threshold = random.Random(7), 0.8
     templates = [Template(f"own-{length}", "permissive", prose(length, length)) for length in (4, 12, 40)]
