@@ -4,7 +4,8 @@ Mail addresses, IP addresses, card numbers and phone numbers are found by their
 *seeds* of a bootstrap in the manner of Snowball (Agichtein and Gravano, 2000). The words next to
 each mention are *patterns*, which form a graph with the values that they accompany. A pattern is
 trusted if most of what it accompanies anywhere in the corpus is known to be personal. Other tokens
-in its place then become known too, and vouch for further patterns in the next iteration.
+in its place then become known too, and vouch for further patterns in the next iteration. A caller
+can add seeds that have no common form, such as a few of its own customer numbers.
 
 Everything runs as DataFrame operations, without Python on the executors.
 """
@@ -48,31 +49,45 @@ class Bootstrap:
     A pattern is trusted if it accompanies ``min_support`` different known values and reaches
     ``min_confidence``. A discovered value counts for at most ``decay`` of a seed. That and the
     number of ``iterations`` limit how far the meaning can drift from the seeds.
+
+    Each value not yet known counts against its pattern with ``unknown_weight``, from 0 to 1. Lower it
+    where the seeds are only a small share of their kind, to about that share.
     """
 
     min_support: int = 3
     min_confidence: float = 0.5
     decay: float = 0.9
     iterations: int = 4
+    unknown_weight: float = 1.0
 
 
-def find_personal_data(docs: DataFrame, bootstrap: Bootstrap | None = None) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, bootstrap: Bootstrap | None = None, known: DataFrame | None = None
+) -> DataFrame:
     """Each ``doc_id`` with its ``spans``: structs of ``kind``, ``start`` and ``end``, ordered by ``KINDS`` and start.
 
     Positions count code points from 0, and the end is exclusive. Seeds are the leftmost matches of
     their kind that do not overlap, less those that fail the kind's check. Seeds of different kinds
     may overlap; a discovered identifier overlaps nothing, and is marked wherever it occurs.
 
+    ``known`` lists further seeds in its column ``value``. They are marked as identifiers, whatever their
+    case, if they are tokens of six characters or more and no plain words. Nulls and repeats add nothing.
+
     A null or empty text has no spans; a long one is searched whole. Rows without an id are left out,
     and rows that share an id are one document with the greatest of their texts. Copies of a text add no
     support to a pattern. No rows give no rows. Further columns are ignored, whatever their names.
     """
     texts = identified_texts(docs)
-    spans = _spans(texts, bootstrap or Bootstrap())
+    spans = _spans(texts, bootstrap or Bootstrap(), known)
     return texts.select("doc_id").join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def redact(docs: DataFrame, bootstrap: Bootstrap | None = None, length_column: str | None = None) -> DataFrame:
+def redact(
+    docs: DataFrame,
+    bootstrap: Bootstrap | None = None,
+    length_column: str | None = None,
+    known: DataFrame | None = None,
+) -> DataFrame:
     """The documents with all their columns, and a mark such as ``[EMAIL]`` in place of each span.
 
     Spans that overlap get one mark, that of the first. ``length_column`` is set to the length of a
@@ -80,7 +95,7 @@ def redact(docs: DataFrame, bootstrap: Bootstrap | None = None, length_column: s
     are left out; of rows that share an id the greatest counts.
     """
     docs = one_row_per_id(docs)
-    spans = store(_spans(docs.select("doc_id", "text"), bootstrap or Bootstrap()))
+    spans = store(_spans(docs.select("doc_id", "text"), bootstrap or Bootstrap(), known))
     joined = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
 
     def with_text(text: Column) -> Column:
@@ -91,9 +106,12 @@ def redact(docs: DataFrame, bootstrap: Bootstrap | None = None, length_column: s
     return joined.select(F.inline(F.array(F.when(F.col("spans").isNull(), F.col("row")).otherwise(changed))))
 
 
-def _spans(texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _spans(texts: DataFrame, bootstrap: Bootstrap, given: DataFrame | None) -> DataFrame:
     mentions = store(_mentions(texts))
-    known = _known_values(mentions, texts, bootstrap).select("value")
+    seeds = mentions.where(F.col("kind") != DISCOVERED).select("value")
+    if given is not None:
+        seeds = seeds.union(given.select(F.lower(F.col("value").cast("string"))))
+    known = _known_values(seeds, store(_graph(mentions, texts, bootstrap.min_support)), bootstrap).select("value")
     rank = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     ranked = F.struct(rank.alias("rank"), F.struct("kind", "start", "end").alias("span"))
     found = skew_join(mentions, known, "value")
@@ -188,17 +206,17 @@ def _patterns(before: Column, after: Column) -> Column:
     return F.array(*(F.struct(F.lit(side).alias("side"), phrase.alias("phrase")) for side, phrase in phrases))
 
 
-def _known_values(mentions: DataFrame, texts: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def _known_values(seeds: DataFrame, edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """Each ``value`` that is a seed or was discovered, with its ``confidence``."""
-    edges = store(_graph(mentions, texts, bootstrap.min_support))
-    seeds = mentions.where(F.col("kind") != DISCOVERED).select("value", _exact(F.lit(1)).alias("confidence"))
-    known = seeds = store(seeds.distinct())
+    known = seeds = store(seeds.distinct().withColumn("confidence", _exact(F.lit(1))))
     size = known.count()
+    excused = (1 - bootstrap.unknown_weight) * (F.max("values") - F.count("*"))
+    trust = F.sum("confidence") / (F.max("fillers") - excused + 1.0)
     for _ in range(bootstrap.iterations):
         trusted = (
             skew_join(edges, known, "value")
             .groupBy("side", "phrase")
-            .agg(F.count("*").alias("support"), (F.sum("confidence") / (F.max("fillers") + 1.0)).alias("trust"))
+            .agg(F.count("*").alias("support"), trust.alias("trust"))
             .where((F.col("support") >= bootstrap.min_support) & (F.col("trust") >= bootstrap.min_confidence))
         )
         doubt = F.exp(F.sum(_exact(F.log1p(-F.col("trust")))))
@@ -217,7 +235,7 @@ def _exact(number: Column) -> Column:
 
 
 def _graph(mentions: DataFrame, texts: DataFrame, min_support: int) -> DataFrame:
-    """The edges between patterns and values, each with the number of its pattern's ``fillers``.
+    """The edges between patterns and values, each with the number of its pattern's ``values`` and ``fillers``.
 
     Fillers are the different values and every use of the phrase without one. The latter are what
     tells "card number" from "of the", which may well precede as many cards.
@@ -231,7 +249,7 @@ def _graph(mentions: DataFrame, texts: DataFrame, min_support: int) -> DataFrame
     )
     unfilled = F.greatest(F.col("occurrences") - F.col("filled"), F.lit(0))
     counted = patterns.join(_occurrences(texts, patterns.select("phrase")), "phrase", "left")
-    fillers = counted.select("side", "phrase", (F.col("values") + unfilled).alias("fillers"))
+    fillers = counted.select("side", "phrase", "values", (F.col("values") + unfilled).alias("fillers"))
     return skew_join(edges.drop("mentions"), fillers, ["side", "phrase"])
 
 

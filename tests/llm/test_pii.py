@@ -8,7 +8,7 @@ import re
 
 from rostersync.llm import pii, queries
 from tests.llm.corpus import ODD_TEXTS, documents, one_text_per_id, prose, with_clashing_columns
-from tests.support import assert_same_rows, physical_plan, written_tables
+from tests.support import assert_same_rows, frame, physical_plan, written_tables
 
 CARD = "4111 1111 1111 1111"
 
@@ -79,6 +79,16 @@ def test_patterns_of_seeds_discover_identifiers_that_vouch_for_further_patterns(
     assert discovered(pii.Bootstrap(min_confidence=0.3)) == [*first_hop, "xx_slayer"]
 
 
+def test_a_few_known_identifiers_find_the_held_out_ones_of_their_context(spark):
+    numbers, models = [f"KX-{7000 + n}" for n in range(40)], [f"TV-{5000 + n}" for n in range(40)]
+    mentions = [*(f"patient number {number}" for number in numbers), *(f"model {model}" for model in models)]
+    texts = [f"{prose(2 * n, 5)} {mention} {prose(2 * n + 1, 5)}" for n, mention in enumerate(mentions)]
+    # One known model is marked itself, but is too little support for its pattern.
+    known = frame(spark, zip([*numbers[:6], numbers[0], models[0], "absent_1", None]), "value string")
+    found = pii.redact(documents(spark, enumerate(texts)), pii.Bootstrap(unknown_weight=0.1), known=known)
+    assert_same_rows(found.select("text"), [(re.sub(r"KX-\d+|TV-5000", "[IDENTIFIER]", text),) for text in texts])
+
+
 def test_redaction_merges_overlaps_takes_long_texts_and_leaves_the_rest_alone(spark):
     untouched = [*ODD_TEXTS, "version 1.2.3.999", "a" * 200_000 + " 1", "1 " * 100_000, "7" * 100_000]
     changes = {
