@@ -9,7 +9,7 @@ how many persons share it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostersync.functions import names, text
@@ -29,7 +29,31 @@ def _keys(named: DataFrame, spellings: dict[str, Column]) -> DataFrame:
     return spelled.select("id", "rule", F.xxhash64("spelling").alias("key"))
 
 
-def _whole_name_keys(named: DataFrame, abbreviations: bool) -> DataFrame:
+def _readings(accounts: DataFrame) -> DataFrame:
+    """The ``id`` of accounts named alike, once for each list of ``words`` that their name can be read as."""
+    readings = F.array_distinct(F.array_append("readings", F.reverse(F.col("readings")[0])))
+    return accounts.select("id", "naming.*").distinct().withColumn("words", F.explode(readings))
+
+
+def _typo_keys(named: DataFrame) -> DataFrame:
+    """The ``letters`` of each name, with every ``key`` under which it meets the names within a typo of it.
+
+    Names meet where they are equal with at most one letter left out of each. Nearly all such variants
+    belong to one spelling alone and so find the very same names: a single key stands for those.
+    """
+    distinct = named.select(F.expr(_LETTERS).alias("name")).where(F.length("name") > 1).distinct()
+    spellings = materialize(distinct.withColumn("id", F.monotonically_increasing_id()))
+    variants, alike = deletion_variants(spellings).select("id", "variant"), Window.partitionBy("variant")
+    is_shared = F.min("id").over(alike) != F.max("id").over(alike)
+    shared = materialize(variants.withColumn("is_shared", is_shared).where("is_shared"))
+    has_own = F.count_if(F.isnull("is_shared")) > F.count("is_shared")
+    own = union_all(variants, shared).groupBy("id").agg(has_own.alias("has_own")).where("has_own")
+    keys = skew_join(union_all(shared.distinct(), own), spellings, "id")
+    key = F.coalesce("variant", F.xxhash64(F.lit("typo"), "name"))
+    return materialize(keys.select(F.col("name").alias("letters"), key.alias("key")))
+
+
+def _whole_name_keys(named: DataFrame, typo_keys: DataFrame, abbreviations: bool) -> DataFrame:
     """The keys under which the name, in any order or with one letter less, and perhaps its short forms, are found."""
     surname, given, patronymic = (F.get("words", place) for place in range(3))
     spellings = {"exact": F.concat(F.lit("="), F.nullif("name", F.lit(""))), "letters": F.expr(_LETTERS)}
@@ -42,8 +66,8 @@ def _whole_name_keys(named: DataFrame, abbreviations: bool) -> DataFrame:
             "surname, initials": F.concat(surname, F.left(given, F.lit(1)), F.left(patronymic, F.lit(1))),
             "surname, romanised initials": F.col("initialled"),
         }
-    variants = deletion_variants(named.select("id", F.expr(_LETTERS).alias("name")).where(F.length("name") > 1))
-    return _keys(named, spellings).union(variants.select("id", F.lit("typo"), "variant"))
+    typos = skew_join(named.select("id", F.expr(_LETTERS).alias("letters")), typo_keys, "letters")
+    return _keys(named, spellings).union(typos.select("id", F.lit("typo"), "key"))
 
 
 def _part_keys(named: DataFrame) -> DataFrame:
@@ -84,9 +108,10 @@ class OwnerMatcher:
                 name_words("description").alias("words"),
             ),
         )
+        self._typo_keys = _typo_keys(self._persons.select("words").union(_readings(self._accounts).select("words")))
 
-    def _person_keys(self, person_san: DataFrame) -> DataFrame:
-        """Each ``key`` of each name, with the ``evidence`` that it gives and the least ``person_id`` of that name."""
+    def _person_keys(self, person_san: DataFrame, asked: DataFrame) -> DataFrame:
+        """Each name's ``key`` that is ``asked`` for, with its ``evidence`` and the least ``person_id`` of that name."""
         persons = flag_matching(self._persons, person_san, "person_id", "mapped")
         namesakes = materialize(
             persons.groupBy("name", "login", "initialled", "words", "mapped").agg(
@@ -94,8 +119,10 @@ class OwnerMatcher:
             )
         )
         parts = _part_keys(namesakes).withColumn("is_part", F.lit(True))
-        keys, shared = union_all(_whole_name_keys(namesakes, abbreviations=True), parts), ["key", "rule", "mapped"]
-        keys = materialize(keys.select("id.*", "rule", "key", "is_part").distinct())
+        keys = union_all(_whole_name_keys(namesakes, self._typo_keys, abbreviations=True), parts)
+        # The hint keeps Spark, which sizes an exploded table by its source, from broadcasting it.
+        keys = keep_matching(keys.select("id.*", "rule", "key", "is_part").hint("merge"), asked, "key")
+        keys, shared = materialize(keys.distinct()), ["key", "rule", "mapped"]
         counts = keys.groupBy(*shared).agg(F.sum("persons").alias("rivals"), F.count("*").alias("names"))
         telling = skew_join(keys, counts, shared).where(F.isnull("is_part") | (F.col("names") * self._min_score <= 1))
         evidence = F.concat_ws("|", "rule", "mapped", F.least(F.ceil(F.log2("rivals")), F.lit(4)))
@@ -103,11 +130,10 @@ class OwnerMatcher:
 
     def _candidates(self, accounts: DataFrame, person_san: DataFrame) -> DataFrame:
         """The ``id`` of accounts named alike, a ``person_id``, and the ``tokens`` that describe how the two agree."""
-        readings = F.array_distinct(F.array_append("readings", F.reverse(F.col("readings")[0])))
-        named = accounts.select("id", "naming.*").distinct().withColumn("words", F.explode(readings))
-        keys = union_all(_whole_name_keys(named, abbreviations=False), _part_keys(named)).drop("rule")
-        # The hint keeps Spark, which sizes an exploded table by its source, from broadcasting it.
-        met = skew_join(keys.hint("merge"), self._person_keys(person_san), "key")
+        named = _readings(accounts)
+        keys = union_all(_whole_name_keys(named, self._typo_keys, abbreviations=False), _part_keys(named))
+        keys = materialize(keys.drop("rule"))
+        met = skew_join(keys, self._person_keys(person_san, keys), "key")
         return met.groupBy("id", "person_id").agg(F.sort_array(F.collect_set("evidence")).alias("tokens"))
 
     def train(self, person_san: DataFrame, set_aside: float = 0.25) -> TokenClassifier:
