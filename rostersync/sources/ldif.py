@@ -1,14 +1,21 @@
 """LDIF files (RFC 2849): reading directory dumps and writing change records.
 
 Dumps are read line by line. A task may therefore start anywhere, in the middle of a record too,
-whatever the line ending of each file, and no row ever holds a group's list of members.
+whatever the line ending of each file. A record that lies within one batch of a task's lines is
+parsed there and then. Only the lines of the others are shuffled, one by one, so no row ever holds
+a large group's list of members.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rostersync.functions import attributes
@@ -17,7 +24,13 @@ from rostersync.operators.joins import skew_join, union_all
 from rostersync.operators.numbering import number_within
 from rostersync.sources.workspace import materialize
 
+_BLOCK = ["file", "block"]
 _RECORD = ["file", "record"]
+_COUNTS = ["place", "blanks", "opening"]
+_PIECES = """
+    file string, block bigint, place bigint, blanks bigint, opening bigint, whole boolean,
+    lines array<struct<line_no: bigint, line: string>>
+"""
 # Active Directory lists a large group in parts, such as ``member;range=1500-2999``.
 _MEMBER = r"^member(?:;range=([0-9]{1,9})-[0-9*]+)?$"
 
@@ -40,58 +53,143 @@ class Dump(NamedTuple):
 
 def read_dump(spark: SparkSession, path: str) -> Dump:
     """Read content records. ``changetype: add``, which ``ldifde`` puts in every record of a dump, is passed over."""
-    line = F.col("line")
-    content = unfolded_lines(spark, path).where(~line.isin("", "changetype: add") & ~line.startswith("#"))
-    parsed = content.select("*", F.inline(F.array(parse_line(line))))
-    lines = materialize(parsed.withColumn("is_member", F.col("attr").rlike(_MEMBER)))
-    records = materialize(_records(lines))
-    sound, faulty = records.where(F.isnull("problem")), records.where(F.isnotnull("problem"))
+    pieces = materialize(_with_records(_pieces(file_lines(spark, path))))
+    loose, whole = pieces.where(~F.col("whole")).select(*_BLOCK, *_COUNTS, "part"), pieces.where("is_record")
+    before = materialize(_before_blocks(loose))
+    content = _unfolded(loose, before).where(_is_content(F.col("line")))
+    lines = materialize(content.select("*", F.inline(F.array(parse_line(F.col("line"))))))
+    joined = materialize(_records(lines))
+
+    placed = skew_join(whole.where(F.array_size("lines") > 0), before, _BLOCK).withColumns(
+        {"record": F.col("blanks_before") + F.col("blanks"), "first_line": F.col("lines_before") + F.col("first_line")}
+    )
+    placed_lines = placed.select("*", F.inline("lines")).withColumn("line_no", F.col("lines_before") + F.col("line_no"))
+    is_sound = F.isnull("problem")
+    sound, numbered = union_all(joined, whole).where(is_sound), union_all(joined, placed)
+    members = _members(union_all(lines, placed_lines.select("*", "parsed.*")), numbered.where(is_sound))
+    empty = sound.where(F.isnull("first_member") & attributes.has_value("objectClass", "group"))
+    faulty_lines = union_all(skew_join(lines, joined.where(~is_sound), _RECORD), placed_lines.where(~is_sound))
     return Dump(
         sound.select("dn", "attrs"),
-        _members(lines.where("is_member"), sound),
-        faulty.select("problem", "file", "first_line"),
-        skew_join(lines, faulty, _RECORD).select("file", "first_line", "line_no", "line"),
+        union_all(members, empty.select(F.col("dn").alias("group_dn"))),
+        numbered.where(~is_sound).select("problem", "file", "first_line"),
+        faulty_lines.select("file", "first_line", "line_no", "line"),
     )
 
 
 def file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line as ``text``, with its ``file``, the ``block`` of it that one task reads, and its ``tick`` there."""
+    """Each line as ``text``, in order, with its ``file`` and the ``block`` of it that one task reads."""
     return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("tick"),
         F.rtrim("value", F.lit("\r")).alias("text"),
     )
 
 
-def unfolded_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` joined with its continuations, its ``file``, its ``line_no`` and its ``record``.
+def _pieces(lines: DataFrame) -> DataFrame:
+    """The ``file_lines`` gathered where they are read, without a shuffle.
+
+    What lies between two blank lines of one Arrow batch is ``whole``: one row of unfolded ``lines``.
+    Every other line, the last of each block among them, is a row by itself, less the space that folds
+    it. ``place`` and ``blanks`` count a block's lines and blank lines up to a row's first, and
+    ``opening`` is the place of the last of those that is no continuation.
+    """
 
-    A record is numbered by the blank lines before it. Each block counts its own lines, and one row
-    per block then tells it what the blocks before it hold.
+    # Inner functions are sent to the workers, which therefore need not have this package.
+    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            file, block = batch["file"], batch["block"]
+            moved = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(block[1:], block[:-1]))
+            for start, end in pairwise([0, *(np.flatnonzero(moved) + 1), len(batch)]):
+                yield batch.slice(start, end - start)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = {}
+        for batch in by_block(batches):
+            block, text = (batch["file"][0].as_py(), batch["block"][0].as_py()), batch["text"].cast(pa.binary())
+            blank, folded = np.asarray(pc.binary_length(text)) == 0, np.asarray(pc.starts_with(text, " "))
+            last_place, last_blanks, last_opening = reached.get(block, (0, 0, 0))
+            place, blanks = last_place + 1 + np.arange(len(batch)), last_blanks + blank.cumsum()
+            opening = np.maximum.accumulate(np.where(folded, last_opening, place))
+            reached = {block: (place[-1], blanks[-1], opening[-1])}
+
+            whole = (blanks > last_blanks) & (blanks < blanks[-1])
+            line_starts, starts = np.flatnonzero(~folded | ~whole), np.flatnonzero(blank | ~whole)
+            parts = pc.if_else(folded, pc.binary_replace_slice(text, 0, 1, ""), text)
+            unfolded = pc.binary_join(pa.ListArray.from_arrays(np.append(line_starts, len(batch)), parts), b"")
+            numbered = pa.StructArray.from_arrays([place[line_starts], unfolded.view(pa.string())], ["line_no", "line"])
+            bounds = np.append(np.searchsorted(line_starts, starts), len(line_starts))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "file": batch["file"].take(starts),
+                    "block": batch["block"].take(starts),
+                    "place": place[starts],
+                    "blanks": blanks[starts],
+                    "opening": pa.array(opening[starts], mask=opening[starts] == 0),
+                    "whole": whole[starts],
+                    "lines": pa.ListArray.from_arrays(bounds, numbered),
+                }
+            )
+
+    return lines.mapInArrow(gather, _PIECES)
+
+
+def _is_content(line: Column) -> Column:
+    return ~line.isin("", "changetype: add") & ~line.startswith("#")
+
+
+def _with_records(pieces: DataFrame) -> DataFrame:
+    """Describe each whole piece as a record, and give each other its text as ``part``.
+
+    A faulty record keeps all its ``lines``, and a sound one those that list members.
     """
-    text, block = F.col("text"), ["file", "block"]
-    so_far = Window.partitionBy(*block).orderBy("tick")
-    counted = materialize(
-        file_lines(spark, path)
-        .withColumn("place", F.row_number().over(so_far))
-        .withColumn("blanks", F.count_if(text == "").over(so_far))
-        .withColumn("opening", F.max(F.when(~text.startswith(" "), F.col("place"))).over(so_far))
+
+    def parse(line: Column) -> Column:
+        return line.withField("parsed", parse_line(line["line"]))
+
+    def is_member(line: Column) -> Column:
+        return line["parsed"]["attr"].rlike(_MEMBER)
+
+    def value(line: Column) -> Column:
+        return line["parsed"].withField("line_no", line["line_no"])
+
+    whole, lines = F.col("whole"), F.col("lines")
+    content = F.transform(F.filter(lines, lambda line: _is_content(line["line"])), parse)
+    parsed = pieces.withColumns({"part": F.when(~whole, lines[0]["line"]), "lines": F.when(whole, content)})
+    gathered = parsed.withColumn("members", F.filter(lines, is_member)).withColumns(
+        {
+            "own": F.transform(F.filter(lines, lambda line: ~is_member(line)), value),
+            "first_line": F.array_min("lines.line_no"),
+            "first_member": F.array_min("members.line_no"),
+            "malformed": F.exists(lines, lambda line: line["parsed"]["val"].isNull()),
+        }
     )
+    kept = F.when(F.isnull("problem"), F.col("members")).otherwise(lines)
+    return _described(gathered).withColumn("lines", kept).drop("members")
+
+
+def _before_blocks(loose: DataFrame) -> DataFrame:
+    """One row per block, which tells it what the blocks before it in its file hold."""
     earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    before = (
-        counted.groupBy(*block)
-        .agg(*(F.max(name).alias(name) for name in ("place", "blanks", "opening")))
+    return (
+        loose.groupBy(*_BLOCK)
+        .agg(*(F.max(name).alias(name) for name in _COUNTS))
         .withColumn("lines_before", F.zeroifnull(F.sum("place").over(earlier)))
         .withColumn("blanks_before", F.zeroifnull(F.sum("blanks").over(earlier)))
         .withColumn("opening_before", F.max(F.col("lines_before") + F.col("opening")).over(earlier))
-        .drop("place", "blanks", "opening")
+        .drop(*_COUNTS)
     )
+
+
+def _unfolded(loose: DataFrame, before: DataFrame) -> DataFrame:
+    """Each ``line`` joined with its continuations, its ``file``, its ``line_no`` and its ``record``.
+
+    A record is numbered by the blank lines before it.
+    """
     line_no = F.coalesce(F.col("lines_before") + F.col("opening"), "opening_before", F.lit(1))
-    part = F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
-    parts = F.sort_array(F.collect_list(F.struct("block", "place", part.alias("part"))))
+    parts = F.sort_array(F.collect_list(F.struct("block", "place", "part")))
     return (
-        skew_join(counted, before, block)
+        skew_join(loose, before, _BLOCK)
         .groupBy("file", (F.col("blanks_before") + F.col("blanks")).alias("record"), line_no.alias("line_no"))
         .agg(F.array_join(parts["part"], "").alias("line"))
     )
@@ -99,13 +197,19 @@ def unfolded_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _records(lines: DataFrame) -> DataFrame:
     """One row per record, with its ``problem`` if it has one. Its members are only counted."""
-    is_member, own = F.col("is_member"), F.col("own")
+    is_member = F.col("attr").rlike(_MEMBER)
     gathered = lines.groupBy(*_RECORD).agg(
         F.sort_array(F.collect_list(F.when(~is_member, F.struct("line_no", "attr", "val")))).alias("own"),
         F.min("line_no").alias("first_line"),
         F.min(F.when(is_member, F.col("line_no"))).alias("first_member"),
         F.bool_or(F.isnull("val")).alias("malformed"),
     )
+    return _described(gathered).where("is_record")
+
+
+def _described(gathered: DataFrame) -> DataFrame:
+    """Exchange a record's ``own`` lines, which list no members, for its ``problem``, ``dn`` and ``attrs``."""
+    own = F.col("own")
     content = gathered.withColumn("own", F.filter(own, lambda line, index: (index > 0) | (line["attr"] != "version")))
     head, body = F.get(own, 0), F.slice(own, 2, F.array_size(own))
     problem = (
@@ -115,18 +219,18 @@ def _records(lines: DataFrame) -> DataFrame:
         .when(F.array_contains(body["attr"], "changetype"), "change_record")
     )
     described = {"problem": problem, "dn": head["val"], "attrs": attributes.from_pairs(body)}
-    return content.where(head.isNotNull() | F.isnotnull("first_member")).withColumns(described).drop("own", "malformed")
+    is_record = head.isNotNull() | F.isnotnull("first_member")
+    return content.withColumns(described | {"is_record": is_record}).drop("own", "malformed")
 
 
-def _members(member_lines: DataFrame, records: DataFrame) -> DataFrame:
-    groups = records.withColumnRenamed("dn", "group_dn")
-    numbered = number_within(member_lines.drop("line"), [*_RECORD, "attr"], ["line_no"], "place")
+def _members(lines: DataFrame, records: DataFrame) -> DataFrame:
+    groups = records.where(F.isnotnull("first_member")).select(*_RECORD, F.col("dn").alias("group_dn"))
+    member_lines = lines.where(F.col("attr").rlike(_MEMBER)).select(*_RECORD, "line_no", "attr", "val")
+    numbered = number_within(member_lines, [*_RECORD, "attr"], ["line_no"], "place")
     skipped = F.zeroifnull(F.regexp_extract("attr", _MEMBER, 1).try_cast("int"))
-    listed = skew_join(numbered, groups.select(*_RECORD, "group_dn"), _RECORD).select(
+    return skew_join(numbered, groups, _RECORD).select(
         "group_dn", (skipped + F.col("place")).cast("int").alias("pos"), F.col("val").alias("member_dn")
     )
-    empty = groups.where(F.isnull("first_member") & attributes.has_value("objectClass", "group"))
-    return union_all(listed, empty.select("group_dn"))
 
 
 def write_records(lines: DataFrame, folder: str) -> None:

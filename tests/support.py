@@ -83,7 +83,10 @@ def configured(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -92,10 +95,11 @@ def physical_plan(rows: DataFrame) -> str:
 
 
 class Written(NamedTuple):
-    """A table that a job wrote, and the plan that computed it."""
+    """A table that a job wrote, with the plan and the DataFrame that computed it."""
 
     path: str
     plan: str
+    rows: DataFrame
 
 
 _written: ContextVar[list[Written] | None] = ContextVar("written", default=None)
@@ -107,7 +111,7 @@ def watch_writes(patch: pytest.MonkeyPatch) -> None:
     def reporting(write):
         def report_and_write(writer, path, *arguments, **options):
             if (tables := _written.get()) is not None:
-                tables.append(Written(path, physical_plan(writer._df)))
+                tables.append(Written(path, physical_plan(writer._df), writer._df))
             return write(writer, path, *arguments, **options)
 
         return report_and_write
