@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rostersync.functions.units import kind_of_group
 from rostersync.operators import peers
-from rostersync.operators.joins import skew_join, union_all
+from rostersync.operators.joins import salted_join, skew_join, union_all
 from rostersync.operators.numbering import number_rows, number_within
 from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
@@ -22,6 +22,8 @@ from rostersync.sources.workspace import materialize
 _EVERYONE = 0
 # What fewer members of a circle have is their own affair and no pattern.
 _MIN_HOLDERS = 2
+# One task ranks the candidates of members with about this many memberships in all.
+_PAIRS_PER_TASK = 200_000
 
 
 def _magnitude(number: Column | str) -> Column:
@@ -39,13 +41,15 @@ def suggest(pairs: DataFrame, settings: SyncSettings, count: int = 5) -> DataFra
     groups = number_rows(sizes, [F.desc("size"), "group_dn"], "group")
     degrees = pairs.groupBy("member_dn").agg(F.count("*").alias("degree"))
     members = materialize(degrees.withColumn("member", F.monotonically_increasing_id()))
-    numbered = skew_join(skew_join(pairs, groups, "group_dn"), members, "member_dn")
+    numbered = skew_join(salted_join(pairs, groups, "group_dn"), members, "member_dn")
     edges = materialize(numbered.drop("group_dn", "member_dn"))
 
     held = edges.where(F.isnull("kind")).select("member", "group")
     circles = _circles(edges, members)
+    tasks = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), edges.count() // _PAIRS_PER_TASK)
     scored = (
         union_all(_candidates(circles, _shares(circles, held), count), held)
+        .repartition(tasks, "member")
         .groupBy("member", "group")
         .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_held"))
         .where(~F.col("is_held"))
@@ -76,7 +80,7 @@ def _clusters(edges: DataFrame) -> DataFrame:
     tallies = skew_join(shared, labels, voter).groupBy("group", "size", "circle").count()
     vote = F.struct((F.col("count") / F.col("size")).cast("decimal(7, 6)").alias("share"), "circle")
     votes = tallies.groupBy("group").agg(F.max(vote).alias("vote"))
-    polled = skew_join(shared, votes, "group").groupBy(*voter, "vote.circle").agg(F.sum("vote.share").alias("votes"))
+    polled = salted_join(shared, votes, "group").groupBy(*voter, "vote.circle").agg(F.sum("vote.share").alias("votes"))
     return polled.groupBy(*voter).agg(F.max(F.struct("votes", "circle"))["circle"].alias("circle"))
 
 
@@ -100,8 +104,9 @@ def _candidates(circles: DataFrame, shares: DataFrame, count: int) -> DataFrame:
 
     A member holds at most ``degree`` of a circle's groups, so no group beyond place ``count`` +
     ``degree`` can be. Joining on the magnitude of the place spares it the rest of a long list.
+    The join is salted, or one task would make the offers of the widest circle to all members.
     """
     reach = F.col("degree") + count
     asked = circles.withColumn("magnitude", F.explode(F.sequence(F.lit(1), _magnitude(reach))))
-    offered = skew_join(asked, shares.withColumn("magnitude", _magnitude("place")), ["circle", "magnitude"])
+    offered = salted_join(asked, shares.withColumn("magnitude", _magnitude("place")), ["circle", "magnitude"])
     return offered.where(F.col("place") <= reach).select("member", "group", "score")
