@@ -13,6 +13,7 @@ from rostersync.functions.units import by_kind
 from rostersync.operators import accounts, conflicts, groups
 from rostersync.operators.joins import union_all
 from rostersync.settings import DEPARTMENT, POST, SyncSettings
+from rostersync.sources.workspace import materialize
 
 ADD_ENTRY = "add_entry"
 DELETE_ENTRY = "delete_entry"
@@ -80,15 +81,20 @@ def account_updates(proposals: DataFrame, attr: str, column: str) -> DataFrame:
 
 
 def combined(change_sets: Sequence[DataFrame]) -> DataFrame:
-    """One change set with the effect of several runs in turn: the last word on each value stands."""
+    """One change set with the effect of several runs in turn: the last word on each value stands.
+
+    No entry is created twice, so creations, which are most of the rows, are passed on as they are.
+    """
     turns = union_all(*(change_set.withColumn("turn", F.lit(turn)) for turn, change_set in enumerate(change_sets)))
     value_concerned = F.when(F.col("op") != REPLACE_ATTR, F.col("val"))
     last = F.max(F.struct("turn", "val", "phase", "op", "dn"))
-    return (
-        turns.groupBy(F.lower("dn"), "attr", value_concerned)
+    updates = (
+        turns.where(F.col("op") != ADD_ENTRY)
+        .groupBy(F.lower("dn"), "attr", value_concerned)
         .agg(last.alias("last"))
         .select("last.phase", "last.op", "last.dn", "attr", "last.val")
     )
+    return union_all(materialize(updates), turns.where(F.col("op") == ADD_ENTRY).drop("turn"))
 
 
 class GroupDecisions(NamedTuple):

@@ -35,6 +35,8 @@ _CLASSES = {"is_user": "user", "is_computer": "computer", "is_group": "group", "
 
 # The columns of the group snapshot, each with the column of a flattened entry that it holds.
 _GROUP_COLUMNS = {"gname": "display_name", "san": "san", "dn": "distinguished_name", "cn": "cn"}
+# Containers are told apart by this many bits of a hash, which bounds the size of any list of them.
+_CONTAINER_BITS = 16
 
 
 def flatten(dir_entries: DataFrame) -> DataFrame:
@@ -102,6 +104,17 @@ def distinct_entries(dir_entries: DataFrame, settings: SyncSettings) -> DataFram
     return distinct.withColumns({"attrs": F.map_from_entries("attrs"), "top_dn": dn.top_container("dn", settings.root)})
 
 
+def split_by_container(rows: DataFrame, named: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle of ``rows``: those whose DN in ``column`` may occur in ``named``, and those whose DN cannot.
+
+    A run changes entries in few containers, and what lies in the others need not be joined with its changes.
+    """
+    container = F.xxhash64(dn.parent(column)).bitwiseAND(2**_CONTAINER_BITS - 1).alias("_container")
+    touched = F.broadcast(named.select(container).distinct().withColumn("_near", F.lit(True)))
+    flagged = rows.select("*", container).join(touched, "_container", "left").drop("_container")
+    return flagged.where(F.isnotnull("_near")).drop("_near"), flagged.where(F.isnull("_near")).drop("_near")
+
+
 def attribute_rows(dir_entries: DataFrame) -> DataFrame:
     """One row per non-null value: ``dn``, lower-case ``attr``, ``pos`` from 1, and ``val``."""
     return (

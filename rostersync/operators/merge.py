@@ -1,8 +1,8 @@
 """Applying a change set to the export, which gives the directory as it stands after delivery.
 
 DNs and attribute names match ignoring case. Merging the same changes twice changes nothing more.
-The export is only joined with the changes and never regrouped, so a small change set is merged
-into a large directory without a shuffle of it.
+The export is never regrouped, and only the part of it that the changes can touch is joined with
+them, so even a change set too large to broadcast leaves the rest unshuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from rostersync.operators import changes as ops
 from rostersync.operators import directory, membership
 from rostersync.operators.accounts import USER_CLASSES
 from rostersync.operators.groups import GROUP_CLASSES
-from rostersync.operators.joins import drop_matching, skew_join, union_all
+from rostersync.operators.joins import drop_matching, keep_matching, skew_join, union_all
+from rostersync.sources.workspace import materialize
 
 _NO_ATTRIBUTES = "cast(map() as map<string, array<string>>)"
 
@@ -51,21 +52,26 @@ def new_entries(changes: DataFrame) -> DataFrame:
 def merge_entries(dir_entries: DataFrame, changes: DataFrame) -> DataFrame:
     """``dir_entries`` with entries created or deleted and attributes replaced or deleted."""
     existing = dir_entries.where(F.col("dn").isNotNull()).withColumn("dn_key", F.lower("dn"))
+    # A new DN is hardly ever taken. Hashes find the few that may be, and Spark can broadcast those.
+    dn_hash = F.xxhash64("dn_key").alias("dn_hash")
+    named = _with_op(changes, ops.ADD_ENTRY, ops.DELETE_ENTRY).select("dn_key", dn_hash).distinct()
+    displaced = materialize(keep_matching(named, existing.select(dn_hash), "dn_hash"))
     entries = union_all(
-        drop_matching(existing, _with_op(changes, ops.ADD_ENTRY, ops.DELETE_ENTRY), "dn_key"),
+        drop_matching(existing, displaced, "dn_key"),
         new_entries(changes).withColumn("dn_key", F.lower("dn")),
     )
     new_values = F.struct("attr", F.when(F.col("val").isNotNull(), F.array("val")))
+    updates = _with_op(changes, ops.REPLACE_ATTR, ops.DELETE_ATTR)
     patches = (
-        _with_op(changes, ops.REPLACE_ATTR, ops.DELETE_ATTR)
-        .groupBy("dn_key", "attr")
+        updates.groupBy("dn_key", "attr")
         .agg(F.max("val").alias("val"))
         .groupBy("dn_key")
         .agg(F.map_from_entries(F.collect_list(new_values)).alias("patch"))
     )
     attrs, patch = F.col("attrs"), F.col("patch")
     patched = F.when(patch.isNull(), attrs).otherwise(_overwritten(attrs, patch))
-    return skew_join(entries, patches, "dn_key", "left").select("dn", patched.alias("attrs"))
+    near, elsewhere = directory.split_by_container(entries, updates, "dn_key")
+    return union_all(skew_join(near, patches, "dn_key", "left"), elsewhere).select("dn", patched.alias("attrs"))
 
 
 def merge_pairs(group_members: DataFrame, changes: DataFrame) -> DataFrame:
@@ -74,7 +80,8 @@ def merge_pairs(group_members: DataFrame, changes: DataFrame) -> DataFrame:
     updates = _with_op(changes, ops.ADD_VALUE, ops.DELETE_VALUE).select(
         F.col("dn_key").alias("group_dn"), F.lower("val").alias("member_dn"), "op"
     )
-    untouched = drop_matching(membership.member_pairs(group_members), updates, pair)
+    near, elsewhere = directory.split_by_container(membership.member_pairs(group_members), updates, "group_dn")
+    untouched = union_all(elsewhere, drop_matching(near, updates, pair))
     return union_all(untouched, updates.where(F.col("op") == ops.ADD_VALUE).select(*pair))
 
 
@@ -90,7 +97,9 @@ def merge_members(group_members: DataFrame, changes: DataFrame) -> DataFrame:
         groups_of(_with_op(changes, ops.ADD_ENTRY).where(is_group)),
     )
     merged = membership.with_empty_groups(merge_pairs(group_members, changes), all_groups.distinct())
-    return drop_matching(merged, groups_of(_with_op(changes, ops.DELETE_ENTRY)), "group_dn")
+    # Stored, so that Spark sees how few they are before it shuffles all pairs to meet them.
+    deleted = materialize(groups_of(_with_op(changes, ops.DELETE_ENTRY)))
+    return drop_matching(merged, deleted, "group_dn")
 
 
 def merge_names(entries: DataFrame, changes: DataFrame) -> DataFrame:
