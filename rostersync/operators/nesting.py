@@ -9,6 +9,7 @@ from rostersync.functions.units import kind_of_group
 from rostersync.operators import graph, membership
 from rostersync.operators.changes import ADD_VALUE, DELETE_VALUE
 from rostersync.operators.joins import flag_matching, keep_matching, salted_join, skew_join, union_all
+from rostersync.operators.short_keys import ShortKeys
 from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
 
@@ -93,27 +94,37 @@ def access_changes(group_members: DataFrame, member_changes: DataFrame) -> DataF
     """The effective memberships that the changes grant or take away, with their ``depth``.
 
     Both states go through one walk, which starts only from the members whom a change can touch:
-    those that it names and those inside a group that it names.
+    those that it names and those inside a group that it names. They walk only out of groups that
+    are inside another, and with numbers for DNs, since every pass shuffles all paths found so far.
     """
-    groups = _groups_as_members(union_all(group_members, member_changes)).distinct()
-    listed = union_all(membership.member_pairs(group_members), member_changes.select("group_dn", "member_dn", "op"))
+    pair = ["group_dn", "member_dn"]
+    groups = _groups_as_members(union_all(group_members, member_changes))
+    listed = union_all(membership.member_pairs(group_members), member_changes.select(*pair, "op"))
+    keys = ShortKeys.covering(union_all(listed, groups), *pair)
+    groups, listed = keys.shorten(groups, "member_dn").distinct(), keys.shorten(listed, *pair)
     flagged = salted_join(materialize(listed.distinct()), groups.withColumn("nested", F.lit(True)), "member_dn", "left")
     listed = materialize(flagged.fillna({"nested": False}))
 
     nested = listed.where("nested")
     named = nested.where(F.col("op").isNotNull()).select(F.lit("changes"), "member_dn").toDF("origin", "node")
     below = graph.distances(named, nested.withColumnsRenamed({"group_dn": "src", "member_dn": "dst"}))
-    inside = skew_join(listed, below.select(F.col("node").alias("group_dn")), "group_dn")
-    touched_members = materialize(union_all(member_changes, inside).select("member_dn").distinct())
-    touched = _per_side(salted_join(listed.where(~F.col("nested")), touched_members, "member_dn"))
-    starts = touched.withColumnsRenamed({"member_dn": "origin", "group_dn": "node"})
+    inside = skew_join(listed, materialize(below.select(F.col("node").alias("group_dn"))), "group_dn")
+    changed = listed.where(F.col("op").isNotNull())
+    touched_members = materialize(union_all(changed, inside).select("member_dn").distinct())
+    touched = salted_join(listed.where(~F.col("nested")), touched_members, "member_dn")
+    inner_groups = materialize(nested.select(F.col("member_dn").alias("group_dn")).distinct())
+    touched = materialize(flag_matching(touched, inner_groups, "group_dn", "leads_on"))
+
+    def starts(rows: DataFrame) -> DataFrame:
+        return _per_side(rows).withColumnsRenamed({"member_dn": "origin", "group_dn": "node"})
 
     def depth(side: str) -> Column:
         return F.min(F.when(F.col("side") == side, F.col("steps") + 1)).alias(side)
 
     before, after = F.col("before"), F.col("after")
-    return (
-        graph.distances(starts, _upward(_per_side(nested)), ["side"])
+    walked = graph.distances(starts(touched.where("leads_on")), _upward(_per_side(nested)), ["side"])
+    differing = (
+        union_all(walked, starts(touched.where(~F.col("leads_on"))).withColumn("steps", F.lit(0)))
         .groupBy(F.col("node").alias("group_dn"), F.col("origin").alias("member_dn"))
         .agg(depth("before"), depth("after"))
         .where(before.isNull() | after.isNull())
@@ -124,6 +135,7 @@ def access_changes(group_members: DataFrame, member_changes: DataFrame) -> DataF
             F.coalesce(before, after).alias("depth"),
         )
     )
+    return keys.restore(differing, *pair)
 
 
 def cycles(group_members: DataFrame) -> DataFrame:
