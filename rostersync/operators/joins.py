@@ -14,12 +14,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostersync.sources.workspace import materialize
+
 Keys = str | Sequence[str]
 
 _HASH = "_key_hash"
+_DIGEST = "_digest"
 _MATCHED = "_matched"
 _SALT = "_salt"
 _HOT_KEYS = 100
@@ -77,6 +80,16 @@ def drop_matching(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     return flag_matching(rows, other, on, _MATCHED).where(~F.col(_MATCHED)).drop(_MATCHED)
 
 
+def flag_repeated(rows: DataFrame, key: Column, flag: str) -> DataFrame:
+    """All rows, with a boolean ``flag`` that is false only if no other row has their ``key``.
+
+    Only hashes are counted, so wide rows with few repeats stay where they are. ``rows`` are read twice.
+    """
+    hashed = rows.withColumn(_DIGEST, F.xxhash64(key))
+    repeated = materialize(hashed.groupBy(_DIGEST).count().where(F.col("count") > 1).select(_DIGEST))
+    return flag_matching(hashed, repeated, _DIGEST, flag).drop(_DIGEST)
+
+
 def first_per_key(rows: DataFrame, keys: Keys, order: Keys) -> DataFrame:
     """For each key the least row by ``order``, then by the other columns; nulls come first.
 

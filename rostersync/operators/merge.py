@@ -15,7 +15,7 @@ from rostersync.operators import changes as ops
 from rostersync.operators import directory, membership
 from rostersync.operators.accounts import USER_CLASSES
 from rostersync.operators.groups import GROUP_CLASSES
-from rostersync.operators.joins import drop_matching, keep_matching, skew_join, union_all
+from rostersync.operators.joins import drop_matching, flag_repeated, keep_matching, skew_join, union_all
 from rostersync.sources.workspace import materialize
 
 _NO_ATTRIBUTES = "cast(map() as map<string, array<string>>)"
@@ -129,3 +129,15 @@ def directory_values(dir_entries: DataFrame, group_members: DataFrame) -> DataFr
         F.col("member_dn").alias("val"),
     )
     return union_all(directory.attribute_rows(dir_entries.withColumn("dn", F.lower("dn"))), members)
+
+
+def distinct_directory_values(dir_entries: DataFrame, group_members: DataFrame) -> DataFrame:
+    """The ``directory_values`` once each.
+
+    An entry's values can repeat only if its DN or one of its attribute names does, so the others are not shuffled.
+    """
+    entries = flag_repeated(dir_entries, F.lower("dn"), "repeated")
+    names = F.transform(F.map_keys("attrs"), lambda name: F.lower(name))
+    may_repeat = F.col("repeated") | (F.array_size(F.array_distinct(names)) < F.size("attrs"))
+    single = directory.attribute_rows(entries.where(~may_repeat).withColumn("dn", F.lower("dn")))
+    return union_all(single, directory_values(entries.where(may_repeat), group_members).distinct())

@@ -185,4 +185,4 @@ def merge_changes(
     The merged ``dir_entries`` and ``group_members`` are stored with the run. Returns them value by value.
     """
     sync = FullSync.at(spark, input_dir, settings, output_dir)
-    return merge.directory_values(*keep_merged_directory(sync.run, sync.inputs, sync.execute())).distinct()
+    return merge.distinct_directory_values(*keep_merged_directory(sync.run, sync.inputs, sync.execute()))
