@@ -27,19 +27,10 @@ def outstanding(changes: DataFrame, later: Tables) -> DataFrame:
     somebody else. Its flags are not compared, since they change when it is activated. A replaced
     attribute must hold the new value and no other.
     """
-    op, is_creation = F.col("op"), F.col("op") == ops.ADD_ENTRY
-    logins = changes.where(is_creation & (F.col("attr") == "samaccountname"))
-    holders = directory.flatten(later.dir_entries).groupBy("login_key").agg(F.min("dn_key").alias("found_at"))
-    places = skew_join(logins.withColumn("login_key", F.lower("val")), holders, "login_key").select("dn", "found_at")
-    asked = materialize(
-        skew_join(changes, places, "dn", "left")
-        .withColumnRenamed("dn", "sent_to")
-        .withColumn("dn", F.when(is_creation, F.col("found_at")).otherwise(F.lower("sent_to")))
+    op, is_member = F.col("op"), F.col("attr").eqNullSafe(ops.MEMBER)
+    checked = union_all(
+        _checked_values(changes.where(~is_member), later.dir_entries), _checked_members(changes.where(is_member), later)
     )
-    values = merge.directory_values(later.dir_entries, later.group_members)
-    facts = materialize(keep_matching(values, asked, ["dn", "attr"]))
-    several = facts.groupBy("dn", "attr").agg((F.min("val") != F.max("val")).alias("several")).where("several")
-    checked = flag_matching(flag_matching(asked, facts, _FACT, "present"), several, ["dn", "attr"], "several")
     reason = (
         F.when(op == ops.DELETE_VALUE, F.when(F.col("present"), "not_removed"))
         .when(F.col("dn").isNull(), "entry_missing")
@@ -50,6 +41,48 @@ def outstanding(changes: DataFrame, later: Tables) -> DataFrame:
     return explained.where(F.col("reason").isNotNull())
 
 
+def _checked_values(changes: DataFrame, dir_entries: DataFrame) -> DataFrame:
+    """Each change with the ``dn`` of its entry now, and whether its value is ``present`` there and one of ``several``.
+
+    Changes and export meet entry by entry, so a DN is shuffled once and not with every value.
+    """
+    is_creation = F.col("op") == ops.ADD_ENTRY
+    logins = changes.where(is_creation & (F.col("attr") == "samaccountname"))
+    holders = directory.flatten(dir_entries).groupBy("login_key").agg(F.min("dn_key").alias("found_at"))
+    places = logins.select("dn", F.lower("val").alias("login_key")).join(holders, "login_key").drop("login_key")
+    sent = changes.groupBy("phase", "op", "dn").agg(F.collect_list(F.struct("attr", "val")).alias("values"))
+    asked = (
+        sent.join(places, "dn", "left")
+        .withColumnRenamed("dn", "sent_to")
+        .withColumn("dn", F.when(is_creation, F.col("found_at")).otherwise(F.lower("sent_to")))
+        # Missing entries would otherwise all go to the task of the null key.
+        .withColumn("dn_key", F.coalesce("dn", "sent_to"))
+    )
+    # A run writes about a dozen different attributes, however many entries it has.
+    names = [row.attr for row in changes.select("attr").distinct().collect()]
+    written = F.map_filter("attrs", lambda name, values: F.lower(name).isin(names) & values.isNotNull())
+    entries = dir_entries.where(F.col("dn").isNotNull()).select(
+        F.lower("dn").alias("dn_key"), F.map_entries(written).alias("held")
+    )
+    pooled = entries.groupBy("dn_key").agg(F.flatten(F.collect_set("held")).alias("held"))
+    found = F.flatten(F.filter("held", lambda held: F.lower(held["key"]) == F.col("attr"))["value"])
+    return (
+        asked.join(pooled, "dn_key", "left")
+        .select("phase", "op", "sent_to", "dn", "held", F.inline("values"))
+        .withColumn("present", F.array_contains(found, F.col("val")).eqNullSafe(True))
+        .withColumn("several", F.array_min(found) != F.array_max(found))
+        .drop("held")
+    )
+
+
+def _checked_members(changes: DataFrame, later: Tables) -> DataFrame:
+    """Each addition or removal of a member, and whether that member is ``present`` in the export."""
+    asked = changes.withColumnRenamed("dn", "sent_to").withColumn("dn", F.lower("sent_to"))
+    lists = later.dir_entries.withColumn("attrs", F.map_filter("attrs", lambda name, _: F.lower(name) == ops.MEMBER))
+    near, _ = directory.split_by_container(merge.directory_values(lists, later.group_members), asked, "dn")
+    return flag_matching(asked, near, ["dn", "val"], "present")
+
+
 def unplanned(changes: DataFrame, earlier: Tables, later: Tables) -> DataFrame:
     """The ``differences`` between two exports that a run's change set does not explain."""
     op, planned = F.col("op"), changes.select("op", F.lower("dn").alias("dn"), "attr", "val")
