@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,20 +109,31 @@ def differences(earlier: Tables, later: Tables) -> DataFrame:
 
     An entry on one side only is added or deleted as a whole, with null ``attr`` and ``val``, so a
     move shows as both. For the other entries there is a row per value or member on one side only.
+    Entries are first compared whole, by SHA-256, and only those that differ value by value.
     """
 
-    def facts(export: Tables, is_later: bool) -> DataFrame:
-        entries = export.dir_entries.where(F.col("dn").isNotNull()).select(F.lower("dn").alias("dn"))
-        values = merge.directory_values(export.dir_entries, export.group_members).select(*_FACT)
-        compared = values.where(F.col("attr") != "distinguishedname")
-        return union_all(compared, entries).withColumn("is_later", F.lit(is_later))
-
-    sides = union_all(facts(earlier, False), facts(later, True)).groupBy(*_FACT)
-    added, kept, is_entry = F.col("added"), F.col("kept"), F.col("attr").isNull()
-    compared = sides.agg(F.min("is_later").alias("added"), (F.min("is_later") != F.max("is_later")).alias("kept"))
-    compared = materialize(compared.where(is_entry | ~kept))
-    entry_op = F.when(added, ops.ADD_ENTRY).otherwise(ops.DELETE_ENTRY)
-    entries = compared.where(is_entry & ~kept).withColumn("op", entry_op)
-    values = skew_join(compared.where(~is_entry), compared.where(is_entry & kept).select("dn"), "dn")
-    values = values.withColumn("op", F.when(added, ops.ADD_VALUE).otherwise(ops.DELETE_VALUE))
-    return union_all(entries, values).select("op", *_FACT)
+    def both(rows_of: Callable[[Tables], DataFrame]) -> DataFrame:
+        sides = {False: earlier, True: later}
+        return union_all(*(rows_of(export).withColumn("is_later", F.lit(side)) for side, export in sides.items()))
+
+    def digests(export: Tables) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(F.struct(F.sort_array(F.map_entries("attrs")).alias("attrs"))), 256))
+        return export.dir_entries.where(F.isnotnull("dn")).select(F.lower("dn").alias("dn"), digest.alias("digest"))
+
+    added, kept, dn_hash = F.col("added"), F.col("kept"), F.xxhash64("dn").alias("dn_hash")
+    presence = F.min("is_later").alias("added"), (F.min("is_later") != F.max("is_later")).alias("kept")
+    is_edited = F.min("digest") != F.max("digest")
+    entries = materialize(both(digests).groupBy("dn").agg(*presence, is_edited.alias("edited")))
+    edited = materialize(entries.where(kept & F.col("edited")).select(dn_hash))
+
+    def facts(export: Tables) -> DataFrame:
+        hashed = export.dir_entries.withColumn("dn_hash", F.xxhash64(F.lower("dn")))
+        values = merge.directory_values(keep_matching(hashed, edited, "dn_hash"), export.group_members)
+        return values.select(*_FACT).where(F.col("attr") != "distinguishedname")
+
+    values = both(facts).groupBy(*_FACT).agg(*presence).where(~kept)
+    values = skew_join(values, entries.where(kept).select("dn"), "dn")
+    return union_all(
+        entries.where(~kept).withColumn("op", F.when(added, ops.ADD_ENTRY).otherwise(ops.DELETE_ENTRY)),
+        values.withColumn("op", F.when(added, ops.ADD_VALUE).otherwise(ops.DELETE_VALUE)),
+    ).select("op", *_FACT)
