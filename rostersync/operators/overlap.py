@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rostersync.operators import membership
 from rostersync.operators.joins import skew_join
 from rostersync.operators.numbering import number_within
+from rostersync.operators.short_keys import ShortKeys
 from rostersync.sources.workspace import materialize
 
 # From this many groups on, a member is too common to be worth joining on unless the result depends on it.
@@ -52,9 +53,12 @@ def identical_groups(group_members: DataFrame, min_size: int = 2) -> DataFrame:
 def similar_groups(group_members: DataFrame, threshold: Fraction = Fraction(4, 5), min_size: int = 5) -> DataFrame:
     """All pairs of groups whose Jaccard similarity reaches the threshold, with ``shared_members``.
 
-    Identical groups are searched for as one, and put back in the result.
+    Identical groups are searched for as one, and put back in the result. The search shuffles the
+    pairs several times, and so has numbers for their DNs.
     """
-    pairs = _distinct_pairs(group_members)
+    listed = membership.member_pairs(group_members)
+    keys = ShortKeys.covering(listed, *listed.columns)
+    pairs = materialize(keys.shorten(listed, *listed.columns).distinct())
     classed = equal_sets(pairs, "group_dn", "member_dn", min_size)
     firsts = classed.where(F.col("group_dn") == F.col("first_owner"))
 
@@ -71,8 +75,9 @@ def similar_groups(group_members: DataFrame, threshold: Fraction = Fraction(4, 5
     identical = firsts.where(F.col("owners") > 1).select("group_dn", "first_owner", "set_size", F.lit(1.0))
 
     found = similar.union(identical)
+    named = materialize(keys.restore(classed.select("first_owner", "group_dn"), "group_dn"))
     for side in "ab":
-        groups = classed.select(F.col("first_owner").alias(f"set_{side}"), F.col("group_dn").alias(f"dn_{side}"))
+        groups = named.select(F.col("first_owner").alias(f"set_{side}"), F.col("group_dn").alias(f"dn_{side}"))
         found = skew_join(found, groups, f"set_{side}")
     return found.where((F.col("set_a") != F.col("set_b")) | (F.col("dn_a") < F.col("dn_b"))).select(
         F.least("dn_a", "dn_b").alias("group_a"),
