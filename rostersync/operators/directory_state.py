@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostersync.operators import directory, merge
-from rostersync.operators.joins import union_all
+from rostersync.operators.joins import flag_repeated, union_all
 from rostersync.session import side_by_side
 from rostersync.settings import SyncSettings
 from rostersync.sources.workspace import materialize
@@ -53,7 +53,12 @@ class DirectoryState:
         """The state of the directory that an export shows."""
         entries = materialize(directory.flatten(dir_entries))
         groups, top_ous = _groups_of(entries), materialize(directory.top_level_ous(entries, settings))
-        ad_users = directory.user_snapshot(entries, top_ous, settings)
+        # Only entries whose DN repeats can be copies, so the others reach the snapshot without a shuffle.
+        flagged, repeated = flag_repeated(entries, F.col("dn"), "repeated"), F.col("repeated")
+        ad_users = union_all(
+            directory.users_under(flagged.where(~repeated), top_ous, settings).drop("dn"),
+            directory.user_snapshot(flagged.where(repeated), top_ous, settings),
+        )
         return cls(settings, _keys_of(entries), groups, top_ous, _snapshots(ad_users, groups, settings))
 
     def after(self, changes: DataFrame) -> DirectoryState:

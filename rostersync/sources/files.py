@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 _log = logging.getLogger(__name__)
 
+# For the tables of which every run keeps a new copy. DNs and names take far less room in it than in Snappy.
+KEPT_CODEC = "zstd"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a path."""

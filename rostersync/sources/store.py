@@ -178,7 +178,8 @@ class Run:
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table unless an earlier start has, and return the stored one. Changes are divided by phase."""
         path, partition_by = f"{self.folder}/{name}", "phase" if name == "changes" else None
-        files.publish(self.spark, path, partial(rows.write.parquet, partitionBy=partition_by))
+        write = partial(rows.write.parquet, partitionBy=partition_by, compression=files.KEPT_CODEC)
+        files.publish(self.spark, path, write)
         return files.read_table(self.spark, path, rows.schema)
 
     def keep_all(self, **tables: DataFrame) -> list[DataFrame]:

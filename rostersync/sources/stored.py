@@ -126,7 +126,10 @@ class VersionedTables:
             return
 
         def write(folder: str) -> None:
-            writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in build().items())
+            writes = (
+                partial(rows.write.parquet, f"{folder}/{name}", compression=files.KEPT_CODEC)
+                for name, rows in build().items()
+            )
             side_by_side(self.spark, *writes)
 
         number = max((int(name.partition("-")[0]) for name in versions.values()), default=0) + 1
